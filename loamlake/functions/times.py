@@ -18,9 +18,9 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def parse_day(text: Column) -> Column:
-    """The date that `text` spells exactly as yyyy-MM-dd, or null."""
-    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
+def spells_day(text: Column) -> Column:
+    """Whether `text` is a real date, written exactly as yyyy-MM-dd."""
+    return text.rlike(rf"\A{_DAY}\z") & text.try_cast("date").isNotNull()
 
 
 def parse_sensor_time(text: Column) -> Column:
@@ -43,8 +43,8 @@ def day_of(time: Column | str) -> Column:
 
 
 def hour_start(time: Column) -> Column:
-    """The beginning of the clock hour. `date_trunc` would pass through the session's zone."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    """The beginning of the clock hour, as a grouping key. `date_trunc` would pass through the session's zone."""
+    return F.window(time, "1 hour")["start"]
 
 
 def seconds_between(start: Column, end: Column) -> Column:

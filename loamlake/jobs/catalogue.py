@@ -45,11 +45,12 @@ def catalogue_summaries(store: Store) -> dict[str, Any]:
     return _changes(before, store.archive.replace_days(read_summaries(store, new), {_CATALOGUED_FOLDERS: folders}))
 
 
-def export_day(archive: DataFrame, day: date, root: str, first_day: date, today: date) -> str:
-    """Write one archived day as CSV below `root` and return its path. The day must lie from `first_day` to yesterday."""
+@reported
+def export_day(archive: DataFrame, day: date, root: str, first_day: date, today: date) -> dict[str, str]:
+    """Write one archived day as CSV below `root`. The day must lie from `first_day` to the day before `today`."""
     if not first_day <= day < today:
         raise ValueError(f"only days from {first_day} and before {today} can be exported, not {day}")
-    return summary_files.write_day(archive.where(F.col("summary_date") == day), root, day)
+    return {"path": summary_files.write_day(archive.where(F.col("summary_date") == day), root, day)}
 
 
 def _days(store: Store) -> set[date]:

@@ -7,18 +7,21 @@ simply loaded again. Only one ingest may run against a store at a time, because
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loamlake.jobs.report import reported
 from loamlake.operators import batches, payloads, polls
-from loamlake.operators.dimensions import BOTANISTS, COUNTRIES, LOCATIONS, PLANTS, Dimension, with_newest_contacts
-from loamlake.operators.frames import with_new_ids
+from loamlake.operators.dimensions import ALL_DIMENSIONS, Dimension, with_newest_contacts
+from loamlake.operators.frames import spread, with_new_ids
 from loamlake.operators.readings import with_reading_date
-from loamlake.session import cached, side_by_side
+from loamlake.schemas import DIMENSIONS
+from loamlake.session import materialize, side_by_side
 from loamlake.sources.store import Store
 from loamlake.sources.table import Table
 
+MAX_IDS_PER_READING = 100
+
 
 @reported
 def ingest_responses(
@@ -38,18 +41,21 @@ def ingest_responses(
     Returns:
         The number of rows added to each table, by the table's name.
     """
-    with cached(payloads.unpack(responses)) as answers:
-        lowest_id = _lowest(answers, "response_id")
+    answers = materialize(payloads.unpack(spread(responses, "response_id")))
+
+    def quarantine() -> int:
+        rejects = payloads.rejected(answers)
+        lowest_id = _extent(rejects, "response_id").lowest
+        return store.rejected_responses.append(_not_yet_in(store.rejected_responses, rejects, ["response_id"], lowest_id))
+
+    def load() -> dict[str, int]:
         documents = payloads.accepted(answers)
         if miss_limit is not None:
             swept = polls.sweep(answers.withColumn("is_hit", F.col("reason").isNull()), miss_limit)
-            documents = documents.join(swept, "response_id", "left_semi")
-        rejects = _not_yet_in(store.rejected_responses, payloads.rejected(answers), ["response_id"], lowest_id)
-        rejected, added = side_by_side(
-            store.spark,
-            partial(store.rejected_responses.append, rejects),
-            partial(load_batch, store, batches.from_documents(documents, arrival)),
-        )
+            documents = materialize(documents.join(swept, "response_id", "left_semi"))
+        return load_batch(store, batches.from_documents(documents, arrival))
+
+    rejected, added = side_by_side(store.spark, quarantine, load)
     return {**added, "rejected_responses": rejected}
 
 
@@ -61,27 +67,30 @@ def ingest_staged(store: Store, staged: DataFrame) -> dict[str, int]:
 
 def load_batch(store: Store, batch: DataFrame) -> dict[str, int]:
     """Sync the dimensions and only then append the readings, so that no reading is ever seen without its plant."""
-    with cached(batch):
-        return {**sync_dimensions(store, batch), **load_readings(store, batch)}
-
+    return {**sync_dimensions(store, batch), **load_readings(store, batch)}
 
-def sync_dimensions(store: Store, batch: DataFrame) -> dict[str, int]:
-    """Insert the batch's unseen keys into all four dimensions, parents first, and return the four counts."""
 
-    def insert_in_turn(*dimensions: Dimension) -> dict[str, int]:
-        return {dimension.table: insert_unseen(store, dimension, batch) for dimension in dimensions}
+def sync_dimensions(store: Store, batch: DataFrame, dimensions: Sequence[Dimension] = ALL_DIMENSIONS) -> dict[str, int]:
+    """Insert the keys that the `dimensions` lack, and return the number for each. Stored rows never change.
 
-    origins, staff = side_by_side(
-        store.spark, partial(insert_in_turn, COUNTRIES, LOCATIONS, PLANTS), partial(insert_in_turn, BOTANISTS)
-    )
-    return {**origins, **staff}
-
-
-def insert_unseen(store: Store, dimension: Dimension, batch: DataFrame) -> int:
-    """Insert the keys that one dimension lacks and return their number. Stored rows never change."""
-    table = store.tables()[dimension.table]
-    parents = store.tables()[dimension.parent.table].read() if dimension.parent else None
-    return table.append(dimension.new_rows(batch, table.read(), parents, store.highest_id(dimension.table)))
+    New ids depend only on the batch and on what is stored, so a child can link to a parent that is not written yet.
+    All tables are therefore written at once, and then committed parents first.
+    """
+    tables = store.tables()
+    known = {name: tables[name].read() for name in DIMENSIONS}
+    writes = []
+    for dimension in dimensions:
+        name, parent = dimension.table, dimension.parent
+        unseen = dimension.unseen(batch, known[name], store.highest_id(name))
+        known[name] = known[name].unionByName(unseen, allowMissingColumns=True)
+        writes.append(partial(tables[name].stage, parent.resolve(unseen, known[parent.table]) if parent else unseen))
+
+    inserted = {}
+    for dimension, staged in zip(dimensions, side_by_side(store.spark, *writes), strict=True):
+        if staged.row_count:
+            tables[dimension.table].commit(staged)
+        inserted[dimension.table] = staged.row_count
+    return inserted
 
 
 def load_readings(store: Store, batch: DataFrame) -> dict[str, int]:
@@ -89,14 +98,16 @@ def load_readings(store: Store, batch: DataFrame) -> dict[str, int]:
 
     The same measurement in two rows of the feed is stored twice. The same row of the feed is not.
     """
-    lowest_id = _lowest(batch, "source_id")
+    sources = _extent(batch, "source_id")
+    if not sources.rows:
+        return {"readings": 0, "rejected_readings": 0}
     rows = batches.with_outcomes(batch, store.botanists.read())
     is_loaded = F.col("outcome") == batches.LOADED
 
     readings = rows.where(is_loaded).drop(*batches.TIME_COLUMNS).select("*", "times.*")
-    readings = _not_yet_in(store.readings, with_reading_date(readings), ["source_id", "feed"], lowest_id)
-    readings = with_new_ids(readings, "id", store.highest_id("readings"), unique_by=["source_id"])
-    rejects = _not_yet_in(store.rejected_readings, rows.where(~is_loaded), ["source_id", "feed", "outcome"], lowest_id)
+    readings = _not_yet_in(store.readings, with_reading_date(readings), ["source_id", "feed"], sources.lowest)
+    readings = _with_reading_ids(readings, store.highest_id("readings"), sources)
+    rejects = _not_yet_in(store.rejected_readings, rows.where(~is_loaded), ["source_id", "feed", "outcome"], sources.lowest)
     loaded, rejected = side_by_side(
         store.spark, partial(store.readings.append, readings), partial(store.rejected_readings.append, rejects)
     )
@@ -110,8 +121,15 @@ def update_contacts(store: Store, staged: DataFrame) -> dict[str, int]:
     return {"botanists": store.botanists.replace(merged)}
 
 
-def _lowest(rows: DataFrame, column: str) -> int | None:
-    return rows.agg(F.min(column)).first()[0]
+def _extent(rows: DataFrame, column: str) -> Row:
+    return rows.agg(F.count("*").alias("rows"), F.min(column).alias("lowest"), F.max(column).alias("highest")).first()
+
+
+def _with_reading_ids(readings: DataFrame, above: int, sources: Row) -> DataFrame:
+    """Shift the feed's own ids, which keeps their order and needs no shuffle, unless their gaps would waste ids."""
+    if sources.highest - sources.lowest < MAX_IDS_PER_READING * sources.rows:
+        return readings.withColumn("id", F.col("source_id") - sources.lowest + (above + 1))
+    return with_new_ids(readings, "id", above, unique_by=["source_id"])
 
 
 def _not_yet_in(table: Table, rows: DataFrame, keys: list[str], lowest_id: int | None) -> DataFrame:

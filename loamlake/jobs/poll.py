@@ -1,19 +1,44 @@
 """Sweep the sensor endpoint's open-ended ranges of ids and land every answer."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loamlake.functions.times import moment
+from loamlake.jobs.ingest import ingest_responses
 from loamlake.jobs.report import reported
 from loamlake.operators import payloads, polls
 from loamlake.operators.frames import with_new_ids
 from loamlake.session import materialize
 from loamlake.sources.endpoint import Transport, fetch
+from loamlake.sources.store import Store
 from loamlake.sources.table import Table
 
 FIRST_BLOCK_SIZE = 512
 MAX_BLOCK_SIZE = 2**22
 
 
+@reported
+def poll_and_ingest(store: Store, transport: Transport, polled_at: datetime, first_ids: Sequence[int] = (1,)) -> dict[str, int]:
+    """The job to run every minute: sweep the endpoint from each of `first_ids`, and load what has been landed.
+
+    Answers leave the store's inbox only once they are loaded, so those of a failed run are loaded by the next one.
+    """
+    first_poll = store.responses.highest("poll_id") + 1
+    sweeps = (
+        store.spark.range(1)
+        .select(F.posexplode(F.lit(list(first_ids)).cast("array<bigint>")).alias("offset", "first_id"))
+        .select((F.col("offset").cast("long") + first_poll).alias("poll_id"), moment(polled_at).alias("polled_at"), "first_id")
+    )
+    polled = poll_endpoint(sweeps, transport, store.responses).require_success()
+    inbox = store.responses.folders()
+    loaded = ingest_responses(store, store.responses.read(inbox)).require_success()
+    store.responses.commit(drop=inbox)
+    return {**polled.figures, **loaded.figures}
+
+
 @reported
 def poll_endpoint(
     sweeps: DataFrame,

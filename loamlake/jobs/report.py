@@ -30,12 +30,6 @@ class JobReport:
             raise self.error
         return self
 
-    def require_failure(self, expected: type[Exception]) -> Self:
-        """This report if the job failed with the `expected` kind of error, as it should in a recovery drill."""
-        if not isinstance(self.error, expected):
-            raise RuntimeError(f"{self.job} was expected to fail with {expected.__name__}") from self.error
-        return self
-
 
 def reported(job: Callable[Arguments, Mapping[str, Any]]) -> Callable[Arguments, JobReport]:
     """Make an entry point of a function that returns figures: it logs the outcome and returns a `JobReport`."""

@@ -68,14 +68,10 @@ class Dimension:
         ids = stored.groupBy(*self.natural_key).agg(F.min(self.id_column).alias(self.id_column))
         return join_matching_nulls(rows, ids, self.natural_key, "left")
 
-    def new_rows(self, batch: DataFrame, stored: DataFrame, parents: DataFrame | None, above_id: int) -> DataFrame:
-        """The rows to insert for the keys that `stored` lacks, linked to `parents` and numbered above `above_id`."""
+    def unseen(self, batch: DataFrame, stored: DataFrame, above_id: int) -> DataFrame:
+        """The `first_seen` rows whose key `stored` lacks, with ids above `above_id` unless they bring their own."""
         new = join_matching_nulls(self.first_seen(batch), stored.select(*self.natural_key), self.natural_key, "left_anti")
-        if self.parent:
-            new = self.parent.resolve(new, parents)
-        if self.has_own_ids:
-            new = with_new_ids(new, self.id_column, above_id, unique_by=self.natural_key)
-        return new.select(*DIMENSIONS[self.table].names)
+        return with_new_ids(new, self.id_column, above_id, self.natural_key) if self.has_own_ids else new
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """The rows with their attributes as they would be stored."""
@@ -86,6 +82,8 @@ COUNTRIES = Dimension("countries", ("country",))
 LOCATIONS = Dimension("locations", ("city",), ("lat", "long"), parent=COUNTRIES)
 PLANTS = Dimension("plants", ("plant_id",), ("scientific_name", "common_name"), parent=LOCATIONS)
 BOTANISTS = Dimension("botanists", ("botanist_name",), CONTACTS, cleaners={"phone": fit_phone})
+# Parents come before their children.
+ALL_DIMENSIONS = (COUNTRIES, LOCATIONS, PLANTS, BOTANISTS)
 
 
 def with_newest_contacts(botanists: DataFrame, batch: DataFrame, above_id: int) -> DataFrame:

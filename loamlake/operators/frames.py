@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from loamlake.session import shuffle_partitions
 
+LANES_PER_SHUFFLE_PARTITION = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that has too few partitions for them. A large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def join_matching_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The result has the key columns of `rows` only."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -36,7 +44,7 @@ def with_new_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str
     Rows are dealt into lanes by a hash of the columns `unique_by`, and lane k hands out every id that leaves the
     remainder k. No task sees more than its lane, and only the unevenness of the lanes leaves gaps.
     """
-    lanes = shuffle_partitions(rows.sparkSession)
+    lanes = LANES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*unique_by)).cast("long") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*unique_by), F.lit(lanes)))

@@ -4,28 +4,43 @@ They take summary rows with a `summary_date`. Wherever a window runs over one pl
 to one per plant and day, so its size is bounded by the calendar however many rows the plant has.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loamlake.functions.health import is_critical
-from loamlake.functions.times import parse_day
+from loamlake.functions.times import spells_day
 from loamlake.operators.frames import join_per_key
 from loamlake.operators.readings import with_reading_date
-from loamlake.schemas import DATED_SUMMARY
+from loamlake.schemas import DAY_FOLDERS
 
 DEFAULT_TREND_DAYS = 30
 MAX_TREND_DAYS = 90
 REPORTED_MEASURES = ("moisture", "temperature")
 
 
-def with_summary_date(crawled: DataFrame) -> DataFrame:
-    """Replace the three folder names of crawled summaries by a date. Rows from stray folders are left out."""
-    dash = F.lit("-")
-    day = parse_day(F.concat("partition_0", dash, "partition_1", dash, "partition_2"))
-    return crawled.withColumn("summary_date", day).where(F.col("summary_date").isNotNull()).select(*DATED_SUMMARY.names)
+def with_summary_date(crawled: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Replace the three folder names of crawled summaries by a date. Rows from stray folders are left out.
+
+    The optional limits are put to the folder names themselves, so that the scan can skip the other days.
+    """
+    for day, is_beyond in ((first_day, operator.gt), (last_day, operator.lt)):
+        if day is not None:
+            crawled = crawled.where(_folders_reach(day, is_beyond))
+    year, month, day_of_month = DAY_FOLDERS
+    spelled = F.concat(year, F.lit("-"), month, F.lit("-"), day_of_month)
+    return crawled.where(spells_day(spelled)).select(spelled.try_cast("date").alias("summary_date"), "*").drop(*DAY_FOLDERS)
+
+
+def _folders_reach(day: date, is_beyond: Callable[[Column, str], Column]) -> Column:
+    """Whether the folders name `day` or one beyond it. Zero-padded names sort as their dates do."""
+    reached = F.lit(True)
+    for folder, name in reversed(list(zip(DAY_FOLDERS, day.isoformat().split("-"), strict=True))):
+        reached = is_beyond(F.col(folder), name) | ((F.col(folder) == name) & reached)
+    return reached
 
 
 def archived_days(archive: DataFrame) -> DataFrame:
@@ -37,8 +52,11 @@ def _newest_days(archive: DataFrame, since: date, days: int, figures: Sequence[C
     """`figures` for each of the newest `days` days that were archived, which need not be consecutive."""
     if not 1 <= days <= MAX_TREND_DAYS:
         raise ValueError(f"days must lie between 1 and {MAX_TREND_DAYS}, not {days}")
-    daily = archive.where(F.col("summary_date") >= since).groupBy("summary_date").agg(*figures)
-    return daily.orderBy(F.desc("summary_date")).limit(days)
+    # Finding the days first reads one column, and spares the aggregation all of the older history.
+    day = F.col("summary_date")
+    newest = archive.where(day >= since).select(day).distinct().orderBy(day.desc()).take(days)
+    first_day = newest[-1].summary_date if newest else since
+    return archive.where(day >= first_day).groupBy(day).agg(*figures)
 
 
 def _mean_and_extremes(measure: str) -> list[Column]:

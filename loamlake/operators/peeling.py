@@ -33,27 +33,40 @@ def peel_until_stable(rows: DataFrame, keys: Sequence[str], measure: str) -> Dat
 
 
 def _peel_in_place(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Peel groups that are known to be small: one shuffle, then all passes on each group's sorted values."""
-
-    def state(values: Column, rounds: Column) -> Column:
-        quartiles = interpolate_quartiles(F.size(values), lambda index: F.get(values, index.cast("int")))
-        return F.struct(values.alias("values"), quartiles.alias("quartiles"), rounds.alias("rounds"))
-
-    def one_pass(before: Column, _: Column) -> Column:
-        values = before["values"]
-        lower, upper = fences(before["quartiles"])
-        is_stable = (F.element_at(values, 1) >= lower) & (F.element_at(values, -1) <= upper)
-        inside = F.filter(values, lambda value: value.between(lower, upper))
-        # Mapping over a one-element array names the filtered values, so that they are computed only once.
-        after = F.transform(F.array(inside), lambda remaining: state(remaining, before["rounds"] + 1))[0]
-        return F.when(is_stable, before).otherwise(after)
-
-    values, kept = F.col("values"), F.col("peeled.values")
+    """Peel groups that are known to be small: one shuffle, then all passes on each group's sorted values.
+
+    What remains is always an unbroken stretch of the sorted values, so a pass only moves that stretch's ends.
+    """
+    values = F.col("values")
+
+    def stretch(skipped: Column, count: Column, rounds: Column) -> Column:
+        parts = {"skipped": skipped, "count": count, "rounds": rounds, "stable": F.lit(False)}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    def remaining(state: Column) -> Column:
+        return F.slice(values, state["skipped"] + 1, state["count"])
+
+    def narrow(state: Column, lower: Column, upper: Column) -> Column:
+        first, last = values[state["skipped"]], values[state["skipped"] + state["count"] - 1]
+        too_low = F.when(first < lower, F.size(F.filter(remaining(state), lambda value: value < lower))).otherwise(0)
+        inside = F.size(F.filter(remaining(state), lambda value: value.between(lower, upper)))
+        narrowed = stretch(state["skipped"] + too_low, inside, state["rounds"] + 1)
+        return F.when((first < lower) | (last > upper), narrowed).otherwise(state.withField("stable", F.lit(True)))
+
+    def one_pass(state: Column, _: Column) -> Column:
+        quartiles = interpolate_quartiles(state["count"], lambda index: values[(state["skipped"] + index).cast("int")])
+        # Mapping over one-element arrays names these results, so that they are not worked out again for each value.
+        limits = F.transform(F.array(quartiles), lambda named: F.array(*fences(named)))
+        narrowed = F.transform(limits, lambda named: narrow(state, named[0], named[1]))[0]
+        return F.when(state["stable"], state).otherwise(narrowed)
+
     # A pass that changes anything removes a value, so a fold over the values has a step for every possible pass.
+    peeled = F.aggregate(values, stretch(F.lit(0), F.size(values), F.lit(0)), one_pass)
+    kept = remaining(F.col("peeled"))
     return (
         rows.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(measure)).alias("values"))
-        .withColumn("peeled", F.aggregate(values, state(values, F.lit(0)), one_pass))
+        .withColumn("peeled", peeled)
         .select(
             *keys,
             "peeled.rounds",

@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from loamlake.jobs import archive, catalogue, maintenance
 from loamlake.operators.frames import union_all
 from loamlake.plans.defaults import ARCHIVE_START, LAST_ARCHIVED_DAY, TODAY
-from loamlake.plans.workspace import snapshot_days, working_store
+from loamlake.plans.workspace import run_until_readings_change, working_store
 from loamlake.session import scratch_folder, shuffle_partitions, side_by_side
 from loamlake.sources import summary_files
-from loamlake.sources.snapshot import read_archive, read_table
+from loamlake.sources.snapshot import read_archive, read_archived_days, read_table
 from loamlake.sources.store import as_stored
 from loamlake.sources.table import Table, folder_day
 
@@ -29,7 +28,7 @@ def archive_run(spark: SparkSession, folder: str, run_date: date = TODAY) -> Dat
 def archive_catch_up(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Archive every closed day that the snapshot's archive lacks, and read the new summaries back."""
     store = working_store(spark, folder, "readings", "plants")
-    archive.archive_closed_days(store, today, snapshot_days(spark, folder)).require_success()
+    archive.archive_closed_days(store, today, read_archived_days(spark, folder)).require_success()
     return archive.read_summaries(store)
 
 
@@ -40,13 +39,10 @@ def archive_restart(spark: SparkSession, folder: str, today: date = TODAY) -> Da
     finishes the work, and a third finds nothing left to do.
     """
     store = working_store(spark, folder, "readings", "plants")
-    archived = snapshot_days(spark, folder)
+    archived = read_archived_days(spark, folder)
     before = store.readings.read()
 
-    locked = replace(store, readings=replace(store.readings, read_only=True))
-    stopped = archive.archive_closed_days(locked, today, archived)
-    if not stopped.succeeded:
-        stopped.require_failure(PermissionError)
+    run_until_readings_change(store, lambda locked: archive.archive_closed_days(locked, today, archived))
     for _ in ("restart", "next night"):
         archive.archive_closed_days(store, today, archived).require_success()
 
@@ -99,7 +95,7 @@ def archive_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def archive_day_export(spark: SparkSession, folder: str, day: date = LAST_ARCHIVED_DAY, today: date = TODAY) -> DataFrame:
     """Export one archived day as CSV, and read the export back."""
     root = scratch_folder(spark, "export")
-    catalogue.export_day(read_archive(spark, folder), day, root, ARCHIVE_START, today)
+    catalogue.export_day(read_archive(spark, folder, day, day), day, root, ARCHIVE_START, today).require_success()
     return summary_files.read_day(spark, root, day)
 
 

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loamlake.operators import batches, dimensions, payloads, polls
 from loamlake.plans.workspace import staged_batch, working_store
-from loamlake.sources.snapshot import read_table
+from loamlake.sources.snapshot import read_responses, read_table
 
 
 def payload_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable answer as one flat, typed row."""
-    documents = payloads.accepted(payloads.unpack(read_table(spark, folder, "api_responses")))
+    documents = payloads.accepted(payloads.unpack(read_responses(spark, folder)))
     return documents.drop("poll_id", "polled_at", "request_id")
 
 
 def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every unusable answer with its raw body, and list them with their reasons."""
     quarantine = working_store(spark, folder).rejected_responses
-    quarantine.append(payloads.rejected(payloads.unpack(read_table(spark, folder, "api_responses"))))
+    quarantine.append(payloads.rejected(payloads.unpack(read_responses(spark, folder))))
     return quarantine.read().drop("polled_at", "body")
 
 

@@ -32,12 +32,14 @@ def outlier_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def critical_yesterday(spark: SparkSession, folder: str, today: date = ARCHIVE_TODAY) -> DataFrame:
     """The plants whose mean moisture was critical yesterday, driest first."""
-    return history.critical_yesterday(read_archive(spark, folder), today)
+    yesterday = today - timedelta(days=1)
+    return history.critical_yesterday(read_archive(spark, folder, yesterday, yesterday), today)
 
 
 def plant_week_history(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Seven days of every plant, from the archive and from the readings that are still live."""
-    return history.recent_history(read_archive(spark, folder), read_table(spark, folder, "readings"), today)
+    week = read_archive(spark, folder, today - timedelta(days=6), today)
+    return history.recent_history(week, read_table(spark, folder, "readings"), today, days=7)
 
 
 def rolling_plant_trends(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,7 @@ def moisture_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def alert_totals(spark: SparkSession, folder: str, archived_day: date = LAST_ARCHIVED_DAY) -> DataFrame:
     """The alert banners: live counts, the all-clear flag and one archived day's critical count."""
     readings, plants = read_tables(spark, folder, "readings", "plants")
-    return live.alert_totals(readings, plants, read_archive(spark, folder), archived_day)
+    return live.alert_totals(readings, plants, read_archive(spark, folder, archived_day, archived_day), archived_day)
 
 
 def plant_profiles(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Run the ingest, or one of its steps, and show what it wrote."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from loamlake.jobs import ingest
 from loamlake.operators import batches, dimensions, live, quality
 from loamlake.operators.dimensions import Dimension
 from loamlake.operators.frames import union_all
-from loamlake.plans.workspace import staged_batch, working_store
+from loamlake.plans.workspace import run_until_readings_change, staged_batch, working_store
 from loamlake.schemas import DIMENSIONS, FLEET_TABLES, primary_key
 from loamlake.sources.snapshot import read_fleet, read_table
 
@@ -58,8 +57,7 @@ def ingest_restart(spark: SparkSession, folder: str, split_at: datetime = dateti
     first, second = staged.where(is_early), staged.where(~is_early)
 
     ingest.ingest_staged(store, first).require_success()
-    locked = replace(store, readings=replace(store.readings, read_only=True))
-    ingest.ingest_staged(locked, second).require_failure(PermissionError)
+    run_until_readings_change(store, lambda locked: ingest.ingest_staged(locked, second))
     for _ in ("restart", "repeated delivery"):
         ingest.ingest_staged(store, second).require_success()
 
@@ -94,7 +92,7 @@ def dimension_sync(spark: SparkSession, folder: str) -> DataFrame:
             F.col(dimension.id_column).alias("new_id"),
         )
 
-    return union_all(map(inserted, (dimensions.COUNTRIES, dimensions.LOCATIONS, dimensions.PLANTS, dimensions.BOTANISTS)))
+    return union_all(map(inserted, dimensions.ALL_DIMENSIONS))
 
 
 def country_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,5 +138,5 @@ def _merge(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
     store = working_store(spark, folder, *needed)
     table = store.tables()[dimension.table]
     before = table.state()
-    ingest.insert_unseen(store, dimension, staged_batch(spark, folder))
+    ingest.sync_dimensions(store, staged_batch(spark, folder), [dimension])
     return table.added_since(before)

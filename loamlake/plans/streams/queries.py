@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamlake.operators.frames import union_all
-from loamlake.plans.workspace import snapshot_days, working_store
+from loamlake.plans.workspace import working_store
 from loamlake.schemas import FLEET_TABLES
 from loamlake.session import scratch_folder
-from loamlake.sources.snapshot import read_table
+from loamlake.sources.snapshot import read_archived_days, read_table
 from loamlake.streaming import loading, views
 from loamlake.streaming.replay import replay
 
@@ -35,7 +35,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Route the readings to the live, late and undated tables, and show where each one went."""
-    store, archived = working_store(spark, folder), snapshot_days(spark, folder)
+    store, archived = working_store(spark, folder), read_archived_days(spark, folder)
     readings = read_table(spark, folder, "readings")
     replay(readings, "id", scratch_folder(spark, "replay"), lambda feed: loading.start_routing(feed, store, archived))
     return union_all(
@@ -46,7 +46,7 @@ def stream_late_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The outlier-cleaned daily summaries, kept current as the readings arrive."""
-    return _replayed(spark, folder, views.DailySummaries, plants=read_table(spark, folder, "plants"))
+    return _replayed(spark, folder, views.DailySummaries, read_plants=lambda: read_table(spark, folder, "plants"))
 
 
 def stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def stream_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed(spark, folder, views.ReportingSessions)
 
 
-def _replayed(spark: SparkSession, folder: str, kind: type[views.View], **settings: DataFrame) -> DataFrame:
+def _replayed(spark: SparkSession, folder: str, kind: type[views.View], **settings: object) -> DataFrame:
     view = kind(spark, scratch_folder(spark, "view"), **settings)
     replay(read_table(spark, folder, "readings"), "id", scratch_folder(spark, "replay"), view.start)
     return view.table.read()

@@ -1,13 +1,14 @@
 """Working copies of a snapshot, for the queries that write."""
 
-from datetime import date
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loamlake.jobs.report import JobReport
 from loamlake.operators.batches import from_staged
-from loamlake.operators.history import archived_days
 from loamlake.session import scratch_folder
-from loamlake.sources.snapshot import read_archive, read_table
+from loamlake.sources.snapshot import read_table
 from loamlake.sources.store import Store
 
 
@@ -18,11 +19,15 @@ def working_store(spark: SparkSession, folder: str, *tables: str) -> Store:
     return store
 
 
+def run_until_readings_change(store: Store, job: Callable[[Store], JobReport]) -> JobReport:
+    """For a recovery drill: run `job` with the readings read-only, so that it fails when it comes to change them.
+
+    Returns the report of that failure, or of success if the job had nothing to change. Any other error is raised.
+    """
+    report = job(replace(store, readings=replace(store.readings, read_only=True)))
+    return report if isinstance(report.error, PermissionError) else report.require_success()
+
+
 def staged_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot's staged readings as one batch."""
     return from_staged(read_table(spark, folder, "staged_readings"))
-
-
-def snapshot_days(spark: SparkSession, folder: str) -> set[date]:
-    """The days in the snapshot's archive. Their number is bounded by the calendar, not by the fleet."""
-    return {day for (day,) in archived_days(read_archive(spark, folder)).collect()}

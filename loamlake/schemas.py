@@ -70,7 +70,8 @@ SUMMARY = columns(
 )
 DATED_SUMMARY = columns(columns(summary_date=DATE), SUMMARY)
 # A crawled archive knows each row's day only as the names of its year, month and day folders.
-CRAWLED_SUMMARY = columns(SUMMARY, partition_0=TEXT, partition_1=TEXT, partition_2=TEXT)
+DAY_FOLDERS = ("partition_0", "partition_1", "partition_2")
+CRAWLED_SUMMARY = columns(SUMMARY, **dict.fromkeys(DAY_FOLDERS, TEXT))
 ARCHIVE_LINES = columns(line_id=BIGINT, file_path=TEXT, line=TEXT)
 
 # Parents come before their children. The first column of each table is its primary key.

@@ -1,9 +1,12 @@
 """A folder with one `<name>.parquet` file or folder per table, such as an export from another system."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loamlake import schemas
 from loamlake.fleet import Fleet
+from loamlake.operators.frames import spread
 from loamlake.operators.history import with_summary_date
 
 SCHEMAS = {
@@ -30,6 +33,17 @@ def read_fleet(spark: SparkSession, folder: str) -> Fleet:
     return Fleet(*read_tables(spark, folder, *Fleet._fields))
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot's daily summaries with their `summary_date`. Rows from folders that name no day are left out."""
-    return with_summary_date(read_table(spark, folder, "archive_summaries"))
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot's raw answers, spread over all cores because parsing them is costly."""
+    return spread(read_table(spark, folder, "api_responses"), "response_id")
+
+
+def read_archive(spark: SparkSession, folder: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """The snapshot's daily summaries, or those of a range of days, with their `summary_date`."""
+    return with_summary_date(read_table(spark, folder, "archive_summaries"), first_day, last_day)
+
+
+def read_archived_days(spark: SparkSession, folder: str) -> set[date]:
+    """The days in the snapshot's archive. Their number is bounded by the calendar, not by the fleet."""
+    folders = read_table(spark, folder, "archive_summaries").select(*schemas.DAY_FOLDERS)
+    return {day for (day,) in with_summary_date(folders).distinct().collect()}

@@ -1,5 +1,6 @@
 """All tables of one installation, below one root folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from functools import partial
 from typing import Self
@@ -13,7 +14,7 @@ from loamlake.operators.readings import with_reading_date
 from loamlake.schemas import BIGINT, DATE, DOUBLE, TEXT, columns
 from loamlake.session import side_by_side
 from loamlake.sources.summary_files import CSV_OPTIONS
-from loamlake.sources.table import Table
+from loamlake.sources.table import Staged, Table
 
 # Which row of which feed a stored row came from.
 ORIGIN = columns(feed=TEXT, source_id=BIGINT)
@@ -41,7 +42,7 @@ class Store:
     Attributes:
         countries, locations, plants, botanists: The dimensions.
         readings: The live readings, which the archive jobs purge.
-        responses: The raw answers that the poller has landed.
+        responses: The inbox of raw answers that the poller has landed and that are not loaded yet.
         summaries: The daily summaries as CSV, as the archive jobs write them.
         archive: Every catalogued summary, typed, for the historical reports.
         late_readings: Readings that arrived after their day was archived.
@@ -129,16 +130,22 @@ class Store:
 
     def copy_in(self, **tables: DataFrame) -> dict[str, int]:
         """Replace the named fleet tables with copies of the given DataFrames, and return their row counts."""
-        if "readings" in tables:
-            tables["readings"] = as_stored(tables["readings"])
-        counts = side_by_side(self.spark, *(partial(self._copy, name, rows) for name, rows in tables.items()))
-        return dict(zip(tables, counts, strict=True))
-
-    def _copy(self, name: str, rows: DataFrame) -> int:
-        table = self.tables()[name]
-        staged = table.stage(rows, rebalance=False)
-        table.commit(staged, drop=table.folders())
-        return staged.row_count
+        return self.adopt(self.stage_copies(**tables))
+
+    def stage_copies(self, **tables: DataFrame) -> dict[str, Staged]:
+        """Write copies of the named fleet tables, without a shuffle, but do not put them to use yet."""
+        writes = [
+            partial(self.tables()[name].stage, as_stored(rows) if name == "readings" else rows, rebalance=False)
+            for name, rows in tables.items()
+        ]
+        return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
+
+    def adopt(self, copies: Mapping[str, Staged]) -> dict[str, int]:
+        """Make each staged copy the whole content of its table, and return their row counts."""
+        for name, copy in copies.items():
+            table = self.tables()[name]
+            table.commit(copy, drop=table.folders())
+        return {name: copy.row_count for name, copy in copies.items()}
 
 
 def as_stored(readings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamlake.functions.numbers import DECIMAL_PATTERN, finite
-from loamlake.functions.times import parse_day
+from loamlake.functions.times import spells_day
 from loamlake.schemas import BIGINT, DATED_SUMMARY, DOUBLE, SUMMARY, TEXT, columns
 from loamlake.sources.files import Files, escape_glob
 
@@ -22,7 +22,8 @@ CSV_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n
 
 _DATED_FILES = f"{'[0-9]' * 4}/{'[0-9]' * 2}/{'[0-9]' * 2}/{FILE_NAME}"
 _DAY_FOLDERS = rf"/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/{re.escape(FILE_NAME)}(?:/[^/]+)?\z"
-_PLAIN_PATH = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*(/[A-Za-z0-9][A-Za-z0-9._-]*)*")
+_PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9._-]{0,127}"
+_PLAIN_PATH = rf"\A{_PLAIN_NAME}(?:/{_PLAIN_NAME}){{0,15}}\z"
 
 
 def _number_field(number: str) -> str:
@@ -70,16 +71,16 @@ def scan(spark: SparkSession, root: str) -> DataFrame:
     else:
         lines = spark.range(0).select(F.lit("").alias("line"), F.lit("").alias("uri"))
     folders = F.regexp_extract("uri", _DAY_FOLDERS, 1)
+    day = F.translate(folders, "/", "-")
     return (
-        lines.where(~F.col("line").isin("", ",".join(SUMMARY.names)))
+        lines.where(spells_day(day) & ~F.col("line").isin("", ",".join(SUMMARY.names)))
         .select(
-            parse_day(F.translate(folders, "/", "-")).alias("summary_date"),
+            day.try_cast("date").alias("summary_date"),
             F.concat(folders, F.lit(f"/{FILE_NAME}")).alias("file_path"),
             "line",
             # A filter is not pushed through a generator, which keeps later filters from parsing each line again.
             F.explode_outer(F.array(_parse_record(F.col("line")))).alias("record"),
         )
-        .where(F.col("summary_date").isNotNull())
         .withColumn("record", F.when(F.col("record.broken").isNull(), F.col("record").dropFields("broken")))
     )
 
@@ -100,15 +101,17 @@ def lay_out(lines: DataFrame, root: str) -> None:
     """Turn a dump with one row per `file_path` and `line` back into files below the new folder `root`.
 
     Each path becomes a folder of part files, so that a long file is written by many tasks. A path that is not a
-    plain relative one could point anywhere; its lines stay directly below `root`, under an encoded name.
+    plain relative one could point anywhere; its lines stay directly below `root`, under a hashed name.
     """
-    encoded = lines.select(F.hex("file_path").alias("path"), "line_id", "line")
-    in_order = encoded.hint("rebalance", F.col("path")).sortWithinPartitions("path", "line_id")
-    in_order.drop("line_id").write.partitionBy("path").text(root)
+    hashed = lines.select(F.sha2("file_path", 256).alias("file"), "line_id", "line")
+    in_order = hashed.hint("rebalance", F.col("file")).sortWithinPartitions("file", "line_id")
+    in_order.drop("line_id").write.partitionBy("file").text(root)
+
     files = Files(lines.sparkSession, root)
-    for folder in files.matching("path=*"):
-        path = bytes.fromhex(folder.removeprefix("path=")).decode()
-        if _PLAIN_PATH.fullmatch(path) and not files.move(folder, path):
+    paths = lines.select("file_path").distinct().where(F.col("file_path").rlike(_PLAIN_PATH))
+    # In ascending order, a path is in place before any path that lies inside it.
+    for path, file in sorted(paths.withColumn("file", F.sha2("file_path", 256)).collect()):
+        if not files.move(f"file={file}", path):
             raise OSError(f"could not create {root}/{path}")
 
 

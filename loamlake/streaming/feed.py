@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loamlake.session import cached
+from loamlake.session import materialize
 from loamlake.sources.table import StreamBatch
 
 BatchHandler = Callable[[DataFrame, StreamBatch], None]
@@ -43,14 +43,9 @@ class Feed:
 
     def on_updates(self, aggregate: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Start calling `handle` with the groups of a streaming aggregate that each micro-batch has changed."""
-
-        def compute_once(updates: DataFrame, batch: StreamBatch) -> None:
-            # Every partition must be computed for Spark to save its state, even if `handle` skips the batch.
-            with cached(updates):
-                if updates.count():
-                    handle(updates, batch)
-
-        return self._start(aggregate, "update", compute_once)
+        # Spark saves its state as the updates are computed. That must happen once, and for every partition, however
+        # often `handle` reads them and even if it skips the batch.
+        return self._start(aggregate, "update", lambda updates, batch: handle(materialize(updates), batch))
 
     def _start(self, stream: DataFrame, mode: str, handle: BatchHandler) -> StreamingQuery:
         def identify(rows: DataFrame, number: int) -> None:

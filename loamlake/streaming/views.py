@@ -4,6 +4,7 @@ Sensors deliver hours or days late, so no view has a watermark: a late reading c
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,9 +127,13 @@ class DayStats(View):
 
 @dataclass(frozen=True)
 class DailySummaries(View):
-    """The outlier-cleaned summary of every plant and day, as it stands with the readings so far."""
+    """The outlier-cleaned summary of every plant and day, as it stands with the readings so far.
 
-    plants: DataFrame
+    Attributes:
+        read_plants: Gives the plants as they are at the time of a micro-batch.
+    """
+
+    read_plants: Callable[[], DataFrame]
 
     @property
     def table(self) -> Table:
@@ -149,7 +154,7 @@ class DailySummaries(View):
             touched = readings.select(*PLANT_DAY).distinct()
             affected = join_per_key(measurements.read(measurements.folders(days)), touched, PLANT_DAY, "left_semi")
             outdated = touched.withColumnRenamed("reading_date", "summary_date")
-            self.table.replace_keys(outdated, summarise_days(affected, self.plants), batch, days)
+            self.table.replace_keys(outdated, summarise_days(affected, self.read_plants()), batch, days)
 
         return feed.on_rows(with_reading_date(placed(feed.read(READINGS))), publish)
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -43,11 +44,21 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: D
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table):
-    """Both have the same column names, types and rows."""
-    found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
-    assert_same_rows(found, expected)
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table):
+    """Like `assert_same_rows`, but fast enough for whole tables, and column names and types must agree too."""
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.num_rows == expected.num_rows
+    exact_first = sorted(found.schema, key=lambda column: pa.types.is_floating(column.type))
+    order = [(column.name, "ascending") for column in exact_first]
+    found, expected = found.sort_by(order), expected.sort_by(order)
+    for column in found.schema:
+        values, wanted = found[column.name], expected[column.name]
+        if pa.types.is_floating(column.type):
+            assert values.null_count == wanted.null_count, column.name
+            np.testing.assert_allclose(values, wanted, rtol=TOLERANCE, atol=TOLERANCE, err_msg=column.name)
+        elif not values.equals(wanted):
+            assert_same_rows(found, expected)
 
 
 def _sort_key(row: tuple) -> str:
