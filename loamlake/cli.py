@@ -15,7 +15,7 @@ from loamlake import schemas
 from loamlake.jobs import archive, catalogue, dashboard, extract, ingest, maintenance, poll
 from loamlake.jobs.report import JobReport
 from loamlake.operators.history import DEFAULT_TREND_DAYS
-from loamlake.session import build_session
+from loamlake.session import LARGE_STATE_SETTINGS, build_session
 from loamlake.sources.database import Database
 from loamlake.sources.endpoint import http_transport
 from loamlake.sources.store import Store
@@ -38,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("loamlake").setLevel(logging.INFO)
-    report = options.run(Store.at(build_session(f"loamlake {options.command}"), options.store), options)
+    spark = build_session(f"loamlake {options.command}", LARGE_STATE_SETTINGS if options.command == "stream" else {})
+    report = options.run(Store.at(spark, options.store), options)
     error = {} if report.succeeded else {"error": str(report.error)}
     print(json.dumps({"job": report.job, "succeeded": report.succeeded, **report.figures, **error}, default=str))
     return 0 if report.succeeded else 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+_EPOCH = date(1970, 1, 1)
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _CLOCK = rf"[T ]{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]+)?(?:Z|[+-]{_HOUR_MINUTE})?"
@@ -54,4 +55,14 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def clock_seconds(time: Column) -> Column:
     """A timestamp as wall-clock seconds since 1970, for arithmetic and range frames."""
-    return seconds_between(moment(date(1970, 1, 1)), time)
+    return seconds_between(moment(_EPOCH), time)
+
+
+def as_instant(time: Column) -> Column:
+    """A zone-free timestamp taken as UTC, for watermarks, which need a zoned one."""
+    return F.timestamp_seconds(clock_seconds(time))
+
+
+def as_wall_clock(instant: Column) -> Column:
+    """The inverse of `as_instant`."""
+    return moment(_EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))

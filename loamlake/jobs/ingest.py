@@ -4,6 +4,7 @@ Every step compares the batch with what is stored, so a batch that failed half-w
 simply loaded again. Only one ingest may run against a store at a time, because it gives out the new ids.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -22,6 +23,8 @@ from loamlake.sources.table import Table
 
 MAX_IDS_PER_READING = 100
 
+log = logging.getLogger(__name__)
+
 
 @reported
 def ingest_responses(
@@ -90,6 +93,7 @@ def sync_dimensions(store: Store, batch: DataFrame, dimensions: Sequence[Dimensi
         if staged.row_count:
             tables[dimension.table].commit(staged)
         inserted[dimension.table] = staged.row_count
+    log.info("inserted into the dimensions: %s", inserted)
     return inserted
 
 
@@ -111,6 +115,7 @@ def load_readings(store: Store, batch: DataFrame) -> dict[str, int]:
     loaded, rejected = side_by_side(
         store.spark, partial(store.readings.append, readings), partial(store.rejected_readings.append, rejects)
     )
+    log.info("loaded %d readings and quarantined %d", loaded, rejected)
     return {"readings": loaded, "rejected_readings": rejected}
 
 

@@ -1,6 +1,8 @@
 """Housekeeping: merge small files, and check the constraints that no write enforces."""
 
-from collections import Counter
+import math
+from collections import defaultdict
+from functools import partial
 from statistics import mean
 
 from pyspark.sql import DataFrame
@@ -11,9 +13,11 @@ from loamlake.jobs.report import reported
 from loamlake.operators import quality
 from loamlake.session import side_by_side
 from loamlake.sources.store import Store
-from loamlake.sources.table import Table, folder_day
+from loamlake.sources.table import Staged, Table, folder_day
 
-SMALL_FILE_BYTES = 8 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
+# Files above this share of the target are not worth rewriting.
+SMALL_FILE_SHARE = 0.25
 
 
 @reported
@@ -27,23 +31,30 @@ def compact_readings(store: Store) -> dict[str, int]:
     return compact(store.readings, [folder for folder in store.readings.folders() if folder not in reserved])
 
 
-def compact(table: Table, folders: list[str], small_file_bytes: int = SMALL_FILE_BYTES) -> dict[str, int]:
-    """Merge, day by day, those of a partitioned table's `folders` whose files are small on average."""
+def compact(table: Table, folders: list[str], file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Merge, day by day and without a shuffle, those of a table's `folders` whose files are far below `file_bytes`."""
     sizes = {folder: table.file_sizes(folder) for folder in folders}
-    small = [folder for folder in folders if mean(sizes[folder]) < small_file_bytes]
-    small_files = Counter(folder_day(folder) for folder in small for _ in sizes[folder])
-    to_merge = [folder for folder in small if small_files[folder_day(folder)] > 1]
-    if not to_merge:
+    small = defaultdict(list)
+    for folder in folders:
+        if mean(sizes[folder]) < file_bytes * SMALL_FILE_SHARE:
+            small[folder_day(folder)].append(folder)
+    days = [day for day in small.values() if sum(len(sizes[folder]) for folder in day) > 1]
+    outdated = [folder for day in days for folder in day]
+    if not outdated:
         return {"rows": 0, "files_merged": 0, "files_written": 0}
 
-    rows = table.read(to_merge)
-    expected, merged = side_by_side(table.spark, rows.count, lambda: table.stage(rows))
+    def merge(day: list[str]) -> Staged:
+        files = math.ceil(sum(sum(sizes[folder]) for folder in day) / file_bytes)
+        return table.stage(table.read(day).coalesce(files), rebalance=False)
+
+    expected, *parts = side_by_side(table.spark, table.read(outdated).count, *(partial(merge, day) for day in days))
+    merged = Staged([folder for part in parts for folder in part.folders], sum(part.row_count for part in parts))
     if merged.row_count != expected:
         raise RuntimeError(f"compaction wrote {merged.row_count} of {expected} rows; the old files stay in use")
-    table.commit(merged, drop=to_merge)
+    table.commit(merged, drop=outdated)
     return {
         "rows": expected,
-        "files_merged": sum(len(sizes[folder]) for folder in to_merge),
+        "files_merged": sum(len(sizes[folder]) for folder in outdated),
         "files_written": sum(len(table.file_sizes(folder)) for folder in merged.folders),
     }
 

@@ -60,7 +60,7 @@ def poll_endpoint(
         miss_limit: The consecutive misses that end a sweep.
         block_size: The number of ids in each sweep's first block.
     """
-    spark = sweeps.sparkSession
+    cores = sweeps.sparkSession.sparkContext.defaultParallelism
     unfinished = sweeps.select(
         "poll_id", "polled_at", (F.col("first_id") - 1).alias("last_hit"), F.col("first_id").alias("next_id")
     )
@@ -69,7 +69,10 @@ def poll_endpoint(
         block = F.sequence("next_id", F.col("next_id") + (block_size - 1))
         requests = unfinished.select("poll_id", "polled_at", F.explode(block).alias("request_id"))
         requests = with_new_ids(requests, "response_id", landing.highest("response_id"), ["poll_id", "request_id"])
-        landed += landing.append(fetch(requests.repartition(spark.sparkContext.defaultParallelism), transport))
+        # No shuffle may follow the fetch: a retry gets other answers, which must not be mixed with the first ones.
+        answers = landing.stage(fetch(requests.repartition(cores, "response_id"), transport), rebalance=False)
+        landing.commit(answers)
+        landed += answers.row_count
         block_size = min(2 * block_size, MAX_BLOCK_SIZE)
     return {"responses": landed}
 

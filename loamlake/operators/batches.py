@@ -6,11 +6,11 @@ A batch has the flat columns of a sensor document, with both times still as text
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loamlake.functions.numbers import finite, parse_decimal
+from loamlake.functions.numbers import parse_decimal
 from loamlake.functions.text import first_name_of
 from loamlake.functions.times import parse_sensor_time
 from loamlake.operators.dimensions import BOTANISTS
@@ -33,7 +33,7 @@ def from_staged(staged: DataFrame) -> DataFrame:
             "feed": F.lit("staged"),
             "source_id": F.col("staged_id"),
             "arrival": F.col("staged_id"),
-            **{measure: finite(F.col(measure)) for measure in MEASURES},
+            **_measures_without_nan(),
             **{coordinate: parse_decimal(F.col(coordinate)) for coordinate in ("lat", "long")},
         }
     )
@@ -74,10 +74,14 @@ def driest(staged: DataFrame, count: int = 5) -> DataFrame:
     """
     by_moisture = Window.partitionBy("polled_at").orderBy(F.asc_nulls_last("moisture"), "staged_id")
     return (
-        staged.withColumns({measure: F.nanvl(measure, F.lit(None)) for measure in MEASURES})
+        staged.withColumns(_measures_without_nan())
         .withColumn("position", F.row_number().over(by_moisture))
         .where(F.col("position") <= count)
         .select(
             "polled_at", "position", "staged_id", "plant_id", "botanist_name", *TIME_COLUMNS, "moisture", "temperature"
         )
     )
+
+
+def _measures_without_nan() -> dict[str, Column]:
+    return {measure: F.nanvl(measure, F.lit(None)) for measure in MEASURES}

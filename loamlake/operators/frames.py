@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from loamlake.session import shuffle_partitions
+from loamlake.session import materialize, shuffle_partitions
 
 LANES_PER_SHUFFLE_PARTITION = 8
+# About 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,9 +35,25 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     """Join rows that may be skewed to a frame that was just aggregated by the same `keys`.
 
     Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle. An aggregate is
-    already partitioned by its keys and would get none, so it is rebalanced first. It is by far the smaller side.
+    already partitioned by its keys and would get none, so it is reshuffled first. It is by far the smaller side.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
+    return rows.join(_reshuffled(per_key, keys), list(keys), how)
+
+
+def as_key_filter(keys: DataFrame) -> DataFrame:
+    """Prepare a few columns of ids, dates or times for picking rows out of a far larger table.
+
+    Spark cannot foresee how small an aggregate is, and would start to shuffle the large table meanwhile. So the keys
+    are computed and counted first. They are broadcast if they are few, and otherwise joined as in `join_per_key`.
+    """
+    size = Observation()
+    keys = materialize(keys.observe(size, F.count("*").alias("rows")))
+    return F.broadcast(keys) if size.get["rows"] <= MAX_BROADCAST_KEYS else _reshuffled(keys, keys.columns)
+
+
+def sorted_result(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort a small result of a large scan. A sort reads its input twice, so a shuffle is put between the two."""
+    return rows.repartition(*order).orderBy(*order)
 
 
 def with_new_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str]) -> DataFrame:
@@ -51,3 +69,7 @@ def with_new_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str
         .withColumn(name, turn * lanes + F.col("_lane") + (above + 1))
         .drop("_lane")
     )
+
+
+def _reshuffled(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.repartition(F.xxhash64(*keys))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loamlake.functions.health import is_critical
-from loamlake.functions.times import spells_day
 from loamlake.operators.frames import join_per_key
 from loamlake.operators.readings import with_reading_date
 from loamlake.schemas import DAY_FOLDERS
@@ -21,6 +20,8 @@ DEFAULT_TREND_DAYS = 30
 MAX_TREND_DAYS = 90
 REPORTED_MEASURES = ("moisture", "temperature")
 
+_TWO_DIGITS = [f"{number:02d}" for number in range(1, 32)]
+
 
 def with_summary_date(crawled: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """Replace the three folder names of crawled summaries by a date. Rows from stray folders are left out.
@@ -30,9 +31,12 @@ def with_summary_date(crawled: DataFrame, first_day: date | None = None, last_da
     for day, is_beyond in ((first_day, operator.gt), (last_day, operator.lt)):
         if day is not None:
             crawled = crawled.where(_folders_reach(day, is_beyond))
-    year, month, day_of_month = DAY_FOLDERS
-    spelled = F.concat(year, F.lit("-"), month, F.lit("-"), day_of_month)
-    return crawled.where(spells_day(spelled)).select(spelled.try_cast("date").alias("summary_date"), "*").drop(*DAY_FOLDERS)
+    year, month, day_of_month = map(F.col, DAY_FOLDERS)
+    # The cast refuses impossible dates, but it would forgive missing zeros and trailing text.
+    is_padded = (F.octet_length(year) == 4) & (year > "0000") & month.isin(_TWO_DIGITS) & day_of_month.isin(_TWO_DIGITS)
+    summary_date = F.concat(year, F.lit("-"), month, F.lit("-"), day_of_month).try_cast("date")
+    dated = crawled.where(is_padded & summary_date.isNotNull())
+    return dated.select(summary_date.alias("summary_date"), "*").drop(*DAY_FOLDERS)
 
 
 def _folders_reach(day: date, is_beyond: Callable[[Column, str], Column]) -> Column:
@@ -43,11 +47,6 @@ def _folders_reach(day: date, is_beyond: Callable[[Column, str], Column]) -> Col
     return reached
 
 
-def archived_days(archive: DataFrame) -> DataFrame:
-    """The distinct days of the archive, as `reading_date`."""
-    return archive.select(F.col("summary_date").alias("reading_date")).distinct()
-
-
 def _newest_days(archive: DataFrame, since: date, days: int, figures: Sequence[Column]) -> DataFrame:
     """`figures` for each of the newest `days` days that were archived, which need not be consecutive."""
     if not 1 <= days <= MAX_TREND_DAYS:
@@ -249,8 +248,9 @@ def baseline_anomalies(archive: DataFrame, days: int = 30, min_days: int = 10, s
 
 def late_readings(readings: DataFrame, archive: DataFrame, today: date) -> DataFrame:
     """The readings whose day is already archived, and whether their plant has a summary for that day."""
-    late = with_reading_date(readings).join(archived_days(archive), "reading_date", "left_semi")
-    summarised = archive.select("plant_id", F.col("summary_date").alias("reading_date"), F.lit(True).alias("found"))
+    readings, archive = with_reading_date(readings), archive.withColumnRenamed("summary_date", "reading_date")
+    late = _on_days_of(readings, archive)
+    summarised = _on_days_of(archive, readings).select("plant_id", "reading_date", F.lit(True).alias("found"))
     return join_per_key(late, summarised.distinct(), ["plant_id", "reading_date"], "left").select(
         "id",
         "plant_id",
@@ -258,3 +258,8 @@ def late_readings(readings: DataFrame, archive: DataFrame, today: date) -> DataF
         F.datediff(F.lit(today), "reading_date").alias("days_late"),
         F.col("found").isNotNull().alias("plant_was_summarised"),
     )
+
+
+def _on_days_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose `reading_date` occurs in `other`. The calendar bounds what is broadcast."""
+    return rows.join(F.broadcast(other.select("reading_date").distinct()), "reading_date", "left_semi")

@@ -7,11 +7,11 @@ The answer only chooses between exact methods. Every row is processed either way
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamlake.operators.frames import join_matching_nulls
@@ -38,43 +38,48 @@ class HotGroups:
 
     Attributes:
         keys: The grouping columns. Null is a key like any other.
+        sizes: The number of markers in each hot group, by the hash of its keys.
         markers: Rows drawn evenly from the hot groups, at which those can be cut into slices.
-        most_markers: The greatest number of markers in one group.
+        has_null_key: Whether joins need the slower comparison in which null matches null.
     """
 
     keys: tuple[str, ...]
+    sizes: Mapping[int, int]
     markers: DataFrame | None = None
-    most_markers: int = 0
+    has_null_key: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], cut_by: Sequence[str]) -> Self:
-        """Draw markers in one pass over `keys` and the columns by which groups may be cut later."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], cut_by: Sequence[str] = ()) -> Self:
+        """Draw markers in one pass over `keys` and the columns by which groups are to be cut later."""
         spark = rows.sparkSession
         limit = min(MAX_MARKERS, MARKERS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
         candidates = rows.select(*keys, *cut_by).sample(fraction=1 / slice_rows(spark), seed=1)
-        drawn = candidates.orderBy(F.rand(seed=2**31)).limit(limit).toArrow()
+        drawn = candidates.orderBy(F.rand(seed=2**31)).limit(limit).withColumn("_group", F.xxhash64(*keys)).toArrow()
 
-        groups = list(zip(*(drawn[key].to_pylist() for key in keys), strict=True))
-        sizes = Counter(groups)
-        is_hot = [sizes[group] >= MARKERS_OF_A_HOT_GROUP for group in groups]
-        if not any(is_hot):
-            return cls(tuple(keys))
-        return cls(tuple(keys), spark.createDataFrame(drawn.filter(is_hot), candidates.schema), max(sizes.values()))
+        groups = drawn["_group"].to_pylist()
+        sizes = {group: size for group, size in Counter(groups).items() if size >= MARKERS_OF_A_HOT_GROUP}
+        if not sizes:
+            return cls(tuple(keys), sizes)
+        markers = drawn.filter([group in sizes for group in groups]).drop_columns("_group")
+        has_null_key = any(markers[key].null_count for key in keys)
+        return cls(tuple(keys), sizes, spark.createDataFrame(markers, candidates.schema), has_null_key)
 
     def __bool__(self) -> bool:
-        return self.markers is not None
+        return bool(self.sizes)
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to a hot group."""
-        return self._filter(rows, "left_semi") if self else rows.limit(0)
+        return rows.where(self._is_hot)
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to no hot group."""
-        return self._filter(rows, "left_anti") if self else rows
+        return rows.where(~self._is_hot)
 
     def attach(self, rows: DataFrame, facts: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-        """Left-join `facts`, which hold at most one row per hot group or slice, without shuffling `rows`."""
-        return join_matching_nulls(rows, F.broadcast(facts), [*self.keys, *also_on], "left")
+        """Left-join `facts`, which hold only a few rows per hot group or slice, without shuffling `rows`."""
+        join = join_matching_nulls if self.has_null_key else DataFrame.join
+        return join(rows, F.broadcast(facts), [*self.keys, *also_on], "left")
 
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        return join_matching_nulls(rows, F.broadcast(self.markers.select(*self.keys)), self.keys, how)
+    @property
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.sizes))

@@ -17,7 +17,7 @@ from loamlake.functions.health import (
 )
 from loamlake.functions.text import coordinates_label, origin_label
 from loamlake.functions.times import SECONDS_PER_HOUR, moment, seconds_between
-from loamlake.operators.frames import join_matching_nulls
+from loamlake.operators.frames import join_matching_nulls, sorted_result
 from loamlake.operators.history import critical_on
 from loamlake.operators.ordering import Ordering, total_before
 from loamlake.operators.readings import latest, placed, taken_on
@@ -49,8 +49,8 @@ def denormalize(fleet: Fleet) -> DataFrame:
     """
     origin = ["scientific_name", "common_name", "location_id", "city", "country_id", "lat", "long", "country"]
     return (
-        fleet.readings.join(_with_origin(fleet.plants, fleet.locations, fleet.countries), "plant_id", "left")
-        .join(fleet.botanists, "botanist_id", "left")
+        fleet.readings.join(fleet.botanists, "botanist_id", "left")
+        .join(_with_origin(fleet.plants, fleet.locations, fleet.countries), "plant_id", "left")
         .select(*READINGS.names, *origin, "botanist_name", "email", "phone")
     )
 
@@ -73,7 +73,7 @@ def latest_readings(fleet: Fleet) -> DataFrame:
             "city",
             "country",
         )
-        .orderBy("plant_id", "reading_id")
+        .transform(sorted_result, "plant_id", "reading_id")
     )
 
 
@@ -267,7 +267,7 @@ def comparison(
         taken_on(readings, day)
         .join(plants.where(takes_part), "plant_id")
         .select(F.col("id").alias("reading_id"), "plant_id", "common_name", "recording_taken", "moisture", "temperature")
-        .orderBy("recording_taken", "reading_id")
+        .transform(sorted_result, "recording_taken", "reading_id")
     )
 
 

@@ -116,7 +116,7 @@ class Ordering:
         position = F.struct(*self.order)
         cuts = self.hot.markers.groupBy(*self.hot.keys).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
         rows = self.hot.attach(rows, cuts).withColumn(SLICE, F.lit(0))
-        for bit in reversed(range(self.hot.most_markers.bit_length())):
+        for bit in reversed(range(max(self.hot.sizes.values()).bit_length())):
             further = F.col(SLICE) + 2**bit
             is_passed = F.try_element_at("_cuts", further) <= position
             rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))

@@ -42,7 +42,7 @@ def judge(
             judged = statistics.with_quartiles(judged, quartiles, measure, among=is_kept).withColumn("verdict", verdict)
         return judged
 
-    return with_group_statistics(rows, HotGroups.find(rows, keys, measures), test_in_turn)
+    return with_group_statistics(rows, HotGroups.find(rows, keys), test_in_turn)
 
 
 def _judge_plant_days(readings: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def compare_with_sigma_rule(readings: DataFrame, sigmas: float = 3.0) -> DataFra
     grouped = with_reading_date(placed(readings))
     by_fence, by_sigma = F.col("by_fence"), F.col("by_sigma")
     return (
-        with_group_statistics(grouped, HotGroups.find(grouped, PLANT_DAY, MEASURES), describe)
+        with_group_statistics(grouped, HotGroups.find(grouped, PLANT_DAY), describe)
         .select("reading_date", F.inline(F.array(*map(rulings, MEASURES))))
         .where(F.col("value").isNotNull())
         .groupBy("reading_date", "measure")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType, VariantType
 from loamlake.functions.numbers import finite, parse_decimal
 from loamlake.functions.text import first_name_of
 from loamlake.schemas import API_RESPONSES, TEXT, columns
+from loamlake.session import materialize
 
 # A variant keeps a value's JSON type, and tells a key that is null from one that is absent. It also takes any value,
 # so a field of the wrong type costs that field and not the document.
@@ -60,8 +61,12 @@ def parse(responses: DataFrame) -> DataFrame:
 
 
 def with_hits(responses: DataFrame) -> DataFrame:
-    """The answers without their bodies, and `is_hit`: whether each one is usable."""
-    return parse(responses).withColumn("is_hit", F.col("reason").isNull()).drop("body", "document", "reason")
+    """The answers without their bodies, and `is_hit`: whether each one is usable.
+
+    The narrow result is materialized, so that the bodies are parsed once however many passes follow.
+    """
+    hits = parse(responses).withColumn("is_hit", F.col("reason").isNull())
+    return materialize(hits.drop("body", "document", "reason"))
 
 
 def unpack(responses: DataFrame) -> DataFrame:

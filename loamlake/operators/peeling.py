@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamlake.operators.hot_groups import HotGroups
-from loamlake.operators.quartiles import fences, interpolate_quartiles, quartiles_of_ranked, ranked_values
+from loamlake.operators.quartiles import fences, hot_quartiles, interpolate_quartiles
 from loamlake.session import materialize
 
 
@@ -17,7 +17,7 @@ def peel_until_stable(rows: DataFrame, keys: Sequence[str], measure: str) -> Dat
     and the least, greatest and mean of the kept values.
     """
     rows = rows.where(F.col(measure).isNotNull())
-    hot = HotGroups.find(rows, keys, [measure])
+    hot = HotGroups.find(rows, keys)
     peeled = _peel_in_place(hot.without(rows), keys, measure)
     if hot:
         peeled = peeled.unionByName(_peel_distributed(hot.only(rows), hot, measure))
@@ -80,8 +80,8 @@ def _peel_in_place(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFr
 
 
 def _peel_distributed(rows: DataFrame, hot: HotGroups, measure: str) -> DataFrame:
-    """Peel hot groups. Their values are ranked once, and each pass only narrows the range that remains."""
-    ranked = materialize(ranked_values(rows, hot, measure))
+    """Peel hot groups. Their distinct values are counted once, and each pass only narrows the range that remains."""
+    counted = materialize(rows.groupBy(*hot.keys, measure).agg(F.count("*").alias("copies")))
     value = F.col(measure)
     extent = [
         F.sum("copies").alias("kept_count"),
@@ -89,11 +89,11 @@ def _peel_distributed(rows: DataFrame, hot: HotGroups, measure: str) -> DataFram
         F.max(value).alias("greatest"),
         F.sum(value * F.col("copies")).alias("total"),
     ]
-    groups = materialize(ranked.groupBy(*hot.keys).agg(*extent, F.sum("copies").alias("size"), F.lit(0).alias("rounds")))
+    groups = materialize(counted.groupBy(*hot.keys).agg(*extent, F.sum("copies").alias("size"), F.lit(0).alias("rounds")))
     while True:
-        remaining = hot.attach(ranked, groups).where(value.between(F.col("least"), F.col("greatest")))
+        remaining = hot.attach(counted, groups).where(value.between(F.col("least"), F.col("greatest")))
         groups = materialize(
-            hot.attach(remaining, quartiles_of_ranked(remaining, hot, measure))
+            hot.attach(remaining, hot_quartiles(remaining, hot, measure, F.col("copies")))
             .where(value.between(*fences(F.col("quartiles"))))
             .groupBy(*hot.keys, "size", "rounds", "value_count")
             .agg(*extent)

@@ -1,7 +1,7 @@
 """Exact, linearly interpolated quartiles for groups of any size.
 
 Quartiles travel as an array of two doubles. An ordinary group gets them from one window. A hot group is never
-gathered: its distinct values are counted and ranked in slices, and the quartiles are read off those ranks.
+gathered or even shuffled: the values at the quartiles' ranks are found by counting.
 """
 
 from collections.abc import Callable
@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamlake.operators.hot_groups import HotGroups
-from loamlake.operators.ordering import Ordering, total_before
 from loamlake.session import materialize
 
 QUARTILES = (0.25, 0.75)
 # How many interquartile ranges the fences lie beyond the quartiles.
 FENCE_REACH = 1.5
 
+# These bound the number of bins of a hot group, whatever its size.
+BINS_PER_MAGNITUDE = 8_192
+BINS_PER_PASS = 65_536
+
 
 def fences(quartiles: Column, reach: float = FENCE_REACH) -> tuple[Column, Column]:
     """The lower and the upper fence. A value on a fence is inside."""
@@ -37,27 +40,53 @@ def interpolate_quartiles(count: Column, value_at: Callable[[Column], Column]) -
     return F.array(*(quantile(share) for share in QUARTILES))
 
 
-def ranked_values(rows: DataFrame, hot: HotGroups, column: str) -> DataFrame:
-    """Each group's distinct non-null values of `column`, with their `copies` and the number of values `below`."""
-    counted = rows.dropna(subset=[column]).groupBy(*hot.keys, column).agg(F.count("*").alias("copies"))
-    ranked = Ordering(hot, (column,)).look(counted, below=total_before(F.col("copies")))
-    return ranked.select(*hot.keys, column, "copies", "below")
+def hot_quartiles(rows: DataFrame, hot: HotGroups, column: str, copies: Column | int = 1) -> DataFrame:
+    """The `value_count` and `quartiles` of `column` in each hot group, where each row stands for `copies` values.
+
+    The values are counted into ordered bins. Each wanted rank lies in one bin, which the next pass divides further,
+    until it holds a single value. Only counts are shuffled. Values in sensor steps take one or two passes, and
+    continuous ones a few more.
+    """
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    values = rows.select(*hot.keys, F.col(column).alias("value"), F.lit(copies).alias("copies")).where(value.isNotNull())
 
+    # Nothing is known about the range at first, so the first bins grow with the magnitude.
+    bins = _count_bins(values, hot.keys, F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_MAGNITUDE))
+    count = F.sum("copies").over(Window.partitionBy(*hot.keys))
+    ranks = [to_index((F.col("value_count") - 1) * share) for share in QUARTILES for to_index in (F.floor, F.ceil)]
+    searches = bins.withColumn("value_count", count).withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
+    searches = _enter_bin(searches.withColumn("offset", F.col("rank")), hot.keys)
 
-def quartiles_of_ranked(ranked: DataFrame, hot: HotGroups, column: str) -> DataFrame:
-    """The `value_count` and `quartiles` of each hot group, from an unbroken stretch of its `ranked_values`."""
-    extents = ranked.groupBy(*hot.keys).agg(F.min("below").alias("skipped"), F.sum("copies").alias("value_count"))
+    while not searches.where(low < high).isEmpty():
+        inside = hot.attach(values, searches.select(*hot.keys, low, high).distinct()).where(value.between(low, high))
+        bins = _count_bins(inside, (*hot.keys, "low"), F.floor(F.try_divide(value - low, high - low) * BINS_PER_PASS))
+        searches = _enter_bin(hot.attach(bins, searches, ["low"]), hot.keys)
 
     def value_at(index: Column) -> Column:
-        return F.max(F.when(F.col("below") - F.col("skipped") <= index, F.col(column)))
+        return F.max(F.when(F.col("rank") == index, low))
+
+    quartiles = interpolate_quartiles(F.col("value_count"), value_at).alias("quartiles")
+    return materialize(searches.groupBy(*hot.keys, "value_count").agg(quartiles))
+
 
+def _count_bins(values: DataFrame, keys: tuple[str, ...], bin_number: Column) -> DataFrame:
+    """The `copies`, `least` and `greatest` value in each bin, and the number of values in the bins `before` it."""
+    up_to_here = Window.partitionBy(*keys).orderBy("bin")
     return (
-        hot.attach(ranked, extents)
-        .groupBy(*hot.keys, "value_count")
-        .agg(interpolate_quartiles(F.col("value_count"), value_at).alias("quartiles"))
+        values.groupBy(*keys, bin_number.alias("bin"))
+        .agg(F.sum("copies").alias("copies"), F.min("value").alias("least"), F.max("value").alias("greatest"))
+        .withColumn("before", F.sum("copies").over(up_to_here) - F.col("copies"))
     )
 
 
+def _enter_bin(candidates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Narrow each search to the bin that holds its value, which lies `offset` places above the range's lowest."""
+    offset = F.col("offset") - F.col("before")
+    found = candidates.where((offset >= 0) & (offset < F.col("copies")))
+    narrowed = found.withColumns({"offset": offset, "low": F.col("least"), "high": F.col("greatest")})
+    return materialize(narrowed.select(*keys, "value_count", "rank", "offset", "low", "high"))
+
+
 class WindowStatistics:
     """Adds group statistics to the rows of ordinary groups. All calls share one shuffle."""
 
@@ -86,9 +115,8 @@ class BroadcastStatistics:
 
     def with_quartiles(self, rows: DataFrame, name: str, column: str, among: Column) -> DataFrame:
         """Add the group's quartiles of `column`, taken over the rows where `among` holds."""
-        ranked = materialize(ranked_values(rows.where(among), self._hot, column))
-        facts = quartiles_of_ranked(ranked, self._hot, column).select(*self._hot.keys, F.col("quartiles").alias(name))
-        return self._hot.attach(rows, materialize(facts))
+        quartiles = hot_quartiles(rows.where(among), self._hot, column)
+        return self._hot.attach(rows, quartiles.select(*self._hot.keys, F.col("quartiles").alias(name)))
 
 
 GroupStatistics = WindowStatistics | BroadcastStatistics

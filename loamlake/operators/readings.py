@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamlake.functions.times import day_of, falls_on
+from loamlake.operators.frames import as_key_filter
 
 PLANT_DAY = ("reading_date", "plant_id")
 TIME_ORDER = ("recording_taken", "id")
@@ -35,12 +36,12 @@ def taken_on(readings: DataFrame, day: date) -> DataFrame:
 def latest(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Every reading at its plant's greatest time, ties included, with the columns of `plants`.
 
-    The greatest time is aggregated and joined back on plant and time, which spreads a busy plant over all tasks.
+    The greatest time is aggregated and joined back, so that a busy plant's readings are never brought together.
     """
     readings = placed(readings)
     newest = readings.groupBy("plant_id").agg(F.max("recording_taken").alias("recording_taken"))
-    found = readings.join(newest.join(plants, "plant_id"), ["plant_id", "recording_taken"])
-    return found.withColumnRenamed("id", "reading_id")
+    found = readings.join(as_key_filter(newest), ["plant_id", "recording_taken"], "left_semi")
+    return found.join(plants, "plant_id").withColumnRenamed("id", "reading_id")
 
 
 def current(readings: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_STEPS = 16
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever each partition of the smaller side has been measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Readings compress so well that a megabyte of them is still worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One ingest compiles more than the default hundred classes, and would compile them again for every batch.
@@ -31,6 +34,14 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For streams whose state is too large for the executors' heaps.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str = "loamlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by `settings`."""
@@ -84,6 +95,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
     Every step has ended by the time that a failure is raised, so none keeps writing behind the caller's back.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -199,7 +199,8 @@ class Table:
         rows = rows.to(self.schema)
         partitions = [self.partition] if self.partition else []
         if rebalance:
-            rows = rows.hint("rebalance", *map(F.col, partitions))
+            # By a column rather than in turn, so that a retried task sends each row to the same place.
+            rows = rows.hint("rebalance", F.col(self.partition or self.schema.names[0]))
         folder = f"write_id=w{uuid.uuid4().hex}"
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("_rows"), *(F.max(name).alias(name) for name in self.id_columns))

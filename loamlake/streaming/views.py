@@ -1,6 +1,6 @@
 """Tables that a stream of readings keeps current.
 
-Sensors deliver hours or days late, so no view has a watermark: a late reading corrects the rows that it belongs to.
+Sensors deliver hours or days late, so by default no reading is dropped: a late one corrects the rows it belongs to.
 """
 
 from abc import ABC, abstractmethod
@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loamlake.functions.health import health_class, is_critical
-from loamlake.functions.times import SECONDS_PER_HOUR, day_of
+from loamlake.functions.times import SECONDS_PER_HOUR, as_instant, as_wall_clock, day_of
 from loamlake.operators import live, series
-from loamlake.operators.frames import join_per_key
+from loamlake.operators.frames import as_key_filter
 from loamlake.operators.readings import PLANT_DAY, current, placed, with_reading_date
 from loamlake.operators.summary import summarise_days
 from loamlake.schemas import BIGINT, DATE, DATED_SUMMARY, DOUBLE, READINGS, TEXT, TIME, columns
@@ -81,6 +81,25 @@ class View(ABC):
         return Table(self.spark, f"{self.folder}/{name}", schema, partition)
 
 
+@dataclass(frozen=True)
+class WindowedView(View):
+    """A view that keeps state for each plant and window of time.
+
+    Attributes:
+        lateness: A span such as "14 days". Windows that far behind the greatest time seen are forgotten, which bounds
+            the state, and their readings are dropped. Mind that one clock that runs ahead moves this limit for all.
+    """
+
+    lateness: str | None = None
+
+    def _in_windows(self, readings: DataFrame, length: str, step: str) -> DataFrame:
+        """One row for each reading and `window` that holds it."""
+        timed = readings.withColumn("event_time", as_instant(F.col("recording_taken")))
+        if self.lateness:
+            timed = timed.withWatermark("event_time", self.lateness)
+        return timed.withColumn("window", F.window("event_time", length, step))
+
+
 class LatestState(View):
     """Every plant's newest reading and health class. The highest id wins a tie, and plants never expire."""
 
@@ -103,7 +122,7 @@ class LatestState(View):
         return feed.on_updates(newest, publish)
 
 
-class DayStats(View):
+class DayStats(WindowedView):
     """The headline figures of every day, with an exact count of its plants."""
 
     @property
@@ -121,8 +140,9 @@ class DayStats(View):
             figures = live.headline_figures(totals.read(totals.folders(days)), ["reading_date"])
             self.table.replace(self.table.read().where(~F.col("reading_date").isin(*days)).unionByName(figures))
 
-        dated = with_reading_date(feed.read(READINGS).where(F.col("recording_taken").isNotNull()))
-        return feed.on_updates(live.plant_totals(dated, ["reading_date"]), publish)
+        per_plant = live.plant_totals(self._in_windows(feed.read(READINGS), "1 day", "1 day"), ["window"])
+        dated = per_plant.withColumn("reading_date", day_of(as_wall_clock(F.col("window.start"))))
+        return feed.on_updates(dated, publish)
 
 
 @dataclass(frozen=True)
@@ -151,8 +171,8 @@ class DailySummaries(View):
         def publish(readings: DataFrame, batch: StreamBatch) -> None:
             measurements.append(readings, batch)
             days = measurements.days_of(readings)
-            touched = readings.select(*PLANT_DAY).distinct()
-            affected = join_per_key(measurements.read(measurements.folders(days)), touched, PLANT_DAY, "left_semi")
+            touched = as_key_filter(readings.select(*PLANT_DAY).distinct())
+            affected = measurements.read(measurements.folders(days)).join(touched, list(PLANT_DAY), "left_semi")
             outdated = touched.withColumnRenamed("reading_date", "summary_date")
             self.table.replace_keys(outdated, summarise_days(affected, self.read_plants()), batch, days)
 
@@ -187,7 +207,7 @@ class HealthChanges(View):
 
 
 @dataclass(frozen=True)
-class SustainedDryness(View):
+class SustainedDryness(WindowedView):
     """Sliding windows in which a plant was critically dry throughout, at two different times at least."""
 
     length: str = "60 minutes"
@@ -201,8 +221,8 @@ class SustainedDryness(View):
     def start(self, feed: Feed) -> StreamingQuery:
         """Keep a few figures per window as state. A window that a late reading disqualifies is withdrawn."""
         windows = (
-            placed(feed.read(READINGS), "moisture")
-            .groupBy("plant_id", F.window("recording_taken", self.length, self.step)["start"].alias("window_start"))
+            self._in_windows(placed(feed.read(READINGS), "moisture"), self.length, self.step)
+            .groupBy("plant_id", "window")
             .agg(
                 F.count("*").alias("reading_count"),
                 F.avg("moisture").alias("avg_moisture"),
@@ -212,7 +232,9 @@ class SustainedDryness(View):
             )
             # A window without any critical reading has never been published, so there is nothing to update.
             .where(is_critical(F.col("min_moisture")))
+            .withColumn("window_start", as_wall_clock(F.col("window.start")))
             .withColumn("window_date", day_of("window_start"))
+            .drop("window")
         )
 
         def publish(changed: DataFrame, batch: StreamBatch) -> None:

@@ -132,7 +132,7 @@ def test_compaction_keeps_the_old_files_if_rows_go_missing(store, monkeypatch):
     arrive(store, (1, 0, 1))
     arrive(store, (2, 0, 1))
     stage = Table.stage
-    monkeypatch.setattr(Table, "stage", lambda table, rows: stage(table, rows.limit(1)))
+    monkeypatch.setattr(Table, "stage", lambda table, rows, **options: stage(table, rows.limit(1), **options))
     assert not maintenance.compact_readings(store).succeeded
     assert ids(store.readings) == {1, 2}
 

@@ -92,6 +92,14 @@ def test_a_wet_late_reading_withdraws_its_windows(spark, tmp_path, deliver):
     assert rows_of(view.table.read()) == [(1, at(-45), 2, 11.0, 12.0, day(-1))]
 
 
+def test_with_a_limit_on_lateness_old_windows_are_closed(spark, tmp_path, deliver):
+    view = views.DayStats(spark, str(tmp_path), lateness="2 days")
+    minutes_per_day = 24 * 60
+    deliver(view.start, points(spark, (1, -5 * minutes_per_day, 1), (2, 0, 1)))
+    deliver(view.start, points(spark, (3, -5 * minutes_per_day, 1), (4, -minutes_per_day, 1)))
+    assert_same_rows(view.table.read().select("reading_date", "total_readings"), [(day(-5), 1), (day(-1), 1), (DAY, 1)])
+
+
 def test_a_late_reading_joins_two_sessions(spark, tmp_path, deliver):
     view = views.ReportingSessions(spark, str(tmp_path))
     deliver(view.start, points(spark, (1, 0, 1), (2, 120, 1), (3, 181, 1)))
