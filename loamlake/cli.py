@@ -93,8 +93,8 @@ def _dashboard(store: Store, options: Namespace) -> JobReport:
 
 
 def _compact(store: Store, _: Namespace) -> JobReport:
-    """Merge the small files of the readings."""
-    return maintenance.compact_readings(store)
+    """Merge the small files that appends leave behind."""
+    return maintenance.compact_store(store)
 
 
 def _audit(store: Store, _: Namespace) -> JobReport:
@@ -107,7 +107,8 @@ def _audit(store: Store, _: Namespace) -> JobReport:
 def _unused(store: Store, options: Namespace) -> JobReport:
     """List the files that no table uses any more, for a retention job."""
     age = timedelta(days=options.days)
-    return JobReport("unused", {"paths": [path for table in store.tables().values() for path in table.unused_paths(age)]})
+    paths = [path for table in store.tables().values() for path in table.unused_paths(age)]
+    return JobReport("unused", {"paths": paths})
 
 
 def _stream(store: Store, options: Namespace) -> JobReport:

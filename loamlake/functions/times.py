@@ -19,11 +19,6 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def spells_day(text: Column) -> Column:
-    """Whether `text` is a real date, written exactly as yyyy-MM-dd."""
-    return text.rlike(rf"\A{_DAY}\z") & text.try_cast("date").isNotNull()
-
-
 def parse_sensor_time(text: Column) -> Column:
     """The wall-clock second of an ISO date or time, or null for any other text.
 

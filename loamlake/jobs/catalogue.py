@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loamlake.jobs.archive import read_summaries
 from loamlake.jobs.report import reported
-from loamlake.session import cached, side_by_side
+from loamlake.session import cached
 from loamlake.sources import summary_files
 from loamlake.sources.store import Store
 from loamlake.sources.table import Staged, folder_day
@@ -18,19 +18,23 @@ _CATALOGUED_FOLDERS = "catalogued_folders"
 
 @reported
 def catalogue_files(store: Store, root: str) -> dict[str, Any]:
-    """Read the dated summary files below `root` into the archive, and quarantine their malformed lines.
+    """Read the new and changed summary files below `root` into the archive, and quarantine their malformed lines.
 
-    A day with at least one good line is replaced whole. Other days stay as they are, and a second run over the same
-    files leaves the same rows. The quarantine shows the malformed lines of the latest run.
+    A day with at least one good line is replaced whole. Other days stay as they are.
     """
     before = _days(store)
-    with cached(summary_files.scan(store.spark, root)) as lines:
-        written, malformed = side_by_side(
-            store.spark,
-            lambda: store.archive.replace_days(summary_files.good_rows(lines)),
-            lambda: store.malformed_lines.replace(summary_files.malformed_lines(lines)),
-        )
-    return {**_changes(before, written), "malformed_lines": malformed}
+    note = f"files in {root}"
+    found = {day.isoformat(): changed_at for day, changed_at in summary_files.discover(store.spark, root).items()}
+    catalogued = store.archive.state().notes.get(note, {})
+    days = [date.fromisoformat(day) for day in found if found[day] != catalogued.get(day)]
+    if not days:
+        return {**_changes(before, Staged()), "malformed_lines": 0}
+
+    with cached(summary_files.scan(store.spark, root, days)) as lines:
+        malformed = store.malformed_lines.stage(summary_files.malformed_lines(lines))
+        store.malformed_lines.commit(malformed, drop=store.malformed_lines.folders(days))
+        written = store.archive.replace_days(summary_files.good_rows(lines), {note: found})
+    return {**_changes(before, written), "malformed_lines": malformed.row_count}
 
 
 @reported

@@ -47,9 +47,8 @@ def ingest_responses(
     answers = materialize(payloads.unpack(spread(responses, "response_id")))
 
     def quarantine() -> int:
-        rejects = payloads.rejected(answers)
-        lowest_id = _extent(rejects, "response_id").lowest
-        return store.rejected_responses.append(_not_yet_in(store.rejected_responses, rejects, ["response_id"], lowest_id))
+        table, rejects = store.rejected_responses, payloads.rejected(answers)
+        return table.append(_not_yet_in(table, rejects, ["response_id"], _extent(rejects, "response_id").lowest))
 
     def load() -> dict[str, int]:
         documents = payloads.accepted(answers)
@@ -100,7 +99,8 @@ def sync_dimensions(store: Store, batch: DataFrame, dimensions: Sequence[Dimensi
 def load_readings(store: Store, batch: DataFrame) -> dict[str, int]:
     """Append the batch's readings under new ids, and quarantine the rows that give none.
 
-    The same measurement in two rows of the feed is stored twice. The same row of the feed is not.
+    The same measurement in two rows of the feed is stored twice. The same row of the feed is recognised, for as long
+    as its reading has not been purged.
     """
     sources = _extent(batch, "source_id")
     if not sources.rows:
@@ -111,7 +111,8 @@ def load_readings(store: Store, batch: DataFrame) -> dict[str, int]:
     readings = rows.where(is_loaded).drop(*batches.TIME_COLUMNS).select("*", "times.*")
     readings = _not_yet_in(store.readings, with_reading_date(readings), ["source_id", "feed"], sources.lowest)
     readings = _with_reading_ids(readings, store.highest_id("readings"), sources)
-    rejects = _not_yet_in(store.rejected_readings, rows.where(~is_loaded), ["source_id", "feed", "outcome"], sources.lowest)
+    rejects = rows.where(~is_loaded)
+    rejects = _not_yet_in(store.rejected_readings, rejects, ["source_id", "feed", "outcome"], sources.lowest)
     loaded, rejected = side_by_side(
         store.spark, partial(store.readings.append, readings), partial(store.rejected_readings.append, rejects)
     )

@@ -11,6 +11,7 @@ from loamlake.fleet import Fleet
 from loamlake.jobs.archive import awaiting_purge
 from loamlake.jobs.report import reported
 from loamlake.operators import quality
+from loamlake.schemas import DIMENSIONS
 from loamlake.session import side_by_side
 from loamlake.sources.store import Store
 from loamlake.sources.table import Staged, Table, folder_day
@@ -19,6 +20,8 @@ TARGET_FILE_BYTES = 128 * 2**20
 # Files above this share of the target are not worth rewriting.
 SMALL_FILE_SHARE = 0.25
 
+APPENDED_TABLES = (*DIMENSIONS, "late_readings", "undated_readings", "rejected_responses", "rejected_readings")
+
 
 @reported
 def compact_readings(store: Store) -> dict[str, int]:
@@ -31,13 +34,21 @@ def compact_readings(store: Store) -> dict[str, int]:
     return compact(store.readings, [folder for folder in store.readings.folders() if folder not in reserved])
 
 
+@reported
+def compact_store(store: Store) -> dict[str, dict[str, int]]:
+    """Compact the readings and every other table that grows by appends."""
+    others = {name: store.tables()[name] for name in APPENDED_TABLES}
+    figures = {name: compact(table, table.folders()) for name, table in others.items()}
+    return {"readings": compact_readings(store).require_success().figures, **figures}
+
+
 def compact(table: Table, folders: list[str], file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
     """Merge, day by day and without a shuffle, those of a table's `folders` whose files are far below `file_bytes`."""
     sizes = {folder: table.file_sizes(folder) for folder in folders}
     small = defaultdict(list)
     for folder in folders:
         if mean(sizes[folder]) < file_bytes * SMALL_FILE_SHARE:
-            small[folder_day(folder)].append(folder)
+            small[folder_day(folder) if table.partition else None].append(folder)
     days = [day for day in small.values() if sum(len(sizes[folder]) for folder in day) > 1]
     outdated = [folder for day in days for folder in day]
     if not outdated:

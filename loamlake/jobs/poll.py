@@ -21,17 +21,16 @@ MAX_BLOCK_SIZE = 2**22
 
 
 @reported
-def poll_and_ingest(store: Store, transport: Transport, polled_at: datetime, first_ids: Sequence[int] = (1,)) -> dict[str, int]:
+def poll_and_ingest(
+    store: Store, transport: Transport, polled_at: datetime, first_ids: Sequence[int] = (1,)
+) -> dict[str, int]:
     """The job to run every minute: sweep the endpoint from each of `first_ids`, and load what has been landed.
 
     Answers leave the store's inbox only once they are loaded, so those of a failed run are loaded by the next one.
     """
     first_poll = store.responses.highest("poll_id") + 1
-    sweeps = (
-        store.spark.range(1)
-        .select(F.posexplode(F.lit(list(first_ids)).cast("array<bigint>")).alias("offset", "first_id"))
-        .select((F.col("offset").cast("long") + first_poll).alias("poll_id"), moment(polled_at).alias("polled_at"), "first_id")
-    )
+    starts = store.spark.tvf.posexplode(F.lit(list(first_ids)).cast("array<bigint>")).toDF("offset", "first_id")
+    sweeps = starts.withColumns({"poll_id": F.col("offset").cast("long") + first_poll, "polled_at": moment(polled_at)})
     polled = poll_endpoint(sweeps, transport, store.responses).require_success()
     inbox = store.responses.folders()
     loaded = ingest_responses(store, store.responses.read(inbox)).require_success()
@@ -81,11 +80,13 @@ def _advance(sweeps: DataFrame, landed: DataFrame, miss_limit: int) -> DataFrame
     """Move each sweep past its landed answers, and keep those that have not met their run of misses yet."""
     recent = landed.join(sweeps.select("poll_id", "last_hit"), "poll_id").where(F.col("request_id") > F.col("last_hit"))
     asked = recent.groupBy("poll_id").agg(F.max("request_id").alias("asked"))
-    found = polls.sweep(payloads.with_hits(recent), miss_limit).groupBy("poll_id").agg(F.max("request_id").alias("found"))
+    hits = polls.sweep(payloads.with_hits(recent), miss_limit)
+    found = hits.groupBy("poll_id").agg(F.max("request_id").alias("found"))
     return (
         sweeps.join(asked, "poll_id", "left")
         .join(found, "poll_id", "left")
-        .withColumns({"last_hit": F.coalesce("found", "last_hit"), "next_id": F.coalesce(F.col("asked") + 1, "next_id")})
+        .withColumn("last_hit", F.coalesce("found", "last_hit"))
+        .withColumn("next_id", F.coalesce(F.col("asked") + 1, "next_id"))
         .where(F.col("next_id") - F.col("last_hit") <= miss_limit)
         .select(*sweeps.columns)
     )

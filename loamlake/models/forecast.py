@@ -40,8 +40,7 @@ def examples(archive: DataFrame) -> DataFrame:
 
 def train(labelled: DataFrame) -> LinearRegressionModel:
     """Fit one linear model for the whole fleet. A little ridge keeps it solvable while the means still coincide."""
-    regression = LinearRegression(labelCol="actual_moisture", predictionCol="prediction", solver="normal", regParam=1e-3)
-    return regression.fit(labelled)
+    return LinearRegression(labelCol="actual_moisture", solver="normal", regParam=1e-3).fit(labelled)
 
 
 def predict(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:

@@ -70,7 +70,8 @@ class Dimension:
 
     def unseen(self, batch: DataFrame, stored: DataFrame, above_id: int) -> DataFrame:
         """The `first_seen` rows whose key `stored` lacks, with ids above `above_id` unless they bring their own."""
-        new = join_matching_nulls(self.first_seen(batch), stored.select(*self.natural_key), self.natural_key, "left_anti")
+        stored_keys = stored.select(*self.natural_key)
+        new = join_matching_nulls(self.first_seen(batch), stored_keys, self.natural_key, "left_anti")
         return with_new_ids(new, self.id_column, above_id, self.natural_key) if self.has_own_ids else new
 
     def clean(self, rows: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ quartiles get no such help, so their operators ask here which groups need a dist
 The answer only chooses between exact methods. Every row is processed either way, and no result depends on it.
 """
 
-from collections import Counter
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,18 +19,18 @@ from loamlake.operators.frames import join_matching_nulls
 from loamlake.session import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.loamlake.sliceRows"
+DEFAULT_SLICE_ROWS = 32_768
 
-# No more markers than this are ever drawn. That bounds the number of hot groups and of their slices, and with it
-# everything that is broadcast about them.
-MAX_MARKERS = 65_536
-MARKERS_PER_SHUFFLE_PARTITION = 32
-MARKERS_OF_A_HOT_GROUP = 6
+# A group is hot if it outweighs an average shuffle partition, but never below and always above these many slices.
+FEWEST_HOT_SLICES = 6
+MOST_ORDINARY_SLICES = 64
+# Only the largest groups are singled out, which bounds everything that is broadcast about them.
+MAX_HOT_GROUPS = 20_000
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The number of rows that one marker stands for, at least. Unless it is set, it grows with the cluster."""
-    default = max(32_768, 512 * spark.sparkContext.defaultParallelism)
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(default)))
+    """The number of rows in one slice of a hot group, and the unit in which the sizes of groups are estimated."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -38,34 +39,36 @@ class HotGroups:
 
     Attributes:
         keys: The grouping columns. Null is a key like any other.
-        sizes: The number of markers in each hot group, by the hash of its keys.
-        markers: Rows drawn evenly from the hot groups, at which those can be cut into slices.
+        slices: The estimated size of each hot group, in slices, by the hash of its keys.
         has_null_key: Whether joins need the slower comparison in which null matches null.
     """
 
     keys: tuple[str, ...]
-    sizes: Mapping[int, int]
-    markers: DataFrame | None = None
+    slices: Mapping[int, int]
     has_null_key: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], cut_by: Sequence[str] = ()) -> Self:
-        """Draw markers in one pass over `keys` and the columns by which groups are to be cut later."""
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Estimate the sizes of the groups by counting about one row per slice, in one pass over `keys`."""
         spark = rows.sparkSession
-        limit = min(MAX_MARKERS, MARKERS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
-        candidates = rows.select(*keys, *cut_by).sample(fraction=1 / slice_rows(spark), seed=1)
-        drawn = candidates.orderBy(F.rand(seed=2**31)).limit(limit).withColumn("_group", F.xxhash64(*keys)).toArrow()
-
-        groups = drawn["_group"].to_pylist()
-        sizes = {group: size for group, size in Counter(groups).items() if size >= MARKERS_OF_A_HOT_GROUP}
-        if not sizes:
-            return cls(tuple(keys), sizes)
-        markers = drawn.filter([group in sizes for group in groups]).drop_columns("_group")
-        has_null_key = any(markers[key].null_count for key in keys)
-        return cls(tuple(keys), sizes, spark.createDataFrame(markers, candidates.schema), has_null_key)
+        largest = (
+            rows.select(*keys)
+            .sample(fraction=1 / slice_rows(spark), seed=1)
+            .rollup(_hash_of(keys).alias("hash"))
+            .agg(F.count("*").alias("slices"), F.bool_or(_has_null(keys)).alias("has_null"))
+            .where(F.col("slices") >= FEWEST_HOT_SLICES)
+            .orderBy(F.desc("slices"), F.asc_nulls_first("hash"))
+            .take(1 + MAX_HOT_GROUPS)
+        )
+        if not largest:
+            return cls(tuple(keys), {})
+        everything, *groups = largest
+        limit = min(everything.slices / shuffle_partitions(spark), MOST_ORDINARY_SLICES)
+        hot = [group for group in groups if group.slices >= limit]
+        return cls(tuple(keys), {group.hash: group.slices for group in hot}, any(group.has_null for group in hot))
 
     def __bool__(self) -> bool:
-        return bool(self.sizes)
+        return bool(self.slices)
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to a hot group."""
@@ -80,6 +83,15 @@ class HotGroups:
         join = join_matching_nulls if self.has_null_key else DataFrame.join
         return join(rows, F.broadcast(facts), [*self.keys, *also_on], "left")
 
-    @property
+    @cached_property
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.sizes))
+        return _hash_of(self.keys).isin(list(self.slices))
+
+
+def _has_null(keys: Sequence[str]) -> Column:
+    return reduce(operator.or_, map(F.isnull, keys))
+
+
+def _hash_of(keys: Sequence[str]) -> Column:
+    # The hash function skips nulls, so it is told about them.
+    return F.xxhash64(*keys, _has_null(keys))

@@ -25,9 +25,11 @@ def identity_groups(botanists: DataFrame) -> DataFrame:
 
     members = connected_components(edges.select("node", "lower")).toDF("botanist_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = botanists.join(members, "botanist_id", "left").withColumn("group_id", F.coalesce("group_id", "botanist_id"))
-    return join_per_key(grouped, sizes, ["group_id"], "left").select(
-        "botanist_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
+    return (
+        botanists.join(members, "botanist_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "botanist_id"))
+        .transform(join_per_key, sizes, ["group_id"], "left")
+        .select("botanist_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
 
 
@@ -62,6 +64,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has an edge downwards has no other edge at all."""
-    ends = edges.unpivot([], ["node", "lower"], "end", "id")
-    degrees = ends.groupBy("id").agg(F.bool_or(F.col("end") == "node").alias("points_down"), F.count("*").alias("edges"))
-    return degrees.where(F.col("points_down") & (F.col("edges") > 1)).isEmpty()
+    return (
+        edges.unpivot([], ["node", "lower"], "end", "id")
+        .groupBy("id")
+        .agg(F.bool_or(F.col("end") == "node").alias("points_down"), F.count("*").alias("edges"))
+        .where(F.col("points_down") & (F.col("edges") > 1))
+        .isEmpty()
+    )

@@ -266,7 +266,8 @@ def comparison(
     return (
         taken_on(readings, day)
         .join(plants.where(takes_part), "plant_id")
-        .select(F.col("id").alias("reading_id"), "plant_id", "common_name", "recording_taken", "moisture", "temperature")
+        .withColumnRenamed("id", "reading_id")
+        .select("reading_id", "plant_id", "common_name", "recording_taken", "moisture", "temperature")
         .transform(sorted_result, "recording_taken", "reading_id")
     )
 

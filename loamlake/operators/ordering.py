@@ -1,7 +1,7 @@
 """Look back and ahead along each group's rows without sorting a hot group in one task.
 
-A hot group is cut into consecutive slices at its markers. The window runs inside each slice, and what lies beyond a
-slice's ends is carried in from a small table with one row per slice. Without hot groups, a plain window remains.
+A hot group is cut into consecutive slices. The window runs inside each slice, and what lies beyond a slice's ends is
+carried in from a small table with one row per slice. Without hot groups, a plain window remains.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,10 +11,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loamlake.operators.hot_groups import HotGroups
+from loamlake.operators.hot_groups import HotGroups, slice_rows
 from loamlake.session import materialize
 
 SLICE = "_slice"
+# Slices grow rather than become many more than this, which bounds what is broadcast about them.
+MAX_SLICES = 65_536
+# Keeping only one of several drawn positions makes the slices more even.
+DRAWS_PER_CUT = 8
 
 
 @dataclass(frozen=True)
@@ -89,11 +93,13 @@ class Ordering:
 
     hot: HotGroups
     order: tuple[str, ...]
+    cuts: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Order the groups of `rows`, after one pass to find the hot ones."""
-        return cls(HotGroups.find(rows, keys, order), tuple(order))
+        """Order the groups of `rows`, after one pass to find the hot ones and, if there are any, one to cut them."""
+        hot = HotGroups.find(rows, keys)
+        return cls(hot, tuple(order), _choose_cuts(rows, hot, order) if hot else None)
 
     def look(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column for each named look. A helper column may stay behind for the next call."""
@@ -112,11 +118,11 @@ class Ordering:
         )
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice: how many markers of its group lie at or before it, found by bisection."""
+        """Number each row's slice: how many cuts of its group lie at or before it, found by bisection."""
         position = F.struct(*self.order)
-        cuts = self.hot.markers.groupBy(*self.hot.keys).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-        rows = self.hot.attach(rows, cuts).withColumn(SLICE, F.lit(0))
-        for bit in reversed(range(max(self.hot.sizes.values()).bit_length())):
+        most_cuts = self.cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        rows = self.hot.attach(rows, self.cuts).withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(most_cuts.bit_length())):
             further = F.col(SLICE) + 2**bit
             is_passed = F.try_element_at("_cuts", further) <= position
             rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
@@ -133,5 +139,15 @@ class Ordering:
         return materialize(_fold(slices, looks, Window.partitionBy(*self.hot.keys).orderBy(SLICE)))
 
 
+def _choose_cuts(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFrame:
+    """For each hot group, the ascending positions at which a new slice begins. Any choice gives the same results."""
+    thinning = min(1, MAX_SLICES / sum(hot.slices.values()))
+    fraction = min(1.0, thinning * DRAWS_PER_CUT / slice_rows(rows.sparkSession))
+    drawn = hot.only(rows).select(*hot.keys, *order).sample(fraction=fraction, seed=2)
+    positions = F.sort_array(F.collect_list(F.struct(*order)))
+    cuts = F.filter(positions, lambda _, index: (index + 1) % DRAWS_PER_CUT == 0)
+    return materialize(drawn.limit(2 * MAX_SLICES * DRAWS_PER_CUT).groupBy(*hot.keys).agg(cuts.alias("_cuts")))
+
+
 def _fold(rows: DataFrame, looks: dict[str, Look], window: WindowSpec) -> DataFrame:
     return rows.withColumns({name: look.in_window(name, window) for name, look in looks.items()})

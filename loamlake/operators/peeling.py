@@ -89,7 +89,8 @@ def _peel_distributed(rows: DataFrame, hot: HotGroups, measure: str) -> DataFram
         F.max(value).alias("greatest"),
         F.sum(value * F.col("copies")).alias("total"),
     ]
-    groups = materialize(counted.groupBy(*hot.keys).agg(*extent, F.sum("copies").alias("size"), F.lit(0).alias("rounds")))
+    groups = materialize(counted.groupBy(*hot.keys).agg(*extent))
+    groups = groups.withColumns({"size": F.col("kept_count"), "rounds": F.lit(0)})
     while True:
         remaining = hot.attach(counted, groups).where(value.between(F.col("least"), F.col("greatest")))
         groups = materialize(

@@ -37,7 +37,8 @@ def interpolate_quartiles(count: Column, value_at: Callable[[Column], Column]) -
         weight = position - F.floor(position)
         return F.when(below == above, below).otherwise((1 - weight) * below + weight * above)
 
-    return F.array(*(quantile(share) for share in QUARTILES))
+    # Between neighbouring doubles, the arithmetic could put the quartiles the wrong way about.
+    return F.sort_array(F.array(*(quantile(share) for share in QUARTILES)))
 
 
 def hot_quartiles(rows: DataFrame, hot: HotGroups, column: str, copies: Column | int = 1) -> DataFrame:
@@ -48,7 +49,8 @@ def hot_quartiles(rows: DataFrame, hot: HotGroups, column: str, copies: Column |
     continuous ones a few more.
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    values = rows.select(*hot.keys, F.col(column).alias("value"), F.lit(copies).alias("copies")).where(value.isNotNull())
+    values = rows.select(*hot.keys, F.col(column).alias("value"), F.lit(copies).alias("copies"))
+    values = values.where(value.isNotNull())
 
     # Nothing is known about the range at first, so the first bins grow with the magnitude.
     bins = _count_bins(values, hot.keys, F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_MAGNITUDE))

@@ -169,6 +169,7 @@ def time_in_health_class(readings: DataFrame, max_hold_seconds: int = SECONDS_PE
     """
     readings = placed(readings, "moisture")
     start, end, day = F.col("start"), F.col("end"), F.col("day")
+    days_touched = F.sequence(F.floor(start / SECONDS_PER_DAY), F.floor((end - 1) / SECONDS_PER_DAY))
     seconds = F.least(end, (day + 1) * SECONDS_PER_DAY) - F.greatest(start, day * SECONDS_PER_DAY)
     status = health_class(F.col("moisture"))
     return (
@@ -176,7 +177,7 @@ def time_in_health_class(readings: DataFrame, max_hold_seconds: int = SECONDS_PE
         .look(readings.withColumn("start", clock_seconds(F.col("recording_taken"))), next_start=following(start))
         .where(F.col("next_start") > start)
         .withColumn("end", F.least("next_start", start + max_hold_seconds))
-        .withColumn("day", F.explode(F.sequence(F.floor(start / SECONDS_PER_DAY), F.floor((end - 1) / SECONDS_PER_DAY))))
+        .withColumn("day", F.explode(days_touched))
         .groupBy("plant_id", F.date_from_unix_date(day.cast("int")).alias("reading_date"))
         .agg(
             *(

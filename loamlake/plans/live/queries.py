@@ -84,7 +84,9 @@ def plant_comparison(
     return live.comparison(*read_tables(spark, folder, "readings", "plants"), today, chosen, compared)
 
 
-def silent_plants(spark: SparkSession, folder: str, now: datetime = NOW, limit_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
+def silent_plants(
+    spark: SparkSession, folder: str, now: datetime = NOW, limit_seconds: int = SECONDS_PER_HOUR
+) -> DataFrame:
     """Plants that have stopped reporting, whose stale reading would otherwise pass for a current one."""
     return live.silent_plants(*read_tables(spark, folder, "readings", "plants"), now, limit_seconds)
 
@@ -113,7 +115,9 @@ def dashboard_refresh(
     served = {name: Table.open(spark, f"{root}/{name}").read() for name in report.figures}
     return union_all(
         rows.agg(
-            F.lit(name).alias("dataset"), F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count")
+            F.lit(name).alias("dataset"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
         )
         for name, rows in served.items()
     )

@@ -1,6 +1,7 @@
 WITH outcomes AS (
     SELECT *,
-        (SELECT min(botanist_id) FROM botanists b WHERE b.botanist_name IS NOT DISTINCT FROM s.botanist_name) AS resolved,
+        (SELECT min(botanist_id) FROM botanists b WHERE b.botanist_name IS NOT DISTINCT FROM s.botanist_name)
+            AS resolved,
         CASE
             WHEN plant_id IS NULL THEN 'no_plant_id'
             WHEN NOT EXISTS (SELECT 1 FROM botanists b WHERE b.botanist_name IS NOT DISTINCT FROM s.botanist_name)

@@ -8,7 +8,9 @@ WITH RECURSIVE peeled(reading_date, plant_id, rounds, size, kept) AS (
     FROM (
         SELECT *, [v FOR v IN kept IF v BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)] AS inside
         FROM (
-            SELECT *, list_aggregate(kept, 'quantile_cont', 0.25) AS q1, list_aggregate(kept, 'quantile_cont', 0.75) AS q3
+            SELECT *,
+                list_aggregate(kept, 'quantile_cont', 0.25) AS q1,
+                list_aggregate(kept, 'quantile_cont', 0.75) AS q3
             FROM peeled
         )
     )

@@ -1,7 +1,10 @@
 WITH measured AS (
     SELECT * FROM placed_readings UNPIVOT INCLUDE NULLS (value FOR measure IN (moisture, temperature))
 ), points AS (
-    SELECT plant_id, measure, recording_taken AS time, avg(value) AS value FROM measured WHERE value IS NOT NULL GROUP BY ALL
+    SELECT plant_id, measure, recording_taken AS time, avg(value) AS value
+    FROM measured
+    WHERE value IS NOT NULL
+    GROUP BY ALL
 ), gaps AS (
     SELECT * FROM measured WHERE value IS NULL
 )

@@ -7,7 +7,9 @@ WITH shapes AS (
     SELECT try_cast(replace(file_path[:10], '/', '-') AS DATE) AS summary_date, line
     FROM archive_lines
     WHERE regexp_full_match(file_path, '\d{4}/\d\d/\d\d/summary\.csv')
-        AND regexp_full_match(line, (SELECT concat_ws(',', whole, name, name, number, number, whole, whole) FROM shapes))
+        AND regexp_full_match(
+            line, (SELECT concat_ws(',', whole, name, name, number, number, whole, whole) FROM shapes)
+        )
 ), split AS (
     SELECT summary_date,
         [

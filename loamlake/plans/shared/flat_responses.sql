@@ -18,8 +18,10 @@ SELECT response_id, polled_at,
         WHEN json_array_length(species) = 0 THEN ''
         ELSE species ->> '$[0]'
     END AS scientific_name,
-    CASE WHEN json_type(doc, '$.soil_moisture') IN numeric THEN CAST(doc ->> '$.soil_moisture' AS DOUBLE) END AS moisture,
-    CASE WHEN json_type(doc, '$.temperature') IN numeric THEN CAST(doc ->> '$.temperature' AS DOUBLE) END AS temperature,
+    CASE WHEN json_type(doc, '$.soil_moisture') IN numeric THEN CAST(doc ->> '$.soil_moisture' AS DOUBLE) END
+        AS moisture,
+    CASE WHEN json_type(doc, '$.temperature') IN numeric THEN CAST(doc ->> '$.temperature' AS DOUBLE) END
+        AS temperature,
     doc ->> '$.last_watered' AS last_watered,
     doc ->> '$.recording_taken' AS recording_taken,
     CASE

@@ -2,8 +2,8 @@
 WITH parsed AS (
     SELECT *,
         '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?' AS shape,
-        CASE WHEN regexp_full_match(recording_taken, shape) THEN try_cast(recording_taken[:19] AS TIMESTAMP) END AS taken,
-        CASE WHEN regexp_full_match(last_watered, shape) THEN try_cast(last_watered[:19] AS TIMESTAMP) END AS watered
+        if(regexp_full_match(recording_taken, shape), try_cast(recording_taken[:19] AS TIMESTAMP), NULL) AS taken,
+        if(regexp_full_match(last_watered, shape), try_cast(last_watered[:19] AS TIMESTAMP), NULL) AS watered
     FROM flat_responses
 )
 SELECT *,

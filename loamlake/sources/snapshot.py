@@ -38,7 +38,9 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "api_responses"), "response_id")
 
 
-def read_archive(spark: SparkSession, folder: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+def read_archive(
+    spark: SparkSession, folder: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """The snapshot's daily summaries, or those of a range of days, with their `summary_date`."""
     return with_summary_date(read_table(spark, folder, "archive_summaries"), first_day, last_day)
 

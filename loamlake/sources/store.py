@@ -79,13 +79,15 @@ class Store:
                 schema=STORED_READINGS, partition="reading_date", id_columns=["id", "botanist_id", "source_id"]
             ),
             "responses": dict(schema=schemas.API_RESPONSES, id_columns=["response_id", "poll_id"]),
-            "summaries": dict(schema=schemas.DATED_SUMMARY, partition="summary_date", format="csv", options=CSV_OPTIONS),
+            "summaries": dict(
+                schema=schemas.DATED_SUMMARY, partition="summary_date", format="csv", options=CSV_OPTIONS
+            ),
             "archive": dict(schema=schemas.DATED_SUMMARY, partition="summary_date"),
             "late_readings": dict(schema=STORED_READINGS),
             "undated_readings": dict(schema=STORED_READINGS),
             "rejected_responses": dict(schema=REJECTED_RESPONSES, id_columns=["response_id"]),
             "rejected_readings": dict(schema=REJECTED_READINGS, id_columns=["source_id"]),
-            "malformed_lines": dict(schema=MALFORMED_LINES),
+            "malformed_lines": dict(schema=MALFORMED_LINES, partition="summary_date"),
             "batch_violations": dict(schema=BATCH_VIOLATIONS),
             "constraint_violations": dict(schema=CONSTRAINT_VIOLATIONS),
         }

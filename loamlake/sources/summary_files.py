@@ -4,13 +4,14 @@
 """
 
 import re
+from collections.abc import Collection
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamlake.functions.numbers import DECIMAL_PATTERN, finite
-from loamlake.functions.times import spells_day
 from loamlake.schemas import BIGINT, DATED_SUMMARY, DOUBLE, SUMMARY, TEXT, columns
 from loamlake.sources.files import Files, escape_glob
 
@@ -60,22 +61,30 @@ def read_day(spark: SparkSession, root: str, day: date) -> DataFrame:
     return restore_names(spark.read.schema(SUMMARY).options(**CSV_OPTIONS).csv(escape_glob(day_path(root, day))))
 
 
-def scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the dated files below `root`, apart from headers and empty lines. Other files are not opened.
+def discover(spark: SparkSession, root: str) -> dict[date, float]:
+    """The days that have a summary below `root`, each with the time of its last change. Other files are passed over."""
+    files, found = Files(spark, root), {}
+    for name in files.matching(_DATED_FILES):
+        with suppress(ValueError):
+            found[date(*map(int, name.split("/")[:3]))] = files.modified_at(name)
+    return found
+
+
+def scan(spark: SparkSession, root: str, days: Collection[date] | None = None) -> DataFrame:
+    """Every line of the summaries below `root`, or of those of `days`, apart from headers and empty lines.
 
     Each has its `summary_date`, `file_path` and `line`, and the parsed `record`, which is null if it is malformed.
     """
-    paths = [escape_glob(f"{root}/{name}") for name in Files(spark, root).matching(_DATED_FILES)]
+    paths = [escape_glob(day_path(root, day)) for day in (discover(spark, root) if days is None else days)]
     if paths:
         lines = spark.read.text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("uri"))
     else:
         lines = spark.range(0).select(F.lit("").alias("line"), F.lit("").alias("uri"))
     folders = F.regexp_extract("uri", _DAY_FOLDERS, 1)
-    day = F.translate(folders, "/", "-")
     return (
-        lines.where(spells_day(day) & ~F.col("line").isin("", ",".join(SUMMARY.names)))
+        lines.where(~F.col("line").isin("", ",".join(SUMMARY.names)))
         .select(
-            day.try_cast("date").alias("summary_date"),
+            F.translate(folders, "/", "-").try_cast("date").alias("summary_date"),
             F.concat(folders, F.lit(f"/{FILE_NAME}")).alias("file_path"),
             "line",
             # A filter is not pushed through a generator, which keeps later filters from parsing each line again.

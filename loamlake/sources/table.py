@@ -17,6 +17,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import cached_property
+from itertools import pairwise
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -203,7 +204,8 @@ class Table:
             rows = rows.hint("rebalance", F.col(self.partition or self.schema.names[0]))
         folder = f"write_id=w{uuid.uuid4().hex}"
         written = Observation()
-        rows = rows.observe(written, F.count("*").alias("_rows"), *(F.max(name).alias(name) for name in self.id_columns))
+        highest_ids = [F.max(name).alias(name) for name in self.id_columns]
+        rows = rows.observe(written, F.count("*").alias("_rows"), *highest_ids)
         rows.write.partitionBy(*partitions).options(**self.options).save(f"{self.path}/{folder}", self.format)
 
         figures = written.get
@@ -242,7 +244,7 @@ class Table:
         """
         cutoff = time.time() - older_than.total_seconds()
         commits = self._files.matching("_commits/*.json")
-        outdated = [name for name, successor in zip(commits, commits[1:]) if self._files.modified_at(successor) < cutoff]
+        outdated = [name for name, successor in pairwise(commits) if self._files.modified_at(successor) < cutoff]
         in_use = {
             folder
             for name in commits[len(outdated) :]

@@ -64,7 +64,8 @@ def staged(spark: SparkSession, rows, first_id: int = 1) -> DataFrame:
         "city": "Ayr",
         "country": "Utopia",
     }
-    return frame(spark, schemas.STAGED_READINGS, [{**usual, "staged_id": n, **row} for n, row in enumerate(rows, first_id)])
+    filled = [{**usual, "staged_id": n, **row} for n, row in enumerate(rows, first_id)]
+    return frame(spark, schemas.STAGED_READINGS, filled)
 
 
 def responses(spark: SparkSession, bodies, first_id: int = 1, poll_id: int = 1) -> DataFrame:

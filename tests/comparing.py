@@ -66,7 +66,8 @@ def _sort_key(row: tuple) -> str:
 
 
 def _nearly_equal(row: tuple, other: tuple) -> bool:
-    return len(row) == len(other) and all(
-        math.isclose(a, b, rel_tol=TOLERANCE, abs_tol=TOLERANCE) if isinstance(a, float) and isinstance(b, float) else a == b
-        for a, b in zip(row, other, strict=True)
-    )
+    def agree(a: object, b: object) -> bool:
+        are_doubles = isinstance(a, float) and isinstance(b, float)
+        return math.isclose(a, b, rel_tol=TOLERANCE, abs_tol=TOLERANCE) if are_doubles else a == b
+
+    return len(row) == len(other) and all(map(agree, row, other))

@@ -34,7 +34,9 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # The tests run much code only once, which the JVM's optimising compiler would never repay.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             # The default manager starts a process for each file that it renames on a local disk.
             "spark.sql.streaming.checkpointFileManagerClass": (
                 "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -69,7 +71,8 @@ def tiny_slices(spark) -> Iterator[None]:
 
 
 @pytest.fixture(params=["ordinary groups", "hot groups"])
-def both_group_sizes(request) -> None:
+def both_group_sizes(request) -> str:
     """Runs a test once with the plain methods and once with the distributed ones."""
     if request.param == "hot groups":
         request.getfixturevalue("tiny_slices")
+    return request.param

@@ -23,10 +23,8 @@ def store(store):
 
 def arrive(store, *entries: tuple[int, int | None, float]) -> None:
     """Append readings, each given as its id, its day's offset and its moisture."""
-    rows = [
-        {"id": id_, "recording_taken": None if offset is None else at(days=offset), "moisture": moisture, "temperature": 20}
-        for id_, offset, moisture in entries
-    ]
+    timed = [(id_, None if offset is None else at(days=offset), moisture) for id_, offset, moisture in entries]
+    rows = [{"id": id_, "recording_taken": time, "moisture": value, "temperature": 20} for id_, time, value in timed]
     store.readings.append(as_stored(readings(store.spark, rows)))
 
 
@@ -49,9 +47,11 @@ def test_a_run_writes_a_dated_csv_and_purges_everything(store):
 
 
 def test_awkward_names_survive_the_csv(spark, store):
-    names = ["", "  padded ", 'a, "b"', '"', '""', "back\\slash\\", '\\"', "苔 🌿", "two\nlines", "cr\r\nlf", "#1", "null"]
+    names = ["", "  padded ", 'a, "b"', '"', '""', "back\\slash\\", '\\"']
+    names += ["苔 🌿", "two\nlines", "cr\r\nlf", "#1", "null"]
     store.copy_in(plants=fleet(spark, plants=[(n, name, name, None) for n, name in enumerate(names)]).plants)
-    store.copy_in(readings=readings(spark, [{"plant_id": n, "moisture": 1, "temperature": 1} for n in range(len(names))]))
+    rows = [{"plant_id": n, "moisture": 1, "temperature": 1} for n in range(len(names))]
+    store.copy_in(readings=readings(spark, rows))
     archive.archive_everything(store, DAY).require_success()
     read_back = archive.read_summaries(store).select("plant_id", "common_name", "scientific_name")
     assert_same_rows(read_back, [(n, name, name) for n, name in enumerate(names)])
@@ -128,6 +128,12 @@ def test_compaction_leaves_days_with_one_file_alone(store):
     assert store.readings.folders([day(1)]) == untouched
 
 
+def test_tables_without_partitions_are_compacted_too(spark, store):
+    store.plants.append(plants(spark, 2))
+    assert maintenance.compact_store(store).figures["plants"] == {"rows": 2, "files_merged": 2, "files_written": 1}
+    assert_same_rows(store.plants.read(), plants(spark, 1, 2))
+
+
 def test_compaction_keeps_the_old_files_if_rows_go_missing(store, monkeypatch):
     arrive(store, (1, 0, 1))
     arrive(store, (2, 0, 1))

@@ -26,8 +26,9 @@ def test_poll_archive_publish_and_export(spark, tmp_path, run):
     # Files stand in for the endpoint: two plants, then errors to the end of the poller's first block.
     endpoint = tmp_path / "endpoint"
     endpoint.mkdir()
+    fern = {"name": "Fern", "temperature": 20, "recording_taken": "2026-03-10"}
     for n in range(1, 513):
-        plant = {"plant_id": n, "name": "Fern", "soil_moisture": 15 * n, "temperature": 20, "recording_taken": "2026-03-10"}
+        plant = {**fern, "plant_id": n, "soil_moisture": 15 * n}
         (endpoint / str(n)).write_text(json.dumps(plant if n <= 2 else {"error": "none"}))
 
     run("init")

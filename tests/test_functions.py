@@ -30,7 +30,8 @@ def test_sensor_times_lose_fraction_and_zone(spark):
 
 def test_other_text_is_no_sensor_time(spark):
     bad = ["", None, "2026-02-30", "2026-01-27T24:00:00", "2026-01-27T10:33:60", "2026-01-27T10:33", "2026-1-27"]
-    bad += [" 2026-01-27", "2026-01-27\n", "2026-01-27Z", "2026-01-27T10:33:08.", "2026-01-27T10:33:08+0200", "0000-01-01"]
+    bad += [" 2026-01-27", "2026-01-27\n", "2026-01-27Z"]
+    bad += ["2026-01-27T10:33:08.", "2026-01-27T10:33:08+0200", "0000-01-01"]
     assert_maps(spark, times.parse_sensor_time, "string", dict.fromkeys(bad))
 
 
@@ -70,7 +71,8 @@ def test_health_bands_and_their_limits(spark):
 
 
 def test_first_name_of_a_list(spark):
-    assert apply(spark, text.first_name_of, "array<string>", [["a", "b"], [], None, [None, "b"]]) == ["a", "", None, None]
+    lists = [["a", "b"], [], None, [None, "b"]]
+    assert apply(spark, text.first_name_of, "array<string>", lists) == ["a", "", None, None]
 
 
 def test_phones_are_cut_by_characters(spark):

@@ -17,8 +17,8 @@ def test_contacts_link_after_cleaning_and_empty_ones_never_do(spark):
         (7, "E", "456", None),
         (8, "F", None, "456"),
     ]
-    alone = [(n, n, 1) for n in (5, 6, 7, 8)]
-    assert_same_rows(identity_groups(fleet(spark, botanists=botanists).botanists), [(2, 2, 3), (4, 2, 3), (9, 2, 3), *alone])
+    linked, alone = [(n, 2, 3) for n in (2, 4, 9)], [(n, n, 1) for n in (5, 6, 7, 8)]
+    assert_same_rows(identity_groups(fleet(spark, botanists=botanists).botanists), linked + alone)
 
 
 def test_long_chains_stars_and_tangles(spark):

@@ -25,7 +25,8 @@ def test_the_first_mention_wins_and_stored_rows_never_change(store):
     added = load(store, [{**later, "staged_id": 3}])
     assert [added[name] for name in FLEET_TABLES] == [0, 0, 0, 0, 1]
 
-    described = live.denormalize(store.fleet()).select("common_name", "scientific_name", "lat", "country", "email", "phone")
+    shown = ["common_name", "scientific_name", "lat", "country", "email", "phone"]
+    described = live.denormalize(store.fleet()).select(shown)
     assert rows_of(described) == [("Fern", "", 1.5, "Utopia", None, "1" * 20)] * 3
 
 
@@ -103,7 +104,8 @@ def test_without_a_usable_answer_no_fleet_table_changes(spark, store):
 def test_contacts_are_updated_one_by_one_and_only_once(spark, store):
     before = fleet(spark, botanists=[(1, "Ada", "a", "1"), (2, "Ada", "", "2"), (3, None, "n", None)]).botanists
     store.copy_in(botanists=before)
-    rows = [{"email": "old", "phone": "2"}, {"email": ""}, {}, {"botanist_name": None, "email": "x"}, {"botanist_name": "Bo"}]
+    rows = [{"email": "old", "phone": "2"}, {"email": ""}, {}]
+    rows += [{"botanist_name": None, "email": "x"}, {"botanist_name": "Bo"}]
     ingest.update_contacts(store, staged(spark, rows)).require_success()
     after = store.botanists.read()
     assert_same_rows(

@@ -87,7 +87,8 @@ def test_the_forecast_beats_repeating_yesterday(spark, medium_snapshot):
 
 def test_a_forecast_ignores_its_own_and_later_days(spark, small_snapshot):
     archive = read_archive(spark, small_snapshot)
-    changed = archive.withColumn("avg_moisture", F.col("avg_moisture") + F.when(F.col("summary_date") >= MAY, 30).otherwise(0))
+    shift = F.when(F.col("summary_date") >= MAY, 30).otherwise(0)
+    changed = archive.withColumn("avg_moisture", F.col("avg_moisture") + shift)
 
     def first_of_may(rows):
         predictions = forecast.backtest(rows, MAY).predictions
@@ -105,8 +106,8 @@ def test_zones_recover_clusters_that_no_quadrant_holds(spark):
     chance = random.Random(2)
     centres = [(5, 10), (12, 30), (22, 55), (30, 85)]
     rows = [
-        {"plant_id": n, "avg_temperature": chance.gauss(centres[n % 4][0], 0.3), "avg_moisture": chance.gauss(centres[n % 4][1], 1)}
-        for n in range(200)
+        {"plant_id": n, "avg_temperature": chance.gauss(temperature, 0.3), "avg_moisture": chance.gauss(moisture, 1)}
+        for n, (temperature, moisture) in enumerate(centres * 50)
     ]
     incomplete = [{"plant_id": 900, "avg_moisture": 5}, {"plant_id": None, "avg_moisture": 5, "avg_temperature": 5}]
     zoned = zones.care_zones(summaries(spark, rows + incomplete)).collect()
@@ -120,7 +121,7 @@ def test_identical_plants_share_a_zone(spark):
 
 
 def test_planted_faults_are_told_from_plants_in_trouble(spark):
-    """A made-up fleet in a heat wave that warms every sensor alike, with one kind of problem on each of a few plants."""
+    """A made-up fleet in a heat wave that warms every sensor alike, with a different problem on a few plants."""
     chance = random.Random(4)
     problems = {
         0: ("dead_probe", lambda hour, m, t: (m, None if hour > 20 else t)),

@@ -18,7 +18,8 @@ def brute_force(rows):
         for index, row in enumerate(group):
             before = [other[3] for other in group[:index] if other[3] is not None]
             after = [other[3] for other in group[index + 1 :] if other[3] is not None]
-            yield *row, before[-1] if before else None, after[0] if after else None, sum(before), max(before, default=None)
+            neighbours = (before[-1] if before else None, after[0] if after else None)
+            yield *row, *neighbours, sum(before), max(before, default=None)
 
 
 @pytest.mark.parametrize("null_share", [0.0, 0.95])
@@ -34,7 +35,9 @@ def test_looks_match_brute_force(spark, both_group_sizes, null_share):
         for number in range(500)
     ]
     table, value = frame(spark, "key long, time long, id long, value long", rows), F.col("value")
-    looked = Ordering.of(table, ["key"], ["time", "id"]).look(
+    ordering = Ordering.of(table, ["key"], ["time", "id"])
+    assert bool(ordering.hot) == (both_group_sizes == "hot groups")
+    looked = ordering.look(
         table, last=previous(value), next=following(value), total=total_before(value), top=greatest_before(value)
     )
     assert_same_rows(looked.drop(SLICE), brute_force(rows))
@@ -53,7 +56,7 @@ def skewed(spark):
 
 
 def test_only_the_large_group_is_hot(skewed):
-    hot = HotGroups.find(skewed, ["key"], ["id"])
+    hot = HotGroups.find(skewed, ["key"])
     assert rows_of(hot.only(skewed).groupBy("key").count()) == [(-1, 30_000)]
     assert hot.without(skewed).count() == 60_000
 
@@ -61,7 +64,7 @@ def test_only_the_large_group_is_hot(skewed):
 def test_a_hot_group_is_spread_even_if_its_times_are_all_equal(skewed):
     looked = Ordering.of(skewed, ["key"], ["time", "id"]).look(skewed, place=total_before(F.lit(1)))
     largest_window = looked.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
-    assert largest_window < 4_000
+    assert largest_window < 1_500
     assert looked.where((F.col("key") == -1) & (F.col("place") * 3 != F.col("id"))).isEmpty()
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -60,7 +61,7 @@ def inside_fences(values: list[float]) -> list[float]:
 
 @pytest.fixture(scope="module")
 def noisy_rows() -> list[dict]:
-    """Long-tailed values with gaps. Plant 0 is large and continuous, plant 1 large and coarse, plant 2 nearly frozen."""
+    """Long-tailed values with gaps. Three plants are large: a continuous, a coarse and a nearly frozen one."""
     chance = random.Random(11)
 
     def value(plant: int) -> float | None:
@@ -69,8 +70,11 @@ def noisy_rows() -> list[dict]:
             return None
         return {0: noise, 2: float(abs(noise) > 9)}.get(plant, round(noise * 2) / 2)
 
-    owners = [0] * 400 + [1] * 200 + [2] * 100 + [chance.randrange(3, 60) for _ in range(300)]
-    return [{"id": n, "plant_id": plant, "temperature": value(plant), "moisture": value(plant)} for n, plant in enumerate(owners)]
+    owners = [0] * 400 + [1] * 200 + [2] * 200 + [chance.randrange(3, 60) for _ in range(300)]
+    return [
+        {"id": n, "plant_id": plant, "temperature": value(plant), "moisture": value(plant)}
+        for n, plant in enumerate(owners)
+    ]
 
 
 def by_plant(rows: list[dict]) -> dict[int, list[dict]]:
@@ -99,7 +103,7 @@ def test_peeling_matches_the_model(spark, both_group_sizes, noisy_rows):
         while len(inside := inside_fences(kept)) < len(kept):
             kept, passes = inside, passes + 1
         if values:
-            expected.append((plant, passes, len(values) - len(kept), len(kept), min(kept), max(kept), sum(kept) / len(kept)))
+            expected.append((plant, passes, len(values) - len(kept), len(kept), min(kept), max(kept), fmean(kept)))
     assert max(row[1] for row in expected) >= 3
     assert_same_rows(peeling.peel_until_stable(readings(spark, noisy_rows), ["plant_id"], "temperature"), expected)
 

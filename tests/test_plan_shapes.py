@@ -64,7 +64,7 @@ def test_a_day_of_a_store_is_one_partition(spark, store, plan_of):
 
 @pytest.fixture
 def skewed(spark):
-    """Half of the rows share a key, in a session that takes a few kilobytes for too much to broadcast or to leave whole."""
+    """Half of the rows share a key, in a session that broadcasts nothing and splits even small partitions."""
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",

@@ -19,7 +19,7 @@ from tests.comparing import assert_same_rows, rows_of
 ANSWERS = "response_id long, poll_id long, polled_at timestamp_ntz, request_id long, is_hit boolean"
 
 
-@example(outcomes=[[False] * 9, [False, False, True, False, False, False, True], [True, False, False] * 60 + [False, True]])
+@example(outcomes=[[mark == "+" for mark in poll] for poll in ("---------", "--+---+", "+--" * 60 + "-+")])
 @given(outcomes=st.lists(st.lists(st.booleans(), min_size=30, max_size=60), min_size=3, max_size=6))
 def test_sweep_matches_a_sequential_one(spark, both_group_sizes, outcomes):
     rows, expected = [], []

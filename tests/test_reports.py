@@ -78,7 +78,7 @@ def test_a_long_watering_queue_is_numbered_without_gaps(spark, both_group_sizes)
 
 def test_only_exactly_spelled_folders_are_days_and_limits_are_inclusive(spark):
     real = ["2025/12/30", "2025/12/31", "2026/01/01", "2026/02/01", "2026/02/02"]
-    strays = [("2026", "1", "5"), ("2026", "01", "32"), ("2026", "01", None), ("2026", "01", "05 "), ("query", "a", "b")]
+    strays = [("2026", "1", "5"), ("2026", "01", "32"), ("2026", "01", None), ("2026", "01", "05 "), ("out", "a", "b")]
     folders = [*(path.split("/") for path in real), *strays]
     crawled = frame(spark, CRAWLED_SUMMARY, [dict(zip(DAY_FOLDERS, names, strict=True)) for names in folders])
     assert history.with_summary_date(crawled).count() == len(real)
@@ -89,8 +89,9 @@ def test_only_exactly_spelled_folders_are_days_and_limits_are_inclusive(spark):
 def test_trends_count_archived_days_and_weigh_them_equally(spark):
     values = [(1, 99), (2, 10), (9, 20), (9, 30), (9, 40)]
     archive = summaries(spark, [{"summary_date": day(offset), "avg_moisture": value} for offset, value in values])
-    assert rows_of(history.trend(archive, "moisture", DAY, days=2)) == [(day(2), 10, 10, 10, 1), (day(9), 30, 20, 40, 1)]
-    assert rows_of(history.period_stats(archive, day(2))) == [("moisture", 20, 10, 40, 2), ("temperature", None, None, None, 0)]
+    trend, period = history.trend(archive, "moisture", DAY, days=2), history.period_stats(archive, day(2))
+    assert rows_of(trend) == [(day(2), 10, 10, 10, 1), (day(9), 30, 20, 40, 1)]
+    assert rows_of(period) == [("moisture", 20, 10, 40, 2), ("temperature", None, None, None, 0)]
     for days in (0, 91):
         with pytest.raises(ValueError):
             history.trend(archive, "moisture", DAY, days)
@@ -132,7 +133,12 @@ def test_a_staged_row_can_break_several_rules(spark):
     rows = [{"city": None}, {"phone": "1" * 21, "lat": ""}, {"plant_id": None, "city": "Other"}]
     assert_same_rows(
         quality.batch_violations(staged(spark, rows)),
-        [(2, "city", "key_conflict"), (2, "phone", "too_long"), (2, "lat", "not_a_number"), (3, "plant_id", "missing_key")],
+        [
+            (2, "city", "key_conflict"),
+            (2, "phone", "too_long"),
+            (2, "lat", "not_a_number"),
+            (3, "plant_id", "missing_key"),
+        ],
     )
 
 

@@ -7,7 +7,8 @@ from tests.comparing import assert_same_rows, rows_of
 
 def moistures(spark, *points: tuple[float, float | None]):
     """Readings of one plant, each given as its minute and its moisture."""
-    return readings(spark, [{"recording_taken": at(minute), "moisture": value, "temperature": 20} for minute, value in points])
+    rows = [{"recording_taken": at(minute), "moisture": value, "temperature": 20} for minute, value in points]
+    return readings(spark, rows)
 
 
 def test_copies_conflict_if_only_one_has_a_value(spark):
@@ -38,7 +39,8 @@ def test_a_stuck_run_needs_four_times_and_an_hour(spark):
 
 def test_runs_that_span_many_slices_stay_whole(spark, both_group_sizes):
     rows = moistures(spark, *((n // 2, 30 if n == 150 else 10) for n in range(300)))
-    assert_same_rows(series.alert_episodes(rows), [(1, 1, at(0), 150, 10.0, at(75), 4500), (152, 1, at(75), 149, 10.0, None, None)])
+    over, ongoing = (1, 1, at(0), 150, 10.0, at(75), 4500), (152, 1, at(75), 149, 10.0, None, None)
+    assert_same_rows(series.alert_episodes(rows), [over, ongoing])
     assert_same_rows(series.stuck_sensors(rows).select("ended_at", "reading_count"), [(at(74), 150), (at(149), 149)])
 
 

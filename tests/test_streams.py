@@ -41,8 +41,8 @@ def deliver(spark, tmp_path):
 
 def points(spark, *entries: tuple[int, float, float]):
     """Readings of one plant, each given as its id, its minute and its moisture."""
-    rows = [{"id": n, "recording_taken": at(minute), "moisture": value, "temperature": 20} for n, minute, value in entries]
-    return readings(spark, rows)
+    rows = [{"id": n, "recording_taken": at(minute), "moisture": value} for n, minute, value in entries]
+    return readings(spark, [{**row, "temperature": 20} for row in rows])
 
 
 def test_a_late_reading_never_replaces_a_newer_one(spark, tmp_path, deliver):
@@ -125,14 +125,15 @@ def test_streamed_answers_are_loaded_once_and_the_earlier_poll_names_a_plant(spa
     earlier_poll = responses(spark, [{"plant_id": 1, "name": "Fern"}, {"name": "Ivy"}], first_id=3, poll_id=1)
     deliver(lambda feed: loading.start_ingest(feed, store), later_poll.unionByName(earlier_poll), crash=True)
     assert rows_of(store.plants.read().select("common_name")) == [("Fern",)]
-    assert [table.read().count() for table in (store.readings, store.rejected_readings, store.rejected_responses)] == [2, 1, 1]
+    written = (store.readings, store.rejected_readings, store.rejected_responses)
+    assert [table.read().count() for table in written] == [2, 1, 1]
 
 
 def test_a_replay_delivers_every_row_once_in_ascending_ranges(spark, tmp_path):
     rows, seen = spark.range(90), []
 
-    def start(feed):
-        return feed.on_rows(feed.read(rows.schema), lambda batch, _: seen.append(sorted(row.id for row in batch.collect())))
+    def note(batch, _):
+        seen.append(sorted(row.id for row in batch.collect()))
 
-    replay(rows, "id", str(tmp_path), start)
+    replay(rows, "id", str(tmp_path), lambda feed: feed.on_rows(feed.read(rows.schema), note))
     assert len(seen) == 3 and [value for batch in seen for value in batch] == list(range(90))

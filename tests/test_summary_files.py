@@ -37,7 +37,8 @@ def test_malformed_lines_are_quarantined_with_their_path(store, tmp_path):
     malformed = ["1,Fern", f"{GOOD},more", '1,"Fern,Filix,1,1,0,0', "1,a,b,see note,1,0,0", "1.5,a,b,1,1,0,0"]
     malformed += ["1,a,b,NaN,1,0,0", f"{'9' * 30},a,b,1,1,0,0", " "]
     write(tmp_path, TODAYS_FILE, HEADER, GOOD, "", GOOD, HEADER, ',,,,,"3",', *malformed)
-    assert catalogue.catalogue_files(store, str(tmp_path)).require_success().figures["malformed_lines"] == len(malformed)
+    report = catalogue.catalogue_files(store, str(tmp_path)).require_success()
+    assert report.figures["malformed_lines"] == len(malformed)
     good = (DAY, 1, "Fern", "Filix", 20.5, 40.0, 0, 1)
     assert_same_rows(store.archive.read(), [good, good, (DAY, None, "", "", None, None, 3, None)])
     assert_same_rows(store.malformed_lines.read(), [(DAY, TODAYS_FILE, line) for line in malformed])
@@ -60,9 +61,13 @@ def test_a_refresh_replaces_whole_days_that_have_a_good_line(spark, store, tmp_p
     write(tmp_path, "2026/03/12/summary.csv", GOOD)
     figures = catalogue.catalogue_files(store, str(tmp_path)).require_success().figures
     assert (figures["added"], figures["replaced"]) == ([day(2)], [DAY])
-    catalogue.catalogue_files(store, str(tmp_path)).require_success()
+    assert catalogue.catalogue_files(store, str(tmp_path)).require_success().figures["summary_rows"] == 0
     assert_same_rows(store.archive.read().select("summary_date", "plant_id"), [(DAY, 1), (day(1), 7), (day(2), 1)])
 
+    write(tmp_path, "2026/03/11/summary.csv", HEADER, GOOD)
+    assert catalogue.catalogue_files(store, str(tmp_path)).require_success().figures["replaced"] == [day(1)]
+    assert store.malformed_lines.read().isEmpty()
+
 
 def test_an_export_can_be_read_back_and_scanned(spark, tmp_path):
     rows = [{"common_name": ' a,"b"\\ ', "avg_moisture": 12345678.25}, {"plant_id": None}, {"summary_date": day(-1)}]
