@@ -1,5 +1,6 @@
 """Dates and zone-free timestamps. No result depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -19,6 +20,16 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def day_literal(day: date | None) -> Column:
+    """A date literal. `lit` refuses the years before 1000, which a clock that was reset may well report."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether `day` is one of `days`."""
+    return day.isin([day_literal(other) for other in sorted(days)])
+
+
 def parse_sensor_time(text: Column) -> Column:
     """The wall-clock second of an ISO date or time, or null for any other text.
 

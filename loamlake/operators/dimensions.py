@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamlake.functions.text import fit_phone
-from loamlake.operators.frames import join_matching_nulls, union_all, with_new_ids
+from loamlake.operators.frames import join_matching_nulls, join_per_key, union_all, with_new_ids
 from loamlake.schemas import DIMENSIONS, primary_key
 
 CONTACTS = ("email", "phone")
@@ -70,7 +70,7 @@ class Dimension:
 
     def unseen(self, batch: DataFrame, stored: DataFrame, above_id: int) -> DataFrame:
         """The `first_seen` rows whose key `stored` lacks, with ids above `above_id` unless they bring their own."""
-        stored_keys = stored.select(*self.natural_key)
+        stored_keys = stored.select(*self.natural_key).distinct()
         new = join_matching_nulls(self.first_seen(batch), stored_keys, self.natural_key, "left_anti")
         return with_new_ids(new, self.id_column, above_id, self.natural_key) if self.has_own_ids else new
 
@@ -100,10 +100,11 @@ def with_newest_contacts(botanists: DataFrame, batch: DataFrame, above_id: int)
             )
         )
     )
-    merged = botanists.join(newest, "botanist_name", "left").withColumns(
+    merged = join_per_key(botanists, newest, ["botanist_name"], "left").withColumns(
         {contact: F.coalesce(f"newest_{contact}", contact) for contact in CONTACTS}
     )
-    unseen = newest.join(botanists, "botanist_name", "left_anti").toDF("botanist_name", *CONTACTS)
+    stored_names = botanists.select("botanist_name").distinct()
+    unseen = newest.join(stored_names, "botanist_name", "left_anti").toDF("botanist_name", *CONTACTS)
     inserted = with_new_ids(unseen, "botanist_id", above_id, unique_by=["botanist_name"])
     return merged.select(*DIMENSIONS["botanists"].names).unionByName(inserted)
 

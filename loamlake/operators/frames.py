@@ -19,9 +19,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions for them. A large scan is left as it is."""
+    """Give every core a share of a scan that would leave most of them idle. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 
 def join_matching_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

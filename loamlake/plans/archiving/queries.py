@@ -1,12 +1,12 @@
 """Run a nightly job and show what it wrote."""
 
-import json
 from collections import Counter
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamlake.functions.times import day_literal, is_among
 from loamlake.jobs import archive, catalogue, maintenance
 from loamlake.operators.frames import union_all
 from loamlake.plans.defaults import ARCHIVE_START, LAST_ARCHIVED_DAY, TODAY
@@ -53,7 +53,7 @@ def archive_restart(spark: SparkSession, folder: str, today: date = TODAY) -> Da
         "summary_rows": store.summaries.read().withColumnRenamed("summary_date", "reading_date"),
     }
     day = F.col("reading_date")
-    fate = F.when(day.isNull() | (day >= today), "kept").when(day.isin(sorted(archived)), "late").otherwise("archived")
+    fate = F.when(day.isNull() | (day >= today), "kept").when(is_among(day, archived), "late").otherwise("archived")
     return (
         union_all(rows.select(day, F.lit(place).alias("place")) for place, rows in places.items())
         .groupBy(day)
@@ -77,7 +77,7 @@ def archive_refresh(spark: SparkSession, folder: str) -> DataFrame:
     changes = catalogue.catalogue_files(store, root).require_success().figures
 
     day = F.col("summary_date")
-    action = F.when(day.isin(changes["added"]), "added").when(day.isin(changes["replaced"]), "replaced")
+    action = F.when(is_among(day, changes["added"]), "added").when(is_among(day, changes["replaced"]), "replaced")
     outliers = F.coalesce("temperature_outliers", F.lit(0)) + F.coalesce("moisture_outliers", F.lit(0))
     return (
         store.archive.read()
@@ -131,6 +131,8 @@ def _files_of_dump(spark: SparkSession, folder: str) -> str:
 
 def _file_count(table: Table) -> Column:
     """An expression for the number of files that a row's partition has at this moment."""
-    files = Counter(str(folder_day(folder)) for folder in table.folders() for _ in table.file_sizes(folder))
-    by_day = F.from_json(F.lit(json.dumps(files)), "map<string, bigint>")
-    return by_day[F.coalesce(F.col(table.partition).cast("string"), F.lit(str(None)))]
+    files = Counter(folder_day(folder) for folder in table.folders() for _ in table.file_sizes(folder))
+    count = F.when(F.col(table.partition).isNull(), files[None])
+    for day in files.keys() - {None}:
+        count = count.when(F.col(table.partition) == day_literal(day), files[day])
+    return count.cast("long")

@@ -22,12 +22,12 @@ def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def id_sweep(spark: SparkSession, folder: str, miss_limit: int = polls.MISS_LIMIT) -> DataFrame:
     """The plants that each poll found before a run of misses ended it."""
-    return polls.sweep(payloads.with_hits(read_table(spark, folder, "api_responses")), miss_limit)
+    return polls.sweep(payloads.with_hits(read_responses(spark, folder)), miss_limit)
 
 
 def endpoint_availability(spark: SparkSession, folder: str) -> DataFrame:
     """How reliably each requested id answers, and which ids are failing now."""
-    return polls.availability(payloads.with_hits(read_table(spark, folder, "api_responses")))
+    return polls.availability(payloads.with_hits(read_responses(spark, folder)))
 
 
 def driest_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,17 @@
 WITH numbered AS (
     SELECT *,
-        count(*) FILTER (moisture >= 20) OVER (plant ROWS UNBOUNDED PRECEDING) AS episode,
-        min(recording_taken) FILTER (moisture >= 20) OVER (plant ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
-            AS recovered_at
+        sum(CAST(moisture >= 20 AS INTEGER)) OVER (PARTITION BY plant_id ORDER BY recording_taken, id) AS wet_so_far
     FROM placed_readings
     WHERE moisture IS NOT NULL
-    WINDOW plant AS (PARTITION BY plant_id ORDER BY recording_taken, id)
+), episodes AS (
+    SELECT plant_id, wet_so_far, arg_min(id, (recording_taken, id)) AS first_id, min(recording_taken) AS started_at,
+        count(*) AS reading_count, min(moisture) AS lowest_moisture
+    FROM numbered
+    WHERE moisture < 20
+    GROUP BY ALL
 )
-SELECT first(id ORDER BY recording_taken, id) AS first_id, plant_id, min(recording_taken) AS started_at,
-    count(*) AS reading_count, min(moisture) AS lowest_moisture, recovered_at,
+SELECT first_id, e.plant_id, started_at, reading_count, lowest_moisture, wet.recording_taken AS recovered_at,
     date_diff('second', started_at, recovered_at) AS seconds_to_recover
-FROM numbered
-WHERE moisture < 20
-GROUP BY plant_id, episode, recovered_at
+FROM episodes e
+LEFT JOIN (SELECT * FROM numbered WHERE moisture >= 20) wet
+    ON wet.plant_id = e.plant_id AND wet.wet_so_far = e.wet_so_far + 1

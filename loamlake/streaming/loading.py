@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loamlake.functions.times import is_among
 from loamlake.jobs.archive import closed_days
 from loamlake.jobs.ingest import ingest_responses
 from loamlake.schemas import API_RESPONSES, READINGS
@@ -43,8 +44,8 @@ def start_routing(feed: Feed, store: Store, archived_elsewhere: Collection[date]
 
     def distribute(readings: DataFrame, batch: StreamBatch) -> None:
         day = F.col("reading_date")
-        archived = sorted(closed_days(store) | set(archived_elsewhere))
-        route = F.when(day.isNull(), "undated").when(day.isin(archived), "late").otherwise("live")
+        archived = closed_days(store) | set(archived_elsewhere)
+        route = F.when(day.isNull(), "undated").when(is_among(day, archived), "late").otherwise("live")
         stored = as_stored(readings)
         appends = [partial(table.append, stored.where(route == name), batch) for name, table in routes(store).items()]
         side_by_side(store.spark, *appends)

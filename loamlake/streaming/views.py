@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loamlake.functions.health import health_class, is_critical
-from loamlake.functions.times import SECONDS_PER_HOUR, as_instant, as_wall_clock, day_of
+from loamlake.functions.times import SECONDS_PER_HOUR, as_instant, as_wall_clock, day_of, is_among
 from loamlake.operators import live, series
 from loamlake.operators.frames import as_key_filter
 from loamlake.operators.readings import PLANT_DAY, current, placed, with_reading_date
@@ -138,7 +138,7 @@ class DayStats(WindowedView):
             days = totals.days_of(changed)
             totals.replace_keys(changed.select(*PLANT_DAY), changed, batch, days)
             figures = live.headline_figures(totals.read(totals.folders(days)), ["reading_date"])
-            self.table.replace(self.table.read().where(~F.col("reading_date").isin(*days)).unionByName(figures))
+            self.table.replace(self.table.read().where(~is_among(F.col("reading_date"), days)).unionByName(figures))
 
         per_plant = live.plant_totals(self._in_windows(feed.read(READINGS), "1 day", "1 day"), ["window"])
         dated = per_plant.withColumn("reading_date", day_of(as_wall_clock(F.col("window.start"))))
