@@ -32,6 +32,8 @@ VIEWS = {
     "reporting-sessions": views.ReportingSessions,
 }
 
+log = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command that `arguments` name, and return the exit status."""
@@ -39,7 +41,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("loamlake").setLevel(logging.INFO)
     spark = build_session(f"loamlake {options.command}", LARGE_STATE_SETTINGS if options.command == "stream" else {})
-    report = options.run(Store.at(spark, options.store), options)
+    try:
+        report = options.run(Store.at(spark, options.store), options)
+    except Exception as failure:
+        log.exception("%s failed", options.command)
+        report = JobReport(options.command, error=failure)
     error = {} if report.succeeded else {"error": str(report.error)}
     print(json.dumps({"job": report.job, "succeeded": report.succeeded, **report.figures, **error}, default=str))
     return 0 if report.succeeded else 1

@@ -78,12 +78,12 @@ def sync_dimensions(store: Store, batch: DataFrame, dimensions: Sequence[Dimensi
     New ids depend only on the batch and on what is stored, so a child can link to a parent that is not written yet.
     All tables are therefore written at once, and then committed parents first.
     """
-    tables = store.tables()
+    tables, batch_size = store.tables(), batch.count()
     known = {name: tables[name].read() for name in DIMENSIONS}
     writes = []
     for dimension in dimensions:
         name, parent = dimension.table, dimension.parent
-        unseen = dimension.unseen(batch, known[name], store.highest_id(name))
+        unseen = dimension.unseen(batch, known[name], store.highest_id(name), batch_size)
         known[name] = known[name].unionByName(unseen, allowMissingColumns=True)
         writes.append(partial(tables[name].stage, parent.resolve(unseen, known[parent.table]) if parent else unseen))
 
@@ -135,7 +135,7 @@ def _with_reading_ids(readings: DataFrame, above: int, sources: Row) -> DataFram
     """Shift the feed's own ids, which keeps their order and needs no shuffle, unless their gaps would waste ids."""
     if sources.highest - sources.lowest < MAX_IDS_PER_READING * sources.rows:
         return readings.withColumn("id", F.col("source_id") - sources.lowest + (above + 1))
-    return with_new_ids(readings, "id", above, unique_by=["source_id"])
+    return with_new_ids(readings, "id", above, unique_by=["source_id"], at_most=sources.rows)
 
 
 def _not_yet_in(table: Table, rows: DataFrame, keys: list[str], lowest_id: int | None) -> DataFrame:

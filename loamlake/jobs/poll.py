@@ -64,16 +64,24 @@ def poll_endpoint(
         "poll_id", "polled_at", (F.col("first_id") - 1).alias("last_hit"), F.col("first_id").alias("next_id")
     )
     landed = 0
-    while not (unfinished := materialize(_advance(unfinished, landing.read(), miss_limit))).isEmpty():
+    while True:
+        unfinished = materialize(_advance(unfinished, landing.read(), miss_limit))
+        sweep_count = unfinished.count()
+        if not sweep_count:
+            return {"responses": landed}
         block = F.sequence("next_id", F.col("next_id") + (block_size - 1))
-        requests = unfinished.select("poll_id", "polled_at", F.explode(block).alias("request_id"))
-        requests = with_new_ids(requests, "response_id", landing.highest("response_id"), ["poll_id", "request_id"])
+        requests = with_new_ids(
+            unfinished.select("poll_id", "polled_at", F.explode(block).alias("request_id")),
+            "response_id",
+            above=landing.highest("response_id"),
+            unique_by=["poll_id", "request_id"],
+            at_most=sweep_count * block_size,
+        )
         # No shuffle may follow the fetch: a retry gets other answers, which must not be mixed with the first ones.
         answers = landing.stage(fetch(requests.repartition(cores, "response_id"), transport), rebalance=False)
         landing.commit(answers)
         landed += answers.row_count
         block_size = min(2 * block_size, MAX_BLOCK_SIZE)
-    return {"responses": landed}
 
 
 def _advance(sweeps: DataFrame, landed: DataFrame, miss_limit: int) -> DataFrame:

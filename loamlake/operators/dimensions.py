@@ -68,11 +68,11 @@ class Dimension:
         ids = stored.groupBy(*self.natural_key).agg(F.min(self.id_column).alias(self.id_column))
         return join_matching_nulls(rows, ids, self.natural_key, "left")
 
-    def unseen(self, batch: DataFrame, stored: DataFrame, above_id: int) -> DataFrame:
+    def unseen(self, batch: DataFrame, stored: DataFrame, above_id: int, batch_size: int) -> DataFrame:
         """The `first_seen` rows whose key `stored` lacks, with ids above `above_id` unless they bring their own."""
         stored_keys = stored.select(*self.natural_key).distinct()
         new = join_matching_nulls(self.first_seen(batch), stored_keys, self.natural_key, "left_anti")
-        return with_new_ids(new, self.id_column, above_id, self.natural_key) if self.has_own_ids else new
+        return with_new_ids(new, self.id_column, above_id, self.natural_key, batch_size) if self.has_own_ids else new
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """The rows with their attributes as they would be stored."""
@@ -105,7 +105,7 @@ def with_newest_contacts(botanists: DataFrame, batch: DataFrame, above_id: int)
     )
     stored_names = botanists.select("botanist_name").distinct()
     unseen = newest.join(stored_names, "botanist_name", "left_anti").toDF("botanist_name", *CONTACTS)
-    inserted = with_new_ids(unseen, "botanist_id", above_id, unique_by=["botanist_name"])
+    inserted = with_new_ids(unseen, "botanist_id", above_id, unique_by=["botanist_name"], at_most=batch.count())
     return merged.select(*DIMENSIONS["botanists"].names).unionByName(inserted)
 
 

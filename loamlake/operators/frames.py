@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from loamlake.session import materialize, shuffle_partitions
+from loamlake.session import materialize
 
-LANES_PER_SHUFFLE_PARTITION = 8
+ROWS_PER_LANE = 50_000
 # About 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -56,13 +56,14 @@ def sorted_result(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition(*order).orderBy(*order)
 
 
-def with_new_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str]) -> DataFrame:
-    """Add a column of distinct ids greater than `above`, the same ones whenever a task is retried.
+def with_new_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str], at_most: int) -> DataFrame:
+    """Add a column of distinct ids greater than `above`, the same ones however often it is computed.
 
-    Rows are dealt into lanes by a hash of the columns `unique_by`, and lane k hands out every id that leaves the
-    remainder k. No task sees more than its lane, and only the unevenness of the lanes leaves gaps.
+    The rows, of which there are `at_most`, are dealt into lanes by a hash of the columns `unique_by`, and the lanes
+    take turns at the ids. No task sees more than its lane, and only the unevenness of the lanes leaves gaps. Rows
+    that fit into one lane get consecutive ids in the order of `unique_by`.
     """
-    lanes = LANES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
+    lanes = 1 + at_most // ROWS_PER_LANE
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*unique_by)).cast("long") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*unique_by), F.lit(lanes)))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loamlake.functions.numbers import finite
 from loamlake.operators.hot_groups import HotGroups
 from loamlake.operators.quartiles import fences, hot_quartiles, interpolate_quartiles
 from loamlake.session import materialize
@@ -16,7 +17,7 @@ def peel_until_stable(rows: DataFrame, keys: Sequence[str], measure: str) -> Dat
     Gives one row per group with a value: `rounds`, the passes that removed something, `removed_count`, `kept_count`,
     and the least, greatest and mean of the kept values.
     """
-    rows = rows.where(F.col(measure).isNotNull())
+    rows = rows.where(finite(F.col(measure)).isNotNull())
     hot = HotGroups.find(rows, keys)
     peeled = _peel_in_place(hot.without(rows), keys, measure)
     if hot:

@@ -1,7 +1,8 @@
 """Exact, linearly interpolated quartiles for groups of any size.
 
 Quartiles travel as an array of two doubles. An ordinary group gets them from one window. A hot group is never
-gathered or even shuffled: the values at the quartiles' ranks are found by counting.
+gathered or even shuffled: the values at the quartiles' ranks are found by counting. Values that are not finite are
+skipped, like nulls.
 """
 
 from collections.abc import Callable
@@ -9,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loamlake.functions.numbers import finite
 from loamlake.operators.hot_groups import HotGroups
 from loamlake.session import materialize
 
@@ -49,7 +51,7 @@ def hot_quartiles(rows: DataFrame, hot: HotGroups, column: str, copies: Column |
     continuous ones a few more.
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    values = rows.select(*hot.keys, F.col(column).alias("value"), F.lit(copies).alias("copies"))
+    values = rows.select(*hot.keys, finite(F.col(column)).alias("value"), F.lit(copies).alias("copies"))
     values = values.where(value.isNotNull())
 
     # Nothing is known about the range at first, so the first bins grow with the magnitude.
@@ -101,7 +103,8 @@ class WindowStatistics:
 
     def with_quartiles(self, rows: DataFrame, name: str, column: str, among: Column) -> DataFrame:
         """Add the group's quartiles of `column`, taken over the rows where `among` holds."""
-        return self.with_aggregates(rows, {name: F.percentile(F.when(among, F.col(column)), list(QUARTILES))})
+        values = F.when(among, finite(F.col(column)))
+        return self.with_aggregates(rows, {name: F.percentile(values, list(QUARTILES))})
 
 
 class BroadcastStatistics:

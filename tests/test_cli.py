@@ -46,6 +46,7 @@ def test_poll_archive_publish_and_export(spark, tmp_path, run):
 
 def test_a_failed_job_gives_its_reason_and_status_one(tmp_path, run):
     assert "can be exported" in run("export", "2026-03-11", tmp_path / "exports", status=1)["error"]
+    assert "PATH_NOT_FOUND" in run("ingest", tmp_path / "nowhere", status=1)["error"]
 
 
 def test_a_stream_can_process_what_has_landed_and_stop(spark, tmp_path, run):

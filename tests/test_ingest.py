@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from loamlake.jobs import ingest
-from loamlake.operators import batches, dimensions, live
+from loamlake.operators import batches, dimensions, frames, live
 from loamlake.plans.loading import queries
 from loamlake.schemas import FLEET_TABLES
 from tests.building import fleet, frame, readings, responses, staged
@@ -40,6 +40,20 @@ def test_names_match_exactly_and_null_matches_null(store):
     assert_same_rows(linked.select("botanist_name", "city", "country"), [(name,) * 3 for name in names * 2])
 
 
+def test_a_small_batch_gets_consecutive_ids_in_the_order_of_its_names(spark, store):
+    store.copy_in(countries=fleet(spark, countries=[(2, "Utopia")]).countries)
+    batch = batches.from_staged(staged(spark, [{"country": "B"}, {"country": "A"}, {}]))
+    assert ingest.sync_dimensions(store, batch, [dimensions.COUNTRIES]) == {"countries": 2}
+    assert_same_rows(store.countries.read(), [(2, "Utopia"), (3, "A"), (4, "B")])
+
+
+def test_links_between_new_rows_hold_when_ids_come_from_many_lanes(store, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_LANE", 10)
+    names = [(n, f"City {n // 2}", f"Country {n // 4}") for n in range(200)]
+    load(store, [{"plant_id": plant, "city": city, "country": country} for plant, city, country in names])
+    assert_same_rows(live.denormalize(store.fleet()).select("plant_id", "city", "country"), names)
+
+
 def test_new_ids_avoid_dangling_links_and_doubled_names_resolve_to_the_lowest(spark, store):
     stored = fleet(
         spark,

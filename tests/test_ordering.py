@@ -70,7 +70,7 @@ def test_a_hot_group_is_spread_even_if_its_times_are_all_equal(skewed):
 
 def test_new_ids_are_unique_unused_and_repeatable(spark):
     rows = spark.range(5_000).select(F.col("id").cast("string").alias("name"))
-    numbered = dict(rows_of(with_new_ids(rows, "new_id", 40, ["name"])))
+    numbered = dict(rows_of(with_new_ids(rows, "new_id", 40, ["name"], at_most=3_000_000)))
     assert len(set(numbered.values())) == 5_000
     assert 40 < min(numbered.values()) and max(numbered.values()) < 10_000
-    assert dict(rows_of(with_new_ids(rows.repartition(3), "new_id", 40, ["name"]))) == numbered
+    assert dict(rows_of(with_new_ids(rows.repartition(3), "new_id", 40, ["name"], at_most=3_000_000))) == numbered

@@ -1,5 +1,6 @@
 """Fences, verdicts and summaries, against worked examples and a NumPy model."""
 
+import math
 import random
 from collections import defaultdict
 from statistics import fmean
@@ -8,6 +9,8 @@ import numpy as np
 import pytest
 
 from loamlake.operators import outliers, peeling, summary
+from loamlake.operators.hot_groups import HotGroups
+from loamlake.operators.quartiles import hot_quartiles
 from tests.building import DAY, at, day, fleet, frame, plants, readings
 from tests.comparing import assert_same_rows, rows_of
 
@@ -17,6 +20,7 @@ EXAMPLES = {
     "one outlier of each kind": ([14, 15, 16, 90, 13], [30, 31, 29, 32, -70], (15.0, 30.0, 1, 1)),
     "three values never breach": ([1, 2, 900], [1, 2, 900], (301.0, 301.0, 0, 0)),
     "missing values are outliers": ([20, None, 22], [60, 61, None], (20.0, 60.0, 1, 1)),
+    "so is NaN": ([20, math.nan, 22], [60, 61, math.nan], (20.0, 60.0, 1, 1)),
     "a row counts once": ([20, 21, 22, 100, 19], [60, 61, 59, 900, 58], (20.5, 59.5, 1, 0)),
     "moisture fences come from survivors": ([20, 20, 20, 20, 90], [50, 50, 50, 60, 60], (20.0, 50.0, 1, 1)),
     "a value on the fence is inside": ([10, 11, 12, 13, 16], [50] * 5, (12.4, 50.0, 0, 0)),
@@ -108,6 +112,24 @@ def test_peeling_matches_the_model(spark, both_group_sizes, noisy_rows):
     assert_same_rows(peeling.peel_until_stable(readings(spark, noisy_rows), ["plant_id"], "temperature"), expected)
 
 
+def test_counting_finds_the_quartiles_of_awkward_distributions(spark, tiny_slices):
+    chance = random.Random(8)
+    groups = {
+        "crowded": [25 + chance.random() * 1e-13 for _ in range(150)] + [25.001],
+        "vast": [chance.choice([-1, 1]) * 10 ** chance.uniform(-300, 300) for _ in range(150)],
+        "around zero": [chance.choice([0.0, -0.0, 5e-324, -5e-324, 1e-200]) for _ in range(150)],
+        "constant": [7.0] * 150,
+    }
+    unusable = [None, math.nan, math.inf]
+    rows = frame(spark, "kind string, light double", [(kind, x) for kind, xs in groups.items() for x in xs + unusable])
+    hot = HotGroups.find(rows, ["kind"])
+    found = hot_quartiles(hot.only(rows), hot, "light").collect()
+    assert {row.kind: (row.value_count, row.quartiles) for row in found} == {
+        kind: (len(values), pytest.approx(np.percentile(values, [25, 75]).tolist(), rel=1e-15, abs=0))
+        for kind, values in groups.items()
+    }
+
+
 def test_measures_and_reach_can_be_chosen(spark):
     rows = frame(spark, "room int, light double", [(1, light) for light in (10.0, 11.0, 12.0, 13.0, 18.0)])
 
