@@ -48,14 +48,14 @@ def _folders_reach(day: date, is_beyond: Callable[[Column, str], Column]) -> Col
 
 
 def _newest_days(archive: DataFrame, since: date, days: int, figures: Sequence[Column]) -> DataFrame:
-    """`figures` for each of the newest `days` days that were archived, which need not be consecutive."""
+    """`figures` for each of the newest `days` archived days, which need not be consecutive, oldest first."""
     if not 1 <= days <= MAX_TREND_DAYS:
         raise ValueError(f"days must lie between 1 and {MAX_TREND_DAYS}, not {days}")
     # Finding the days first reads one column, and spares the aggregation all of the older history.
     day = F.col("summary_date")
     newest = archive.where(day >= since).select(day).distinct().orderBy(day.desc()).take(days)
     first_day = newest[-1].summary_date if newest else since
-    return archive.where(day >= first_day).groupBy(day).agg(*figures)
+    return archive.where(day >= first_day).groupBy(day).agg(*figures).orderBy(day).limit(days)
 
 
 def _mean_and_extremes(measure: str) -> list[Column]:
@@ -66,7 +66,7 @@ def _mean_and_extremes(measure: str) -> list[Column]:
 def trend(archive: DataFrame, measure: str, since: date, days: int = DEFAULT_TREND_DAYS) -> DataFrame:
     """The mean and extremes of the plants' daily `measure` over the newest archived days, oldest day first."""
     figures = [*_mean_and_extremes(measure), F.count_distinct("plant_id").alias("plants_monitored")]
-    return _newest_days(archive, since, days, figures).orderBy("summary_date")
+    return _newest_days(archive, since, days, figures)
 
 
 def period_stats(archive: DataFrame, since: date, days: int = DEFAULT_TREND_DAYS) -> DataFrame:

@@ -119,14 +119,13 @@ class Ordering:
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice: how many cuts of its group lie at or before it, found by bisection."""
-        position = F.struct(*self.order)
         most_cuts = self.cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-        rows = self.hot.attach(rows, self.cuts).withColumn(SLICE, F.lit(0))
+        rows = self.hot.attach(rows, self.cuts).withColumns({"_position": F.struct(*self.order), SLICE: F.lit(0)})
         for bit in reversed(range(most_cuts.bit_length())):
             further = F.col(SLICE) + 2**bit
-            is_passed = F.try_element_at("_cuts", further) <= position
+            is_passed = F.try_element_at("_cuts", further) <= F.col("_position")
             rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_cuts")
+        return rows.drop("_cuts", "_position")
 
     def _beyond_slices(self, rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
         """For every slice of a hot group, each look's fold over the other slices."""
