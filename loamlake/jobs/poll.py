@@ -19,6 +19,8 @@ from loamlake.sources.table import Table
 FIRST_BLOCK_SIZE = 512
 MAX_BLOCK_SIZE = 2**22
 
+_REQUEST = ("poll_id", "request_id")
+
 
 @reported
 def poll_and_ingest(
@@ -74,11 +76,12 @@ def poll_endpoint(
             unfinished.select("poll_id", "polled_at", F.explode(block).alias("request_id")),
             "response_id",
             above=landing.highest("response_id"),
-            unique_by=["poll_id", "request_id"],
+            unique_by=_REQUEST,
             at_most=sweep_count * block_size,
         )
+        requests = requests.repartitionByRange(cores, *_REQUEST).sortWithinPartitions(*_REQUEST)
         # No shuffle may follow the fetch: a retry gets other answers, which must not be mixed with the first ones.
-        answers = landing.stage(fetch(requests.repartition(cores, "response_id"), transport), rebalance=False)
+        answers = landing.stage(fetch(requests, transport), rebalance=False)
         landing.commit(answers)
         landed += answers.row_count
         block_size = min(2 * block_size, MAX_BLOCK_SIZE)

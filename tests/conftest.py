@@ -30,7 +30,8 @@ def spark() -> SparkSession:
     session = build_session(
         "loamlake tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # The tests run much code only once, which the JVM's optimising compiler would never repay.

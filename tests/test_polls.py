@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from loamlake.jobs.poll import poll_and_ingest, poll_endpoint
 from loamlake.operators import payloads, polls
 from loamlake.sources.endpoint import http_transport
-from tests.building import MIDNIGHT, at, frame
+from tests.building import MIDNIGHT, at, frame, session_settings
 from tests.comparing import assert_same_rows, rows_of
 
 ANSWERS = "response_id long, poll_id long, polled_at timestamp_ntz, request_id long, is_hit boolean"
@@ -66,6 +67,19 @@ def test_poller_resumes_after_an_outage_and_lands_each_id_once(spark, store):
     assert_same_rows(polls.sweep(payloads.with_hits(landed), 5).select("request_id"), [(1,), (6,), (11,), (16,)])
 
 
+def test_tasks_that_die_half_way_land_and_count_nothing_twice(spark, store):
+    def transport(requests: pd.DataFrame) -> list[str]:
+        if TaskContext.get().attemptNumber() == 0 and (requests["request_id"] % 20 == 0).any():
+            raise ConnectionError("made-up loss of a task")
+        return ["{}"] * len(requests)
+
+    sweeps = frame(spark, "poll_id long, polled_at timestamp_ntz, first_id long", [(1, MIDNIGHT, 1)])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        report = poll_endpoint(sweeps, transport, store.responses, block_size=200).require_success()
+    assert report.figures == {"responses": 200}
+    assert_same_rows(store.responses.read().select("response_id", "request_id"), [(n, n) for n in range(1, 201)])
+
+
 def test_a_poll_of_two_ranges_is_loaded_and_leaves_the_inbox(store):
     report = poll_and_ingest(store, endpoint_with({1, 51, 102, 9_000}), MIDNIGHT, first_ids=[1, 9_000])
     assert report.require_success().figures["readings"] == 3
