@@ -19,7 +19,7 @@ from loamlake.operators.readings import with_reading_date
 from loamlake.schemas import DIMENSIONS
 from loamlake.session import materialize, side_by_side
 from loamlake.sources.store import Store
-from loamlake.sources.table import Table
+from loamlake.sources.table import StreamBatch, Table
 
 MAX_IDS_PER_READING = 100
 
@@ -32,6 +32,7 @@ def ingest_responses(
     responses: DataFrame,
     miss_limit: int | None = polls.MISS_LIMIT,
     arrival: Sequence[str] = ("response_id",),
+    delivery: StreamBatch | None = None,
 ) -> dict[str, int]:
     """Load landed answers of the sensor endpoint, and quarantine the unusable ones.
 
@@ -40,6 +41,7 @@ def ingest_responses(
         responses: Whole polls, if `miss_limit` is set.
         miss_limit: The consecutive misses that end a poll's sweep; None to load every usable answer.
         arrival: The columns that decide which answer mentions a new name first.
+        delivery: The micro-batch that the answers come from. Its replay is recognised even after a purge.
 
     Returns:
         The number of rows added to each table, by the table's name.
@@ -55,7 +57,7 @@ def ingest_responses(
         if miss_limit is not None:
             swept = polls.sweep(answers.withColumn("is_hit", F.col("reason").isNull()), miss_limit)
             documents = materialize(documents.join(swept, "response_id", "left_semi"))
-        return load_batch(store, batches.from_documents(documents, arrival))
+        return load_batch(store, batches.from_documents(documents, arrival), delivery)
 
     rejected, added = side_by_side(store.spark, quarantine, load)
     return {**added, "rejected_responses": rejected}
@@ -67,9 +69,9 @@ def ingest_staged(store: Store, staged: DataFrame) -> dict[str, int]:
     return load_batch(store, batches.from_staged(staged))
 
 
-def load_batch(store: Store, batch: DataFrame) -> dict[str, int]:
+def load_batch(store: Store, batch: DataFrame, delivery: StreamBatch | None = None) -> dict[str, int]:
     """Sync the dimensions and only then append the readings, so that no reading is ever seen without its plant."""
-    return {**sync_dimensions(store, batch), **load_readings(store, batch)}
+    return {**sync_dimensions(store, batch), **load_readings(store, batch, delivery)}
 
 
 def sync_dimensions(store: Store, batch: DataFrame, dimensions: Sequence[Dimension] = ALL_DIMENSIONS) -> dict[str, int]:
@@ -96,7 +98,7 @@ def sync_dimensions(store: Store, batch: DataFrame, dimensions: Sequence[Dimensi
     return inserted
 
 
-def load_readings(store: Store, batch: DataFrame) -> dict[str, int]:
+def load_readings(store: Store, batch: DataFrame, delivery: StreamBatch | None = None) -> dict[str, int]:
     """Append the batch's readings under new ids, and quarantine the rows that give none.
 
     The same measurement in two rows of the feed is stored twice. The same row of the feed is recognised, for as long
@@ -114,7 +116,9 @@ def load_readings(store: Store, batch: DataFrame) -> dict[str, int]:
     rejects = rows.where(~is_loaded)
     rejects = _not_yet_in(store.rejected_readings, rejects, ["source_id", "feed", "outcome"], sources.lowest)
     loaded, rejected = side_by_side(
-        store.spark, partial(store.readings.append, readings), partial(store.rejected_readings.append, rejects)
+        store.spark,
+        partial(store.readings.append, readings, delivery),
+        partial(store.rejected_readings.append, rejects),
     )
     log.info("loaded %d readings and quarantined %d", loaded, rejected)
     return {"readings": loaded, "rejected_readings": rejected}

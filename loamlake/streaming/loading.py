@@ -25,8 +25,9 @@ def start_ingest(feed: Feed, store: Store) -> StreamingQuery:
     hold only part of a poll, which is why every usable answer is loaded and no sweep is ended here.
     """
 
-    def load(responses: DataFrame, _: StreamBatch) -> None:
-        ingest_responses(store, responses, miss_limit=None, arrival=("polled_at", "response_id")).require_success()
+    def load(responses: DataFrame, batch: StreamBatch) -> None:
+        arrival = ("polled_at", "response_id")
+        ingest_responses(store, responses, miss_limit=None, arrival=arrival, delivery=batch).require_success()
 
     return feed.on_rows(feed.read(API_RESPONSES), load)
 

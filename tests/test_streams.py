@@ -29,11 +29,12 @@ class CrashingFeed(Feed):
 def deliver(spark, tmp_path):
     places = (spark, str(tmp_path / "landing"), str(tmp_path / "checkpoint"), None)
 
-    def land_and_run(start, rows, crash=False):
+    def land_and_run(start, rows, crash=False, meanwhile=lambda: None):
         rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
         if crash:
             with pytest.raises(StreamingQueryException, match="made-up crash"):
                 start(CrashingFeed(*places)).awaitTermination()
+        meanwhile()
         start(Feed(*places)).awaitTermination()
 
     return land_and_run
@@ -129,6 +130,15 @@ def test_streamed_answers_are_loaded_once_and_the_earlier_poll_names_a_plant(spa
     assert [table.read().count() for table in written] == [2, 1, 1]
 
 
+def test_a_batch_that_is_purged_before_its_replay_stays_purged(spark, store, deliver):
+    def purge():
+        assert archive_closed_days(store, DAY).require_success().figures["readings_purged"] == 1
+
+    answers = responses(spark, [{"plant_id": 1, "recording_taken": "2026-03-09"}])
+    deliver(lambda feed: loading.start_ingest(feed, store), answers, crash=True, meanwhile=purge)
+    assert store.readings.read().isEmpty()
+
+
 def test_a_replay_delivers_every_row_once_in_ascending_ranges(spark, tmp_path):
     rows, seen = spark.range(90), []
 
