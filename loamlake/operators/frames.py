@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from loamlake.session import materialize
@@ -11,6 +12,8 @@ from loamlake.session import materialize
 ROWS_PER_LANE = 50_000
 # About 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
+# `monotonically_increasing_id` counts a partition's rows in so many low bits, and names the partition above them.
+_ROW_BITS = 33
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -56,6 +59,19 @@ def sorted_result(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition(*order).orderBy(*order)
 
 
+def numbered(rows: DataFrame, name: str, order: Sequence[str | Column], above: int = 0) -> DataFrame:
+    """Add a column that counts the rows in `order`, from `above` + 1 on and without gaps.
+
+    The rows are sorted into ranges and materialized. Each range numbers its own rows, after those of the ranges
+    before it, so only one count per range is collected and the result does not depend on how the ranges fell.
+    """
+    ranges = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part, place = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name) % (1 << _ROW_BITS)
+    sizes = dict(ranges.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=above + 1)
+    return ranges.withColumn(name, F.from_json(F.lit(str(list(firsts))), "array<long>")[part] + place)
+
+
 def with_new_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str], at_most: int) -> DataFrame:
     """Add a column of distinct ids greater than `above`, the same ones however often it is computed.
 
