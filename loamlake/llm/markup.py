@@ -26,6 +26,7 @@ _BLOCKS = (
         "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
     )
 )
+_PROSE = HEADINGS | {"p", "li"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("html head body".split())
 # The open elements that a start tag ends. Any block also ends a paragraph.
@@ -99,10 +100,13 @@ class _Reader:
         self._text: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        # The inline furniture whose text is being passed over, once for each of its tag that is open.
+        self._muting: list[str] = []
 
     def add_text(self, text: str) -> None:
-        self._text.append(text)
-        self._link_chars += len(text.strip()) if self._in_link else 0
+        if not self._muting:
+            self._text.append(text)
+            self._link_chars += len(text.strip()) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "a":
@@ -115,17 +119,19 @@ class _Reader:
             while self._open and self._is_ended_by(self._open[-1].tag, tag):
                 self._pop()
             self._push(self._element(tag, attributes))
-        elif attributes and tag not in _VOID and not attributes.endswith("/") and not self._within_prose():
-            element = self._element(tag, attributes)
-            if element.role == FURNITURE:
-                self._push(element)
+        elif self._muting[-1:] == [tag]:
+            self._muting.append(tag)
+        elif attributes and tag not in _VOID and not attributes.endswith("/"):
+            self._start_inline(self._element(tag, attributes))
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
         elif tag == "p":
             self._end_block()
-        if self._open_tags[tag]:
+        if self._muting[-1:] == [tag]:
+            self._muting.pop()
+        elif self._open_tags[tag]:
             while self._pop() != tag:
                 pass
 
@@ -139,8 +145,14 @@ class _Reader:
     def _is_ended_by(open_tag: str, tag: str) -> bool:
         return open_tag == "p" or open_tag in _ENDS.get(tag, ())
 
-    def _within_prose(self) -> bool:
-        return bool(self._open) and (self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS)
+    def _start_inline(self, element: Start) -> None:
+        """Inline furniture must not split the paragraph that it stands in. In code, a class only colours the text."""
+        if element.role != FURNITURE or self._muting or self._open_tags["pre"]:
+            return
+        if self._open and self._open[-1].tag in _PROSE:
+            self._muting.append(element.tag)
+        else:
+            self._push(element)
 
     def _element(self, tag: str, attributes: str) -> Start:
         # The header of an article holds its title.
@@ -181,7 +193,7 @@ class _Reader:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         self._tokens.append(None)
-        self._in_link = False
+        self._in_link, self._muting = False, []
         return tag
 
     def _end_block(self) -> None:

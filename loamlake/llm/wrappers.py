@@ -48,7 +48,7 @@ class Term(NamedTuple):
         if self.tag == TEXT:
             body = "#slot" if self.literal is None else "#literal"
         else:
-            body = inside if self.tag == GROUP else f"<{self.label}>{inside}</{self.tag}>"
+            body = inside if self.tag in (GROUP, ROOT) else f"<{self.label}>{inside}</{self.tag}>"
         mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({body}){mark}" if mark else body
 
