@@ -9,6 +9,7 @@ It all happens in the scan's own tasks, without a shuffle.
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,6 +41,7 @@ _MAX_GAP_WORDS = 8
 _WINNING_SHARE = 0.5
 _LEAST_COVERAGE = 0.8
 _WORDS_PER_FREE_CHANGE = 12
+_REMEMBERED_BLOCKS = 4096
 _FINDINGS = pa.list_(
     pa.struct(
         {
@@ -103,26 +105,24 @@ class Scanner:
         self._plain = _compressor([])
         self._primed = [_compressor(words) for words in self._wordings]
         # A text can follow a template only if it has one of that template's longest words.
-        cues = {word for words in self._wordings for word in _indispensable(words)}
-        cues |= {spelling for spelling, word in _SPELLINGS.items() if word in cues}
-        self.cue = "|".join(map(re.escape, sorted(cues)))
+        self._cues = {word for words in self._wordings for word in _indispensable(words)}
+        spellings = {spelling for spelling, word in _SPELLINGS.items() if word in self._cues}
+        self.cue = "|".join(map(re.escape, sorted(self._cues | spellings)))
+        self._reach = max((len(words) + 2 * _slack(words) for words in self._wordings), default=0)
+        self._best_match = lru_cache(maxsize=_REMEMBERED_BLOCKS)(self._closest_template)
 
     def scan(self, text: str) -> list[Finding]:
-        """The findings of a text, in its order. What a finding leaves of its block is examined again."""
+        """The findings of a text, in its order."""
         words, spans = _words_of(text)
-        blocks, findings = self._candidate_blocks(words), []
-        while blocks:
-            first, last = blocks.pop()
-            if last - first < 2 or not (found := self._best_match(words[first:last])):
-                continue
-            start, end = first + found.start, first + found.end
-            blocks += (first, start), (end, last)
-            lead_in = re.split(r"[.!?;:\n]", text[spans[max(start - 2, 0)][0] : spans[start][0]])[-1]
+        findings = []
+        for found in (found for block in self._candidate_blocks(words) for found in self._in_windows(words, *block)):
+            start, end = spans[found.start][0], spans[found.end - 1][1]
+            lead_in = re.split(r"[.!?;:\n]", text[spans[max(found.start - 2, 0)][0] : start])[-1]
             wording = ALTERED if _NEGATIONS.intersection(_words_of(lead_in)[0]) else found.wording
-            findings.append(found._replace(wording=wording, start=spans[start][0], end=spans[end - 1][1]))
-        return sorted(findings, key=lambda finding: finding.start)
+            findings.append(found._replace(wording=wording, start=start, end=end))
+        return findings
 
-    def ranking(self, block: list[str]) -> list[tuple[int, int]]:
+    def ranking(self, block: Sequence[str]) -> list[tuple[int, int]]:
         """The bytes that each template saves on a block of words, with the template's number, greatest first."""
         data = " ".join(block).encode()
         alone = len(self._plain.compress(data))
@@ -137,7 +137,25 @@ class Scanner:
                 blocks.append((first, min(place + 2 + _MAX_GAP_WORDS, len(words))))
         return blocks
 
-    def _best_match(self, block: list[str]) -> Finding | None:
+    def _in_windows(self, words: list[str], first: int, last: int) -> Iterator[Finding]:
+        """Read a block of any length in windows that overlap by more than a finding can span."""
+        while first < last:
+            following = last if last - first <= 2 * self._reach else first + self._reach
+            for found in self._matches(words, first, min(first + 2 * self._reach, last)):
+                if found.start < following:
+                    following = max(following, found.end)
+                    yield found
+            first = following
+
+    def _matches(self, words: list[str], first: int, last: int) -> list[Finding]:
+        """The best match among some words, between the matches in what it leaves on either side."""
+        block = tuple(words[first:last])
+        if self._cues.isdisjoint(block) or not (found := self._best_match(block)):
+            return []
+        found = found._replace(start=first + found.start, end=first + found.end)
+        return [*self._matches(words, first, found.start), found, *self._matches(words, found.end, last)]
+
+    def _closest_template(self, block: Sequence[str]) -> Finding | None:
         """Go down the ranking until it falls far below the first confirmed template, and take the closest wording."""
         present, matches, enough = set(block), [], 1
         for saved, number in self.ranking(block):
@@ -152,10 +170,10 @@ class Scanner:
         return max(matches, key=_merit, default=None)
 
 
-def _compared(license_id: str, wanted: list[str], block: list[str], saved: int) -> Finding | None:
+def _compared(license_id: str, wanted: list[str], block: Sequence[str], saved: int) -> Finding | None:
     """The exact differences between a template and the stretch of the block around their longest common run."""
     anchor = SequenceMatcher(None, wanted, block, autojunk=False).find_longest_match()
-    slack = _MAX_GAP_WORDS + len(wanted) // 4
+    slack = _slack(wanted)
     first = max(anchor.b - anchor.a - slack, 0)
     near = block[first : anchor.b - anchor.a + len(wanted) + slack]
     runs = SequenceMatcher(None, wanted, near, autojunk=False).get_matching_blocks()[:-1]
@@ -173,6 +191,11 @@ def _compared(license_id: str, wanted: list[str], block: list[str], saved: int)
     return Finding(license_id, wording, first + runs[0].b, first + runs[-1].b + runs[-1].size, saved, missing, added)
 
 
+def _slack(wanted: list[str]) -> int:
+    """How many added words may shift either end of a template."""
+    return _MAX_GAP_WORDS + len(wanted) // 4
+
+
 def _merit(match: Finding) -> tuple[bool, int]:
     matched = match.end - match.start - len(match.added_words)
     return match.wording != ALTERED, matched - len(match.missing_words) - len(match.added_words)
