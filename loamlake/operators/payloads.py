@@ -1,5 +1,7 @@
 """Turn the sensor endpoint's raw answers into flat rows, or into rejects with a reason."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
@@ -27,9 +29,12 @@ DOCUMENT = columns(
     error=ANY,
 )
 
-_END_OF_BODY = "_end_of_body"
-_ENVELOPE = f"items array<{columns(DOCUMENT, **{_END_OF_BODY: TEXT}).simpleString()}>, broken string"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+# Keys that no body can hold, because nobody can know them beforehand.
+_ITEMS, _END_OF_BODY = (f"key_{secrets.token_hex(16)}" for _ in range(2))
+_ENVELOPE = f"{_ITEMS} array<{columns(DOCUMENT, **{_END_OF_BODY: TEXT}).simpleString()}>, broken string"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# The next NaN, Infinity or -Infinity outside a string, behind all that comes before it.
+_UP_TO_NON_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"NI-]++|-(?!Infinity))*+)(?:NaN|-?Infinity)'
 _EMPTY_OBJECT = r"\A\s*\{\s*\}"
 
 
@@ -37,12 +42,18 @@ def parse(responses: DataFrame) -> DataFrame:
     """Add each answer's parsed `document` and the `reason` to reject it, which is null for a usable answer.
 
     The reasons are `no_body`, `unparsable` (anything but one JSON object), `empty_object`, and `error_payload` (a
-    top-level key `error`, whatever its value).
+    top-level key `error`, whatever its value). The bare values NaN, Infinity and -Infinity count as null.
+
+    JSON allows a key to be repeated, and its last value then holds. Spark accepts that only through a setting of the
+    session, which is turned on here.
     """
-    body, items = F.col("body"), F.col("envelope.items")
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body, items = F.col("body"), F.col("envelope")[_ITEMS]
+    may_have_non_number = body.contains("NaN") | body.contains("Infinity")
+    strict = F.when(may_have_non_number, F.regexp_replace(body, _UP_TO_NON_NUMBER, "$1null")).otherwise(body)
     # Spark's parser ignores whatever follows the first JSON value. A marker behind the body is reached, as the
     # second item of a list, only if the body is exactly one value.
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{_END_OF_BODY}":""}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), strict, F.lit(f',{{"{_END_OF_BODY}":""}}]}}'))
     is_whole = F.col("envelope.broken").isNull() & F.get(items, 1)[_END_OF_BODY].isNotNull()
     reason = (
         F.when(body.isNull() | (body == ""), "no_body")
@@ -82,7 +93,7 @@ def unpack(responses: DataFrame) -> DataFrame:
         .withColumn("botanist", _object(document["botanist"], BOTANIST))
         .withColumn("origin", _object(document["origin_location"], ORIGIN))
         .select(
-            *API_RESPONSES.names,
+            *responses.columns,
             "reason",
             _quoted(document["error"]).alias("error_text"),
             _whole_number(document["plant_id"]).alias("plant_id"),

@@ -11,6 +11,8 @@ def unpack(spark, bodies) -> list:
 def test_reasons_to_reject(spark):
     not_one_object = [" ", "<html>", '{"name": "Fe', "[]", '[{"name": "x"}]', "null", "7", '"text"', "{'name': 'x'}"]
     not_one_object += ['{"name": "x"} more', '{"name": "x"}}', '{"name": "x"}]}', '{"a": 1}, {"a": 2}', '{"a": 01}']
+    not_one_object += ['{"plant_id":1},{"_end_of_body":""}]} <html>', '{"a":1}],"items":[{"plant_id":2}']
+    not_one_object += [f'{{"temperature": {number}}}' for number in ("+INF", "INF", "+Infinity", "-NaN", "nan", "1NaN")]
     expected = {
         None: "no_body",
         "": "no_body",
@@ -18,6 +20,9 @@ def test_reasons_to_reject(spark):
         " {\n} ": "empty_object",
         '{"error": null}': "error_payload",
         '{"plant_id": 3, "\\u0065rror": 0}': "error_payload",
+        '{"error":{"a":1,"a":2}}': "error_payload",
+        '{"error": NaN}': "error_payload",
+        '{"plant_id":1,"botanist":{"name":"a","x":1,"x":2},"temperature":3}': None,
         '{"Error": "x"}': None,
         '{"log": {"error": "x"}, "name": "error"}': None,
         '{"unknown": 1, "unknown": 2}\n': None,
@@ -25,6 +30,12 @@ def test_reasons_to_reject(spark):
     assert dict(zip(expected, (row.reason for row in unpack(spark, expected)), strict=True)) == expected
 
 
+def test_bare_non_numbers_count_as_null_but_not_inside_text(spark):
+    body = '{"name": "\\": NaN", "plant_id": -1, "last_watered": NaN, "x": [Infinity], "temperature": -Infinity}'
+    [row] = unpack(spark, [body])
+    assert (row.reason, row.common_name, row.plant_id, row.last_watered, row.temperature) == (None, '": NaN', -1, None, None)
+
+
 def test_error_text_is_given_only_for_strings(spark):
     bodies = [{"error": 'on "loan"\n'}, {"error": 404}, {"error": {"code": "x"}}, {"error": None}]
     assert [row.error_text for row in unpack(spark, bodies)] == ['on "loan"\n', None, None, None]
