@@ -1,17 +1,18 @@
 """Tell a faulty probe from a plant that is really in trouble.
 
-Both look like unusual values, but they differ in what else goes with them. A plant cannot make values vanish, freeze
-or leave the possible range. Nor can it warm its room while the rest of the fleet stays as it was. And real moisture
-falls with the time since watering, whereas a drifting probe pays that no heed.
+Both look like unusual values, but they differ in what else goes with them. A plant cannot silence its probe, or make
+values vanish, freeze or leave the possible range. Nor can it warm its room while the rest of the fleet stays as it was.
+And real moisture falls with the time since watering, whereas a drifting probe pays that no heed.
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamlake.functions.health import is_critical, is_plausible
+from loamlake.functions.times import SECONDS_PER_HOUR, moment, seconds_between
 from loamlake.models.drying import hours_since_watering
 from loamlake.operators.history import plant_days
 from loamlake.operators.readings import placed
@@ -28,6 +29,7 @@ class FaultLimits:
     """Where the evidence about a sensor tips over into a verdict.
 
     Attributes:
+        silent_hours: A probe that has not reported for so long is dead.
         min_readings: Fewer readings than this allow no verdict.
         baseline_days: How far back a sensor's normal behaviour is learnt.
         min_baseline_days: Fewer archived days than this give no baseline.
@@ -38,6 +40,7 @@ class FaultLimits:
         drying_correlation: Moisture follows the watering if it correlates with the hours since then below this.
     """
 
+    silent_hours: float = 24.0
     min_readings: int = 12
     baseline_days: int = 28
     min_baseline_days: int = 7
@@ -48,24 +51,34 @@ class FaultLimits:
     drying_correlation: float = -0.3
 
 
-def diagnose(readings: DataFrame, archive: DataFrame, today: date, limits: FaultLimits = FaultLimits()) -> DataFrame:
-    """One `verdict` for each plant with live readings, and the evidence behind it.
+def diagnose(
+    readings: DataFrame,
+    archive: DataFrame,
+    today: date,
+    limits: FaultLimits = FaultLimits(),
+    now: datetime | None = None,
+) -> DataFrame:
+    """One `verdict` for each plant with live readings or recent summaries, and the evidence behind it.
 
-    The verdict is the first that applies of `too_few_readings`, `dead_probe`, `erratic_probe`, `frozen_probe`,
-    `drifting_probe`, `plant_in_trouble` and `normal`.
+    A probe that has no live reading, or that is silent at `now`, is a `dead_probe`. `now` defaults to the end of
+    `today`. Otherwise the verdict is the first that applies of `too_few_readings`, `dead_probe`, `erratic_probe`,
+    `frozen_probe`, `drifting_probe`, `plant_in_trouble`, `sticking_probe` (frozen only briefly) and `normal`.
     """
+    clock = moment(now or datetime.combine(today + timedelta(days=1), time()))
     frozen = stuck_sensors(readings).groupBy("plant_id").agg(F.sum("reading_count").alias("frozen_readings"))
     sensors = materialize(
-        _behaviour(readings)
+        _behaviour(readings, clock)
         .join(frozen, "plant_id", "left")
-        .join(learn_baselines(archive, today, limits), "plant_id", "left")
+        .join(learn_baselines(archive, today, limits), "plant_id", "full")
+        .fillna(0, ["reading_count", "frozen_readings"])
     )
     evidence = sensors.select(
         "plant_id",
         "reading_count",
+        (seconds_between(F.col("last_seen"), clock) / SECONDS_PER_HOUR).alias("silent_hours"),
         "missing_share",
         "impossible_share",
-        (F.coalesce("frozen_readings", F.lit(0)) / F.col("reading_count")).alias("frozen_share"),
+        F.try_divide("frozen_readings", "reading_count").alias("frozen_share"),
         "median_moisture",
         *_departures(sensors),
         "drying_correlation",
@@ -84,12 +97,13 @@ def learn_baselines(archive: DataFrame, today: date, limits: FaultLimits = Fault
     return plant_days(archive.where(is_recent)).groupBy("plant_id").agg(*figures)
 
 
-def _behaviour(readings: DataFrame) -> DataFrame:
+def _behaviour(readings: DataFrame, now: Column) -> DataFrame:
     """What each sensor's live readings look like, in figures that merge before the shuffle."""
 
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
 
+    taken = F.col("recording_taken")
     plausible = {measure: F.when(is_plausible(measure), F.col(measure)) for measure in MEASURES}
     point = (plausible["moisture"], hours_since_watering())
     correlation = F.try_divide(F.regr_sxy(*point), F.sqrt(F.regr_sxx(*point) * F.regr_syy(*point)))
@@ -98,6 +112,8 @@ def _behaviour(readings: DataFrame) -> DataFrame:
         .groupBy("plant_id")
         .agg(
             F.count("*").alias("reading_count"),
+            # One reading from a clock that ran ahead must not hide a silence.
+            F.coalesce(F.max(F.when(taken <= now, taken)), F.min(taken)).alias("last_seen"),
             F.greatest(*(share(F.col(measure).isNull()) for measure in MEASURES)).alias("missing_share"),
             F.greatest(*(share(~is_plausible(measure)) for measure in MEASURES)).alias("impossible_share"),
             *(F.percentile_approx(value, 0.5).alias(f"median_{measure}") for measure, value in plausible.items()),
@@ -120,11 +136,13 @@ def _verdict(limits: FaultLimits) -> Column:
     has_left = {measure: F.abs(f"{measure}_departure") > limits.departure for measure in MEASURES}
     ignores_watering = F.col("drying_correlation") > limits.drying_correlation
     return (
-        F.when(F.col("reading_count") < limits.min_readings, "too_few_readings")
+        F.when((F.col("reading_count") == 0) | (F.col("silent_hours") >= limits.silent_hours), "dead_probe")
+        .when(F.col("reading_count") < limits.min_readings, "too_few_readings")
         .when(F.col("missing_share") >= limits.missing_share, "dead_probe")
         .when(F.col("impossible_share") >= limits.impossible_share, "erratic_probe")
         .when(F.col("frozen_share") >= limits.frozen_share, "frozen_probe")
         .when(has_left["temperature"] | (has_left["moisture"] & ignores_watering), "drifting_probe")
         .when(has_left["moisture"] | is_critical(F.col("median_moisture")), "plant_in_trouble")
+        .when(F.col("frozen_share") > 0, "sticking_probe")
         .otherwise("normal")
     )

@@ -1,12 +1,12 @@
 """Estimates from sketches, and models tried on held-out days."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loamlake.models import drying, faults, forecast, stress, zones
 from loamlake.operators import sketches
-from loamlake.plans.defaults import TODAY
+from loamlake.plans.defaults import NOW, TODAY
 from loamlake.session import scratch_folder
 from loamlake.sources.snapshot import read_archive, read_table
 from loamlake.sources.table import Table
@@ -20,7 +20,7 @@ def approx_plant_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_plants_monitored(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct plants per day, week and month, estimated from one stored digest per day."""
     digests = sketches.daily_digests(read_archive(spark, folder))
-    table = Table(spark, scratch_folder(spark, "digests"), digests.schema)
+    table = Table(spark, f"{scratch_folder(spark, 'sketches')}/digests", digests.schema)
     table.replace(digests)
     return sketches.plants_monitored(table.read())
 
@@ -51,6 +51,6 @@ def plant_condition_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return zones.care_zones(read_archive(spark, folder))
 
 
-def sensor_fault_detection(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def sensor_fault_detection(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """For every plant, whether its probe is faulty, the plant itself is in trouble, or all is normal."""
-    return faults.diagnose(read_table(spark, folder, "readings"), read_archive(spark, folder), today)
+    return faults.diagnose(read_table(spark, folder, "readings"), read_archive(spark, folder), now.date(), now=now)

@@ -131,8 +131,9 @@ def test_planted_faults_are_told_from_plants_in_trouble(spark):
         4: ("drifting_probe", lambda hour, m, t: (chance.gauss(15, 1), t)),
         5: ("plant_in_trouble", lambda hour, m, t: (m / 4, t)),
         6: ("normal", lambda hour, m, t: (6500.0 if hour == 7 else m, t)),
+        9: ("sticking_probe", lambda hour, m, t: (60.0, 21.0) if 8 <= hour < 12 else (m, t)),
     }
-    history, live, expected = [], [{"plant_id": 99}], {99: "too_few_readings"}
+    history, live, expected = [], [{"plant_id": 99, "recording_taken": at(2800)}], {99: "too_few_readings"}
     for plant in range(30):
         expected[plant], distort = problems.get(plant, ("normal", lambda hour, m, t: (m, t)))
         room = chance.uniform(10, 28)
@@ -143,5 +144,9 @@ def test_planted_faults_are_told_from_plants_in_trouble(spark):
             moisture, temperature = distort(hour, chance.gauss(80 - 2 * (hour % 24), 1), chance.gauss(room + 4, 1))
             times = {"recording_taken": at(60 * hour), "last_watered": at(days=hour // 24)}
             live.append({"plant_id": plant, "moisture": moisture, "temperature": temperature, **times})
-    verdicts = faults.diagnose(readings(spark, live), summaries(spark, history), DAY)
+    # Plant 7 falls silent but for one reading from a clock that ran ahead, and plant 8 is known only to the archive.
+    live = [row for row in live if row["plant_id"] != 8 and (row["plant_id"] != 7 or row["recording_taken"] < at(1200))]
+    live.append({"plant_id": 7, "recording_taken": at(days=9)})
+    expected |= {7: "dead_probe", 8: "dead_probe"}
+    verdicts = faults.diagnose(readings(spark, live), summaries(spark, history), DAY, now=at(days=2))
     assert dict(rows_of(verdicts.select("plant_id", "verdict"))) == expected
