@@ -7,14 +7,16 @@ to one per plant and day, so its size is bounded by the calendar however many ro
 import operator
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loamlake.functions.health import is_critical
+from loamlake.functions.times import day_literal
 from loamlake.operators.frames import join_per_key
-from loamlake.operators.readings import with_reading_date
-from loamlake.schemas import DAY_FOLDERS
+from loamlake.operators.readings import placed, with_reading_date
+from loamlake.schemas import DAY_FOLDERS, MEASURES
 
 DEFAULT_TREND_DAYS = 30
 MAX_TREND_DAYS = 90
@@ -47,15 +49,22 @@ def _folders_reach(day: date, is_beyond: Callable[[Column, str], Column]) -> Col
     return reached
 
 
+def _from_day(archive: DataFrame, first_day: date) -> DataFrame:
+    """The summaries from a day on. Crawled ones are taken as they are, so that the limit reaches their folder names."""
+    if "summary_date" not in archive.columns:
+        return with_summary_date(archive, first_day)
+    return archive.where(F.col("summary_date") >= day_literal(first_day))
+
+
 def _newest_days(archive: DataFrame, since: date, days: int, figures: Sequence[Column]) -> DataFrame:
     """`figures` for each of the newest `days` archived days, which need not be consecutive, oldest first."""
     if not 1 <= days <= MAX_TREND_DAYS:
         raise ValueError(f"days must lie between 1 and {MAX_TREND_DAYS}, not {days}")
     # Finding the days first reads one column, and spares the aggregation all of the older history.
     day = F.col("summary_date")
-    newest = archive.where(day >= since).select(day).distinct().orderBy(day.desc()).take(days)
+    newest = _from_day(archive, since).select(day).distinct().orderBy(day.desc()).take(days)
     first_day = newest[-1].summary_date if newest else since
-    return archive.where(day >= first_day).groupBy(day).agg(*figures).orderBy(day).limit(days)
+    return _from_day(archive, first_day).groupBy(day).agg(*figures).orderBy(day).limit(days)
 
 
 def _mean_and_extremes(measure: str) -> list[Column]:
@@ -120,10 +129,15 @@ def critical_yesterday(archive: DataFrame, today: date) -> DataFrame:
 
 def plant_days(archive: DataFrame) -> DataFrame:
     """One row per plant and archived day, with the means of that day's rows as `moisture` and `temperature`."""
+
+    def mean(column: str) -> Column:
+        # Summing equal repeats and dividing again need not give their value back.
+        return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(F.avg(column))
+
     return (
         archive.where(F.col("plant_id").isNotNull())
         .groupBy("plant_id", "summary_date")
-        .agg(*(F.avg(f"avg_{measure}").alias(measure) for measure in REPORTED_MEASURES), F.count("*").alias("rows"))
+        .agg(*(mean(f"avg_{measure}").alias(measure) for measure in REPORTED_MEASURES), F.count("*").alias("rows"))
     )
 
 
@@ -230,12 +244,14 @@ def baseline_anomalies(archive: DataFrame, days: int = 30, min_days: int = 10, s
 
     def scored(measure: str) -> Column:
         mean = F.avg(measure).over(baseline)
+        varies = F.min(measure).over(baseline) < F.max(measure).over(baseline)
+        deviation = F.when(varies, F.stddev_samp(measure).over(baseline))
         return F.struct(
             F.lit(measure).alias("measure"),
             F.col(measure).alias("daily_value"),
             F.count(measure).over(baseline).alias("baseline_days"),
             mean.alias("baseline_mean"),
-            F.try_divide(F.col(measure) - mean, F.stddev_samp(measure).over(baseline)).alias("z_score"),
+            F.try_divide(F.col(measure) - mean, deviation).alias("z_score"),
         )
 
     return (
@@ -260,6 +276,33 @@ def late_readings(readings: DataFrame, archive: DataFrame, today: date) -> DataF
     )
 
 
+def late_revisions(readings: DataFrame, archive: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How the means of each archived plant and day would move if its late readings were folded in.
+
+    The purged readings are gone, so the day's newest `ledger` entry supplies their number and the fences, which stay
+    as they were. Without a complete entry that counts a reading, nothing is accepted and the revised means are null.
+    """
+    keys = ["reading_date", "plant_id"]
+    readings = with_reading_date(placed(readings))
+    archive, ledger = (rows.withColumnRenamed("summary_date", "reading_date") for rows in (archive, ledger))
+    noted = ["kept_readings", *(f"{measure}_{end}" for measure in MEASURES for end in ("low", "high"))]
+    entries = _on_days_of(ledger, readings).groupBy(*keys).agg(F.max_by(F.struct(*noted), "ledger_id").alias("entry"))
+    entries = entries.select(*keys, "entry.*").dropna().where(F.col("kept_readings") >= 1)
+    means = [F.avg(f"avg_{measure}").alias(f"archived_{measure}") for measure in MEASURES]
+    days = _on_days_of(archive, readings).groupBy(*keys).agg(*means).join(entries, keys, "left")
+
+    inside = [F.col(measure).between(F.col(f"{measure}_low"), F.col(f"{measure}_high")) for measure in MEASURES]
+    is_accepted, kept = reduce(operator.and_, inside), F.first("kept_readings")
+    accepted = F.when(kept.isNotNull(), F.count_if(is_accepted))
+    figures = [F.count("*").alias("late_count"), accepted.alias("accepted_count")]
+    for measure in MEASURES:
+        archived, added = F.first(f"archived_{measure}"), F.sum(F.when(is_accepted, F.col(measure)).otherwise(0))
+        revised = (archived * kept + added) / (kept + accepted)
+        figures += archived.alias(f"archived_{measure}"), revised.alias(f"revised_{measure}")
+    revisions = join_per_key(_on_days_of(readings, archive), days, keys).groupBy(*keys).agg(*figures)
+    return revisions.withColumnRenamed("reading_date", "summary_date")
+
+
 def _on_days_of(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows whose `reading_date` occurs in `other`. The calendar bounds what is broadcast."""
     return rows.join(F.broadcast(other.select("reading_date").distinct()), "reading_date", "left_semi")

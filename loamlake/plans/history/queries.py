@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from loamlake.operators import history
 from loamlake.operators.history import DEFAULT_TREND_DAYS
 from loamlake.plans.defaults import ARCHIVE_START, ARCHIVE_TODAY, TODAY
-from loamlake.sources.snapshot import read_archive, read_table
+from loamlake.sources.snapshot import read_archive, read_table, read_tables
 
 
 def moisture_trend(spark: SparkSession, folder: str, days: int = DEFAULT_TREND_DAYS) -> DataFrame:
     """The fleet's daily moisture over the newest archived days."""
-    return history.trend(read_archive(spark, folder), "moisture", ARCHIVE_START, days)
+    return history.trend(read_table(spark, folder, "archive_summaries"), "moisture", ARCHIVE_START, days)
 
 
 def temperature_trend(spark: SparkSession, folder: str, days: int = DEFAULT_TREND_DAYS) -> DataFrame:
     """The fleet's daily temperature over the newest archived days."""
-    return history.trend(read_archive(spark, folder), "temperature", ARCHIVE_START, days)
+    return history.trend(read_table(spark, folder, "archive_summaries"), "temperature", ARCHIVE_START, days)
 
 
 def period_stats(spark: SparkSession, folder: str, days: int = DEFAULT_TREND_DAYS) -> DataFrame:
     """The mean and extremes of both measures over the days that the trends show."""
-    return history.period_stats(read_archive(spark, folder), ARCHIVE_START, days)
+    return history.period_stats(read_table(spark, folder, "archive_summaries"), ARCHIVE_START, days)
 
 
 def outlier_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,9 @@ def baseline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def late_readings(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The readings that arrived after their day was archived."""
     return history.late_readings(read_table(spark, folder, "readings"), read_archive(spark, folder), today)
+
+
+def late_summary_revision(spark: SparkSession, folder: str) -> DataFrame:
+    """How each archived plant-day's means would move if its late readings were folded in."""
+    readings, ledger = read_tables(spark, folder, "readings", "summary_ledger")
+    return history.late_revisions(readings, read_archive(spark, folder), ledger)

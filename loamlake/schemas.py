@@ -72,6 +72,17 @@ DATED_SUMMARY = columns(columns(summary_date=DATE), SUMMARY)
 # A crawled archive knows each row's day only as the names of its year, month and day folders.
 DAY_FOLDERS = ("partition_0", "partition_1", "partition_2")
 CRAWLED_SUMMARY = columns(SUMMARY, **dict.fromkeys(DAY_FOLDERS, TEXT))
+# What a nightly run noted about each plant and day before it purged the readings.
+SUMMARY_LEDGER = columns(
+    ledger_id=BIGINT,
+    plant_id=BIGINT,
+    summary_date=DATE,
+    kept_readings=BIGINT,
+    temperature_low=DOUBLE,
+    temperature_high=DOUBLE,
+    moisture_low=DOUBLE,
+    moisture_high=DOUBLE,
+)
 ARCHIVE_LINES = columns(line_id=BIGINT, file_path=TEXT, line=TEXT)
 
 # Parents come before their children. The first column of each table is its primary key.

@@ -15,6 +15,7 @@ SCHEMAS = {
     "staged_readings": schemas.STAGED_READINGS,
     "archive_summaries": schemas.CRAWLED_SUMMARY,
     "archive_lines": schemas.ARCHIVE_LINES,
+    "summary_ledger": schemas.SUMMARY_LEDGER,
 }
 
 

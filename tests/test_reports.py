@@ -176,3 +176,8 @@ def test_a_refresh_replaces_the_previous_one_whole_or_not_at_all(spark, tmp_path
     assert not refresh(4, days=0).succeeded
     assert rows_of(Table.open(spark, f"{tmp_path}/plant_catalog").read().select("plant_id")) == [(3,)]
     assert Table.open(spark, f"{tmp_path}/moisture_trend").read().isEmpty()
+
+
+def test_a_baseline_of_equal_values_flags_nothing_even_if_one_day_is_stored_thrice(spark):
+    flat = [{"summary_date": day(offset), "avg_moisture": 42.7} for offset in (*range(-10, 0), -3, -3)]
+    assert history.baseline_anomalies(summaries(spark, [*flat, {"avg_moisture": 42.71}])).isEmpty()
