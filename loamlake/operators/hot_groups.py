@@ -7,16 +7,16 @@ The answer only chooses between exact methods. Every row is processed either way
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loamlake.operators.frames import join_matching_nulls
-from loamlake.session import shuffle_partitions
+from loamlake.operators.frames import MAX_BROADCAST_KEYS, join_matching_nulls
+from loamlake.session import materialize, shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.loamlake.sliceRows"
 DEFAULT_SLICE_ROWS = 32_768
@@ -24,8 +24,9 @@ DEFAULT_SLICE_ROWS = 32_768
 # A group is hot if it outweighs an average shuffle partition, but never below and always above these many slices.
 FEWEST_HOT_SLICES = 6
 MOST_ORDINARY_SLICES = 64
-# Only the largest groups are singled out, which bounds everything that is broadcast about them.
-MAX_HOT_GROUPS = 20_000
+# Facts about the hot groups are broadcast up to so many groups and slices, and are joined by a shuffle beyond that.
+MAX_BROADCAST_GROUPS = 20_000
+MAX_BROADCAST_SLICES = 2**21
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -39,53 +40,60 @@ class HotGroups:
 
     Attributes:
         keys: The grouping columns. Null is a key like any other.
-        slices: The estimated size of each hot group, in slices, by the hash of its keys.
+        hashes: The `_hash` of each hot group's keys.
+        count: The number of hot groups.
+        slices: Their estimated size together, in slices.
         has_null_key: Whether joins need the slower comparison in which null matches null.
     """
 
     keys: tuple[str, ...]
-    slices: Mapping[int, int]
+    hashes: DataFrame | None = None
+    count: int = 0
+    slices: int = 0
     has_null_key: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Estimate the sizes of the groups by counting about one row per slice, in one pass over `keys`."""
-        spark = rows.sparkSession
-        largest = (
+        spark, sampled = rows.sparkSession, Observation()
+        sizes = (
             rows.select(*keys)
             .sample(fraction=1 / slice_rows(spark), seed=1)
-            .rollup(_hash_of(keys).alias("hash"))
+            .groupBy(_hash_of(keys).alias("_hash"))
             .agg(F.count("*").alias("slices"), F.bool_or(_has_null(keys)).alias("has_null"))
-            .where(F.col("slices") >= FEWEST_HOT_SLICES)
-            .orderBy(F.desc("slices"), F.asc_nulls_first("hash"))
-            .take(1 + MAX_HOT_GROUPS)
         )
-        if not largest:
-            return cls(tuple(keys), {})
-        everything, *groups = largest
-        limit = min(everything.slices / shuffle_partitions(spark), MOST_ORDINARY_SLICES)
-        hot = [group for group in groups if group.slices >= limit]
-        return cls(tuple(keys), {group.hash: group.slices for group in hot}, any(group.has_null for group in hot))
+        sizes = materialize(sizes.observe(sampled, F.sum("slices").alias("all"), F.max("slices").alias("most")))
+        average = (sampled.get["all"] or 0) / shuffle_partitions(spark)
+        limit = max(min(average, MOST_ORDINARY_SLICES), FEWEST_HOT_SLICES)
+        if (sampled.get["most"] or 0) < limit:
+            return cls(tuple(keys))
+        hot = sizes.where(F.col("slices") >= limit)
+        totals = hot.agg(F.count("*"), F.sum("slices"), F.bool_or("has_null")).first()
+        return cls(tuple(keys), hot.select("_hash"), *totals)
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return self.count > 0
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to a hot group."""
-        return rows.where(self._is_hot)
+        return self._matched(rows, "left_semi") if self else rows.limit(0)
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to no hot group."""
-        return rows.where(~self._is_hot)
+        return self._matched(rows, "left_anti") if self else rows
 
     def attach(self, rows: DataFrame, facts: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-        """Left-join `facts`, which hold only a few rows per hot group or slice, without shuffling `rows`."""
+        """Left-join `facts`, which hold only a few rows per hot group or slice."""
         join = join_matching_nulls if self.has_null_key else DataFrame.join
-        return join(rows, F.broadcast(facts), [*self.keys, *also_on], "left")
+        return join(rows, self._hinted(facts), [*self.keys, *also_on], "left")
 
-    @cached_property
-    def _is_hot(self) -> Column:
-        return _hash_of(self.keys).isin(list(self.slices))
+    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
+        hashes = F.broadcast(self.hashes) if self.count <= MAX_BROADCAST_KEYS else self.hashes
+        return rows.join(hashes, _hash_of(self.keys) == F.col("_hash"), how)
+
+    def _hinted(self, facts: DataFrame) -> DataFrame:
+        are_few = self.count <= MAX_BROADCAST_GROUPS and self.slices <= MAX_BROADCAST_SLICES
+        return F.broadcast(facts) if are_few else facts.hint("merge")
 
 
 def _has_null(keys: Sequence[str]) -> Column:

@@ -15,8 +15,9 @@ from loamlake.operators.hot_groups import HotGroups, slice_rows
 from loamlake.session import materialize
 
 SLICE = "_slice"
-# Slices grow rather than become many more than this, which bounds what is broadcast about them.
+# Slices grow rather than become many more than this, but only by so much, so that every hot group is still cut.
 MAX_SLICES = 65_536
+MAX_GROWTH = 32
 # Keeping only one of several drawn positions makes the slices more even.
 DRAWS_PER_CUT = 8
 
@@ -140,12 +141,12 @@ class Ordering:
 
 def _choose_cuts(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFrame:
     """For each hot group, the ascending positions at which a new slice begins. Any choice gives the same results."""
-    thinning = min(1, MAX_SLICES / sum(hot.slices.values()))
+    thinning = min(1, max(MAX_SLICES / hot.slices, 1 / MAX_GROWTH))
     fraction = min(1.0, thinning * DRAWS_PER_CUT / slice_rows(rows.sparkSession))
     drawn = hot.only(rows).select(*hot.keys, *order).sample(fraction=fraction, seed=2)
     positions = F.sort_array(F.collect_list(F.struct(*order)))
     cuts = F.filter(positions, lambda _, index: (index + 1) % DRAWS_PER_CUT == 0)
-    return materialize(drawn.limit(2 * MAX_SLICES * DRAWS_PER_CUT).groupBy(*hot.keys).agg(cuts.alias("_cuts")))
+    return materialize(drawn.groupBy(*hot.keys).agg(cuts.alias("_cuts")))
 
 
 def _fold(rows: DataFrame, looks: dict[str, Look], window: WindowSpec) -> DataFrame:
