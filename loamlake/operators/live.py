@@ -57,7 +57,8 @@ def denormalize(fleet: Fleet) -> DataFrame:
 
 def latest_readings(fleet: Fleet) -> DataFrame:
     """The newest readings of every listed plant, with its names, botanist and origin, by plant id."""
-    newest = _with_origin(latest(fleet.readings, fleet.plants), fleet.locations, fleet.countries)
+    newest = latest(fleet.readings, fleet.plants, *MEASURES, "last_watered", "botanist_id")
+    newest = _with_origin(newest, fleet.locations, fleet.countries)
     return (
         _with_botanist_name(newest, fleet.botanists)
         .select(
@@ -132,7 +133,7 @@ def origin_rollup(readings: DataFrame, plants: DataFrame, locations: DataFrame,
 
 def status_board(readings: DataFrame, plants: DataFrame, botanists: DataFrame) -> DataFrame:
     """The newest readings of every listed plant, each with a red, yellow or green `status`."""
-    return _with_botanist_name(latest(readings, plants), botanists).select(
+    return _with_botanist_name(latest(readings, plants, *MEASURES, "botanist_id"), botanists).select(
         "reading_id",
         "plant_id",
         "common_name",
@@ -148,7 +149,7 @@ def health_distribution(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """The number and share of newest readings in each health class that occurs, largest class first."""
     status = health_class(F.col("moisture"))
     return (
-        latest(readings, plants)
+        latest(readings, plants, "moisture")
         .agg(F.count("*").alias("total"), *(F.count_if(status == label).alias(label) for label in HEALTH_CLASSES))
         .unpivot("total", list(HEALTH_CLASSES), "health_status", "reading_count")
         .where(F.col("reading_count") > 0)
@@ -165,7 +166,7 @@ def current_levels(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """
     measures = ["moisture", "temperature"]
     shown = ["reading_id", "plant_id", "common_name", *measures]
-    newest = materialize(latest(readings, plants).select(*shown))
+    newest = materialize(latest(readings, plants, *measures).select(*shown))
     values = newest.unpivot([], measures, "measure", "value").withColumn("is_missing", F.col("value").isNull())
     counted = values.groupBy("measure", "is_missing", "value").count()
     ranks = Ordering.of(values, ["measure"], ["is_missing", "value"]).look(counted, lower=total_before(F.col("count")))
@@ -179,7 +180,7 @@ def current_levels(readings: DataFrame, plants: DataFrame) -> DataFrame:
 
 def moisture_alerts(readings: DataFrame, plants: DataFrame, botanists: DataFrame) -> DataFrame:
     """The newest readings that call for water, each with the `level` Critical or Warning and its botanist."""
-    dry = latest(readings, plants).where(needs_water(F.col("moisture")))
+    dry = latest(readings, plants, *MEASURES, "last_watered", "botanist_id").where(needs_water(F.col("moisture")))
     return _with_botanist_name(dry, botanists).select(
         "reading_id",
         "plant_id",
@@ -195,7 +196,7 @@ def moisture_alerts(readings: DataFrame, plants: DataFrame, botanists: DataFrame
 def alert_totals(readings: DataFrame, plants: DataFrame, archive: DataFrame, archived_day: date) -> DataFrame:
     """One row with the live alert counts, the all-clear flag, and the critical count of `archived_day`."""
     moisture = F.col("moisture")
-    live = latest(readings, plants).select("moisture")
+    live = latest(readings, plants, "moisture").select("moisture")
     archived = critical_on(archive, archived_day).select("avg_moisture")
     return live.unionByName(archived, allowMissingColumns=True).agg(
         F.count_if(is_critical(moisture)).alias("critical_count"),

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamlake.functions.times import day_of, falls_on
-from loamlake.operators.frames import as_key_filter
+from loamlake.session import materialize
 
 PLANT_DAY = ("reading_date", "plant_id")
 TIME_ORDER = ("recording_taken", "id")
@@ -33,14 +33,17 @@ def taken_on(readings: DataFrame, day: date) -> DataFrame:
     return readings.where(falls_on(F.col("recording_taken"), day))
 
 
-def latest(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Every reading at its plant's greatest time, ties included, with the columns of `plants`.
+def latest(readings: DataFrame, plants: DataFrame, *details: str) -> DataFrame:
+    """Every reading at its plant's greatest time, ties included, with its `details` and the columns of `plants`.
 
-    The greatest time is aggregated and joined back, so that a busy plant's readings are never brought together.
+    The readings are scanned once, and each scan task passes on only its own newest ones of each plant. They are ranked
+    per plant and scan task, so even a mass of ties stays spread out, and the greatest time is joined back to them.
     """
-    readings = placed(readings)
-    newest = readings.groupBy("plant_id").agg(F.max("recording_taken").alias("recording_taken"))
-    found = readings.join(as_key_filter(newest), ["plant_id", "recording_taken"], "left_semi")
+    rows = placed(readings).select("id", "plant_id", "recording_taken", *details, F.spark_partition_id().alias("task"))
+    rank = F.rank().over(Window.partitionBy("plant_id", "task").orderBy(F.desc("recording_taken")))
+    candidates = materialize(rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("task", "rank"))
+    newest = candidates.groupBy("plant_id").agg(F.max("recording_taken").alias("recording_taken"))
+    found = candidates.join(newest, ["plant_id", "recording_taken"], "left_semi")
     return found.join(plants, "plant_id").withColumnRenamed("id", "reading_id")
 
 
