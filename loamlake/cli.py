@@ -8,14 +8,14 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from loamlake import schemas
-from loamlake.jobs import archive, catalogue, dashboard, extract, ingest, maintenance, poll
+from loamlake.jobs import archive, catalogue, dashboard, extract, ingest, maintenance, night, poll
 from loamlake.jobs.report import JobReport
 from loamlake.operators.history import DEFAULT_TREND_DAYS
-from loamlake.session import LARGE_STATE_SETTINGS, build_session
+from loamlake.session import DURABLE_CATALOG_SETTINGS, build_session
 from loamlake.sources.database import Database
 from loamlake.sources.endpoint import http_transport
 from loamlake.sources.store import Store
@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("loamlake").setLevel(logging.INFO)
-    spark = build_session(f"loamlake {options.command}", LARGE_STATE_SETTINGS if options.command == "stream" else {})
+    spark = build_session(f"loamlake {options.command}", DURABLE_CATALOG_SETTINGS)
     try:
         report = options.run(Store.at(spark, options.store), options)
     except Exception as failure:
@@ -110,11 +110,18 @@ def _audit(store: Store, _: Namespace) -> JobReport:
     return JobReport("audit", {"violations": {name: count for name, count in violations.items() if count}})
 
 
-def _unused(store: Store, options: Namespace) -> JobReport:
-    """List the files that no table uses any more, for a retention job."""
-    age = timedelta(days=options.days)
-    paths = [path for table in store.tables().values() for path in table.unused_paths(age)]
-    return JobReport("unused", {"paths": paths})
+def _publish(store: Store, options: Namespace) -> JobReport:
+    """Publish every archived day among the store's summary files, or replace some days by corrected ones."""
+    if options.corrections:
+        return catalogue.publish_corrections(store, options.corrections)
+    return catalogue.publish_archive(store, store.archive.read())
+
+
+def _night(store: Store, options: Namespace) -> JobReport:
+    """Load both feeds, archive the closed days and catalogue their files."""
+    staged = store.spark.read.schema(schemas.STAGED_READINGS).parquet(options.staged)
+    responses = store.spark.read.schema(schemas.API_RESPONSES).parquet(options.responses)
+    return night.run_night(store, staged, responses, options.today)
 
 
 def _stream(store: Store, options: Namespace) -> JobReport:
@@ -175,8 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact)
     command("audit", _audit)
 
-    option = command("unused", _unused)
-    option("--days", type=float, default=7, help="how long a file must have been out of use")
+    option = command("publish", _publish)
+    option("--corrections", help="a folder with yyyy/MM/dd/summary.csv files that replace their days")
+
+    option = command("night", _night)
+    option("staged", help="Parquet files of flat readings")
+    option("responses", help="Parquet files of raw answers")
 
     option = command("stream", _stream)
     option("name", choices=[*LOADING_STREAMS, *VIEWS])

@@ -62,13 +62,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 def clock_seconds(time: Column) -> Column:
     """A timestamp as wall-clock seconds since 1970, for arithmetic and range frames."""
     return seconds_between(moment(_EPOCH), time)
-
-
-def as_instant(time: Column) -> Column:
-    """A zone-free timestamp taken as UTC, for watermarks, which need a zoned one."""
-    return F.timestamp_seconds(clock_seconds(time))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """The inverse of `as_instant`."""
-    return moment(_EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))

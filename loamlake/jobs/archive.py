@@ -1,52 +1,51 @@
 """Turn readings into daily summaries and purge them.
 
-A summary is committed together with the list of reading folders that it covers, and only those are purged. So a run
-that stops before its purge is finished by the next one, and readings that arrive during a run are never lost.
+A run publishes its summaries, then records which batches of readings they cover, and only then purges those batches.
+So a run that stops before its purge is finished by the next one, and readings that arrive meanwhile are never lost.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from loamlake.jobs.report import reported
 from loamlake.operators.summary import summarise_as_one_day, summarise_days
+from loamlake.schemas import READINGS
 from loamlake.session import side_by_side
-from loamlake.sources.store import Store
-from loamlake.sources.summary_files import restore_names
-from loamlake.sources.table import folder_day
-
-_COVERED_FOLDERS = "covered_folders"
-_CLOSED_DAYS = "closed_days"
+from loamlake.sources.store import ARCHIVED_BATCHES, Store
+from loamlake.sources.summary_files import Published
+from loamlake.sources.table import BATCH, Part
 
 
 @reported
 def archive_everything(store: Store, run_date: date) -> dict[str, Any]:
     """Summarise all live readings under `run_date`, whatever their own dates, and purge them.
 
-    Until the purge has happened, a rerun replaces that date's summary. Afterwards the summary is final: a rerun
-    without readings does nothing, and one with new readings fails and leaves them for the next date.
+    A rerun replaces that date's summary as long as nothing is lost by it: if the earlier run has not purged yet, or if
+    the very same readings are live again. With other readings it fails and leaves them for the next date, and without
+    any it does nothing.
     """
-    state = store.summaries.state()
-    unpurged = awaiting_purge(store)
-    is_rerun = bool(unpurged) and state.notes.get("run_date") == run_date.isoformat()
-    purged = 0 if is_rerun else _purge(store, unpurged)
+    earlier = _covered(store, store.archived_batches.parts([run_date]))
+    is_unpurged = bool(earlier) and earlier.keys() <= set(store.readings.parts())
+    purged = 0 if is_unpurged else _purge(store, awaiting_purge(store))
 
-    folders = store.readings.folders()
-    if not folders:
+    parts = store.finished_parts(store.readings)
+    if not parts:
         return {"folder": None, "summary_rows": 0, "readings_purged": purged}
-    if not is_rerun and run_date in closed_days(store):
-        raise ValueError(f"{run_date} is archived and its readings are purged, so its summary cannot be rebuilt")
+    readings = store.readings.read(parts)
+    count, fingerprint = _fingerprint(readings)
+    if not is_unpurged and fingerprint not in earlier.values() and run_date in closed_days(store):
+        raise ValueError(f"{run_date} was archived from other readings, which are purged, so it cannot be rebuilt")
 
-    summary = store.summaries.stage(summarise_as_one_day(store.readings.read(folders), store.plants.read(), run_date))
-    notes = {**_summary_notes(store, folders, {run_date}), "run_date": run_date.isoformat()}
-    store.summaries.commit(summary, drop=store.summaries.folders([run_date]), notes=notes)
-    return {
-        "folder": f"{store.summaries.path}/{summary.folders[0]}" if summary.folders else None,
-        "summary_rows": summary.row_count,
-        "readings_purged": purged + _purge(store, folders),
-    }
+    summary = summarise_as_one_day(readings, store.plants.read(), run_date)
+    paths, summary_rows = _publish(store, summary, dict.fromkeys(parts, run_date), fingerprint)
+    store.readings.drop(parts)
+    return {"folder": paths[run_date].rpartition("/")[0], "summary_rows": summary_rows, "readings_purged": purged + count}
 
 
 @reported
@@ -63,28 +62,22 @@ def archive_closed_days(store: Store, today: date, archived_elsewhere: Collectio
     """
     purged = _purge(store, awaiting_purge(store))
     archived = closed_days(store) | set(archived_elsewhere)
-    past = [folder for folder in store.readings.folders() if (folder_day(folder) or today) < today]
-    late = [folder for folder in past if folder_day(folder) in archived]
-    fresh = [folder for folder in past if folder_day(folder) not in archived]
-    days = {folder_day(folder) for folder in fresh}
+    past = [part for part in store.finished_parts(store.readings) if (part.key or today) < today]
+    late = [part for part in past if part.key in archived]
+    fresh = {part: part.key for part in past if part.key not in archived}
 
     def set_aside() -> int:
-        if not late:
-            return 0
-        moved = store.late_readings.stage(store.readings.read(late))
-        store.late_readings.commit(moved, notes={_COVERED_FOLDERS: late})
-        return moved.row_count
+        # The batches keep their names, by which a later run knows that they have been moved.
+        return store.late_readings.write(store.readings.read(late, with_batch=True), F.col(BATCH)).rows if late else 0
 
     def summarise() -> int:
         if not fresh:
             return 0
-        summaries = store.summaries.stage(summarise_days(store.readings.read(fresh), store.plants.read()))
-        store.summaries.commit(summaries, notes={**_summary_notes(store, fresh, days), "run_date": None})
-        return summaries.row_count
+        return _publish(store, summarise_days(store.readings.read(fresh), store.plants.read()), fresh).rows
 
     late_rows, summary_rows = side_by_side(store.spark, set_aside, summarise)
     return {
-        "days": sorted(days),
+        "days": sorted(set(fresh.values())),
         "summary_rows": summary_rows,
         "late_readings": late_rows,
         "readings_purged": purged + _purge(store, past),
@@ -93,33 +86,43 @@ def archive_closed_days(store: Store, today: date, archived_elsewhere: Collectio
 
 def closed_days(store: Store) -> set[date]:
     """The days that the store has summarised or catalogued, even those on which no plant earned a row."""
-    summarised = map(date.fromisoformat, store.summaries.state().notes.get(_CLOSED_DAYS, ()))
-    return {*summarised, *map(folder_day, store.archive.folders())}
+    return {part.key for table in (store.archived_batches, store.archive) for part in table.parts()}
 
 
-def awaiting_purge(store: Store) -> list[str]:
-    """The folders of live readings that a stopped run has summarised or set aside, but not purged."""
-    covered = {
-        folder
-        for table in (store.summaries, store.late_readings)
-        for folder in table.state().notes.get(_COVERED_FOLDERS, ())
-    }
-    return [folder for folder in store.readings.folders() if folder in covered]
+def awaiting_purge(store: Store) -> list[Part]:
+    """The batches of live readings that a stopped run has summarised or set aside, but not purged."""
+    handled = {*_covered(store, store.archived_batches.parts()), *store.late_readings.parts()}
+    return [part for part in store.readings.parts() if part in handled]
+
+
+def _covered(store: Store, records: list[Part]) -> dict[Part, str | None]:
+    """The batches of readings, with their fingerprint, of the newest run among `records`.
+
+    Each run first finishes the purge of the one before it, so older runs no longer matter.
+    """
+    if not records:
+        return {}
+    newest = max(part.batch for part in records)
+    rows = store.archived_batches.read([part for part in records if part.batch == newest]).collect()
+    return {Part(row.reading_date, row.reading_batch): row.fingerprint for row in rows}
 
 
-def read_summaries(store: Store, folders: list[str] | None = None) -> DataFrame:
-    """The summaries that the archive jobs have written, or those in some of their folders."""
-    return restore_names(store.summaries.read(folders))
+def _publish(store: Store, summaries: DataFrame, days: Mapping[Part, date], fingerprint: str | None = None) -> Published:
+    """Publish summaries and record which day each batch went into."""
+    published = store.summaries.publish(summaries, set(days.values()))
+    records = [dict(zip(ARCHIVED_BATCHES.names, (day, *part, fingerprint), strict=True)) for part, day in days.items()]
+    rows = store.spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(ARCHIVED_BATCHES)))
+    store.archived_batches.write(rows.coalesce(1), rebalance=False)
+    return published
 
 
-def _summary_notes(store: Store, folders: list[str], days: set[date]) -> dict[str, Any]:
-    closed = {*store.summaries.state().notes.get(_CLOSED_DAYS, ()), *(day.isoformat() for day in days)}
-    return {_COVERED_FOLDERS: folders, _CLOSED_DAYS: sorted(closed)}
+def _fingerprint(readings: DataFrame) -> tuple[int, str]:
+    """The number of readings, and a digest of them that does not depend on their order or their files."""
+    count, digest = readings.agg(F.count("*"), F.bit_xor(F.xxhash64(*READINGS.names))).first()
+    return count, f"{count}:{digest}"
 
 
-def _purge(store: Store, folders: list[str]) -> int:
-    if not folders:
-        return 0
-    count = store.readings.read(folders).count()
-    store.readings.commit(drop=folders)
+def _purge(store: Store, parts: list[Part]) -> int:
+    count = store.readings.read(parts).count() if parts else 0
+    store.readings.drop(parts)
     return count

@@ -1,19 +1,17 @@
-"""Keep the typed archive in step with the summary files, and hand single days out again."""
+"""Keep the typed archive in step with the summary files, and hand days out as files again."""
 
+import hashlib
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamlake.jobs.archive import read_summaries
 from loamlake.jobs.report import reported
 from loamlake.session import cached
 from loamlake.sources import summary_files
 from loamlake.sources.store import Store
-from loamlake.sources.table import Staged, folder_day
-
-_CATALOGUED_FOLDERS = "catalogued_folders"
+from loamlake.sources.summary_files import SummaryFiles
 
 
 @reported
@@ -22,45 +20,61 @@ def catalogue_files(store: Store, root: str) -> dict[str, Any]:
 
     A day with at least one good line is replaced whole. Other days stay as they are.
     """
-    before = _days(store)
-    note = f"files in {root}"
-    found = {day.isoformat(): changed_at for day, changed_at in summary_files.discover(store.spark, root).items()}
-    catalogued = store.archive.state().notes.get(note, {})
-    days = [date.fromisoformat(day) for day in found if found[day] != catalogued.get(day)]
-    if not days:
-        return {**_changes(before, Staged()), "malformed_lines": 0}
-
-    with cached(summary_files.scan(store.spark, root, days)) as lines:
-        malformed = store.malformed_lines.stage(summary_files.malformed_lines(lines))
-        store.malformed_lines.commit(malformed, drop=store.malformed_lines.folders(days))
-        written = store.archive.replace_days(summary_files.good_rows(lines), {note: found})
-    return {**_changes(before, written), "malformed_lines": malformed.row_count}
+    changed = _changed_files(store, root)
+    with cached(summary_files.scan(store.spark, root, changed)) as lines:
+        malformed = store.malformed_lines.replace(summary_files.malformed_lines(lines), changed).rows if changed else 0
+        return {**_catalogue(store, root, changed, summary_files.good_rows(lines)), "malformed_lines": malformed}
 
 
 @reported
 def catalogue_summaries(store: Store) -> dict[str, Any]:
-    """Copy the summaries that the archive jobs have written or rewritten since the last run into the archive."""
-    before = _days(store)
-    folders = store.summaries.folders()
-    catalogued = set(store.archive.state().notes.get(_CATALOGUED_FOLDERS, ()))
-    new = [folder for folder in folders if folder not in catalogued]
-    if not new:
-        return _changes(before, Staged())
-    return _changes(before, store.archive.replace_days(read_summaries(store, new), {_CATALOGUED_FOLDERS: folders}))
+    """Copy the summaries that the archive jobs have published since the last run into the archive."""
+    changed = _changed_files(store, store.summaries.root)
+    return _catalogue(store, store.summaries.root, changed, store.summaries.read(changed))
 
 
 @reported
 def export_day(archive: DataFrame, day: date, root: str, first_day: date, today: date) -> dict[str, str]:
-    """Write one archived day as CSV below `root`. The day must lie from `first_day` to the day before `today`."""
+    """Write one archived day as CSV below `root`, in place of an earlier export of that day.
+
+    The day must lie from `first_day` to the day before `today`.
+    """
     if not first_day <= day < today:
         raise ValueError(f"only days from {first_day} and before {today} can be exported, not {day}")
-    return {"path": summary_files.write_day(archive.where(F.col("summary_date") == day), root, day)}
+    published = SummaryFiles(archive.sparkSession, root).publish(archive.where(F.col("summary_date") == day), [day])
+    return {"path": published.paths[day]}
+
+
+@reported
+def publish_archive(store: Store, archive: DataFrame) -> dict[str, Any]:
+    """Publish every day of an archive among the store's summary files."""
+    published = store.summaries.publish(archive)
+    return {"paths": list(published.paths.values()), "summary_rows": published.rows}
+
+
+@reported
+def publish_corrections(store: Store, root: str) -> dict[str, Any]:
+    """Replace each published day for which a file below `root` has a good line, and quarantine the malformed lines."""
+    days = summary_files.discover(store.spark, root)
+    with cached(summary_files.scan(store.spark, root, days)) as lines:
+        malformed = store.malformed_lines.replace(summary_files.malformed_lines(lines), days)
+        published = store.summaries.publish(summary_files.good_rows(lines))
+    return {"paths": list(published.paths.values()), "summary_rows": published.rows, "malformed_lines": malformed.rows}
+
+
+def _changed_files(store: Store, root: str) -> dict[date, int]:
+    notes, found = store.archive.notes(), summary_files.discover(store.spark, root)
+    return {day: changed_at for day, changed_at in found.items() if notes.get(_note(root, day)) != changed_at}
 
 
-def _days(store: Store) -> set[date]:
-    return {folder_day(folder) for folder in store.archive.folders()}
+def _catalogue(store: Store, root: str, changed: dict[date, int], rows: DataFrame) -> dict[str, Any]:
+    if not changed:
+        return {"added": [], "replaced": [], "summary_rows": 0}
+    before = {part.key for part in store.archive.parts()}
+    count, days = store.archive.replace(rows, keys=())
+    store.archive.note({_note(root, day): changed_at for day, changed_at in changed.items()})
+    return {"added": sorted(days - before), "replaced": sorted(days & before), "summary_rows": count}
 
 
-def _changes(before: set[date], written: Staged) -> dict[str, Any]:
-    days = {folder_day(folder) for folder in written.folders}
-    return {"added": sorted(days - before), "replaced": sorted(days & before), "summary_rows": written.row_count}
+def _note(root: str, day: date) -> str:
+    return f"catalogued.{hashlib.sha256(root.encode()).hexdigest()[:12]}.{day}"

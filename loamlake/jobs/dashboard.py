@@ -1,6 +1,5 @@
 """Publish the data sets behind the dashboard, so that a page view costs a small read instead of a scan."""
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -9,8 +8,8 @@ from pyspark.sql import DataFrame
 from loamlake.fleet import Fleet
 from loamlake.jobs.report import reported
 from loamlake.operators import history, live
-from loamlake.session import side_by_side
-from loamlake.sources.table import Staged, Table
+from loamlake.session import materialize, side_by_side
+from loamlake.sources.table import Table
 
 
 @reported
@@ -46,14 +45,11 @@ def refresh_dashboard(
         "critical_yesterday": partial(history.critical_yesterday, archive, archive_today or today),
     }
 
-    def stage(name: str, compute: Callable[[], DataFrame]) -> tuple[Table, Staged]:
-        rows = compute()
-        table = Table(spark, f"{root}/{name}", rows.schema)
+    def publish(name: str, rows: DataFrame) -> int:
         # Rebalancing would undo the data set's order.
-        return table, table.stage(rows, rebalance=False)
+        return Table(spark, f"{root}/{name}", rows.schema).replace(rows, rebalance=False).rows
 
-    # Nothing is published until all eight are written, so a failure leaves the previous refresh whole.
-    written = side_by_side(spark, *(partial(stage, name, compute) for name, compute in datasets.items()))
-    for table, staged in written:
-        table.commit(staged, drop=table.folders())
-    return {name: staged.row_count for name, (_, staged) in zip(datasets, written, strict=True)}
+    # Nothing is published until all eight are computed, so a failure there leaves the previous refresh whole.
+    computed = side_by_side(spark, *(lambda build=build: materialize(build()) for build in datasets.values()))
+    counts = side_by_side(spark, *(partial(publish, name, rows) for name, rows in zip(datasets, computed, strict=True)))
+    return dict(zip(datasets, counts, strict=True))

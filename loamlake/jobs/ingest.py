@@ -1,27 +1,29 @@
 """Load sensor documents: insert unseen dimension rows, then append the readings.
 
-Every step compares the batch with what is stored, so a batch that failed half-way, or that is delivered twice, is
-simply loaded again. Only one ingest may run against a store at a time, because it gives out the new ids.
+Every row that a feed delivers leaves a receipt, which outlives the purge of its reading. So a batch that failed
+half-way, or that is delivered twice, is simply loaded again. Only one ingest may run against a store at a time,
+because it gives out the new ids; of two that overlap, the earlier one fails and is taken back.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loamlake.functions.times import day_of
 from loamlake.jobs.report import reported
 from loamlake.operators import batches, payloads, polls
 from loamlake.operators.dimensions import ALL_DIMENSIONS, Dimension, with_newest_contacts
-from loamlake.operators.frames import spread, with_new_ids
+from loamlake.operators.frames import Counted, join_matching_nulls, number_as_sorted
 from loamlake.operators.readings import with_reading_date
-from loamlake.schemas import DIMENSIONS
-from loamlake.session import materialize, side_by_side
+from loamlake.session import side_by_side
 from loamlake.sources.store import Store
-from loamlake.sources.table import StreamBatch, Table
+from loamlake.sources.table import ConcurrentChange
 
-MAX_IDS_PER_READING = 100
+_RECEIPT = ("feed", "polled_at", "source_id")
 
 log = logging.getLogger(__name__)
 
@@ -32,121 +34,120 @@ def ingest_responses(
     responses: DataFrame,
     miss_limit: int | None = polls.MISS_LIMIT,
     arrival: Sequence[str] = ("response_id",),
-    delivery: StreamBatch | None = None,
+    feed: str = "responses",
 ) -> dict[str, int]:
     """Load landed answers of the sensor endpoint, and quarantine the unusable ones.
 
     Args:
         store: Where to load.
         responses: Whole polls, if `miss_limit` is set.
-        miss_limit: The consecutive misses that end a poll's sweep; None to load every usable answer.
-        arrival: The columns that decide which answer mentions a new name first.
-        delivery: The micro-batch that the answers come from. Its replay is recognised even after a purge.
+        miss_limit: The consecutive misses that end a poll's sweep; None to use every answer. Answers beyond the end
+            are neither loaded nor quarantined.
+        arrival: The columns that order the answers, and so decide which mentions a new name first.
+        feed: The answers' origin. A replay has the same feed, `polled_at` and `response_id` as an earlier answer.
 
     Returns:
-        The number of rows added to each table, by the table's name.
+        The number of rows added to each table, by the table's name, and the number of `replays_skipped`.
     """
-    answers = materialize(payloads.unpack(spread(responses, "response_id")))
-
-    def quarantine() -> int:
-        table, rejects = store.rejected_responses, payloads.rejected(answers)
-        return table.append(_not_yet_in(table, rejects, ["response_id"], _extent(rejects, "response_id").lowest))
-
-    def load() -> dict[str, int]:
-        documents = payloads.accepted(answers)
-        if miss_limit is not None:
-            swept = polls.sweep(answers.withColumn("is_hit", F.col("reason").isNull()), miss_limit)
-            documents = materialize(documents.join(swept, "response_id", "left_semi"))
-        return load_batch(store, batches.from_documents(documents, arrival), delivery)
-
-    rejected, added = side_by_side(store.spark, quarantine, load)
-    return {**added, "rejected_responses": rejected}
+    batch = _received(store, batches.from_documents(responses, arrival, feed), payloads.unpack)
+    if miss_limit is not None:
+        answers = batch.rows.withColumn("is_hit", F.col("reason").isNull())
+        batch = batch._replace(rows=polls.cut_at_stops(answers, miss_limit))
+    return _load(store, batch, ALL_DIMENSIONS)
 
 
 @reported
 def ingest_staged(store: Store, staged: DataFrame) -> dict[str, int]:
-    """Load documents that are flat already. Returns the number of rows added to each table, by the table's name."""
-    return load_batch(store, batches.from_staged(staged))
+    """Load documents that are flat already. Returns the same figures as `ingest_responses`."""
+    return _load(store, _received(store, batches.from_staged(staged)), ALL_DIMENSIONS)
 
 
-def load_batch(store: Store, batch: DataFrame, delivery: StreamBatch | None = None) -> dict[str, int]:
-    """Sync the dimensions and only then append the readings, so that no reading is ever seen without its plant."""
-    return {**sync_dimensions(store, batch), **load_readings(store, batch, delivery)}
+def load_readings(store: Store, batch: DataFrame) -> dict[str, int]:
+    """Append the batch's readings, with ids in the order of arrival, and quarantine the rows that give none.
+
+    The same measurement in two rows of the feed is stored twice. The same row of the feed is not.
+    """
+    return _load(store, _received(store, batch), dimensions=())
 
 
 def sync_dimensions(store: Store, batch: DataFrame, dimensions: Sequence[Dimension] = ALL_DIMENSIONS) -> dict[str, int]:
     """Insert the keys that the `dimensions` lack, and return the number for each. Stored rows never change.
 
-    New ids depend only on the batch and on what is stored, so a child can link to a parent that is not written yet.
-    All tables are therefore written at once, and then committed parents first.
+    The new rows of all dimensions are worked out at once, and then written parents first.
     """
-    tables, batch_size = store.tables(), batch.count()
-    known = {name: tables[name].read() for name in DIMENSIONS}
-    writes = []
-    for dimension in dimensions:
-        name, parent = dimension.table, dimension.parent
-        unseen = dimension.unseen(batch, known[name], store.highest_id(name), batch_size)
-        known[name] = known[name].unionByName(unseen, allowMissingColumns=True)
-        writes.append(partial(tables[name].stage, parent.resolve(unseen, known[parent.table]) if parent else unseen))
+    tables = store.tables()
 
+    def unseen(dimension: Dimension) -> Counted:
+        return dimension.unseen(batch, tables[dimension.table].read(), store.highest_id(dimension.table))
+
+    for dimension in dimensions:
+        tables[dimension.table].settle()
+    found = side_by_side(store.spark, *(partial(unseen, dimension) for dimension in dimensions))
     inserted = {}
-    for dimension, staged in zip(dimensions, side_by_side(store.spark, *writes), strict=True):
-        if staged.row_count:
-            tables[dimension.table].commit(staged)
-        inserted[dimension.table] = staged.row_count
+    for dimension, (rows, count) in zip(dimensions, found, strict=True):
+        table, parent = tables[dimension.table], dimension.parent
+        if count and dimension.has_own_ids:
+            table.reserve_ids({dimension.id_column: store.highest_id(dimension.table) + count})
+        if count:
+            table.write(parent.resolve(rows, tables[parent.table].read()) if parent else rows, rebalance=False)
+        inserted[dimension.table] = count
     log.info("inserted into the dimensions: %s", inserted)
     return inserted
 
 
-def load_readings(store: Store, batch: DataFrame, delivery: StreamBatch | None = None) -> dict[str, int]:
-    """Append the batch's readings under new ids, and quarantine the rows that give none.
-
-    The same measurement in two rows of the feed is stored twice. The same row of the feed is recognised, for as long
-    as its reading has not been purged.
-    """
-    sources = _extent(batch, "source_id")
-    if not sources.rows:
-        return {"readings": 0, "rejected_readings": 0}
-    rows = batches.with_outcomes(batch, store.botanists.read())
-    is_loaded = F.col("outcome") == batches.LOADED
-
-    readings = rows.where(is_loaded).drop(*batches.TIME_COLUMNS).select("*", "times.*")
-    readings = _not_yet_in(store.readings, with_reading_date(readings), ["source_id", "feed"], sources.lowest)
-    readings = _with_reading_ids(readings, store.highest_id("readings"), sources)
-    rejects = rows.where(~is_loaded)
-    rejects = _not_yet_in(store.rejected_readings, rejects, ["source_id", "feed", "outcome"], sources.lowest)
-    loaded, rejected = side_by_side(
-        store.spark,
-        partial(store.readings.append, readings, delivery),
-        partial(store.rejected_readings.append, rejects),
-    )
-    log.info("loaded %d readings and quarantined %d", loaded, rejected)
-    return {"readings": loaded, "rejected_readings": rejected}
-
-
 @reported
 def update_contacts(store: Store, staged: DataFrame) -> dict[str, int]:
     """Give the botanists the newest emails and phones in the feed, which `sync_dimensions` never does."""
-    merged = with_newest_contacts(store.botanists.read(), batches.from_staged(staged), store.highest_id("botanists"))
-    return {"botanists": store.botanists.replace(merged)}
+    merge = partial(with_newest_contacts, batch=batches.from_staged(staged), above_id=store.highest_id("botanists"))
+    return {"botanists": store.botanists.rewrite(merge)}
 
 
-def _extent(rows: DataFrame, column: str) -> Row:
-    return rows.agg(F.count("*").alias("rows"), F.min(column).alias("lowest"), F.max(column).alias("highest")).first()
+class _Received(NamedTuple):
+    """A parsed and materialized batch, in which each row has `is_replay` and the `id` that its reading would get."""
 
+    rows: DataFrame
+    ids: range
+    replays: int
 
-def _with_reading_ids(readings: DataFrame, above: int, sources: Row) -> DataFrame:
-    """Shift the feed's own ids, which keeps their order and needs no shuffle, unless their gaps would waste ids."""
-    if sources.highest - sources.lowest < MAX_IDS_PER_READING * sources.rows:
-        return readings.withColumn("id", F.col("source_id") - sources.lowest + (above + 1))
-    return with_new_ids(readings, "id", above, unique_by=["source_id"], at_most=sources.rows)
 
+def _received(store: Store, batch: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> _Received:
+    marked = join_matching_nulls(batch, _receipts_for(store, batch), _RECEIPT, "left").fillna(False, ["is_replay"])
+    seen, above = Observation(), store.highest_id("readings")
+    parsed = batches.with_times(parse(marked.orderBy("arrival"))).observe(seen, F.count_if("is_replay").alias("replays"))
+    rows, count = number_as_sorted(parsed, "id", above)
+    return _Received(rows, range(above + 1, above + count + 1), seen.get["replays"] if count else 0)
 
-def _not_yet_in(table: Table, rows: DataFrame, keys: list[str], lowest_id: int | None) -> DataFrame:
-    """The rows that an earlier delivery has not put into `table`. The first key is an id, `lowest_id` at least.
 
-    A batch whose ids all lie above the stored ones, as is usual, is passed on without reading the table.
-    """
-    if lowest_id is None or lowest_id > table.highest(keys[0]):
-        return rows
-    return rows.join(table.read().where(F.col(keys[0]) >= lowest_id), keys, "left_anti")
+def _receipts_for(store: Store, batch: DataFrame) -> DataFrame:
+    """The receipts of the batch's own days, so that the lookup does not grow with the store's age."""
+    receipts = store.receipts
+    days = receipts.keys_of(batch.select(day_of("polled_at").alias("poll_date"))) if receipts.exists() else ()
+    parts = [part for part in store.finished_parts(receipts) if part.key in days]
+    return receipts.read(parts).select(*_RECEIPT, F.lit(True).alias("is_replay")).distinct()
+
+
+def _load(store: Store, batch: _Received, dimensions: Sequence[Dimension]) -> dict[str, int]:
+    """Sync the dimensions and only then append the readings, so that no reading is ever seen without its plant."""
+    new = batch.rows.where(~F.col("is_replay"))
+    has_raw_answers = "reason" in new.columns
+    documents = payloads.accepted(new) if has_raw_answers else new
+    writes = {"rejected_responses": payloads.rejected(new)} if has_raw_answers else {}
+    counted = [*(dimension.table for dimension in dimensions), "readings", "rejected_readings", *writes]
+    if batch.replays == len(batch.ids):
+        return dict.fromkeys(counted, 0) | {"replays_skipped": batch.replays}
+
+    with store.delivery("ingest") as name:
+        if store.highest_id("readings") >= batch.ids[0]:
+            raise ConcurrentChange("another ingest has used the ids that were meant for this batch")
+        added = sync_dimensions(store, documents, dimensions)
+        rows = batches.with_outcomes(documents, store.botanists.read())
+        is_loaded = F.col("outcome") == batches.LOADED
+        writes |= {
+            "readings": with_reading_date(rows.where(is_loaded).drop(*batches.TIME_COLUMNS).select("*", "times.*")),
+            "rejected_readings": rows.where(~is_loaded),
+            "receipts": new.withColumn("poll_date", day_of("polled_at")),
+        }
+        store.readings.reserve_ids({"id": batch.ids[-1]})
+        steps = (partial(store.tables()[table].write, rows, name) for table, rows in writes.items())
+        added |= {table: written.rows for table, written in zip(writes, side_by_side(store.spark, *steps), strict=True)}
+    return {table: added[table] for table in counted} | {"replays_skipped": batch.replays}

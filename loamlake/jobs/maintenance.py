@@ -2,74 +2,92 @@
 
 import math
 from collections import defaultdict
-from functools import partial
-from statistics import mean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from loamlake.fleet import Fleet
 from loamlake.jobs.archive import awaiting_purge
 from loamlake.jobs.report import reported
 from loamlake.operators import quality
+from loamlake.operators.frames import union_all
 from loamlake.schemas import DIMENSIONS
-from loamlake.session import side_by_side
-from loamlake.sources.store import Store
-from loamlake.sources.table import Staged, Table, folder_day
+from loamlake.sources.store import DELIVERED_TABLES, Store
+from loamlake.sources.table import BATCH, Part, Table, new_batch
 
 TARGET_FILE_BYTES = 128 * 2**20
 # Files above this share of the target are not worth rewriting.
 SMALL_FILE_SHARE = 0.25
 
-APPENDED_TABLES = (*DIMENSIONS, "late_readings", "undated_readings", "rejected_responses", "rejected_readings")
-
 
 @reported
-def compact_readings(store: Store) -> dict[str, int]:
+def compact_readings(store: Store, file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
     """Rewrite each day of the readings that lies in many small files into few large ones.
 
-    The old files are given up only if the new ones hold as many rows, and readings appended meanwhile are unaffected.
+    The old files are dropped only if the new ones hold as many rows, and readings appended meanwhile are unaffected.
     """
-    # An archive run that stopped knows these folders by name, so they must stay as they are until it has purged them.
-    reserved = set(awaiting_purge(store))
-    return compact(store.readings, [folder for folder in store.readings.folders() if folder not in reserved])
+    return _compact_free_parts(store, ["readings"], file_bytes)["readings"]
 
 
 @reported
 def compact_store(store: Store) -> dict[str, dict[str, int]]:
     """Compact the readings and every other table that grows by appends."""
-    others = {name: store.tables()[name] for name in APPENDED_TABLES}
-    figures = {name: compact(table, table.folders()) for name, table in others.items()}
-    return {"readings": compact_readings(store).require_success().figures, **figures}
-
-
-def compact(table: Table, folders: list[str], file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
-    """Merge, day by day and without a shuffle, those of a table's `folders` whose files are far below `file_bytes`."""
-    sizes = {folder: table.file_sizes(folder) for folder in folders}
-    small = defaultdict(list)
-    for folder in folders:
-        if mean(sizes[folder]) < file_bytes * SMALL_FILE_SHARE:
-            small[folder_day(folder) if table.partition else None].append(folder)
-    days = [day for day in small.values() if sum(len(sizes[folder]) for folder in day) > 1]
-    outdated = [folder for day in days for folder in day]
-    if not outdated:
+    return _compact_free_parts(store, [*DELIVERED_TABLES, *DIMENSIONS], TARGET_FILE_BYTES)
+
+
+def compact(table: Table, parts: list[Part], file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Merge, without a shuffle, the batches that hold small files on each day that has several such files.
+
+    A batch of large files with one small remainder is left alone, unless it is needed to absorb another small file.
+    """
+    days = defaultdict(dict)
+    for part, files in _file_figures(table, parts, file_bytes * SMALL_FILE_SHARE).items():
+        if files.small:
+            days[part.key][part] = files
+    merges = []
+    for day in days.values():
+        scattered = {part: files for part, files in day.items() if files.small > 1 or files.files == 1}
+        chosen = next((some for some in (scattered, day) if sum(files.small for files in some.values()) > 1), None)
+        merges += [chosen] if chosen else []
+    if not merges:
         return {"rows": 0, "files_merged": 0, "files_written": 0}
 
-    def merge(day: list[str]) -> Staged:
-        files = math.ceil(sum(sum(sizes[folder]) for folder in day) / file_bytes)
-        return table.stage(table.read(day).coalesce(files), rebalance=False)
+    def merged(day: dict[Part, Row]) -> DataFrame:
+        size, before = (sum(files[figure] for files in day.values()) for figure in ("bytes", "files"))
+        return table.read(day).coalesce(min(math.ceil(size / file_bytes), before - 1))
 
-    expected, *parts = side_by_side(table.spark, table.read(outdated).count, *(partial(merge, day) for day in days))
-    merged = Staged([folder for part in parts for folder in part.folders], sum(part.row_count for part in parts))
-    if merged.row_count != expected:
-        raise RuntimeError(f"compaction wrote {merged.row_count} of {expected} rows; the old files stay in use")
-    table.commit(merged, drop=outdated)
+    outdated, batch = {part: files for day in merges for part, files in day.items()}, new_batch()
+    rows = sum(files.rows for files in outdated.values())
+    table.swap(list(outdated), union_all(map(merged, merges)), batch, expected=rows, rebalance=False)
     return {
-        "rows": expected,
-        "files_merged": sum(len(sizes[folder]) for folder in outdated),
-        "files_written": sum(len(table.file_sizes(folder)) for folder in merged.folders),
+        "rows": rows,
+        "files_merged": sum(files.files for files in outdated.values()),
+        "files_written": len(table.read([part for part in table.parts() if part.batch == batch]).inputFiles()),
     }
 
 
+def _compact_free_parts(store: Store, names: list[str], file_bytes: int) -> dict[str, dict[str, int]]:
+    # An archive run that stopped knows these batches by name, so they must stay as they are until it has purged them.
+    reserved, tables = set(awaiting_purge(store)), store.tables()
+    free = {name: [part for part in store.finished_parts(tables[name]) if part not in reserved] for name in names}
+    return {name: compact(tables[name], parts, file_bytes) for name, parts in free.items()}
+
+
+def _file_figures(table: Table, parts: list[Part], small_bytes: float) -> dict[Part, Row]:
+    """The `rows`, `bytes`, `files` and `small` files of each partition, from the files' footers."""
+    if not parts:
+        return {}
+    key = (F.col(table.partition) if table.partition else F.lit(None)).alias("key")
+    files = table.read(parts, with_batch=True).groupBy(key, BATCH, "_metadata.file_name", "_metadata.file_size").count()
+    figures = files.groupBy("key", BATCH).agg(
+        F.sum("count").alias("rows"),
+        F.sum("file_size").alias("bytes"),
+        F.count("*").alias("files"),
+        F.count_if(F.col("file_size") < small_bytes).alias("small"),
+    )
+    return {Part(row.key, row[BATCH]): row for row in figures.collect()}
+
+
 def validate_batch(staged: DataFrame, findings: Table) -> DataFrame:
     """Check a staged batch against the table definitions, store the violations in `findings` and return them."""
     findings.replace(quality.batch_violations(staged))

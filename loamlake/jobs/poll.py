@@ -10,17 +10,14 @@ from loamlake.functions.times import moment
 from loamlake.jobs.ingest import ingest_responses
 from loamlake.jobs.report import reported
 from loamlake.operators import payloads, polls
-from loamlake.operators.frames import with_new_ids
-from loamlake.session import materialize
+from loamlake.operators.frames import MAX_BROADCAST_KEYS, number_as_sorted
 from loamlake.sources.endpoint import Transport, fetch
 from loamlake.sources.store import Store
 from loamlake.sources.table import Table
 
-FIRST_BLOCK_SIZE = 512
+FIRST_BLOCK_SIZE = 128
 MAX_BLOCK_SIZE = 2**22
 
-_REQUEST = ("poll_id", "request_id")
-
 
 @reported
 def poll_and_ingest(
@@ -34,9 +31,9 @@ def poll_and_ingest(
     starts = store.spark.tvf.posexplode(F.lit(list(first_ids)).cast("array<bigint>")).toDF("offset", "first_id")
     sweeps = starts.withColumns({"poll_id": F.col("offset").cast("long") + first_poll, "polled_at": moment(polled_at)})
     polled = poll_endpoint(sweeps, transport, store.responses).require_success()
-    inbox = store.responses.folders()
-    loaded = ingest_responses(store, store.responses.read(inbox)).require_success()
-    store.responses.commit(drop=inbox)
+    inbox = store.responses.parts()
+    loaded = ingest_responses(store, store.responses.read(inbox), feed="poller").require_success()
+    store.responses.drop(inbox)
     return {**polled.figures, **loaded.figures}
 
 
@@ -51,8 +48,8 @@ def poll_endpoint(
     """Request ascending ids for each sweep until `miss_limit` consecutive misses, and append the answers to `landing`.
 
     Where a sweep ends is known only from its answers, so ids are requested in blocks that the executors share, and
-    that double in size. The last block runs past the end; `polls.sweep` discards what was found there. A retried task
-    may ask again, but only one answer per id is landed, and a run that was cut short goes on from what it landed.
+    that double in size. The last block runs past the end; the ingest keeps nothing of what was found there. A
+    retried task may ask again, but only one answer per id is landed, and a stopped run goes on from what it landed.
 
     Args:
         sweeps: One row per sweep, with its `poll_id`, `polled_at` and `first_id`.
@@ -61,29 +58,27 @@ def poll_endpoint(
         miss_limit: The consecutive misses that end a sweep.
         block_size: The number of ids in each sweep's first block.
     """
-    cores = sweeps.sparkSession.sparkContext.defaultParallelism
+    spark = sweeps.sparkSession
     unfinished = sweeps.select(
         "poll_id", "polled_at", (F.col("first_id") - 1).alias("last_hit"), F.col("first_id").alias("next_id")
     )
     landed = 0
     while True:
-        unfinished = materialize(_advance(unfinished, landing.read(), miss_limit))
-        sweep_count = unfinished.count()
+        advanced = _advance(unfinished, landing.read(), miss_limit)
+        in_turn, sweep_count = number_as_sorted(advanced.orderBy("poll_id"), "turn", above=-1)
         if not sweep_count:
             return {"responses": landed}
-        block = F.sequence("next_id", F.col("next_id") + (block_size - 1))
-        requests = with_new_ids(
-            unfinished.select("poll_id", "polled_at", F.explode(block).alias("request_id")),
-            "response_id",
-            above=landing.highest("response_id"),
-            unique_by=_REQUEST,
-            at_most=sweep_count * block_size,
+        unfinished, above, slot = in_turn.drop("turn"), landing.highest("response_id"), F.col("id")
+        slots = spark.range(sweep_count * block_size).withColumn("turn", F.expr(f"id div {block_size}"))
+        requests = slots.join(F.broadcast(in_turn) if sweep_count <= MAX_BROADCAST_KEYS else in_turn, "turn").select(
+            (slot + (above + 1)).alias("response_id"),
+            "poll_id",
+            "polled_at",
+            (F.col("next_id") + slot % block_size).alias("request_id"),
         )
-        requests = requests.repartitionByRange(cores, *_REQUEST).sortWithinPartitions(*_REQUEST)
+        landing.reserve_ids({"response_id": above + sweep_count * block_size})
         # No shuffle may follow the fetch: a retry gets other answers, which must not be mixed with the first ones.
-        answers = landing.stage(fetch(requests, transport), rebalance=False)
-        landing.commit(answers)
-        landed += answers.row_count
+        landed += landing.write(fetch(requests, transport), rebalance=False).rows
         block_size = min(2 * block_size, MAX_BLOCK_SIZE)
 
 

@@ -39,20 +39,22 @@ def from_staged(staged: DataFrame) -> DataFrame:
     )
 
 
-def from_documents(documents: DataFrame, arrival: Sequence[str] = ("response_id",)) -> DataFrame:
-    """Accepted answers of the endpoint as a batch, in order of the `arrival` columns."""
-    return documents.withColumns(
-        {"feed": F.lit("responses"), "source_id": F.col("response_id"), "arrival": F.struct(*arrival)}
-    )
+def from_documents(documents: DataFrame, arrival: Sequence[str], feed: str) -> DataFrame:
+    """Answers of the endpoint as a batch, in order of the `arrival` columns."""
+    return documents.withColumns({"feed": F.lit(feed), "source_id": F.col("response_id"), "arrival": F.struct(*arrival)})
+
+
+def with_times(batch: DataFrame) -> DataFrame:
+    """Add both `times` as parsed, beside their text."""
+    return batch.withColumn("times", F.struct(*(parse_sensor_time(F.col(name)).alias(name) for name in TIME_COLUMNS)))
 
 
 def with_outcomes(batch: DataFrame, botanists: DataFrame) -> DataFrame:
-    """Reduce a batch to its readings, with the `botanist_id`, the parsed `times` and the `outcome` of each.
+    """Add the `botanist_id` and the `outcome` to each row of a batch that has its `times`.
 
     The outcome is the first that applies of `no_plant_id`, `unknown_botanist`, `bad_time` and `loaded`. A missing
     time is acceptable, but text that is no time is not.
     """
-    readings = batch.select("feed", "source_id", "plant_id", "botanist_name", *TIME_COLUMNS, *MEASURES)
     unreadable = [F.col(name).isNotNull() & F.col("times")[name].isNull() for name in TIME_COLUMNS]
     outcome = (
         F.when(F.col("plant_id").isNull(), "no_plant_id")
@@ -60,11 +62,7 @@ def with_outcomes(batch: DataFrame, botanists: DataFrame) -> DataFrame:
         .when(F.greatest(*unreadable), "bad_time")
         .otherwise(LOADED)
     )
-    return (
-        BOTANISTS.resolve(readings, botanists)
-        .withColumn("times", F.struct(*(parse_sensor_time(F.col(name)).alias(name) for name in TIME_COLUMNS)))
-        .withColumn("outcome", outcome)
-    )
+    return BOTANISTS.resolve(batch, botanists).withColumn("outcome", outcome)
 
 
 def driest(staged: DataFrame, count: int = 5) -> DataFrame:

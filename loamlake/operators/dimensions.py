@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamlake.functions.text import fit_phone
-from loamlake.operators.frames import join_matching_nulls, join_per_key, union_all, with_new_ids
+from loamlake.operators.frames import (
+    Counted,
+    counted,
+    join_matching_nulls,
+    join_per_key,
+    number_as_sorted,
+    numbered,
+    union_all,
+)
 from loamlake.schemas import DIMENSIONS, primary_key
 
 CONTACTS = ("email", "phone")
@@ -68,11 +76,13 @@ class Dimension:
         ids = stored.groupBy(*self.natural_key).agg(F.min(self.id_column).alias(self.id_column))
         return join_matching_nulls(rows, ids, self.natural_key, "left")
 
-    def unseen(self, batch: DataFrame, stored: DataFrame, above_id: int, batch_size: int) -> DataFrame:
-        """The `first_seen` rows whose key `stored` lacks, with ids above `above_id` unless they bring their own."""
+    def unseen(self, batch: DataFrame, stored: DataFrame, above_id: int) -> Counted:
+        """The `first_seen` rows whose key `stored` lacks. Unless they bring ids, they get the next ones in key order."""
         stored_keys = stored.select(*self.natural_key).distinct()
         new = join_matching_nulls(self.first_seen(batch), stored_keys, self.natural_key, "left_anti")
-        return with_new_ids(new, self.id_column, above_id, self.natural_key, batch_size) if self.has_own_ids else new
+        if self.has_own_ids:
+            return number_as_sorted(new.orderBy(*self.natural_key), self.id_column, above_id)
+        return counted(new)
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """The rows with their attributes as they would be stored."""
@@ -105,7 +115,7 @@ def with_newest_contacts(botanists: DataFrame, batch: DataFrame, above_id: int)
     )
     stored_names = botanists.select("botanist_name").distinct()
     unseen = newest.join(stored_names, "botanist_name", "left_anti").toDF("botanist_name", *CONTACTS)
-    inserted = with_new_ids(unseen, "botanist_id", above_id, unique_by=["botanist_name"], at_most=batch.count())
+    inserted = numbered(unseen, "botanist_id", ["botanist_name"], above_id)
     return merged.select(*DIMENSIONS["botanists"].names).unionByName(inserted)
 
 

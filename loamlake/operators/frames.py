@@ -3,19 +3,32 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loamlake.session import materialize
 
-ROWS_PER_LANE = 50_000
 # About 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 # `monotonically_increasing_id` counts a partition's rows in so many low bits, and names the partition above them.
 _ROW_BITS = 33
 
 
+class Counted(NamedTuple):
+    """Materialized rows and their number."""
+
+    rows: DataFrame
+    count: int
+
+
+def counted(rows: DataFrame) -> Counted:
+    """Materialize rows, and count them on the way."""
+    size = Observation()
+    return Counted(materialize(rows.observe(size, F.count("*").alias("rows"))), size.get["rows"])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)
@@ -49,9 +62,8 @@ def as_key_filter(keys: DataFrame) -> DataFrame:
     Spark cannot foresee how small an aggregate is, and would start to shuffle the large table meanwhile. So the keys
     are computed and counted first. They are broadcast if they are few, and otherwise joined as in `join_per_key`.
     """
-    size = Observation()
-    keys = materialize(keys.observe(size, F.count("*").alias("rows")))
-    return F.broadcast(keys) if size.get["rows"] <= MAX_BROADCAST_KEYS else _reshuffled(keys, keys.columns)
+    keys, count = counted(keys)
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else _reshuffled(keys, keys.columns)
 
 
 def sorted_result(rows: DataFrame, *order: str) -> DataFrame:
@@ -60,32 +72,22 @@ def sorted_result(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[str | Column], above: int = 0) -> DataFrame:
-    """Add a column that counts the rows in `order`, from `above` + 1 on and without gaps.
+    """Add a column that counts the rows in `order`, from `above` + 1 on and without gaps."""
+    return number_as_sorted(rows.orderBy(*order), name, above).rows
 
-    The rows are sorted into ranges and materialized. Each range numbers its own rows, after those of the ranges
-    before it, so only one count per range is collected and the result does not depend on how the ranges fell.
+
+def number_as_sorted(rows: DataFrame, name: str, above: int = 0) -> Counted:
+    """Like `numbered`, for rows that have been sorted and were only projected since.
+
+    The sorted ranges are materialized. Each numbers its own rows, after those of the ranges before it, so only one
+    count per range is collected and the result does not depend on the number of rows or on how the ranges fell.
     """
-    ranges = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ranges = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     part, place = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name) % (1 << _ROW_BITS)
     sizes = dict(ranges.groupBy(part).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=above + 1)
-    return ranges.withColumn(name, F.from_json(F.lit(str(list(firsts))), "array<long>")[part] + place)
-
-
-def with_new_ids(rows: DataFrame, name: str, above: int, unique_by: Sequence[str], at_most: int) -> DataFrame:
-    """Add a column of distinct ids greater than `above`, the same ones however often it is computed.
-
-    The rows, of which there are `at_most`, are dealt into lanes by a hash of the columns `unique_by`, and the lanes
-    take turns at the ids. No task sees more than its lane, and only the unevenness of the lanes leaves gaps. Rows
-    that fit into one lane get consecutive ids in the order of `unique_by`.
-    """
-    lanes = 1 + at_most // ROWS_PER_LANE
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*unique_by)).cast("long") - 1
-    return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*unique_by), F.lit(lanes)))
-        .withColumn(name, turn * lanes + F.col("_lane") + (above + 1))
-        .drop("_lane")
-    )
+    first = F.from_json(F.lit(str(list(firsts))), "array<long>")[part]
+    return Counted(ranges.withColumn(name, first + place), sum(sizes.values()))
 
 
 def _reshuffled(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loamlake.operators.frames import as_key_filter
 from loamlake.operators.ordering import Ordering, following, greatest_before, previous, total_before
 
 # The endpoint does not say where its ids end. So many misses in a row are taken to be the end.
@@ -27,6 +28,14 @@ def up_to_stop(answers: DataFrame, miss_limit: int = MISS_LIMIT) -> DataFrame:
     )
 
 
+def cut_at_stops(answers: DataFrame, miss_limit: int = MISS_LIMIT) -> DataFrame:
+    """The same rows as `up_to_stop`. Only their ids are shuffled, and the answers meet one last id per poll."""
+    ids = answers.select("poll_id", "request_id", "response_id", "is_hit")
+    position = F.struct("request_id", "response_id")
+    stops = up_to_stop(ids, miss_limit).groupBy("poll_id").agg(F.max(position).alias("stop"))
+    return answers.join(as_key_filter(stops), "poll_id").where(position <= F.col("stop")).drop("stop")
+
+
 def sweep(answers: DataFrame, miss_limit: int = MISS_LIMIT) -> DataFrame:
     """The hits that each poll makes before it stops. Those that a parallel poller found further on are discarded."""
     ids = ["response_id", "poll_id", "request_id"]

@@ -1,35 +1,34 @@
 """Run a nightly job and show what it wrote."""
 
-from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamlake.functions.times import day_literal, is_among
-from loamlake.jobs import archive, catalogue, maintenance
-from loamlake.operators.frames import union_all
+from loamlake.functions.times import is_among
+from loamlake.jobs import archive, catalogue, maintenance, night
+from loamlake.operators.frames import join_matching_nulls, join_per_key, union_all
 from loamlake.plans.defaults import ARCHIVE_START, LAST_ARCHIVED_DAY, TODAY
 from loamlake.plans.workspace import run_until_readings_change, working_store
-from loamlake.session import scratch_folder, shuffle_partitions, side_by_side
+from loamlake.schemas import DATED_SUMMARY, FLEET_TABLES
+from loamlake.session import materialize, scratch_folder, shuffle_partitions, side_by_side
 from loamlake.sources import summary_files
-from loamlake.sources.snapshot import read_archive, read_archived_days, read_table
+from loamlake.sources.snapshot import read_archive, read_archived_days, read_table, read_tables
 from loamlake.sources.store import as_stored
-from loamlake.sources.table import Table, folder_day
 
 
 def archive_run(spark: SparkSession, folder: str, run_date: date = TODAY) -> DataFrame:
     """Summarise all readings under the run date, purge them, and read the summary back from its CSV files."""
     store = working_store(spark, folder, "readings", "plants")
     archive.archive_everything(store, run_date).require_success()
-    return archive.read_summaries(store)
+    return store.summaries.read()
 
 
 def archive_catch_up(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Archive every closed day that the snapshot's archive lacks, and read the new summaries back."""
     store = working_store(spark, folder, "readings", "plants")
     archive.archive_closed_days(store, today, read_archived_days(spark, folder)).require_success()
-    return archive.read_summaries(store)
+    return store.summaries.read()
 
 
 def archive_restart(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -40,7 +39,7 @@ def archive_restart(spark: SparkSession, folder: str, today: date = TODAY) -> Da
     """
     store = working_store(spark, folder, "readings", "plants")
     archived = read_archived_days(spark, folder)
-    before = store.readings.read()
+    before = as_stored(read_table(spark, folder, "readings"))
 
     run_until_readings_change(store, lambda locked: archive.archive_closed_days(locked, today, archived))
     for _ in ("restart", "next night"):
@@ -98,41 +97,57 @@ def archive_day_export(
     """Export one archived day as CSV, and read the export back."""
     root = scratch_folder(spark, "export")
     catalogue.export_day(read_archive(spark, folder, day, day), day, root, ARCHIVE_START, today).require_success()
-    return summary_files.read_day(spark, root, day)
+    return summary_files.SummaryFiles(spark, root).read([day]).drop("summary_date")
+
+
+def archive_publish(spark: SparkSession, folder: str, run_date: date = TODAY) -> DataFrame:
+    """Publish the past days, tonight's summary and the corrected days under one root, and read all its files back."""
+    store = working_store(spark, folder, "readings", "plants")
+    corrections, _ = side_by_side(
+        spark,
+        lambda: _files_of_dump(spark, folder),
+        lambda: catalogue.publish_archive(store, read_archive(spark, folder)).require_success(),
+    )
+    archive.archive_everything(store, run_date).require_success()
+    catalogue.publish_corrections(store, corrections).require_success()
+    folders = F.translate(F.col("summary_date").cast("string"), "-", "/")
+    return store.summaries.read().select(F.concat(folders, F.lit(f"/{summary_files.FILE_NAME}")).alias("file_path"), "*")
+
+
+def overnight_cycle(spark: SparkSession, folder: str, today: date = TODAY + timedelta(days=1)) -> DataFrame:
+    """Run a whole night twice on one store, and show the new summaries with the live readings left to each plant."""
+    store = working_store(spark, folder, *FLEET_TABLES)
+    store.archive.replace(read_archive(spark, folder))
+    feeds = read_tables(spark, folder, "staged_readings", "api_responses")
+    first, _ = (night.run_night(store, *feeds, today).require_success() for _ in ("night", "redelivery"))
+    new = store.archive.read(store.archive.parts(first.figures["days_catalogued"]))
+    left = store.readings.read().groupBy("plant_id").agg(F.count("*").alias("live_readings"))
+    live_readings = F.coalesce("live_readings", F.lit(0)).alias("live_readings")
+    return join_per_key(new, left, ["plant_id"], "left").select(*DATED_SUMMARY.names, live_readings)
 
 
 def reading_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Store the readings with every task writing to every day, compact them, and describe each day afterwards."""
     store = working_store(spark, folder)
     scattered = as_stored(read_table(spark, folder, "readings")).repartition(shuffle_partitions(spark), "id")
-    store.readings.commit(store.readings.stage(scattered, rebalance=False))
-    files_before = _file_count(store.readings)
+    store.readings.write(scattered, rebalance=False)
+    files = F.count_distinct("_metadata.file_path")
+    before = materialize(store.readings.read().groupBy("reading_date").agg(files.alias("files_before")))
     maintenance.compact_readings(store).require_success()
-    return (
-        store.readings.read()
-        .groupBy("reading_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("plant_id").alias("plant_count"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-            F.sum("moisture").alias("moisture_sum"),
-            files_before.alias("files_before"),
-            _file_count(store.readings).alias("files_after"),
-        )
+    after = store.readings.read().groupBy("reading_date")
+    after = after.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("plant_id").alias("plant_count"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.sum("moisture").alias("moisture_sum"),
+        files.alias("files_after"),
     )
+    compared = join_matching_nulls(after, before, ["reading_date"], "inner")
+    return compared.select(*after.columns[:-1], "files_before", "files_after")
 
 
 def _files_of_dump(spark: SparkSession, folder: str) -> str:
     root = scratch_folder(spark, "summary-files")
     summary_files.lay_out(read_table(spark, folder, "archive_lines"), root)
     return root
-
-
-def _file_count(table: Table) -> Column:
-    """An expression for the number of files that a row's partition has at this moment."""
-    files = Counter(folder_day(folder) for folder in table.folders() for _ in table.file_sizes(folder))
-    count = F.when(F.col(table.partition).isNull(), files[None])
-    for day in files.keys() - {None}:
-        count = count.when(F.col(table.partition) == day_literal(day), files[day])
-    return count.cast("long")

@@ -16,7 +16,7 @@ def payload_flatten(spark: SparkSession, folder: str) -> DataFrame:
 def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every unusable answer with its raw body, and list them with their reasons."""
     quarantine = working_store(spark, folder).rejected_responses
-    quarantine.append(payloads.rejected(payloads.unpack(read_responses(spark, folder))))
+    quarantine.write(payloads.rejected(payloads.unpack(read_responses(spark, folder))))
     return quarantine.read().drop("polled_at", "body")
 
 

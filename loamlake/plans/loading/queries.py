@@ -13,6 +13,7 @@ from loamlake.operators.frames import union_all
 from loamlake.plans.workspace import run_until_readings_change, staged_batch, working_store
 from loamlake.schemas import DIMENSIONS, FLEET_TABLES, primary_key
 from loamlake.sources.snapshot import read_fleet, read_table
+from loamlake.sources.table import Part, Table
 
 
 def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,11 +77,11 @@ def ingest_restart(spark: SparkSession, folder: str, split_at: datetime = dateti
 def dimension_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the staged batch's unseen keys into all four dimensions, and list each new row with its parent."""
     store = working_store(spark, folder, *DIMENSIONS)
-    before = {name: store.tables()[name].state() for name in DIMENSIONS}
+    before = {name: store.tables()[name].parts() for name in DIMENSIONS}
     ingest.sync_dimensions(store, staged_batch(spark, folder))
 
     def inserted(dimension: Dimension) -> DataFrame:
-        rows = store.tables()[dimension.table].added_since(before[dimension.table])
+        rows = _added(store.tables()[dimension.table], before[dimension.table])
         parent_key = F.lit(None)
         if parent := dimension.parent:
             rows = rows.join(store.tables()[parent.table].read(), parent.id_column, "left")
@@ -118,7 +119,7 @@ def botanist_merge(spark: SparkSession, folder: str) -> DataFrame:
 def botanist_contact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Update the botanists' contacts from the staged batch, and show every row with what happened to it."""
     store = working_store(spark, folder, "botanists")
-    before = store.botanists.read()
+    before = read_table(spark, folder, "botanists")
     ingest.update_contacts(store, read_table(spark, folder, "staged_readings")).require_success()
     return dimensions.contact_changes(before, store.botanists.read())
 
@@ -137,6 +138,10 @@ def _merge(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
     needed = [dimension.table, dimension.parent.table] if dimension.parent else [dimension.table]
     store = working_store(spark, folder, *needed)
     table = store.tables()[dimension.table]
-    before = table.state()
+    before = table.parts()
     ingest.sync_dimensions(store, staged_batch(spark, folder), [dimension])
-    return table.added_since(before)
+    return _added(table, before)
+
+
+def _added(table: Table, before: list[Part]) -> DataFrame:
+    return table.read(set(table.parts()).difference(before))

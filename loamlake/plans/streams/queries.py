@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamlake.operators.frames import union_all
+from loamlake.plans.defaults import TODAY
 from loamlake.plans.workspace import working_store
 from loamlake.schemas import FLEET_TABLES
 from loamlake.session import scratch_folder
@@ -15,7 +16,7 @@ from loamlake.streaming.replay import replay
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the answers as a stream, and show what was stored for each plant that they mention."""
     store = working_store(spark, folder, *FLEET_TABLES)
-    known = store.plants.read().select("plant_id", F.lit(False).alias("is_new"))
+    known = read_table(spark, folder, "plants").select("plant_id", F.lit(False).alias("is_new"))
     responses = read_table(spark, folder, "api_responses")
     replay(responses, "polled_at", scratch_folder(spark, "replay"), lambda feed: loading.start_ingest(feed, store))
 
@@ -45,36 +46,39 @@ def stream_late_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The outlier-cleaned daily summaries, kept current as the readings arrive."""
-    return _replayed(spark, folder, views.DailySummaries, read_plants=lambda: read_table(spark, folder, "plants"))
+    """The outlier-cleaned daily summaries, kept current for closed days. The end of the replay closes the rest."""
+    plants = read_table(spark, folder, "plants")
+    view = _replayed(spark, folder, views.DailySummaries, read_plants=lambda: plants, today=lambda: TODAY)
+    view.close_days()
+    return view.table.read()
 
 
 def stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every plant's newest reading and health class, kept current as the readings arrive."""
-    return _replayed(spark, folder, views.LatestState)
+    return _replayed(spark, folder, views.LatestState).table.read().drop("bucket")
 
 
 def stream_day_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's headline figures, kept current as the readings arrive."""
-    return _replayed(spark, folder, views.DayStats)
+    return _replayed(spark, folder, views.DayStats).table.read()
 
 
 def stream_alert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """One notification for each time that a plant's health class changed."""
-    return _replayed(spark, folder, views.HealthChanges)
+    return _replayed(spark, folder, views.HealthChanges).table.read()
 
 
 def stream_sliding_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """The sliding hours through which a plant stayed critically dry, so that a single spike raises no alarm."""
-    return _replayed(spark, folder, views.SustainedDryness).drop("window_date")
+    return _replayed(spark, folder, views.SustainedDryness).table.read().drop("window_date")
 
 
 def stream_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's unbroken stretches of reporting."""
-    return _replayed(spark, folder, views.ReportingSessions)
+    return _replayed(spark, folder, views.ReportingSessions).table.read().drop("last_date")
 
 
-def _replayed(spark: SparkSession, folder: str, kind: type[views.View], **settings: object) -> DataFrame:
+def _replayed(spark: SparkSession, folder: str, kind: type[views.View], **settings: object) -> views.View:
     view = kind(spark, scratch_folder(spark, "view"), **settings)
     replay(read_table(spark, folder, "readings"), "id", scratch_folder(spark, "replay"), view.start)
-    return view.table.read()
+    return view

@@ -34,13 +34,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For streams whose state is too large for the executors' heaps.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# A store that is to outlive its session needs a catalog that does.
+DURABLE_CATALOG_SETTINGS = {"spark.sql.catalogImplementation": "hive"}
 
 
 def build_session(name: str = "loamlake", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,9 +1,9 @@
-"""The few file operations that Spark's readers and writers do not offer, on whatever file system a path names.
-
-Nothing here deletes.
-"""
+"""The few file operations that Spark's readers and writers do not offer, on whatever file system a path names."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,37 +17,24 @@ class Files:
     """The files below one root folder, addressed by relative paths."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._root = root.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._root = spark, root.rstrip("/")
+        self._new_path = self._hadoop("Path")
         self._system = self._new_path(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified_root(self) -> str:
+        """The root as an absolute path, with its file system."""
+        return self._system.makeQualified(self._new_path(self._root)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._path(name))
 
-    def matching(self, pattern: str, last: int | None = None) -> list[str]:
-        """The paths that match a glob pattern, in ascending order; only the `last` few if that is given."""
-        found = self._glob(pattern)
+    def matching(self, pattern: str) -> dict[str, int]:
+        """The paths that match a glob pattern, in ascending order, each with the millisecond of its last change."""
+        found = self._system.globStatus(self._new_path(f"{escape_glob(self._root)}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        indexes = range(len(found))[-last:] if last else range(len(found))
-        return ["/".join(found[index].getPath().toString().split("/")[-depth:]) for index in indexes]
-
-    def sizes(self, pattern: str) -> list[int]:
-        """The size in bytes of each file that matches a glob pattern."""
-        found = self._glob(pattern)
-        return [found[index].getLen() for index in range(len(found))]
-
-    def modified_at(self, name: str) -> float:
-        """When a file or folder last changed, in seconds since 1970."""
-        return self._system.getFileStatus(self._path(name)).getModificationTime() / 1000
-
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._system.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        statuses = (found[index] for index in range(len(found)))
+        return {"/".join(file.getPath().toString().split("/")[-depth:]): file.getModificationTime() for file in statuses}
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that must not exist yet."""
@@ -57,17 +44,28 @@ class Files:
         finally:
             stream.close()
 
-    def move(self, name: str, new_name: str) -> bool:
-        """Give a file or folder a name that is still free. False if the name is taken."""
-        if self.exists(new_name):
-            return False
-        target = self._path(new_name)
-        if not self._system.exists(target.getParent()):
-            self._system.mkdirs(target.getParent())
-        return self._system.rename(self._path(name), target)
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. A file takes the place of one that already has the new name."""
+        source, target = self._path(name), self._path(new_name)
+        if self._system.exists(target):
+            options = self._spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 1)
+            options[0] = self._hadoop("Options$Rename").OVERWRITE
+            context = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._system.getConf())
+            context.rename(source, target, options)
+        elif not (self._system.mkdirs(target.getParent()) and self._system.rename(source, target)):
+            raise OSError(f"could not create {self._root}/{new_name}")
+
+    @contextmanager
+    def temporary_folder(self, purpose: str) -> Iterator[str]:
+        """The name of a new folder, which is removed when the block ends. Nothing else is ever removed here."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._system.delete(self._path(name), True)
 
-    def _glob(self, pattern: str):
-        return self._system.globStatus(self._new_path(f"{escape_glob(self._root)}/{pattern}")) or []
+    def _hadoop(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
 
     def _path(self, name: str):
         return self._new_path(f"{self._root}/{name}")

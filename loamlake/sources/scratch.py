@@ -6,8 +6,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamlake.session import scratch_folder
-from loamlake.sources.files import escape_glob
+from loamlake.session import shared_folder
+from loamlake.sources.files import Files, escape_glob
 
 # Writes a frame as a table and returns a scan of that table.
 Stored = Callable[[DataFrame], DataFrame]
@@ -21,16 +21,12 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Stored]:
     its true size, so a join with it is broadcast only if it is small and is split where its keys are skewed.
     Whatever is to outlive the block has to be materialized inside it.
     """
-    folder = scratch_folder(spark, purpose)
-    numbers = count()
+    root, numbers = shared_folder(spark), count()
+    with Files(spark, root).temporary_folder(purpose) as folder:
 
-    def stored(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(escape_glob(path))
+        def stored(rows: DataFrame) -> DataFrame:
+            path = f"{root}/{folder}/{next(numbers)}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
-    try:
         yield stored
-    finally:
-        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

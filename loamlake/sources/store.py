@@ -1,9 +1,10 @@
 """All tables of one installation, below one root folder."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from loamlake import schemas
 from loamlake.fleet import Fleet
 from loamlake.operators.readings import with_reading_date
-from loamlake.schemas import BIGINT, DATE, DOUBLE, TEXT, columns
+from loamlake.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME, columns
 from loamlake.session import side_by_side
-from loamlake.sources.summary_files import CSV_OPTIONS
-from loamlake.sources.table import Staged, Table
+from loamlake.sources.summary_files import SummaryFiles
+from loamlake.sources.table import ConcurrentChange, Part, Table, new_batch
 
 # Which row of which feed a stored row came from.
 ORIGIN = columns(feed=TEXT, source_id=BIGINT)
@@ -30,10 +31,23 @@ REJECTED_READINGS = columns(
     moisture=DOUBLE,
     temperature=DOUBLE,
 )
+RECEIPTS = columns(ORIGIN, polled_at=TIME, poll_date=DATE)
+ARCHIVED_BATCHES = columns(summary_date=DATE, reading_date=DATE, reading_batch=TEXT, fingerprint=TEXT)
 MALFORMED_LINES = columns(summary_date=DATE, file_path=TEXT, line=TEXT)
 BATCH_VIOLATIONS = columns(staged_id=BIGINT, column_name=TEXT, rule=TEXT)
 CONSTRAINT_VIOLATIONS = columns(table_name=TEXT, column_name=TEXT, kind=TEXT, row_id=BIGINT)
 
+# The tables that a delivery appends to.
+DELIVERED_TABLES = (
+    "readings",
+    "late_readings",
+    "undated_readings",
+    "rejected_responses",
+    "rejected_readings",
+    "receipts",
+)
+_UNFINISHED = "unfinished."
+
 
 @dataclass(frozen=True)
 class Store:
@@ -43,7 +57,9 @@ class Store:
         countries, locations, plants, botanists: The dimensions.
         readings: The live readings, which the archive jobs purge.
         responses: The inbox of raw answers that the poller has landed and that are not loaded yet.
-        summaries: The daily summaries as CSV, as the archive jobs write them.
+        receipts: Which rows of which feed have been handled. They outlive the purge.
+        summaries: The daily summaries, as the archive jobs publish them at `yyyy/MM/dd/summary.csv`.
+        archived_batches: Which batches of readings each published summary covers.
         archive: Every catalogued summary, typed, for the historical reports.
         late_readings: Readings that arrived after their day was archived.
         undated_readings: Streamed readings without a time.
@@ -57,7 +73,9 @@ class Store:
     botanists: Table
     readings: Table
     responses: Table
-    summaries: Table
+    receipts: Table
+    summaries: SummaryFiles
+    archived_batches: Table
     archive: Table
     late_readings: Table
     undated_readings: Table
@@ -75,24 +93,22 @@ class Store:
             "locations": dict(schema=schemas.LOCATIONS, id_columns=["location_id", "country_id"]),
             "plants": dict(schema=schemas.PLANTS, id_columns=["location_id"]),
             "botanists": dict(schema=schemas.BOTANISTS, id_columns=["botanist_id"]),
-            "readings": dict(
-                schema=STORED_READINGS, partition="reading_date", id_columns=["id", "botanist_id", "source_id"]
-            ),
+            "readings": dict(schema=STORED_READINGS, partition="reading_date", id_columns=["id", "botanist_id"]),
             "responses": dict(schema=schemas.API_RESPONSES, id_columns=["response_id", "poll_id"]),
-            "summaries": dict(
-                schema=schemas.DATED_SUMMARY, partition="summary_date", format="csv", options=CSV_OPTIONS
-            ),
+            "receipts": dict(schema=RECEIPTS, partition="poll_date"),
+            "archived_batches": dict(schema=ARCHIVED_BATCHES, partition="summary_date"),
             "archive": dict(schema=schemas.DATED_SUMMARY, partition="summary_date"),
-            "late_readings": dict(schema=STORED_READINGS),
+            "late_readings": dict(schema=STORED_READINGS, partition="reading_date"),
             "undated_readings": dict(schema=STORED_READINGS),
-            "rejected_responses": dict(schema=REJECTED_RESPONSES, id_columns=["response_id"]),
-            "rejected_readings": dict(schema=REJECTED_READINGS, id_columns=["source_id"]),
+            "rejected_responses": dict(schema=REJECTED_RESPONSES),
+            "rejected_readings": dict(schema=REJECTED_READINGS),
             "malformed_lines": dict(schema=MALFORMED_LINES, partition="summary_date"),
             "batch_violations": dict(schema=BATCH_VIOLATIONS),
             "constraint_violations": dict(schema=CONSTRAINT_VIOLATIONS),
         }
         root = root.rstrip("/")
-        return cls(**{name: Table(spark, f"{root}/{name}", **layout) for name, layout in definitions.items()})
+        tables = {name: Table(spark, f"{root}/{name}", **layout) for name, layout in definitions.items()}
+        return cls(summaries=SummaryFiles(spark, f"{root}/summaries"), **tables)
 
     @property
     def spark(self) -> SparkSession:
@@ -101,7 +117,7 @@ class Store:
 
     def tables(self) -> dict[str, Table]:
         """All tables by name."""
-        return {table.name: getattr(self, table.name) for table in fields(self)}
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
     def create(self) -> None:
         """Create the five fleet tables without rows. Those that exist are left alone."""
@@ -109,7 +125,7 @@ class Store:
             self.tables()[name].create()
 
     def fleet(self) -> Fleet:
-        """The five fleet tables as they are now. The readings keep their partition column, `reading_date`."""
+        """The five fleet tables. The readings keep their partition column, `reading_date`."""
         return Fleet(**{name: self.tables()[name].read().drop(*ORIGIN.names) for name in schemas.FLEET_TABLES})
 
     def ingested_readings(self) -> DataFrame:
@@ -117,7 +133,7 @@ class Store:
         return self.readings.read().where(F.col("source_id").isNotNull())
 
     def register_views(self) -> None:
-        """Offer every table, as it is now, to `spark.sql` under its name."""
+        """Offer every table to `spark.sql` under its name."""
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
 
@@ -132,22 +148,44 @@ class Store:
 
     def copy_in(self, **tables: DataFrame) -> dict[str, int]:
         """Replace the named fleet tables with copies of the given DataFrames, and return their row counts."""
-        return self.adopt(self.stage_copies(**tables))
-
-    def stage_copies(self, **tables: DataFrame) -> dict[str, Staged]:
-        """Write copies of the named fleet tables, without a shuffle, but do not put them to use yet."""
-        writes = [
-            partial(self.tables()[name].stage, as_stored(rows) if name == "readings" else rows, rebalance=False)
-            for name, rows in tables.items()
-        ]
-        return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
-
-    def adopt(self, copies: Mapping[str, Staged]) -> dict[str, int]:
-        """Make each staged copy the whole content of its table, and return their row counts."""
-        for name, copy in copies.items():
-            table = self.tables()[name]
-            table.commit(copy, drop=table.folders())
-        return {name: copy.row_count for name, copy in copies.items()}
+
+        def copy(table: Table, rows: DataFrame) -> int:
+            rows = as_stored(rows) if table is self.readings else rows
+            if not table.exists():
+                return table.write(rows, rebalance=False).rows
+            table.settle()
+            return table.swap(table.parts(), rows, new_batch(), rebalance=False)
+
+        copies = (partial(copy, self.tables()[name], rows) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *copies), strict=True))
+
+    @contextmanager
+    def delivery(self, job: str, progress: Mapping[str, Any] | None = None) -> Iterator[str]:
+        """Give a batch name under which `job` appends to several tables, which either all keep the batch or all lose it.
+
+        The batch counts as unfinished until the block has ended, when `progress` is noted with the receipts. The
+        job's next delivery first takes an unfinished batch back.
+        """
+        note, batch = _UNFINISHED + job, new_batch()
+        if unfinished := self.receipts.notes().get(note):
+            self._take_back(unfinished)
+        self.receipts.note({note: batch})
+        yield batch
+        if self.receipts.notes()[note] != batch:
+            self._take_back(batch)
+            raise ConcurrentChange(f"another {job} has started on this store")
+        self.receipts.note({note: None, **(progress or {})})
+
+    def finished_parts(self, table: Table) -> list[Part]:
+        """The partitions that will not be taken back, which are the only ones that may be archived or merged."""
+        table.settle()
+        parts = table.parts()
+        unfinished = {batch for name, batch in self.receipts.notes().items() if name.startswith(_UNFINISHED)}
+        return [part for part in parts if part.batch not in unfinished]
+
+    def _take_back(self, batch: str) -> None:
+        for name in DELIVERED_TABLES:
+            self.tables()[name].drop_batch(batch)
 
 
 def as_stored(readings: DataFrame) -> DataFrame:

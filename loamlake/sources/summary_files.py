@@ -1,14 +1,16 @@
 """Daily summaries as CSV in the layout `<root>/yyyy/MM/dd/summary.csv`, which other tools write and read.
 
-`summary.csv` may be one file or, as Spark writes it, a folder of part files.
+A day is published as one file, for people to download. When read, `summary.csv` may also be a folder of part files.
 """
 
 import re
 from collections.abc import Collection
 from contextlib import suppress
+from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loamlake.functions.numbers import DECIMAL_PATTERN, finite
@@ -23,8 +25,7 @@ CSV_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n
 
 _DATED_FILES = f"{'[0-9]' * 4}/{'[0-9]' * 2}/{'[0-9]' * 2}/{FILE_NAME}"
 _DAY_FOLDERS = rf"/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/{re.escape(FILE_NAME)}(?:/[^/]+)?\z"
-_PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9._-]{0,127}"
-_PLAIN_PATH = rf"\A{_PLAIN_NAME}(?:/{_PLAIN_NAME}){{0,15}}\z"
+_DATED_PATH = rf"\A([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/{re.escape(FILE_NAME)}\z"
 
 
 def _number_field(number: str) -> str:
@@ -32,7 +33,7 @@ def _number_field(number: str) -> str:
 
 
 _FIELD_PATTERNS = {
-    TEXT: '(?:"(?:[^"]++|"")*+"|[^",]*+)',
+    TEXT: '(?:"(?:[^"]++|"")*+"|(?!")[^",]*+(?:"[^",]*+"[^",]*+)*+)',
     BIGINT: _number_field("[+-]?[0-9]+"),
     DOUBLE: _number_field(f"{DECIMAL_PATTERN}(?:[eE][+-]?[0-9]+)?"),
 }
@@ -44,29 +45,68 @@ def restore_names(summaries: DataFrame) -> DataFrame:
     return summaries.fillna("", ["common_name", "scientific_name"])
 
 
-def day_path(root: str, day: date) -> str:
-    """Where a day's summary lies below `root`."""
-    return f"{root}/{day.year:04d}/{day.month:02d}/{day.day:02d}/{FILE_NAME}"
-
-
-def write_day(summaries: DataFrame, root: str, day: date) -> str:
-    """Write summary rows as that day's CSV and return its path. Fails if the day has been written before."""
-    path = day_path(root, day)
-    summaries.select(*SUMMARY.names).hint("rebalance").write.options(**CSV_OPTIONS).csv(path)
-    return path
-
+def day_name(day: date) -> str:
+    """Where a day's summary lies, relative to the root."""
+    return f"{day.year:04d}/{day.month:02d}/{day.day:02d}/{FILE_NAME}"
 
-def read_day(spark: SparkSession, root: str, day: date) -> DataFrame:
-    """The rows that `write_day` wrote."""
-    return restore_names(spark.read.schema(SUMMARY).options(**CSV_OPTIONS).csv(escape_glob(day_path(root, day))))
 
-
-def discover(spark: SparkSession, root: str) -> dict[date, float]:
+def day_path(root: str, day: date) -> str:
+    """Where a day's summary lies below `root`."""
+    return f"{root}/{day_name(day)}"
+
+
+class Published(NamedTuple):
+    """The path of each day that was written, and the number of rows in all of them."""
+
+    paths: dict[date, str]
+    rows: int
+
+
+@dataclass(frozen=True)
+class SummaryFiles:
+    """The summaries that are published below one root folder."""
+
+    spark: SparkSession
+    root: str
+    read_only: bool = False
+
+    def publish(self, summaries: DataFrame, days: Collection[date] = ()) -> Published:
+        """Write each day of the dated summaries, and each of `days` even if it has no rows.
+
+        All files are first written beside the published ones, so a failure leaves those as they were. Each then takes
+        the place of its day's earlier file. Other days stay untouched.
+        """
+        if self.read_only:
+            raise PermissionError(f"{self.root} was opened read-only")
+        files, size = Files(self.spark, self.root), Observation()
+        by_day = summaries.select(*DATED_SUMMARY.names).repartition("summary_date")
+        with files.temporary_folder("_publishing") as drafts:
+            writer = by_day.observe(size, F.count("*").alias("rows")).write.partitionBy("summary_date")
+            writer.options(**CSV_OPTIONS, maxRecordsPerFile=0).csv(f"{self.root}/{drafts}")
+            names = files.matching(f"{drafts}/summary_date=*/part-*")
+            written = {date.fromisoformat(name.split("/")[1].partition("=")[2]): name for name in names}
+            for day in set(days) - written.keys():
+                written[day] = f"{drafts}/{day}.csv"
+                files.write_text(written[day], ",".join(SUMMARY.names) + "\n")
+            for day, name in written.items():
+                files.move(name, day_name(day))
+        return Published({day: day_path(self.root, day) for day in sorted(written)}, size.get["rows"])
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows that `publish` wrote, or those of some days, with the `summary_date` that their path gives."""
+        days = discover(self.spark, self.root) if days is None else days
+        reader = self.spark.read.schema(SUMMARY).options(**CSV_OPTIONS)
+        rows = reader.csv([escape_glob(day_path(self.root, day)) for day in days])
+        folders = F.regexp_extract(F.col("_metadata.file_path"), _DAY_FOLDERS, 1)
+        return restore_names(rows.select(_date_of(folders).alias("summary_date"), "*"))
+
+
+def discover(spark: SparkSession, root: str) -> dict[date, int]:
     """The days that have a summary below `root`, each with the time of its last change. Other files are passed over."""
-    files, found = Files(spark, root), {}
-    for name in files.matching(_DATED_FILES):
+    found = {}
+    for name, changed_at in Files(spark, root).matching(_DATED_FILES).items():
         with suppress(ValueError):
-            found[date(*map(int, name.split("/")[:3]))] = files.modified_at(name)
+            found[date(*map(int, name.split("/")[:3]))] = changed_at
     return found
 
 
@@ -84,7 +124,7 @@ def scan(spark: SparkSession, root: str, days: Collection[date] | None = None) -
     return (
         lines.where(~F.col("line").isin("", ",".join(SUMMARY.names)))
         .select(
-            F.translate(folders, "/", "-").try_cast("date").alias("summary_date"),
+            _date_of(folders).alias("summary_date"),
             F.concat(folders, F.lit(f"/{FILE_NAME}")).alias("file_path"),
             "line",
             # A filter is not pushed through a generator, which keeps later filters from parsing each line again.
@@ -109,19 +149,23 @@ def malformed_lines(scanned: DataFrame) -> DataFrame:
 def lay_out(lines: DataFrame, root: str) -> None:
     """Turn a dump with one row per `file_path` and `line` back into files below the new folder `root`.
 
-    Each path becomes a folder of part files, so that a long file is written by many tasks. A path that is not a
-    plain relative one could point anywhere; its lines stay directly below `root`, under a hashed name.
+    Each path becomes a folder of part files, so that a long file is written by many tasks. Only the paths of real
+    days get their names back, so the calendar bounds their number. Any other could point anywhere; its lines stay
+    directly below `root`, under a hashed name.
     """
     hashed = lines.select(F.sha2("file_path", 256).alias("file"), "line_id", "line")
     in_order = hashed.hint("rebalance", F.col("file")).sortWithinPartitions("file", "line_id")
     in_order.drop("line_id").write.partitionBy("file").text(root)
 
     files = Files(lines.sparkSession, root)
-    paths = lines.select("file_path").distinct().where(F.col("file_path").rlike(_PLAIN_PATH))
-    # In ascending order, a path is in place before any path that lies inside it.
-    for path, file in sorted(paths.withColumn("file", F.sha2("file_path", 256)).collect()):
-        if not files.move(f"file={file}", path):
-            raise OSError(f"could not create {root}/{path}")
+    is_dated = _date_of(F.regexp_extract("file_path", _DATED_PATH, 1)).isNotNull()
+    paths = lines.select("file_path").distinct().where(is_dated)
+    for path, file in paths.withColumn("file", F.sha2("file_path", 256)).collect():
+        files.move(f"file={file}", path)
+
+
+def _date_of(folders: Column) -> Column:
+    return F.translate(folders, "/", "-").try_cast("date")
 
 
 def _parse_record(line: Column) -> Column:

@@ -1,87 +1,70 @@
-"""A lake table whose changes appear all at once or not at all.
+"""A partitioned Parquet table that Spark manages through the session's catalog.
 
-Spark writes each change into a new folder, and a small numbered commit file then lists the folders that make up the
-table. Plain appends and overwrites would not give the jobs what they rely on:
-
-* a write that dies half-way is never seen, so a job can simply be run again;
-* a purge gives up exactly the folders that were summarised, so rows that arrive meanwhile are kept;
-* a job's progress is saved in the same step as its rows, so a replayed batch is recognised.
-
-No file is ever changed or deleted. `Table.unused_paths` lists what a retention job may remove.
+Every write goes to a partition of its own, named by the column `batch`, below the table's day or bucket if it has
+one. Writing a batch again overwrites it, and a purge asks Spark to drop exactly the batches that were summarised. The
+table's folder holds its live rows and nothing else, so any Parquet reader can read it. Spark refuses to create a
+managed table in a folder that already has files, and so never drops anything that it did not write for the table.
 """
 
+import hashlib
 import json
+import secrets
 import time
-import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import date, timedelta
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
-from itertools import pairwise
 from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loamlake.operators.frames import join_matching_nulls
-from loamlake.sources.files import Files, escape_glob
+from loamlake.schemas import DATE
+from loamlake.sources.files import Files
 
-COMMIT_ATTEMPTS = 10
+BATCH = "batch"
+_WHOLE = "whole"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NOTE = "loamlake."
+_SWAP = "swap"
 
+# A value of the partition column. None also stands for the whole of a table that has no such column.
+Key = date | int | None
 
-class ConcurrentChange(RuntimeError):
-    """Another job changed what this change was based on. Nothing was committed, and the job can be run again."""
-
-
-class StreamBatch(NamedTuple):
-    """Identifies one micro-batch of one streaming query."""
 
-    stream: str
-    number: int
+class ConcurrentChange(RuntimeError):
+    """Another job got in the way of this one, whose rows were taken back. It can be run again."""
 
 
-class Commit(NamedTuple):
-    """One state of a table.
+class Part(NamedTuple):
+    """One partition: the rows that one batch wrote for one day or bucket."""
 
-    Attributes:
-        version: Counts the changes; -1 stands for a table that has not been created.
-        folders: The folders that hold the rows, relative to the table.
-        highest: The greatest value ever written to each id column, even if its row is gone.
-        notes: Progress that jobs have saved with their rows.
-    """
+    key: Key
+    batch: str
 
-    version: int
-    folders: list[str]
-    highest: dict[str, int]
-    notes: dict[str, Any]
 
+class Written(NamedTuple):
+    """What a write has stored."""
 
-@dataclass(frozen=True)
-class Staged:
-    """Rows that have been written but are not part of the table yet."""
-
-    folders: Sequence[str] = ()
-    row_count: int = 0
-    highest: Mapping[str, int] = field(default_factory=dict)
+    rows: int
+    keys: set[Key]
 
 
-def folder_day(folder: str) -> date | None:
-    """The day of the rows in one of a partitioned table's folders; None for undated rows."""
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+def new_batch() -> str:
+    """A batch name that no other write has."""
+    return f"b{time.time_ns():x}{secrets.token_hex(3)}"
 
 
 @dataclass(frozen=True)
 class Table:
-    """The definition of a table and the ways to read and change it.
+    """The definition of a table and the statements that read and change it. It is created by its first write.
 
     Attributes:
-        schema: All columns, the partition column included.
-        partition: A date column that gives each day its own folders.
+        path: The table's folder. Tables with the same parent folder share a database.
+        schema: All columns but `batch`.
+        partition: A date or integer column that gives each of its values its own folder.
         id_columns: Columns whose greatest value is remembered, so that new ids need no scan.
-        format: A Spark file format, used with `options` for both reading and writing.
         read_only: Refuse every change.
     """
 
@@ -90,188 +73,187 @@ class Table:
     schema: StructType
     partition: str | None = None
     id_columns: Sequence[str] = ()
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
     read_only: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
-        """An existing table, defined as it was at its newest commit."""
-        stored = _newest_commit(Files(spark, path))
-        if stored is None:
-            raise FileNotFoundError(f"there is no table at {path}")
-        return cls(spark, path, StructType.fromJson(stored["schema"]), **stored["layout"])
+        """An existing table, read-only and defined as the catalog knows it."""
+        table = cls(spark, path, StructType())
+        if not table.exists():
+            raise FileNotFoundError(f"the catalog has no table at {path}")
+        schema = spark.table(table.name).drop(BATCH).schema
+        return cls(spark, path, schema, table.notes().get("partition"), read_only=True)
 
     @cached_property
-    def _files(self) -> Files:
-        return Files(self.spark, self.path)
+    def name(self) -> str:
+        """The table's name in the catalog."""
+        database = f"loamlake_{hashlib.sha256(self._parent.encode()).hexdigest()[:16]}"
+        return f"{database}.`{self.path.rpartition('/')[2]}`"
 
-    def state(self) -> Commit:
-        """The newest commit."""
-        stored = _newest_commit(self._files)
-        return Commit(**stored["state"]) if stored else Commit(-1, [], {}, {})
+    def exists(self) -> bool:
+        """Whether the catalog has the table."""
+        return self.spark.catalog.tableExists(self.name)
 
-    def folders(self, days: Collection[date | None] | None = None) -> list[str]:
-        """The current folders, or only those of `days`."""
-        return [folder for folder in self.state().folders if days is None or folder_day(folder) in days]
-
-    def days_of(self, rows: DataFrame) -> set[date | None]:
-        """The partitions that `rows` belong to."""
-        return {day for (day,) in rows.select(self.partition).distinct().collect()}
-
-    def file_sizes(self, folder: str) -> list[int]:
-        """The size in bytes of each data file in one folder."""
-        return self._files.sizes(f"{folder}/part-*")
-
-    def highest(self, column: str) -> int:
-        """The greatest value that an id column has ever held, and 0 at least."""
-        return self.state().highest.get(column, 0)
-
-    def has_applied(self, batch: StreamBatch | None) -> bool:
-        """Whether a change made for this micro-batch has been committed."""
-        return batch is not None and self.state().notes.get(batch.stream, -1) >= batch.number
+    def create(self) -> None:
+        """Create the table without rows, unless it exists. Every change begins here."""
+        if self.read_only:
+            raise PermissionError(f"{self.path} was opened read-only")
+        if not self.exists():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.partition('.')[0]} LOCATION {_text(self._parent)}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toNullable().toDDL()}, {BATCH} STRING) "
+                f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self._folders)}) "
+                f"TBLPROPERTIES ({_properties({'partition': self.partition})})"
+            )
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows as they are now, or those of some folders. Later changes never affect the result."""
-        folders = self.folders() if folders is None else folders
-        if not folders:
+    def parts(self, keys: Collection[Key] | None = None) -> list[Part]:
+        """The table's partitions, or those of some days or buckets."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
+        folders = (dict(folder.split("=") for folder in spec.split("/")) for (spec,) in listed)
+        parts = (Part(self._key(values.get(self.partition)), values[BATCH]) for values in folders)
+        return [part for part in parts if keys is None or part.key in keys]
+
+    def keys_of(self, rows: DataFrame) -> set[Key]:
+        """The days or buckets that `rows` belong to."""
+        return {key for (key,) in rows.select(self.partition).distinct().collect()}
+
+    def read(self, parts: Collection[Part] | None = None, with_batch: bool = False) -> DataFrame:
+        """The table's rows, or those of some partitions."""
+        names = [*self.schema.names, BATCH] if with_batch else self.schema.names
+        if not self.exists() or (parts is not None and not parts):
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **self.options)
-        paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
-        return reader.load(paths, self.format).select(*self.schema.names)
+            return self.spark.range(0).select(*nulls, F.lit("").alias(BATCH)).select(*names).limit(0)
+        # Any filter on partitions also makes Spark look up their size, by which it chooses its joins.
+        wanted = F.col(BATCH).isNotNull()
+        if parts is not None:
+            label = F.concat_ws("/", self._key_text, BATCH)
+            wanted = label.isin([part.batch if part.key is None else f"{part.key}/{part.batch}" for part in parts])
+        return self.spark.table(self.name).where(wanted).select(*names)
 
-    def added_since(self, earlier: Commit) -> DataFrame:
-        """The rows in the folders that were committed after an earlier state."""
-        known = set(earlier.folders)
-        return self.read([folder for folder in self.folders() if folder not in known])
-
-    def create(self) -> None:
-        """Create the table without rows, unless it exists."""
-        if self.state().version < 0:
-            self.commit()
-
-    def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> int:
-        """Add rows and return their number. Does nothing without rows, or for a `batch` that is already applied."""
-        if self.has_applied(batch):
-            return 0
-        staged = self.stage(rows)
-        if staged.row_count:
-            self.commit(staged, notes=_progress(batch))
-        return staged.row_count
-
-    def replace(self, rows: DataFrame, batch: StreamBatch | None = None) -> int:
-        """Replace all rows and return their new number. Does nothing for a `batch` that is already applied."""
-        if self.has_applied(batch):
-            return 0
-        outdated = self.folders()
-        staged = self.stage(rows)
-        self.commit(staged, drop=outdated, notes=_progress(batch))
-        return staged.row_count
-
-    def replace_days(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Staged:
-        """Replace, as a whole, each day that occurs in `rows`. Other days stay as they are."""
-        staged = self.stage(rows)
-        self.commit(staged, drop=self.folders({folder_day(folder) for folder in staged.folders}), notes=notes)
-        return staged
-
-    def replace_keys(
-        self,
-        keys: DataFrame,
-        rows: DataFrame,
-        batch: StreamBatch | None = None,
-        days: Collection[date | None] | None = None,
-    ) -> None:
-        """Put `rows` in place of the stored rows that match a row of `keys`. Only `days` are rewritten, if given."""
-        if self.has_applied(batch):
-            return
-        touched = self.folders(days)
-        unchanged = join_matching_nulls(self.read(touched), keys, keys.columns, "left_anti")
-        staged = self.stage(unchanged.unionByName(rows.select(*self.schema.names)))
-        self.commit(staged, drop=touched, notes=_progress(batch))
-
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> Staged:
-        """Write rows into a new folder, ready for `commit`.
+    def write(self, rows: DataFrame, batch: str | Column | None = None, rebalance: bool = True) -> Written:
+        """Add rows as a new batch, or in place of what `batch` has written before for the same days or buckets.
 
         Rebalancing lets Spark size the files: it merges small partitions and splits a day that is too large for one
         task. Turn it off for rows that are already laid out well.
         """
-        self._check_writable()
-        rows = rows.to(self.schema)
-        partitions = [self.partition] if self.partition else []
+        self.create()
+        in_order = sorted(self.schema, key=lambda column: column.name == self.partition)
+        values = [F.col(column.name).cast(column.dataType) for column in in_order]
+        rows = rows.select(*values, F.lit(new_batch() if batch is None else batch).alias(BATCH))
         if rebalance:
             # By a column rather than in turn, so that a retried task sends each row to the same place.
             rows = rows.hint("rebalance", F.col(self.partition or self.schema.names[0]))
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        written = Observation()
-        highest_ids = [F.max(name).alias(name) for name in self.id_columns]
-        rows = rows.observe(written, F.count("*").alias("_rows"), *highest_ids)
-        rows.write.partitionBy(*partitions).options(**self.options).save(f"{self.path}/{folder}", self.format)
-
-        figures = written.get
-        if not figures["_rows"]:
-            return Staged()
-        folders = self._files.matching(f"{folder}/{self.partition}=*") if self.partition else [folder]
-        return Staged(folders, figures["_rows"], {name: figures[name] or 0 for name in self.id_columns})
-
-    def commit(
-        self, staged: Staged | None = None, drop: Collection[str] = (), notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """In one step, add staged rows, give up the folders in `drop`, and save `notes`.
-
-        The change is applied to the newest state, so jobs that touch different folders do not disturb each other.
-        """
-        self._check_writable()
-        staged, drop = staged or Staged(), set(drop)
-        for _ in range(COMMIT_ATTEMPTS):
-            before = self.state()
-            if not drop.issubset(before.folders):
-                raise ConcurrentChange(f"another job has replaced folders of {self.path}")
-            after = Commit(
-                before.version + 1,
-                [*(folder for folder in before.folders if folder not in drop), *staged.folders],
-                {name: max(before.highest.get(name, 0), staged.highest.get(name, 0)) for name in self.id_columns},
-                {**before.notes, **(notes or {})},
-            )
-            if self._publish(after):
-                return
-        raise ConcurrentChange(f"other jobs keep committing to {self.path}")
+        seen = Observation()
+        keys = F.collect_set(F.coalesce(self._key_text, F.lit(_NULL_PARTITION))).alias("_keys")
+        rows = rows.observe(seen, F.count("*").alias("_rows"), keys, *(F.max(id_).alias(id_) for id_ in self.id_columns))
+        rows.write.insertInto(self.name, overwrite=True)
+        self.spark.catalog.refreshTable(self.name)
+        figures = seen.get
+        self.reserve_ids({column: figures[column] for column in self.id_columns if figures[column] is not None})
+        return Written(figures["_rows"], set(map(self._key, figures["_keys"])))
+
+    def drop(self, parts: Collection[Part]) -> None:
+        """Have Spark drop some partitions, rows and files."""
+        if parts:
+            self.create()
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, parts))}")
+
+    def drop_batch(self, batch: str) -> None:
+        """Take back all that one batch has written."""
+        self.drop([part for part in self.parts() if part.batch == batch])
+
+    def replace(self, rows: DataFrame, keys: Collection[Key] | None = None, rebalance: bool = True) -> Written:
+        """Overwrite the table, or only `keys` and the days that occur in `rows`. For rows that can be derived again."""
+        written = self.write(rows, _WHOLE, rebalance)
+        covered = self.parts(None if keys is None else {*keys, *written.keys})
+        self.drop([part for part in covered if part.batch != _WHOLE or part.key not in written.keys])
+        return written
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], keys: Collection[Key] | None = None, batch: str | None = None
+    ) -> int:
+        """Put `change` of the rows, or of those of `keys`, in their place. The same `batch` is never applied twice."""
+        if self.settle() == (batch := batch or new_batch()):
+            return 0
+        outdated = self.parts(keys)
+        return self.swap(outdated, change(self.read(outdated)), batch)
 
-    def unused_paths(self, older_than: timedelta) -> list[str]:
-        """Data folders and commit files that have played no part in the table for `older_than`.
+    def swap(
+        self, outdated: Sequence[Part], rows: DataFrame, batch: str, expected: int | None = None, rebalance: bool = True
+    ) -> int:
+        """Write `rows`, and drop the partitions that they stand for only then, if `expected` rows were written.
 
-        Choose a span longer than any job runs, so that nothing that is being read or staged is listed.
+        These are two statements, so a note says how far they have come, by which `settle` mends a stop between them.
         """
-        cutoff = time.time() - older_than.total_seconds()
-        commits = self._files.matching("_commits/*.json")
-        outdated = [name for name, successor in pairwise(commits) if self._files.modified_at(successor) < cutoff]
-        in_use = {
-            folder
-            for name in commits[len(outdated) :]
-            for folder in json.loads(self._files.read_text(name))["state"]["folders"]
-        }
-        written = self._files.matching(f"write_id=*/{self.partition}=*" if self.partition else "write_id=*")
-        unused = [folder for folder in written if folder not in in_use and self._files.modified_at(folder) < cutoff]
-        return [f"{self.path}/{name}" for name in (*unused, *outdated)]
-
-    def _publish(self, state: Commit) -> bool:
-        """Write a commit under a private name and move it into place. False if another job took its number."""
-        layout = {name: getattr(self, name) for name in ("partition", "id_columns", "format", "options")}
-        draft = f"_commits/{uuid.uuid4().hex}.draft"
-        self._files.write_text(
-            draft, json.dumps({"schema": self.schema.jsonValue(), "layout": layout, "state": state._asdict()})
-        )
-        return self._files.move(draft, f"_commits/{state.version:012d}.json")
-
-    def _check_writable(self) -> None:
-        if self.read_only:
-            raise PermissionError(f"{self.path} was opened read-only")
+        self.note({_SWAP: [batch, None]})
+        written = self.write(rows, batch, rebalance).rows
+        if expected not in (None, written):
+            self.drop_batch(batch)
+            raise RuntimeError(f"{written} of {expected} rows were rewritten, so {self.path} keeps its old files")
+        if self.notes()[_SWAP] != [batch, None] or (outdated and not set(outdated) <= set(self.parts())):
+            self.drop_batch(batch)
+            raise ConcurrentChange(f"another job has changed {self.path}")
+        self.note({_SWAP: [batch, outdated]})
+        self.drop(outdated)
+        return written
+
+    def settle(self) -> str | None:
+        """Undo a swap that stopped before it had written all rows, or finish it. Returns the batch if it took effect."""
+        batch, outdated = self.notes().get(_SWAP) or (None, [])
+        if outdated is None:
+            self.note({_SWAP: None})
+            self.drop_batch(batch)
+            return None
+        if outdated:
+            self.drop({Part(self._key(key), name) for key, name in outdated}.intersection(self.parts()))
+        return batch
+
+    def notes(self) -> dict[str, Any]:
+        """What the jobs have noted in the table's properties."""
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect() if self.exists() else []
+        return {name.removeprefix(_NOTE): json.loads(value) for name, value in listed if name.startswith(_NOTE)}
+
+    def note(self, notes: Mapping[str, Any]) -> None:
+        """Add or change notes, all in one statement."""
+        self.create()
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_properties(notes)})")
+
+    def highest(self, column: str) -> int:
+        """The greatest value that an id column has ever held or been promised, and 0 at least."""
+        return self.notes().get(f"highest.{column}", 0)
+
+    def reserve_ids(self, highest: Mapping[str, int]) -> None:
+        """Remember ids as used. Doing so before they are written keeps a stopped job from giving them out twice."""
+        notes = self.notes() if highest else {}
+        raised = {name: id_ for column, id_ in highest.items() if id_ > notes.get(name := f"highest.{column}", 0)}
+        if raised:
+            self.note(raised)
+
+    @cached_property
+    def _parent(self) -> str:
+        return Files(self.spark, self.path.rpartition("/")[0]).qualified_root()
+
+    @property
+    def _folders(self) -> list[str]:
+        return [self.partition, BATCH] if self.partition else [BATCH]
+
+    @property
+    def _key_text(self) -> Column:
+        return (F.col(self.partition) if self.partition else F.lit(None)).cast("string")
+
+    def _key(self, text: str | None) -> Key:
+        if text in (None, _NULL_PARTITION):
+            return None
+        return date.fromisoformat(text) if self.schema[self.partition].dataType == DATE else int(text)
+
+    def _spec(self, part: Part) -> str:
+        values = {self.partition: "NULL" if part.key is None else _text(str(part.key)), BATCH: _text(part.batch)}
+        return f"PARTITION ({', '.join(f'{folder} = {values[folder]}' for folder in self._folders)})"
 
 
-def _newest_commit(files: Files) -> dict[str, Any] | None:
-    names = files.matching("_commits/*.json", last=1)
-    return json.loads(files.read_text(names[0])) if names else None
+def _properties(notes: Mapping[str, Any]) -> str:
+    return ", ".join(f"{_text(_NOTE + name)} = {_text(json.dumps(note, default=str))}" for name, note in notes.items())
 
 
-def _progress(batch: StreamBatch | None) -> dict[str, int]:
-    return {batch.stream: batch.number} if batch else {}
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

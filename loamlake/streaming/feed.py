@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loamlake.session import materialize
-from loamlake.sources.table import StreamBatch
-
-BatchHandler = Callable[[DataFrame, StreamBatch], None]
+BatchHandler = Callable[[DataFrame, str], None]
 
 
 @dataclass(frozen=True)
@@ -38,21 +35,13 @@ class Feed:
         return reader.parquet(self.landing)
 
     def on_rows(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Start calling `handle` with each micro-batch. After a failure it may be given the same one again."""
-        return self._start(stream, "append", handle)
-
-    def on_updates(self, aggregate: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Start calling `handle` with the groups of a streaming aggregate that each micro-batch has changed."""
-        # Spark saves its state as the updates are computed. That must happen once, and for every partition, however
-        # often `handle` reads them and even if it skips the batch.
-        return self._start(aggregate, "update", lambda updates, batch: handle(materialize(updates), batch))
+        """Start calling `handle` with each micro-batch and its name. After a failure it may get the same one again."""
 
-    def _start(self, stream: DataFrame, mode: str, handle: BatchHandler) -> StreamingQuery:
         def identify(rows: DataFrame, number: int) -> None:
             # The query's id lives in its checkpoint, so it changes exactly when the batch numbers start again.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, StreamBatch(query_id, number))
+            handle(rows, f"s{query_id}-{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(identify).start()

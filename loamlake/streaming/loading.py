@@ -14,20 +14,19 @@ from loamlake.jobs.ingest import ingest_responses
 from loamlake.schemas import API_RESPONSES, READINGS
 from loamlake.session import side_by_side
 from loamlake.sources.store import Store, as_stored
-from loamlake.sources.table import StreamBatch, Table
+from loamlake.sources.table import Table
 from loamlake.streaming.feed import Feed
 
 
 def start_ingest(feed: Feed, store: Store) -> StreamingQuery:
     """Load the endpoint's answers as they land.
 
-    The dimension tables are the stream's memory of what it has seen, so it keeps no other state. A micro-batch may
-    hold only part of a poll, which is why every usable answer is loaded and no sweep is ended here.
+    The dimensions and the receipts are the stream's memory of what it has seen, so it keeps no other state. A
+    micro-batch may hold only part of a poll, which is why every usable answer is loaded and no sweep is ended here.
     """
 
-    def load(responses: DataFrame, batch: StreamBatch) -> None:
-        arrival = ("polled_at", "response_id")
-        ingest_responses(store, responses, miss_limit=None, arrival=arrival, delivery=batch).require_success()
+    def load(responses: DataFrame, _: str) -> None:
+        ingest_responses(store, responses, miss_limit=None, arrival=("polled_at", "response_id")).require_success()
 
     return feed.on_rows(feed.read(API_RESPONSES), load)
 
@@ -43,12 +42,15 @@ def start_routing(feed: Feed, store: Store, archived_elsewhere: Collection[date]
     A reading is late if its day is closed in the store at that moment, or is one of `archived_elsewhere`.
     """
 
-    def distribute(readings: DataFrame, batch: StreamBatch) -> None:
+    def distribute(readings: DataFrame, micro_batch: str) -> None:
+        if store.receipts.notes().get("routed") == micro_batch:
+            return
         day = F.col("reading_date")
         archived = closed_days(store) | set(archived_elsewhere)
         route = F.when(day.isNull(), "undated").when(is_among(day, archived), "late").otherwise("live")
         stored = as_stored(readings)
-        appends = [partial(table.append, stored.where(route == name), batch) for name, table in routes(store).items()]
-        side_by_side(store.spark, *appends)
+        with store.delivery("routing", {"routed": micro_batch}) as batch:
+            writes = [partial(table.write, stored.where(route == name), batch) for name, table in routes(store).items()]
+            side_by_side(store.spark, *writes)
 
     return feed.on_rows(feed.read(READINGS), distribute)

@@ -1,27 +1,34 @@
 """Tables that a stream of readings keeps current.
 
 Sensors deliver hours or days late, so by default no reading is dropped: a late one corrects the rows it belongs to.
+Such state could never expire, so it is kept in tables rather than in the executors. They are partitioned by day or by
+a bucket of plants, and a micro-batch reads and rewrites only the partitions that it touches.
 """
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loamlake.functions.health import health_class, is_critical
-from loamlake.functions.times import SECONDS_PER_HOUR, as_instant, as_wall_clock, day_of, is_among
+from loamlake.functions.times import SECONDS_PER_HOUR, day_literal, day_of, moment
 from loamlake.operators import live, series
 from loamlake.operators.frames import as_key_filter
 from loamlake.operators.readings import PLANT_DAY, current, placed, with_reading_date
 from loamlake.operators.summary import summarise_days
 from loamlake.schemas import BIGINT, DATE, DATED_SUMMARY, DOUBLE, READINGS, TEXT, TIME, columns
-from loamlake.sources.table import StreamBatch, Table
+from loamlake.sources.table import Key, Table
 from loamlake.streaming.feed import Feed
 
+MAX_BUCKETS = 1024
+
 LATEST_STATE = columns(
     plant_id=BIGINT,
     reading_id=BIGINT,
@@ -31,6 +38,7 @@ LATEST_STATE = columns(
     last_watered=TIME,
     botanist_id=BIGINT,
     health_status=TEXT,
+    bucket=BIGINT,
 )
 PLANT_TOTALS = columns(
     reading_date=DATE,
@@ -53,12 +61,26 @@ DAY_STATS = columns(
     latest_reading=TIME,
 )
 MEASUREMENTS = columns(plant_id=BIGINT, recording_taken=TIME, temperature=DOUBLE, moisture=DOUBLE, reading_date=DATE)
+CHANGED_PLANTS = columns(plant_id=BIGINT, reading_date=DATE)
 MOISTURE_READING = columns(id=BIGINT, plant_id=BIGINT, recording_taken=TIME, moisture=DOUBLE)
 HEALTH_CHANGES = columns(MOISTURE_READING, from_status=TEXT, to_status=TEXT)
+WINDOW_TOTALS = columns(
+    plant_id=BIGINT,
+    window_start=TIME,
+    reading_count=BIGINT,
+    moisture_sum=DOUBLE,
+    max_moisture=DOUBLE,
+    first_reading=TIME,
+    latest_reading=TIME,
+    window_date=DATE,
+)
 DRY_WINDOWS = columns(
     plant_id=BIGINT, window_start=TIME, reading_count=BIGINT, avg_moisture=DOUBLE, max_moisture=DOUBLE, window_date=DATE
 )
-SESSIONS = columns(plant_id=BIGINT, first_reading=TIME, last_reading=TIME, reading_count=BIGINT)
+SESSIONS = columns(plant_id=BIGINT, first_reading=TIME, last_reading=TIME, reading_count=BIGINT, last_date=DATE)
+
+# How the totals that are not sums merge.
+_EXTREMES = {"first_reading": F.min, "latest_reading": F.max, "max_moisture": F.max}
 
 
 @dataclass(frozen=True)
@@ -74,52 +96,77 @@ class View(ABC):
         """The table that holds the result."""
 
     @abstractmethod
+    def update(self, readings: DataFrame, batch: str) -> None:
+        """Take in one micro-batch. The last one may be given again, and then counts only once."""
+
     def start(self, feed: Feed) -> StreamingQuery:
         """Start the stream on a feed of readings, or resume it from the feed's checkpoint."""
+        return feed.on_rows(feed.read(READINGS), self.update)
 
     def _table(self, name: str, schema: StructType, partition: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, partition)
 
 
 @dataclass(frozen=True)
-class WindowedView(View):
-    """A view that keeps state for each plant and window of time.
+class PerPlantView(View):
+    """A view that keeps one row per plant.
 
     Attributes:
-        lateness: A span such as "14 days". Windows that far behind the greatest time seen are forgotten, which bounds
-            the state, and their readings are dropped. Mind that one clock that runs ahead moves this limit for all.
+        plants_per_bucket: So many consecutive plant ids share a partition. Do not change it for an existing table.
     """
 
-    lateness: str | None = None
+    plants_per_bucket: int = 65_536
 
-    def _in_windows(self, readings: DataFrame, length: str, step: str) -> DataFrame:
-        """One row for each reading and `window` that holds it."""
-        timed = readings.withColumn("event_time", as_instant(F.col("recording_taken")))
-        if self.lateness:
-            timed = timed.withWatermark("event_time", self.lateness)
-        return timed.withColumn("window", F.window("event_time", length, step))
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.expr(f"pmod(plant_id div {self.plants_per_bucket}, {MAX_BUCKETS})"))
 
 
-class LatestState(View):
+@dataclass(frozen=True)
+class WindowedView(View):
+    """A view that keeps mergeable totals for each plant and window of time, partitioned by day.
+
+    Attributes:
+        lateness: A span such as "14 days". Readings that far behind the greatest time of the earlier batches are
+            dropped, so old days are never rewritten. Mind that one clock that runs ahead moves this limit for all.
+    """
+
+    lateness: str | None = None
+
+    def _add_totals(
+        self, totals: Table, readings: DataFrame, add_up: Callable[[DataFrame], DataFrame], batch: str
+    ) -> set[Key]:
+        """Merge what `add_up` makes of the readings into the stored totals, and return the days that this touches."""
+        newest = totals.notes().get("newest") if self.lateness else None
+        if newest:
+            limit = moment(datetime.fromisoformat(newest)) - F.expr(f"INTERVAL {self.lateness}")
+            readings = readings.where(F.col("recording_taken") >= limit)
+        added = add_up(readings).select(*totals.schema.names)
+        keys = [name for name in added.columns if name in ("plant_id", "window_start", totals.partition)]
+        merged = [_EXTREMES.get(name, F.sum)(name).alias(name) for name in added.columns if name not in keys]
+        totals.rewrite(lambda stored: stored.union(added).groupBy(*keys).agg(*merged), totals.keys_of(added), batch)
+        if self.lateness and (seen := readings.agg(F.max("recording_taken")).first()[0]):
+            totals.note({"newest": max(seen.isoformat(), newest or "")})
+        return {part.key for part in totals.parts() if part.batch == batch}
+
+
+class LatestState(PerPlantView):
     """Every plant's newest reading and health class. The highest id wins a tie, and plants never expire."""
 
     @property
     def table(self) -> Table:
         """One row per plant."""
-        return self._table("latest_state", LATEST_STATE)
+        return self._table("latest_state", LATEST_STATE, "bucket")
 
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Keep one reading per plant as state, and upsert the plants that each micro-batch mentions."""
-        newest = (
-            current(feed.read(READINGS))
-            .withColumnRenamed("id", "reading_id")
-            .withColumn("health_status", health_class(F.col("moisture")))
-        )
+    def update(self, readings: DataFrame, batch: str) -> None:
+        """Rewrite the buckets of the plants that the micro-batch mentions."""
+        arrived = self._in_buckets(placed(readings))
 
-        def publish(changed: DataFrame, batch: StreamBatch) -> None:
-            self.table.replace_keys(changed.select("plant_id"), changed, batch)
+        def upsert(stored: DataFrame) -> DataFrame:
+            known = stored.withColumnRenamed("reading_id", "id").drop("health_status")
+            newest = current(known.unionByName(arrived)).withColumnRenamed("id", "reading_id")
+            return newest.withColumn("health_status", health_class(F.col("moisture")))
 
-        return feed.on_updates(newest, publish)
+        self.table.rewrite(upsert, self.table.keys_of(arrived), batch)
 
 
 class DayStats(WindowedView):
@@ -128,58 +175,73 @@ class DayStats(WindowedView):
     @property
     def table(self) -> Table:
         """One row per day."""
-        return self._table("day_stats", DAY_STATS)
+        return self._table("day_stats", DAY_STATS, "reading_date")
 
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Keep totals per plant and day as state, so that no task holds a day's plants, and add them up per day."""
+    def update(self, readings: DataFrame, batch: str) -> None:
+        """Keep totals per plant and day, so that no task holds a day's plants, and add up the days that changed."""
         totals = self._table("plant_totals", PLANT_TOTALS, "reading_date")
-
-        def publish(changed: DataFrame, batch: StreamBatch) -> None:
-            days = totals.days_of(changed)
-            totals.replace_keys(changed.select(*PLANT_DAY), changed, batch, days)
-            figures = live.headline_figures(totals.read(totals.folders(days)), ["reading_date"])
-            self.table.replace(self.table.read().where(~is_among(F.col("reading_date"), days)).unionByName(figures))
-
-        per_plant = live.plant_totals(self._in_windows(feed.read(READINGS), "1 day", "1 day"), ["window"])
-        dated = per_plant.withColumn("reading_date", day_of(as_wall_clock(F.col("window.start"))))
-        return feed.on_updates(dated, publish)
+        dated = with_reading_date(readings.where(F.col("recording_taken").isNotNull()))
+        days = self._add_totals(totals, dated, lambda rows: live.plant_totals(rows, ["reading_date"]), batch)
+        self.table.replace(live.headline_figures(totals.read(totals.parts(days)), ["reading_date"]), days)
 
 
 @dataclass(frozen=True)
 class DailySummaries(View):
-    """The outlier-cleaned summary of every plant and day, as it stands with the readings so far.
+    """The outlier-cleaned summary of every plant and closed day.
+
+    One more reading can move the fences and so change the verdict on any earlier one. A day's values are therefore
+    kept. While the day is open, a micro-batch only appends them and marks their plants as changed. The day is
+    summarised once when it closes, and after that only for the plants that a late reading concerns.
 
     Attributes:
         read_plants: Gives the plants as they are at the time of a micro-batch.
+        today: Gives the first day that is still open. The sensors' clocks are not trusted with that.
+        keep_days: If set, the values of days that closed longer ago are evicted, and their late readings are dropped.
     """
 
     read_plants: Callable[[], DataFrame]
+    today: Callable[[], date] = lambda: datetime.now(UTC).date()
+    keep_days: int | None = None
 
     @property
     def table(self) -> Table:
         """One row per plant and day, partitioned by day."""
         return self._table("daily_summaries", DATED_SUMMARY, "summary_date")
 
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Summarise again each plant and day that a micro-batch adds to.
-
-        One more reading can move the fences and so change the verdict on any earlier one. The day's values are
-        therefore kept, in a table rather than in state, where a busy plant's values would have to share one row.
-        """
-        measurements = self._table("measurements", MEASUREMENTS, "reading_date")
+    def update(self, readings: DataFrame, batch: str) -> None:
+        """Store the values, summarise what has changed in closed days, and evict the days that are too old."""
+        today, values = self.today(), self._measurements
+        first_kept = date.min if self.keep_days is None else today - timedelta(days=self.keep_days)
+        arrived = with_reading_date(placed(readings)).where(F.col("reading_date") >= day_literal(first_kept))
+        values.write(arrived, batch)
+        self._changed.write(arrived.select(*PLANT_DAY).distinct(), batch)
+        self.close_days(today)
+        if self.keep_days is not None:
+            values.drop([part for part in values.parts() if part.key < first_kept])
+
+    def close_days(self, before: date = date.max) -> None:
+        """Summarise the changed plants of all days before `before`. Call it at the end of a replay to close the rest."""
+        marks = [part for part in self._changed.parts() if part.key < before]
+        if not marks:
+            return
+        days, values = {part.key for part in marks}, self._measurements
+        touched = as_key_filter(self._changed.read(marks).distinct())
+        affected = values.read(values.parts(days)).join(touched, list(PLANT_DAY), "left_semi")
+        summaries = summarise_days(affected, self.read_plants())
+        outdated = touched.withColumnRenamed("reading_date", "summary_date")
+        self.table.rewrite(lambda stored: stored.join(outdated, outdated.columns, "left_anti").unionByName(summaries), days)
+        self._changed.drop(marks)
 
-        def publish(readings: DataFrame, batch: StreamBatch) -> None:
-            measurements.append(readings, batch)
-            days = measurements.days_of(readings)
-            touched = as_key_filter(readings.select(*PLANT_DAY).distinct())
-            affected = measurements.read(measurements.folders(days)).join(touched, list(PLANT_DAY), "left_semi")
-            outdated = touched.withColumnRenamed("reading_date", "summary_date")
-            self.table.replace_keys(outdated, summarise_days(affected, self.read_plants()), batch, days)
+    @property
+    def _measurements(self) -> Table:
+        return self._table("measurements", MEASUREMENTS, "reading_date")
 
-        return feed.on_rows(with_reading_date(placed(feed.read(READINGS))), publish)
+    @property
+    def _changed(self) -> Table:
+        return self._table("changed_plants", CHANGED_PLANTS, "reading_date")
 
 
-class HealthChanges(View):
+class HealthChanges(PerPlantView):
     """One notification for every change of a plant's health class. Readings must land in ascending id."""
 
     @property
@@ -187,23 +249,18 @@ class HealthChanges(View):
         """The notifications, each appended exactly once."""
         return self._table("health_changes", HEALTH_CHANGES)
 
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Put each plant's newest known reading in front of the micro-batch, and look for changes from there on.
-
-        That state is a table, because a stateful function would get all of a busy plant's rows in one task.
-        """
-        newest = self._table("newest_readings", MOISTURE_READING)
-
-        def publish(readings: DataFrame, batch: StreamBatch) -> None:
-            # The state is saved last, so a batch that it has taken in is complete.
-            if newest.has_applied(batch):
-                return
-            known = newest.read().withColumn("is_new", F.lit(False))
-            history = known.unionByName(readings.withColumn("is_new", F.lit(True)))
-            self.table.append(series.health_changes(history).where("is_new"), batch)
-            newest.replace(current(history), batch)
-
-        return feed.on_rows(placed(feed.read(READINGS), "moisture").select(*MOISTURE_READING.names), publish)
+    def update(self, readings: DataFrame, batch: str) -> None:
+        """Put the newest known reading of each plant in the touched buckets in front, and look for changes from there."""
+        newest = self._table("newest_readings", columns(MOISTURE_READING, bucket=BIGINT), "bucket")
+        # The state is saved last, so a batch that it has taken in is complete.
+        if newest.settle() == batch:
+            return
+        arrived = self._in_buckets(placed(readings, "moisture").select(*MOISTURE_READING.names))
+        outdated = newest.parts(newest.keys_of(arrived))
+        known = newest.read(outdated).withColumn("is_new", F.lit(False))
+        history = known.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        self.table.write(series.health_changes(history).where("is_new"), batch)
+        newest.swap(outdated, current(history), batch)
 
 
 @dataclass(frozen=True)
@@ -218,31 +275,27 @@ class SustainedDryness(WindowedView):
         """One row per plant and dry window, partitioned by the day on which the window starts."""
         return self._table("dry_windows", DRY_WINDOWS, "window_date")
 
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Keep a few figures per window as state. A window that a late reading disqualifies is withdrawn."""
-        windows = (
-            self._in_windows(placed(feed.read(READINGS), "moisture"), self.length, self.step)
-            .groupBy("plant_id", "window")
+    def update(self, readings: DataFrame, batch: str) -> None:
+        """Keep a few totals per window. A window that a late reading disqualifies is withdrawn."""
+        totals = self._table("window_totals", WINDOW_TOTALS, "window_date")
+        days = self._add_totals(totals, placed(readings, "moisture"), self._window_totals, batch)
+        is_dry = is_critical(F.col("max_moisture")) & (F.col("first_reading") < F.col("latest_reading"))
+        dry = totals.read(totals.parts(days)).where(is_dry)
+        self.table.replace(dry.withColumn("avg_moisture", F.col("moisture_sum") / F.col("reading_count")), days)
+
+    def _window_totals(self, readings: DataFrame) -> DataFrame:
+        return (
+            readings.withColumn("window_start", F.window("recording_taken", self.length, self.step)["start"])
+            .groupBy("plant_id", "window_start", day_of("window_start").alias("window_date"))
             .agg(
                 F.count("*").alias("reading_count"),
-                F.avg("moisture").alias("avg_moisture"),
-                F.min("moisture").alias("min_moisture"),
+                F.sum("moisture").alias("moisture_sum"),
                 F.max("moisture").alias("max_moisture"),
-                (F.min("recording_taken") < F.max("recording_taken")).alias("has_two_times"),
+                F.min("recording_taken").alias("first_reading"),
+                F.max("recording_taken").alias("latest_reading"),
             )
-            # A window without any critical reading has never been published, so there is nothing to update.
-            .where(is_critical(F.col("min_moisture")))
-            .withColumn("window_start", as_wall_clock(F.col("window.start")))
-            .withColumn("window_date", day_of("window_start"))
-            .drop("window")
         )
 
-        def publish(changed: DataFrame, batch: StreamBatch) -> None:
-            dry = changed.where(F.col("has_two_times") & is_critical(F.col("max_moisture")))
-            self.table.replace_keys(changed.select("plant_id", "window_start"), dry, batch, self.table.days_of(changed))
-
-        return feed.on_updates(windows, publish)
-
 
 @dataclass(frozen=True)
 class ReportingSessions(View):
@@ -252,14 +305,28 @@ class ReportingSessions(View):
 
     @property
     def table(self) -> Table:
-        """One row per session, the open ones included."""
-        return self._table("sessions", SESSIONS)
-
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Merge each micro-batch into the stored sessions, so that a late reading can still join two of them."""
-
-        def publish(readings: DataFrame, batch: StreamBatch) -> None:
-            spans = self.table.read().unionByName(series.reporting_spans(readings, self.gap_seconds))
-            self.table.replace(series.merge_spans(spans, self.gap_seconds), batch)
-
-        return feed.on_rows(feed.read(READINGS), publish)
+        """One row per session, the open ones included, partitioned by the day of its last reading."""
+        return self._table("sessions", SESSIONS, "last_date")
+
+    def update(self, readings: DataFrame, batch: str) -> None:
+        """Merge the micro-batch into the sessions near its times, so that a late reading can still join two of them."""
+        table = self.table
+        if table.settle() == batch:
+            return
+        spans = series.reporting_spans(readings, self.gap_seconds)
+        extents = placed(readings).groupBy(day_of("recording_taken"))
+        extents = extents.agg(F.min("recording_taken"), F.max("recording_taken")).collect()
+        gap = F.make_dt_interval(secs=F.lit(self.gap_seconds))
+        # The scan skips earlier days by their partition, and files of later sessions by their statistics.
+        nearby = (
+            (F.col("last_date") >= day_of(moment(first) - gap))
+            & (F.col("last_reading") >= moment(first) - gap)
+            & (F.col("first_reading") <= moment(last) + gap)
+            for _, first, last in extents
+        )
+        is_near = reduce(operator.or_, nearby, F.lit(False))
+        outdated = table.parts(table.keys_of(table.read().where(is_near)) | {day for day, _, _ in extents})
+        stored = table.read(outdated)
+        merged = series.merge_spans(stored.where(is_near).drop("last_date").unionByName(spans), self.gap_seconds)
+        merged = merged.withColumn("last_date", day_of("last_reading"))
+        table.swap(outdated, stored.where(~is_near).unionByName(merged), batch)

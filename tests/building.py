@@ -1,6 +1,8 @@
 """Build small frames from keyword rows. All names, emails and phones in the tests are made up."""
 
 import json
+import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -102,3 +104,21 @@ def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the Spark jobs of a block have `read`, `shuffled` and `written`, once the block has ended."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark may already have forgotten the stages that it skipped.
+    for number in filter(tracker.getStageInfo, stages):
+        stage = engine.statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())

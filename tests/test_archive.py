@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from loamlake.jobs import archive, catalogue, maintenance
 from loamlake.plans.archiving.queries import reading_compaction
@@ -25,25 +26,39 @@ def arrive(store, *entries: tuple[int, int | None, float]) -> None:
     """Append readings, each given as its id, its day's offset and its moisture."""
     timed = [(id_, None if offset is None else at(days=offset), moisture) for id_, offset, moisture in entries]
     rows = [{"id": id_, "recording_taken": time, "moisture": value, "temperature": 20} for id_, time, value in timed]
-    store.readings.append(as_stored(readings(store.spark, rows)))
+    store.readings.write(as_stored(readings(store.spark, rows)))
 
 
 def ids(table: Table) -> set[int]:
-    return {id_ for (id_,) in rows_of(table.read().select("id"))}
+    """The table's ids, which a plain read of its folder must give too."""
+    found = rows_of(table.read().select("id"))
+    assert_same_rows(table.spark.read.schema("id long").parquet(table.path).select("id"), found)
+    return {id_ for (id_,) in found}
 
 
 def moistures(store) -> list[tuple]:
-    return sorted(rows_of(archive.read_summaries(store).select("summary_date", "avg_moisture")))
+    return sorted(rows_of(store.summaries.read().select("summary_date", "avg_moisture")))
 
 
 def test_a_run_writes_a_dated_csv_and_purges_everything(store):
     arrive(store, (1, 0, 10), (2, -3, 20), (3, None, 30))
     figures = archive.archive_everything(store, DAY).require_success().figures
     assert (figures["summary_rows"], figures["readings_purged"]) == (1, 3)
-    assert figures["folder"].endswith("summary_date=2026-03-10")
-    [file] = Path(figures["folder"]).glob("*.csv")
+    assert figures["folder"].endswith("summaries/2026/03/10")
+    file = Path(figures["folder"], "summary.csv")
     assert file.read_text().splitlines() == [",".join(SUMMARY.names), "1,Plant 1,Planta 1,20.0,20.0,0,0"]
     assert ids(store.readings) == set()
+    assert catalogue.catalogue_files(store, store.summaries.root).figures["added"] == [DAY]
+
+
+def test_a_rerun_over_the_same_readings_replaces_that_date_only(spark, store):
+    arrive(store, (9, -1, 5))
+    archive.archive_everything(store, day(-1)).require_success()
+    for name in ("Fern", "Moss"):
+        named = fleet(spark, plants=[(1, name, name, None)]).plants
+        store.copy_in(plants=named, readings=readings(spark, [{"moisture": 10, "temperature": 20}]))
+        assert archive.archive_everything(store, DAY).require_success().figures["readings_purged"] == 1
+    assert_same_rows(store.summaries.read().select("summary_date", "common_name"), [(day(-1), "Plant 1"), (DAY, "Moss")])
 
 
 def test_awkward_names_survive_the_csv(spark, store):
@@ -53,7 +68,7 @@ def test_awkward_names_survive_the_csv(spark, store):
     rows = [{"plant_id": n, "moisture": 1, "temperature": 1} for n in range(len(names))]
     store.copy_in(readings=readings(spark, rows))
     archive.archive_everything(store, DAY).require_success()
-    read_back = archive.read_summaries(store).select("plant_id", "common_name", "scientific_name")
+    read_back = store.summaries.read().select("plant_id", "common_name", "scientific_name")
     assert_same_rows(read_back, [(n, name, name) for n, name in enumerate(names)])
 
 
@@ -93,9 +108,9 @@ def test_catching_up_sorts_every_reading_and_is_repeatable(store):
     assert figures == {"days": [day(-2), day(-1)], "summary_rows": 2, "late_readings": 1, "readings_purged": 3}
     assert (ids(store.readings), ids(store.late_readings)) == ({4, 5, 6}, {1})
 
-    states = [table.state() for table in store.tables().values()]
+    states = [(table.parts(), table.notes()) for table in store.tables().values()]
     archive.archive_closed_days(store, DAY).require_success()
-    assert [table.state() for table in store.tables().values()] == states
+    assert [(table.parts(), table.notes()) for table in store.tables().values()] == states
 
 
 def test_after_a_stop_only_newly_arrived_readings_count_as_late(store):
@@ -116,20 +131,28 @@ def test_new_summaries_are_catalogued_once(store):
     archive.archive_closed_days(store, DAY).require_success()
     assert catalogue.catalogue_summaries(store).figures["added"] == [day(-1)]
     assert catalogue.catalogue_summaries(store).figures == {"added": [], "replaced": [], "summary_rows": 0}
-    assert_same_rows(store.archive.read(), archive.read_summaries(store))
+    assert_same_rows(store.archive.read(), store.summaries.read())
 
 
 def test_compaction_leaves_days_with_one_file_alone(store):
     arrive(store, (1, 0, 1), (2, None, 1), (3, 1, 1))
     arrive(store, (4, 0, 1), (5, None, 1))
-    before, untouched = store.readings.read(), store.readings.folders([day(1)])
+    before, untouched = rows_of(store.readings.read()), store.readings.parts([day(1)])
     assert maintenance.compact_readings(store).figures == {"rows": 4, "files_merged": 4, "files_written": 2}
     assert_same_rows(store.readings.read(), before)
-    assert store.readings.folders([day(1)]) == untouched
+    assert store.readings.parts([day(1)]) == untouched and ids(store.readings) == {1, 2, 3, 4, 5}
+
+
+def test_small_files_are_merged_also_beside_a_large_one(spark, store):
+    rows = as_stored(readings(spark, [{"recording_taken": at(0), "moisture": n / 7} for n in range(60_000)]))
+    store.readings.write(rows.repartitionById(11, F.least("id", F.lit(11)).cast("int")), rebalance=False)
+    figures = maintenance.compact_readings(store, file_bytes=100_000).require_success().figures
+    assert figures["files_merged"] == 11 > figures["files_written"]
+    assert len(ids(store.readings)) == 60_000
 
 
 def test_tables_without_partitions_are_compacted_too(spark, store):
-    store.plants.append(plants(spark, 2))
+    store.plants.write(plants(spark, 2))
     assert maintenance.compact_store(store).figures["plants"] == {"rows": 2, "files_merged": 2, "files_written": 1}
     assert_same_rows(store.plants.read(), plants(spark, 1, 2))
 
@@ -137,8 +160,8 @@ def test_tables_without_partitions_are_compacted_too(spark, store):
 def test_compaction_keeps_the_old_files_if_rows_go_missing(store, monkeypatch):
     arrive(store, (1, 0, 1))
     arrive(store, (2, 0, 1))
-    stage = Table.stage
-    monkeypatch.setattr(Table, "stage", lambda table, rows, **options: stage(table, rows.limit(1), **options))
+    write = Table.write
+    monkeypatch.setattr(Table, "write", lambda table, rows, *options: write(table, rows.limit(1), *options))
     assert not maintenance.compact_readings(store).succeeded
     assert ids(store.readings) == {1, 2}
 

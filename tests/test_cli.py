@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from loamlake.cli import main
-from loamlake.session import LARGE_STATE_SETTINGS
+from loamlake.jobs.poll import FIRST_BLOCK_SIZE
 from loamlake.sources.store import Store
 from loamlake.sources.table import Table
-from tests.building import readings, session_settings
+from tests.building import readings
 from tests.comparing import rows_of
 
 
@@ -27,18 +27,20 @@ def test_poll_archive_publish_and_export(spark, tmp_path, run):
     endpoint = tmp_path / "endpoint"
     endpoint.mkdir()
     fern = {"name": "Fern", "temperature": 20, "recording_taken": "2026-03-10"}
-    for n in range(1, 513):
+    for n in range(1, FIRST_BLOCK_SIZE + 1):
         plant = {**fern, "plant_id": n, "soil_moisture": 15 * n}
         (endpoint / str(n)).write_text(json.dumps(plant if n <= 2 else {"error": "none"}))
 
     run("init")
-    assert run("poll", f"{endpoint.as_uri()}/{{plant_id}}")["readings"] == 2
+    polled = run("poll", f"{endpoint.as_uri()}/{{plant_id}}")
+    assert (polled["readings"], polled["rejected_responses"]) == (2, 50)
     assert run("audit")["violations"] == {}
     assert run("archive")["readings_purged"] == 2
     assert run("catalogue")["added"] == ["2026-03-10"]
     assert run("dashboard", tmp_path / "serving")["critical_yesterday"] == 1
-    assert Path(run("export", "2026-03-10", tmp_path / "exports")["path"]).is_dir()
-    assert any("reading_date=2026-03-10" in path for path in run("unused", "--days", 0)["paths"])
+    assert Path(run("export", "2026-03-10", tmp_path / "exports")["path"]).is_file()
+    assert run("publish", "--corrections", tmp_path / "exports")["summary_rows"] == 2
+    assert not list((tmp_path / "store" / "readings").rglob("*.parquet"))
 
     Store.at(spark, str(tmp_path / "store")).register_views()
     assert rows_of(spark.sql("SELECT sum(avg_moisture) FROM archive JOIN plants USING (plant_id)")) == [(45.0,)]
@@ -51,6 +53,5 @@ def test_a_failed_job_gives_its_reason_and_status_one(tmp_path, run):
 
 def test_a_stream_can_process_what_has_landed_and_stop(spark, tmp_path, run):
     readings(spark, [{"moisture": 50}, {"moisture": 5}]).write.parquet(str(tmp_path / "landing"))
-    with session_settings(spark, LARGE_STATE_SETTINGS):
-        folder = run("stream", "latest-state", tmp_path / "landing", "--once")["folder"]
+    folder = run("stream", "latest-state", tmp_path / "landing", "--once")["folder"]
     assert rows_of(Table.open(spark, f"{folder}/latest_state").read().select("health_status")) == [("Critical",)]

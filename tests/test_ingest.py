@@ -4,12 +4,15 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from loamlake.jobs import ingest
-from loamlake.operators import batches, dimensions, frames, live
+from loamlake.jobs import ingest, night
+from loamlake.operators import batches, dimensions, live
 from loamlake.plans.loading import queries
 from loamlake.schemas import FLEET_TABLES
-from tests.building import fleet, frame, readings, responses, staged
+from loamlake.sources.store import as_stored
+from loamlake.sources.table import ConcurrentChange
+from tests.building import day, fleet, frame, readings, responses, session_settings, staged
 from tests.comparing import ask, assert_same_rows, rows_of
 
 
@@ -47,10 +50,20 @@ def test_a_small_batch_gets_consecutive_ids_in_the_order_of_its_names(spark, sto
     assert_same_rows(store.countries.read(), [(2, "Utopia"), (3, "A"), (4, "B")])
 
 
-def test_links_between_new_rows_hold_when_ids_come_from_many_lanes(store, monkeypatch):
-    monkeypatch.setattr(frames, "ROWS_PER_LANE", 10)
+@pytest.mark.parametrize("size", [49_998, 50_000, 200_000])
+def test_ids_follow_arrival_and_names_at_every_batch_size(spark, store, size):
+    number = F.col("id")
+    varying = {"staged_id": number * 1_000_003, "country": (2 - number % 3).cast("string"), "moisture": number * 1.0}
+    rows = spark.range(size).repartition(5).crossJoin(staged(spark, [{}])).withColumns(varying).drop("id")
+    ingest.ingest_staged(store, rows).require_success()
+    assert store.readings.read().where(F.col("id") == F.col("moisture") + 1).count() == size
+    assert_same_rows(store.countries.read(), [(1, "0"), (2, "1"), (3, "2")])
+
+
+def test_links_between_new_rows_hold_when_ids_come_from_many_ranges(spark, store):
     names = [(n, f"City {n // 2}", f"Country {n // 4}") for n in range(200)]
-    load(store, [{"plant_id": plant, "city": city, "country": country} for plant, city, country in names])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load(store, [{"plant_id": plant, "city": city, "country": country} for plant, city, country in names])
     assert_same_rows(live.denormalize(store.fleet()).select("plant_id", "city", "country"), names)
 
 
@@ -80,7 +93,7 @@ def test_every_row_is_loaded_or_quarantined_with_the_first_reason(spark, store):
         {"recording_taken": None, "last_watered": "2026-03-09T07:00:01.9+02:00", "moisture": float("nan")},
     ]
     figures = ingest.load_readings(store, batches.from_staged(staged(spark, rows)))
-    assert figures == {"readings": 1, "rejected_readings": 3}
+    assert figures == {"readings": 1, "rejected_readings": 3, "replays_skipped": 0}
     assert_same_rows(
         store.rejected_readings.read().select("source_id", "outcome"),
         [(1, "no_plant_id"), (2, "unknown_botanist"), (3, "bad_time")],
@@ -89,7 +102,7 @@ def test_every_row_is_loaded_or_quarantined_with_the_first_reason(spark, store):
     assert rows_of(loaded) == [(None, datetime(2026, 3, 9, 7, 0, 1), None)]
 
 
-@pytest.mark.parametrize("unwritable", ["locations", "readings", "rejected_readings"])
+@pytest.mark.parametrize("unwritable", ["locations", "readings", "rejected_readings", "receipts"])
 def test_a_failed_batch_is_reported_and_can_be_delivered_again(spark, store, unwritable):
     rows = [{}, {}, {"plant_id": None}]
     broken = replace(store, **{unwritable: replace(store.tables()[unwritable], read_only=True)})
@@ -102,17 +115,41 @@ def test_a_failed_batch_is_reported_and_can_be_delivered_again(spark, store, unw
 
 
 def test_answers_behind_the_stop_are_not_loaded_and_a_replay_adds_nothing(spark, store):
-    answers = responses(spark, [{"plant_id": 1}, "", {"plant_id": 3}, {"error": "none"}, None, {"plant_id": 6}])
+    answers = responses(spark, [{"plant_id": 1}, "", {"plant_id": 3}, {"error": "none"}, None, {"plant_id": 6}, "{}"])
     first = ingest.ingest_responses(store, answers, miss_limit=2).require_success()
     assert (first.figures["readings"], first.figures["rejected_responses"]) == (2, 3)
     assert_same_rows(store.plants.read().select("plant_id"), [(1,), (3,)])
     assert_same_rows(store.rejected_responses.read().select("body"), [("",), ('{"error": "none"}',), (None,)])
-    assert set(ingest.ingest_responses(store, answers, miss_limit=2).require_success().figures.values()) == {0}
+    again = dict(ingest.ingest_responses(store, answers, miss_limit=2).require_success().figures)
+    assert again.pop("replays_skipped") == 5 and set(again.values()) == {0}
+
+
+def test_equal_ids_of_another_poll_or_feed_are_no_replay(spark, store):
+    for poll_id, feed in ((1, "responses"), (2, "responses"), (2, "poller")):
+        answers = responses(spark, [{"plant_id": n} for n in range(50)], poll_id=poll_id)
+        assert ingest.ingest_responses(store, answers, feed=feed).require_success().figures["readings"] == 50
+
+
+def test_a_replay_after_the_purge_changes_no_table(spark, store):
+    feeds = staged(spark, [{}, {"plant_id": None}]), responses(spark, [{"plant_id": 1, "recording_taken": "2026-03-10"}])
+    first = night.run_night(store, *feeds, day(1)).require_success().figures
+    assert (first["readings_loaded"], first["replays_skipped"], first["readings_purged"]) == (2, 0, 2)
+    states = [(table.parts(), table.notes()) for table in store.tables().values()]
+    again = night.run_night(store, *feeds, day(1)).require_success().figures
+    assert (again["readings_loaded"], again["replays_skipped"], again["late_readings"]) == (0, 3, 0)
+    assert [(table.parts(), table.notes()) for table in store.tables().values()] == states
+
+
+def test_of_two_overlapping_ingests_the_earlier_fails_and_leaves_nothing(spark, store):
+    with pytest.raises(ConcurrentChange), store.delivery("ingest") as batch:
+        load(store, [{}])
+        store.readings.write(as_stored(readings(spark, [{"id": 99}])), batch)
+    assert rows_of(store.readings.read().select("id")) == [(1,)]
 
 
 def test_without_a_usable_answer_no_fleet_table_changes(spark, store):
     assert ingest.ingest_responses(store, responses(spark, ["", "{}"])).require_success().figures["readings"] == 0
-    assert {store.tables()[name].state().version for name in FLEET_TABLES} == {-1}
+    assert not any(store.tables()[name].parts() for name in FLEET_TABLES)
 
 
 def test_contacts_are_updated_one_by_one_and_only_once(spark, store):

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loamlake.operators.frames import with_new_ids
+from loamlake.operators import hot_groups
+from loamlake.operators.frames import numbered
 from loamlake.operators.hot_groups import SLICE_ROWS_SETTING, HotGroups
 from loamlake.operators.ordering import SLICE, Ordering, following, greatest_before, previous, total_before
 from tests.building import frame, session_settings
@@ -68,9 +69,17 @@ def test_a_hot_group_is_spread_even_if_its_times_are_all_equal(skewed):
     assert looked.where((F.col("key") == -1) & (F.col("place") * 3 != F.col("id"))).isEmpty()
 
 
-def test_new_ids_are_unique_unused_and_repeatable(spark):
+def test_every_hot_group_is_cut_also_if_there_are_too_many_to_broadcast(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(hot_groups, "MAX_BROADCAST_GROUPS", 2)
+    rows = spark.range(12_000).withColumn("key", F.col("id") % 20)
+    looked = Ordering.of(rows, ["key"], ["id"]).look(rows, place=total_before(F.lit(1)))
+    assert looked.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 50
+    assert looked.where(F.col("place") * 20 + F.col("key") != F.col("id")).isEmpty()
+
+
+def test_numbers_are_consecutive_ordered_and_repeatable(spark):
     rows = spark.range(5_000).select(F.col("id").cast("string").alias("name"))
-    numbered = dict(rows_of(with_new_ids(rows, "new_id", 40, ["name"], at_most=3_000_000)))
-    assert len(set(numbered.values())) == 5_000
-    assert 40 < min(numbered.values()) and max(numbered.values()) < 10_000
-    assert dict(rows_of(with_new_ids(rows.repartition(3), "new_id", 40, ["name"], at_most=3_000_000))) == numbered
+    expected = list(zip(sorted(map(str, range(5_000))), range(41, 5_041), strict=True))
+    assert_same_rows(numbered(rows, "new_id", ["name"], above=40), expected)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(numbered(rows.repartition(3), "new_id", ["name"], above=40), expected)

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loamlake.functions.times import moment
 from loamlake.operators import frames, history, live
+from loamlake.operators.readings import latest
 from loamlake.plans.feeds import queries as feeds
 from loamlake.plans.history import queries as history_queries
 from loamlake.plans.outliers import queries as outliers
 from loamlake.plans.series import queries as series
-from tests.building import DAY, readings, session_settings, summaries
+from tests.building import DAY, measured_work, plants, readings, session_settings, summaries
 
 
 @pytest.fixture
@@ -55,9 +57,31 @@ def test_a_day_of_the_crawled_archive_is_picked_by_the_scan(spark, small_snapsho
     assert re.search(r"PushedFilters: .*EqualTo\(partition_2,10\)", plan)
 
 
+@pytest.mark.parametrize("query", [history_queries.moisture_trend, history_queries.period_stats])
+def test_a_trend_scans_only_its_own_days(spark, small_snapshot, plan_of, query):
+    assert re.search(r"PushedFilters: .*EqualTo\(partition_1,04\)", plan_of(query(spark, small_snapshot), "formatted"))
+
+
+def test_newest_readings_take_one_scan_and_a_shuffle_that_follows_the_plants(spark, tmp_path):
+    times = F.timestamp_seconds(F.col("id")).cast("timestamp_ntz").alias("recording_taken")
+    spark.range(100_000, numPartitions=4).select("id", (F.col("id") % 50).alias("plant_id"), times).write.parquet(
+        path := str(tmp_path / "readings")
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured_work(spark) as work:
+        assert len(latest(spark.read.parquet(path), plants(spark, *range(50))).collect()) == 50
+    assert work["read"] < 101_000 and work["shuffled"] < 1_000
+
+
+def test_a_mass_of_tied_readings_stays_spread(spark):
+    ties = spark.range(80_000, numPartitions=16).withColumns({"plant_id": F.lit(1), "recording_taken": moment(DAY)})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = latest(ties, plants(spark, 1)).groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert sum(sizes) == 80_000 and max(sizes) <= 30_000
+
+
 def test_a_day_of_a_store_is_one_partition(spark, store, plan_of):
     store.copy_in(readings=readings(spark, [{}]))
-    store.archive.append(summaries(spark, [{}]))
+    store.archive.write(summaries(spark, [{}]))
     for report in (live.day_stats(store.fleet().readings, DAY), history.critical_on(store.archive.read(), DAY)):
         assert re.search(r"PartitionFilters: .*= 2026-03-10", plan_of(report, "formatted"))
 

@@ -1,15 +1,17 @@
 """Each stream is stopped after every delivery, and is made to repeat its last micro-batch as after a crash."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loamlake.jobs.archive import archive_closed_days
+from loamlake.session import side_by_side
 from loamlake.streaming import loading, views
 from loamlake.streaming.feed import Feed
 from loamlake.streaming.replay import replay
-from tests.building import DAY, at, day, plants, readings, responses
+from tests.building import DAY, at, day, measured_work, plants, readings, responses
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -17,12 +19,12 @@ from tests.comparing import assert_same_rows, rows_of
 class CrashingFeed(Feed):
     """Fails after a micro-batch's tables are written and before Spark has recorded the batch as done."""
 
-    def _start(self, stream, mode, handle):
+    def on_rows(self, stream, handle):
         def handle_and_crash(rows, batch):
             handle(rows, batch)
             raise SystemError("made-up crash")
 
-        return super()._start(stream, mode, handle_and_crash)
+        return super().on_rows(stream, handle_and_crash)
 
 
 @pytest.fixture
@@ -106,7 +108,55 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path, deliver):
     deliver(view.start, points(spark, (1, 0, 1), (2, 120, 1), (3, 181, 1)))
     assert view.table.read().count() == 3
     deliver(view.start, points(spark, (4, 60, 1)), crash=True)
-    assert_same_rows(view.table.read(), [(1, at(0), at(120), 3), (1, at(181), at(181), 1)])
+    assert_same_rows(view.table.read(), [(1, at(0), at(120), 3, DAY), (1, at(181), at(181), 1, DAY)])
+
+
+def test_a_session_moves_to_the_day_of_its_last_reading(spark, tmp_path):
+    view = views.ReportingSessions(spark, str(tmp_path))
+    for number, minute in enumerate((-30, 20, -90)):
+        view.update(points(spark, (number, minute, 1)), f"b{number}")
+    assert rows_of(view.table.read()) == [(1, at(-90), at(20), 3, DAY)]
+
+
+def test_a_day_is_summarised_when_it_closes_and_is_evicted_later(spark, tmp_path):
+    def view_on(offset: int) -> views.DailySummaries:
+        return views.DailySummaries(spark, str(tmp_path), lambda: plants(spark, 1), lambda: day(offset), keep_days=2)
+
+    def means_after(offset: int, *entries) -> list[tuple]:
+        view_on(offset).update(points(spark, *entries), f"b{offset}")
+        return rows_of(view_on(offset).table.read().select("avg_moisture"))
+
+    assert means_after(0, (1, 1, 10)) == []
+    assert means_after(1) == [(10.0,)]
+    assert means_after(2, (2, 2, 20)) == [(15.0,)]
+    assert means_after(3, (3, 3, 90)) == [(15.0,)]
+    assert not list((tmp_path / "measurements").rglob("*.parquet"))
+
+
+def test_the_rows_that_a_batch_reads_and_writes_do_not_grow_with_earlier_days(spark, tmp_path):
+    """Each of twenty batches brings a new day and new plants, and the same small amount of work."""
+
+    def costs_of(view: views.View) -> list[tuple[int, int]]:
+        costs = []
+        for number in range(20):
+            rows = [
+                {"id": 99 * number + n, "plant_id": 4 * number + n % 4, "recording_taken": at(600 + n, days=number)}
+                for n in range(12)
+            ]
+            arrived = readings(spark, [{**row, "moisture": 10, "temperature": 20} for row in rows]).coalesce(1)
+            with measured_work(spark) as work:
+                view.update(arrived, f"b{number}")
+            costs.append((work["read"], work["written"]))
+        return costs
+
+    kinds = {
+        views.LatestState: {"plants_per_bucket": 4},
+        views.HealthChanges: {"plants_per_bucket": 4},
+        views.DailySummaries: {"read_plants": lambda: plants(spark, *range(80))},
+    } | dict.fromkeys((views.DayStats, views.SustainedDryness, views.ReportingSessions), {})
+    runs = (partial(costs_of, kind(spark, str(tmp_path), **settings)) for kind, settings in kinds.items())
+    for kind, costs in zip(kinds, side_by_side(spark, *runs), strict=True):
+        assert costs[1][1] > 0 and costs[-1] == costs[1], kind.__name__
 
 
 def test_routing_follows_the_days_that_the_store_closes(spark, store, deliver):

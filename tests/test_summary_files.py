@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from loamlake.jobs import catalogue
 from loamlake.schemas import ARCHIVE_LINES, SUMMARY
@@ -44,6 +46,23 @@ def test_malformed_lines_are_quarantined_with_their_path(store, tmp_path):
     assert_same_rows(store.malformed_lines.read(), [(DAY, TODAYS_FILE, line) for line in malformed])
 
 
+def test_closed_quotes_inside_an_unquoted_field_are_text(spark, tmp_path):
+    write(tmp_path, TODAYS_FILE, '1,Rose "Peace" red,b,1.0,2.0,0,0', '2,Rose "Peace,b,1.0,2.0,0,0')
+    good = summary_files.good_rows(summary_files.scan(spark, str(tmp_path)))
+    assert rows_of(good.select("plant_id", "common_name")) == [(1, 'Rose "Peace" red')]
+
+
+def test_writing_a_day_again_replaces_its_one_file_unless_the_write_fails(spark, tmp_path):
+    files = summary_files.SummaryFiles(spark, str(tmp_path))
+    files.publish(summaries(spark, [{"plant_id": n, "summary_date": day(n % 3)} for n in range(6)]))
+    files.publish(summaries(spark, [{"plant_id": 7}]), days=[day(2)])
+    with pytest.raises(PySparkException):
+        files.publish(summaries(spark, [{}]).repartition(2).withColumn("plant_id", F.raise_error("made up").cast("long")))
+    assert_same_rows(files.read().select("summary_date", "plant_id"), [(DAY, 7), (day(1), 1), (day(1), 4)])
+    found = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("[!.]*") if path.is_file())
+    assert found == [f"2026/03/{number}/summary.csv" for number in (10, 11, 12)]
+
+
 def test_only_files_at_a_real_date_are_read(spark, tmp_path):
     strays = ["2026/02/30/summary.csv", "2026/3/9/summary.csv", f"{TODAYS_FILE}.bak", f"drafts/{TODAYS_FILE}"]
     strays += [f"{TODAYS_FILE}/old", f"../{TODAYS_FILE}", f"/{TODAYS_FILE}", f"./{TODAYS_FILE}", "2026", "", "x" * 300]
@@ -74,7 +93,7 @@ def test_an_export_can_be_read_back_and_scanned(spark, tmp_path):
     report = catalogue.export_day(summaries(spark, rows), DAY, str(tmp_path), first_day=DAY, today=day(1))
     assert report.require_success().figures["path"] == str(tmp_path / TODAYS_FILE)
     expected = [(1, ' a,"b"\\ ', "", None, 12345678.25, None, None), (None, "", "", None, None, None, None)]
-    assert_same_rows(summary_files.read_day(spark, str(tmp_path), DAY), expected)
+    assert_same_rows(summary_files.SummaryFiles(spark, str(tmp_path)).read().drop("summary_date"), expected)
     assert_same_rows(summary_files.good_rows(summary_files.scan(spark, str(tmp_path))).drop("summary_date"), expected)
 
 

@@ -1,15 +1,19 @@
-"""What the jobs rely on from a table: atomic, repeatable changes that never touch existing files."""
+"""What the jobs rely on from a table: repeatable changes, after which its folder holds exactly its rows."""
 
 from dataclasses import replace
-from datetime import timedelta
+from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loamlake.schemas import BIGINT, DATE, columns
-from loamlake.sources.table import ConcurrentChange, StreamBatch, Table
+from loamlake.session import side_by_side
+from loamlake.sources.files import escape_glob
+from loamlake.sources.scratch import scratch_tables
+from loamlake.sources.table import ConcurrentChange, Table
 from tests.building import DAY, day, frame
 from tests.comparing import assert_same_rows
 
@@ -18,74 +22,103 @@ SCHEMA = columns(day=DATE, id=BIGINT)
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "a table [x]"), SCHEMA, partition="day", id_columns=["id"])
+    return Table(spark, str(tmp_path / "a store's [x]" / "things"), SCHEMA, partition="day", id_columns=["id"])
 
 
 def rows(table: Table, *values):
     return frame(table.spark, SCHEMA, values)
 
 
-def test_an_unwritten_table_is_empty_and_an_empty_append_changes_nothing(table):
-    assert table.append(rows(table)) == 0
-    assert table.state().version == -1
+def assert_holds(table: Table, *expected):
+    """Both the table and a plain read of its folder give these rows."""
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.spark.read.parquet(escape_glob(table.path)).select(*SCHEMA.names), expected)
+
+
+def doubled(stored):
+    return stored.withColumn("id", F.col("id") * 2)
+
+
+def test_an_unwritten_table_is_empty_and_an_empty_write_adds_no_partition(table):
     assert (table.read().schema, table.read().count()) == (SCHEMA, 0)
+    assert table.write(rows(table)).rows == 0
+    assert (table.parts(), table.read().schema, table.read().count()) == ([], SCHEMA, 0)
 
 
 def test_a_table_can_be_opened_from_its_path_alone(table):
     with pytest.raises(FileNotFoundError):
         Table.open(table.spark, table.path)
-    table.append(rows(table, (DAY, 1), (None, 2)))
-    assert_same_rows(Table.open(table.spark, table.path).read(), [(DAY, 1), (None, 2)])
+    table.write(rows(table, (DAY, 1), (None, 2)))
+    opened = Table.open(table.spark, table.path)
+    assert_same_rows(opened.read(opened.parts()).select("day", "id"), [(DAY, 1), (None, 2)])
+
 
+def test_a_folder_with_files_of_others_is_never_taken_over(table):
+    Path(table.path).mkdir(parents=True)
+    Path(table.path, "theirs.txt").touch()
+    with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
+        table.replace(rows(table, (DAY, 1)))
+    assert Path(table.path, "theirs.txt").exists()
 
-def test_replacing_days_spares_other_days_and_earlier_readers(table):
-    table.append(rows(table, (DAY, 1), (DAY, 9), (day(1), 3)))
-    earlier = table.read()
-    table.replace_days(rows(table, (DAY, 4)))
-    assert_same_rows(table.read(), [(DAY, 4), (day(1), 3)])
-    assert earlier.count() == 3
+
+def test_replacing_days_spares_other_days_and_remembers_ids(table):
+    table.write(rows(table, (DAY, 1), (DAY, 9), (day(1), 3), (day(2), 5), (None, 6)))
+    table.replace(rows(table, (DAY, 4)), keys=[day(2), None])
+    assert_holds(table, (DAY, 4), (day(1), 3))
     assert table.highest("id") == 9
 
 
 def test_a_write_that_fails_is_never_seen(table):
-    table.append(rows(table, (DAY, 1)))
+    table.write(rows(table, (DAY, 1)), "a")
     checked_id = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("made-up failure"))
     with pytest.raises(PySparkException):
-        table.append(table.spark.range(8).select(F.lit(DAY).alias("day"), checked_id.alias("id")))
-    assert_same_rows(table.read(), [(DAY, 1)])
+        table.write(table.spark.range(8).select(F.lit(DAY).alias("day"), checked_id.alias("id")), "a", rebalance=False)
+    assert_holds(table, (DAY, 1))
+
 
+def test_a_replayed_batch_counts_once(table):
+    for batch in ("a0", "a0", "a1"):
+        table.write(rows(table, (DAY, 1), (day(1), 1)), batch)
+    for batch in ("a2", "a2"):
+        table.rewrite(doubled, [DAY], batch)
+    assert_holds(table, (DAY, 2), (DAY, 2), (day(1), 1), (day(1), 1))
 
-def test_a_replayed_micro_batch_is_skipped(table):
-    batches = [StreamBatch("a", 0), StreamBatch("a", 0), StreamBatch("a", 1), StreamBatch("b", 0)]
-    assert [table.append(rows(table, (DAY, 1)), batch) for batch in batches] == [1, 0, 1, 1]
 
+@pytest.mark.parametrize("stop_at", ["reserve_ids", "drop"])
+def test_a_rewrite_that_stops_after_its_write_is_undone_or_finished(table, monkeypatch, stop_at):
+    def stop(*_):
+        raise SystemError("made-up crash")
 
-def test_replacing_keys_updates_inserts_and_deletes(table):
-    table.append(rows(table, (DAY, 1), (DAY, 2), (day(1), 1)))
-    table.replace_keys(frame(table.spark, "id long", [(1,), (5,)]), rows(table, (DAY, 5)), days={DAY})
-    assert_same_rows(table.read(), [(DAY, 2), (DAY, 5), (day(1), 1)])
+    table.write(rows(table, (DAY, 1), (None, 2)))
+    with monkeypatch.context() as patch, pytest.raises(SystemError):
+        patch.setattr(Table, stop_at, stop)
+        table.rewrite(doubled, batch="a")
+    table.rewrite(doubled, batch="a")
+    assert_holds(table, (DAY, 2), (None, 4))
 
 
-def test_changes_to_different_folders_combine_and_to_the_same_one_conflict(table):
-    table.append(rows(table, (DAY, 1)))
-    seen = table.folders()
-    table.append(rows(table, (DAY, 2)))
-    table.commit(drop=seen)
+def test_changes_to_different_batches_combine_and_to_the_same_one_conflict(table):
+    table.write(rows(table, (DAY, 1)))
+    seen = table.parts()
+    table.write(rows(table, (DAY, 2)))
+    table.drop(seen)
     with pytest.raises(ConcurrentChange):
-        table.commit(table.stage(rows(table, (DAY, 1))), drop=seen)
-    assert_same_rows(table.read(), [(DAY, 2)])
+        table.swap(seen, rows(table, (DAY, 1)), "a")
+    assert_holds(table, (DAY, 2))
+
+
+def test_writers_at_the_same_time_lose_nothing(table):
+    side_by_side(table.spark, *(partial(table.write, rows(table, (DAY, n))) for n in range(12)))
+    assert_holds(table, *((DAY, n) for n in range(12)))
 
 
 def test_a_read_only_table_refuses_changes(table):
     with pytest.raises(PermissionError):
-        replace(table, read_only=True).append(rows(table, (DAY, 1)))
+        replace(table, read_only=True).write(rows(table, (DAY, 1)))
 
 
-def test_replaced_files_are_listed_for_retention_and_not_deleted(table):
-    table.append(rows(table, (DAY, 1), (day(1), 2)))
-    [outdated] = table.folders([DAY])
-    table.replace_days(rows(table, (DAY, 3)))
-    assert table.unused_paths(timedelta(hours=1)) == []
-    unused = table.unused_paths(timedelta(0))
-    assert unused == [f"{table.path}/{outdated}", f"{table.path}/_commits/000000000000.json"]
-    assert all(Path(path).exists() for path in unused)
+def test_scratch_tables_last_only_for_their_block(spark):
+    with scratch_tables(spark, "test") as stored:
+        [file] = stored(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).parents[1].exists()
