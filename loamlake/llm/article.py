@@ -34,7 +34,7 @@ def main_text(page: str, wrapper: Term | None) -> str:
 
 
 def _regions(root: Term) -> list[Term]:
-    """The page's marked articles if it has any, and otherwise the smallest box with most of the host's varying prose."""
+    """The page's marked articles, or else the smallest box with most of the host's varying prose."""
     main = next(_marked(root, MAIN), root)
     articles = list(_marked(main, ARTICLE))
     titled = [article for article in articles if any(term.tag == "h1" for term in article.terms())]
@@ -44,7 +44,8 @@ def _regions(root: Term) -> list[Term]:
         parts = [term for term in _parts(main) if _is_filled(term)]
         largest = max(parts, key=_varying_chars, default=None)
         has_own_prose = any(term.tag not in _CONTAINERS and _varying_chars(term) for term in parts)
-        if largest is None or has_own_prose or _varying_chars(largest) <= _DOMINANT_SHARE * sum(map(_varying_chars, parts)):
+        dominates = largest is not None and _varying_chars(largest) > _DOMINANT_SHARE * sum(map(_varying_chars, parts))
+        if has_own_prose or not dominates:
             return [main]
         if any(_has_title(term) for term in parts) and not _has_title(largest):
             return [term for term in parts if term is largest or _has_title(term)]

@@ -86,8 +86,8 @@ def _merged(expressions: DataFrame) -> DataFrame:
     def wrappers_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, Term]]:
         rows = (row for batch in small_batches(batches, _BATCH_BYTES, "wrapper") for row in batch.to_pylist())
         for (host, _), lane in groupby(rows, key=itemgetter("host", "lane")):
-            alike = ((from_json(row["wrapper"]) for row in same) for _, same in groupby(lane, key=itemgetter("pattern")))
-            wrapper = reduce(add, (reduce(generalise, same) for same in alike))
+            alike = (same for _, same in groupby(lane, key=itemgetter("pattern")))
+            wrapper = reduce(add, (reduce(generalise, (from_json(row["wrapper"]) for row in same)) for same in alike))
             yield host, str(wrapper), wrapper
 
     ordered = expressions.repartition("host", "lane").sortWithinPartitions("host", "lane", "pattern")

@@ -109,7 +109,8 @@ def _trained(network: Weights, encoded: DataFrame, rate: float) -> Weights:
             read += len(symbols)
         if read:
             values = np.concatenate([value.ravel() for value in copy.values()], dtype=np.float64)
-            yield pa.record_batch({"place": np.arange(len(values)), "value": values, "read": np.full(len(values), read)})
+            places = np.arange(len(values))
+            yield pa.record_batch({"place": places, "value": values, "read": np.full_like(places, read)})
 
     copies = encoded.mapInArrow(train_copy, "place long, value double, read long")
     mean = F.sum(F.col("value") * F.col("read")) / F.sum("read")

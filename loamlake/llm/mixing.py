@@ -114,7 +114,8 @@ def _integrated(schedules: DataFrame) -> DataFrame:
     given = F.transform(F.max("weights"), lambda weight: F.greatest(weight.cast("double"), F.lit(0.0)))
     schedules = schedules.where(F.size("weights") > 0).groupBy("source").agg(given.alias("weights"))
     weights = F.col("weights")
-    schedules = schedules.withColumn("weights", F.when(F.size(weights) > 1, weights).otherwise(F.concat(weights, weights)))
+    at_least_two = F.when(F.size(weights) > 1, weights).otherwise(F.concat(weights, weights))
+    schedules = schedules.withColumn("weights", at_least_two)
     segments = F.size(weights) - 1
     areas = F.aggregate(
         F.sequence(F.lit(1), segments),

@@ -23,7 +23,7 @@ QUALITY_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
 PIECE_MODEL = "piece_bpe_32k.model"
 
-# Weights at the start, the middle and the end of training. They average 5, 2 and 1: heavy sources fade, light ones grow.
+# Weights at the start, middle and end of training. They average 5, 2 and 1: heavy sources fade, light ones grow.
 CURRICULUM = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.5, 1.0, 1.5))
 MIX_BUDGET = 1.5
 MAX_REPEATS = 2

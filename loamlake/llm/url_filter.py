@@ -63,7 +63,7 @@ def _usable(rules: DataFrame) -> DataFrame:
 def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The `rule` and `verdict` of each address that a rule fits, found by looking up each domain above its host."""
     deepest = rules.select(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    parts = addresses.select("address", host_of(F.col("address")).alias("host"), path_of(F.col("address")).alias("path"))
+    parts = addresses.withColumns({"host": host_of(F.col("address")), "path": path_of(F.col("address"))})
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(deepest)))
     domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
     fitting = parts.withColumn("domain", F.explode(domains)).join(rules, "domain")

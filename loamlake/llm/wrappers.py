@@ -118,8 +118,8 @@ def _aligned(first: Sequence[Term], second: Sequence[Term], grow: bool) -> tuple
     if _labels(first) == _labels(second):
         return tuple([generalise(one, other, grow) for one, other in zip(first, second, strict=True)])
     first, second = _with_groups_of(second, first), _with_groups_of(first, second)
-    terms = []
-    for kind, start, stop, other_start, other_stop in SequenceMatcher(None, _labels(first), _labels(second)).get_opcodes():
+    terms, alignment = [], SequenceMatcher(None, _labels(first), _labels(second))
+    for kind, start, stop, other_start, other_stop in alignment.get_opcodes():
         ours, theirs = first[start:stop], second[other_start:other_stop]
         if kind == "equal":
             terms += _aligned(ours, theirs, grow)
@@ -140,7 +140,8 @@ def _with_repeats(terms: list[Term]) -> tuple[Term, ...]:
                 folded.append(terms[start])
                 start += 1
             else:
-                folded.append(_repeat([_generalise_all(terms[start + place : stop : length]) for place in range(length)]))
+                body = [_generalise_all(terms[start + place : stop : length]) for place in range(length)]
+                folded.append(_repeat(body))
                 start = stop
         terms = folded
     return tuple(terms)

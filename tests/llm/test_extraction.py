@@ -96,7 +96,7 @@ def test_each_hosts_wrapper_finds_its_articles(spark, monkeypatch, broadcast_byt
 
 def test_wrappers_do_not_depend_on_partitioning(spark):
     pages = frame(spark, PAGES, [(page_id, "http://one.example/", page) for page_id, _, page, _ in site_pages()])
-    assert rows_of(extraction.infer_wrappers(pages.coalesce(1))) == rows_of(extraction.infer_wrappers(pages.repartition(7)))
+    assert_same_rows(extraction.infer_wrappers(pages.coalesce(1)), extraction.infer_wrappers(pages.repartition(7)))
 
 
 def test_odd_rows(spark):

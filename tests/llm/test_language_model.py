@@ -45,7 +45,8 @@ def test_backpropagation_through_time():
     random = np.random.default_rng(1)
     inputs, targets = random.integers(SYMBOLS, size=(2, 7, 3), dtype=np.uint16)
     inputs[3, 1], state, is_real = END, random.normal(size=(3, 6)), random.random((7, 3)) < 0.9
-    assert_true_gradients(lambda trial: recurrent_network.loss_gradients(trial, state, inputs, targets, is_real), WEIGHTS)
+    window = state, inputs, targets, is_real
+    assert_true_gradients(lambda trial: recurrent_network.loss_gradients(trial, *window), WEIGHTS)
 
 
 def test_state_crosses_windows_but_not_texts():
@@ -60,7 +61,8 @@ def test_state_crosses_windows_but_not_texts():
 def test_counts_are_exact_for_odd_rows_however_few_words_tasks_hold(spark, lexicon_bytes):
     chance = random.Random(1)
     training = [(n, prose(chance, 40)) for n in range(40)] + [(None, None), (7, "É é\x0bA\xa0a a\0"), (7, "É é")] * 2
-    scored = training + [(50, ""), (51, " \r\n"), (52, "unseen unseen É"), (53, prose(chance, 30_000)), (54, "w" * 99_999)]
+    scored = training + [(50, ""), (51, " \r\n"), (52, "unseen unseen É")]
+    scored += [(53, prose(chance, 30_000)), (54, "w" * 99_999)]
     model = train_language_model(with_clashing_columns(documents(spark, training)), lexicon_bytes=lexicon_bytes)
     found = score_likelihood(with_clashing_columns(documents(spark, scored)), model)
 

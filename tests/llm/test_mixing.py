@@ -58,7 +58,8 @@ def test_odd_rows(spark):
     schedules = frame(spark, SCHEDULES, [(None, [1.0, None]), ("empty", [1.0]), ("negative", [-1.0]), ("other", None)])
     plan = plan_mix(with_clashing_columns(documents(spark, rows)), schedules, budget=3)
     expected = [(1, 0, 0, 0), (2, 0, 300_004, 0), (3, 2, 300_004, 4), (3, 2, 300_004, 4), (4, 2, 2, 0), (5, 1, 1, 0)]
-    assert_same_rows(plan.select("doc_id", "size", "source_size", "taken"), [*expected, (None, 300_000, 300_004, 600_000)])
+    expected += [(None, 300_000, 300_004, 600_000)]
+    assert_same_rows(plan.select("doc_id", "size", "source_size", "taken"), expected)
 
 
 def test_no_documents(spark):

@@ -72,7 +72,8 @@ def test_the_band_never_changes_a_verdict(pair, tenths):
 def test_sketches_heed_order_and_repetition_but_not_case_spacing_or_neighbours():
     chance = random.Random(1)
     first, second = prose(chance, 200), prose(chance, 200)
-    texts = [f"{first} {second}", f"\t{first.replace('a', 'A')}\n {second} ", f"{second} {first}", f"{first} {second} " * 2]
+    texts = [f"{first} {second}", f"\t{first.replace('a', 'A')}\n {second} ", f"{second} {first}"]
+    texts += [f"{first} {second} " * 2]
     keys = sketch_keys(*labelled_shingles(pa.array(texts), 5), sketches=400, samples=3)
     same, swapped, doubled = (keys[1:] == keys[0]).mean(axis=1)
     assert (same, swapped, doubled) == (1, pytest.approx(1 / 4, abs=0.08), pytest.approx(1 / 8, abs=0.06))

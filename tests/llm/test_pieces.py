@@ -15,7 +15,8 @@ from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "the", "\n", "\t", "\0", "\x07", "▁", "e\u0301", "ﬁ", "Ａ", "ｶﾞ", "㍿", "\xa0", "¨", "𝄞", "<s>", "42"]
+FRAGMENTS = [" ", "  ", "the", "\n", "\t", "\0", "\x07", "▁", "<s>", "42"]
+FRAGMENTS += ["e\u0301", "ﬁ", "Ａ", "ｶﾞ", "㍿", "\xa0", "¨", "𝄞"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
 
 
@@ -47,7 +48,8 @@ def test_ids_and_spans_equal_the_librarys(encoder, texts):
 
 
 def test_odd_rows_survive_a_round_trip(spark, model):
-    rows = [(1, None), (2, ""), (3, "  two  spaces "), (3, "  two  spaces "), (None, "𝄞\0\r\n"), (4, "lengthy é " * 400_000)]
+    rows = [(1, None), (2, ""), (3, "  two  spaces "), (3, "  two  spaces "), (None, "𝄞\0\r\n")]
+    rows += [(4, "lengthy é " * 400_000)]
     encoded = pieces.encode(with_clashing_columns(documents(spark, rows)), model)
     decoded = pieces.decode(encoded, model).select("doc_id", "decoded", F.try_element_at("ends", F.lit(-1)))
     assert_same_rows(decoded, [(doc_id, text or "", len((text or "").encode()) or None) for doc_id, text in rows])

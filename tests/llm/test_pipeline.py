@@ -38,7 +38,8 @@ def test_each_stages_decisions_take_effect(spark, medium_snapshot, tmp_path):
     assert 0.95 * distinct.count() < diverse.count() < distinct.count()
     assert mixed.count() == pytest.approx(1.5 * diverse.count(), rel=0.1)
 
-    in_order = [text for part in sorted(mixed.inputFiles()) for text in rows_of(spark.read.parquet(part).select("text"))]
+    parts = map(spark.read.parquet, sorted(mixed.inputFiles()))
+    in_order = [text for part in parts for text in rows_of(part.select("text"))]
     decoded = pieces.decode(encoded, pieces.load_model(queries.PIECE_MODEL))
     assert rows_of(decoded.orderBy("mix_part", "mix_row").select("decoded")) == in_order
 

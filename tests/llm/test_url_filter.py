@@ -41,9 +41,10 @@ def canonical(target: str) -> str:
 
 
 def test_the_longest_rule_decides_for_odd_urls(spark, rules):
-    addresses = [None, "", "example.com/en/", "://", "http://example.com", "http://EXAMPLE.com/en/a?b#c", "x://É.net/es/"]
-    addresses += ["http://a.www.example.com/en/", "http://notexample.com/en/", "http://example.com/EN/", "a://net/fr/\n"]
-    addresses += ["http://x.net:80/es/", "http://x.net?u=http://y.net/es/", f"http://{'a.' * 50_000}net/fr/", "a://b.net/es"]
+    addresses = [None, "", "example.com/en/", "://", "http://example.com", "http://EXAMPLE.com/en/a?b#c"]
+    addresses += ["http://a.www.example.com/en/", "http://notexample.com/en/", "http://example.com/EN/"]
+    addresses += ["http://x.net:80/es/", "http://x.net?u=http://y.net/es/", f"http://{'a.' * 50_000}net/fr/"]
+    addresses += ["x://É.net/es/", "a://net/fr/\n", "a://b.net/es"]
     rows = [(n or None, url, None) for n, url in enumerate(addresses)] * 2
     judged = judge_urls(with_clashing_columns(frame(spark, PAGES, [*rows, (99, "http://tie.org", "")])), rules)
     expected = [by_hand(page_id, url) for page_id, url, _ in rows]
@@ -96,4 +97,5 @@ def test_no_pages_and_no_rules(spark, rules):
 
 def test_the_query_matches_the_rules_applied_by_hand(spark, medium_snapshot):
     pages = rows_of(pq.read_table(f"{medium_snapshot}/pages.parquet", columns=["page_id", "url"]))
-    assert_same_rows(queries.url_verdicts(spark, medium_snapshot).drop("alias_rule"), [by_hand(*page) for page in pages])
+    judged = queries.url_verdicts(spark, medium_snapshot)
+    assert_same_rows(judged.drop("alias_rule"), [by_hand(*page) for page in pages])
