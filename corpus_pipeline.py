@@ -14,7 +14,8 @@ from loamlake.llm.exact_dedup import drop_exact_duplicates
 from loamlake.llm.mixing import cycled_schedules, mix_sources
 from loamlake.llm.near_dedup import drop_near_duplicates
 from loamlake.llm.quality import drop_low_quality
-from loamlake.session import materialize
+from loamlake.session import scratch_folder
+from loamlake.sources.files import escape_glob
 from loamlake.sources.scratch import scratch_tables
 
 
@@ -58,14 +59,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` of the snapshot in `sf_dir`."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents` of the snapshot in `sf_dir`.
+
+    The result is written to the new folder `output`, by default one in the shared folder. Nothing else stays behind.
+    """
+    docs, output = queries.read_table(spark, sf_dir, "documents"), output or scratch_folder(spark, "training-mix")
     *earlier, last = (stage for _, stage in STAGES)
     with scratch_tables(spark, "corpus-stages") as stored:
         for stage in earlier:
             docs = stored(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(escape_glob(output))
 
 
 def _place_in_files(docs: DataFrame) -> tuple[Column, Column]:
