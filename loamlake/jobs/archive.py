@@ -45,7 +45,8 @@ def archive_everything(store: Store, run_date: date) -> dict[str, Any]:
     summary = summarise_as_one_day(readings, store.plants.read(), run_date)
     paths, summary_rows = _publish(store, summary, dict.fromkeys(parts, run_date), fingerprint)
     store.readings.drop(parts)
-    return {"folder": paths[run_date].rpartition("/")[0], "summary_rows": summary_rows, "readings_purged": purged + count}
+    folder = paths[run_date].rpartition("/")[0]
+    return {"folder": folder, "summary_rows": summary_rows, "readings_purged": purged + count}
 
 
 @reported
@@ -107,7 +108,9 @@ def _covered(store: Store, records: list[Part]) -> dict[Part, str | None]:
     return {Part(row.reading_date, row.reading_batch): row.fingerprint for row in rows}
 
 
-def _publish(store: Store, summaries: DataFrame, days: Mapping[Part, date], fingerprint: str | None = None) -> Published:
+def _publish(
+    store: Store, summaries: DataFrame, days: Mapping[Part, date], fingerprint: str | None = None
+) -> Published:
     """Publish summaries and record which day each batch went into."""
     published = store.summaries.publish(summaries, set(days.values()))
     records = [dict(zip(ARCHIVED_BATCHES.names, (day, *part, fingerprint), strict=True)) for part, day in days.items()]

@@ -113,8 +113,8 @@ class _Received(NamedTuple):
 def _received(store: Store, batch: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> _Received:
     marked = join_matching_nulls(batch, _receipts_for(store, batch), _RECEIPT, "left").fillna(False, ["is_replay"])
     seen, above = Observation(), store.highest_id("readings")
-    parsed = batches.with_times(parse(marked.orderBy("arrival"))).observe(seen, F.count_if("is_replay").alias("replays"))
-    rows, count = number_as_sorted(parsed, "id", above)
+    parsed = batches.with_times(parse(marked.orderBy("arrival")))
+    rows, count = number_as_sorted(parsed.observe(seen, F.count_if("is_replay").alias("replays")), "id", above)
     return _Received(rows, range(above + 1, above + count + 1), seen.get["replays"] if count else 0)
 
 

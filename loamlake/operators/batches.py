@@ -41,7 +41,9 @@ def from_staged(staged: DataFrame) -> DataFrame:
 
 def from_documents(documents: DataFrame, arrival: Sequence[str], feed: str) -> DataFrame:
     """Answers of the endpoint as a batch, in order of the `arrival` columns."""
-    return documents.withColumns({"feed": F.lit(feed), "source_id": F.col("response_id"), "arrival": F.struct(*arrival)})
+    return documents.withColumns(
+        {"feed": F.lit(feed), "source_id": F.col("response_id"), "arrival": F.struct(*arrival)}
+    )
 
 
 def with_times(batch: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ class Dimension:
         return join_matching_nulls(rows, ids, self.natural_key, "left")
 
     def unseen(self, batch: DataFrame, stored: DataFrame, above_id: int) -> Counted:
-        """The `first_seen` rows whose key `stored` lacks. Unless they bring ids, they get the next ones in key order."""
+        """The `first_seen` rows whose key `stored` lacks. Unless they bring ids, they get new ones in key order."""
         stored_keys = stored.select(*self.natural_key).distinct()
         new = join_matching_nulls(self.first_seen(batch), stored_keys, self.natural_key, "left_anti")
         if self.has_own_ids:

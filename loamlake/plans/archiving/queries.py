@@ -110,8 +110,7 @@ def archive_publish(spark: SparkSession, folder: str, run_date: date = TODAY) ->
     )
     archive.archive_everything(store, run_date).require_success()
     catalogue.publish_corrections(store, corrections).require_success()
-    folders = F.translate(F.col("summary_date").cast("string"), "-", "/")
-    return store.summaries.read().select(F.concat(folders, F.lit(f"/{summary_files.FILE_NAME}")).alias("file_path"), "*")
+    return store.summaries.read().select(F.substring_index("_metadata.file_path", "/", -4).alias("file_path"), "*")
 
 
 def overnight_cycle(spark: SparkSession, folder: str, today: date = TODAY + timedelta(days=1)) -> DataFrame:

@@ -33,8 +33,8 @@ class Files:
         """The paths that match a glob pattern, in ascending order, each with the millisecond of its last change."""
         found = self._system.globStatus(self._new_path(f"{escape_glob(self._root)}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        statuses = (found[index] for index in range(len(found)))
-        return {"/".join(file.getPath().toString().split("/")[-depth:]): file.getModificationTime() for file in statuses}
+        files = (found[index] for index in range(len(found)))
+        return {"/".join(file.getPath().toString().split("/")[-depth:]): file.getModificationTime() for file in files}
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that must not exist yet."""

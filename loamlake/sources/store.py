@@ -161,7 +161,7 @@ class Store:
 
     @contextmanager
     def delivery(self, job: str, progress: Mapping[str, Any] | None = None) -> Iterator[str]:
-        """Give a batch name under which `job` appends to several tables, which either all keep the batch or all lose it.
+        """Give a batch name under which `job` appends to several tables, which all keep the batch or all lose it.
 
         The batch counts as unfinished until the block has ended, when `progress` is noted with the receipts. The
         job's next delivery first takes an unfinished batch back.

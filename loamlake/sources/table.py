@@ -99,7 +99,8 @@ class Table:
         if self.read_only:
             raise PermissionError(f"{self.path} was opened read-only")
         if not self.exists():
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.partition('.')[0]} LOCATION {_text(self._parent)}")
+            database = self.name.partition(".")[0]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(self._parent)}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toNullable().toDDL()}, {BATCH} STRING) "
                 f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self._folders)}) "
@@ -145,8 +146,8 @@ class Table:
             rows = rows.hint("rebalance", F.col(self.partition or self.schema.names[0]))
         seen = Observation()
         keys = F.collect_set(F.coalesce(self._key_text, F.lit(_NULL_PARTITION))).alias("_keys")
-        rows = rows.observe(seen, F.count("*").alias("_rows"), keys, *(F.max(id_).alias(id_) for id_ in self.id_columns))
-        rows.write.insertInto(self.name, overwrite=True)
+        highest = (F.max(column).alias(column) for column in self.id_columns)
+        rows.observe(seen, F.count("*").alias("_rows"), keys, *highest).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
         figures = seen.get
         self.reserve_ids({column: figures[column] for column in self.id_columns if figures[column] is not None})
@@ -198,7 +199,7 @@ class Table:
         return written
 
     def settle(self) -> str | None:
-        """Undo a swap that stopped before it had written all rows, or finish it. Returns the batch if it took effect."""
+        """Undo a swap that stopped before all rows were written, or finish it. Returns the batch if it took effect."""
         batch, outdated = self.notes().get(_SWAP) or (None, [])
         if outdated is None:
             self.note({_SWAP: None})

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -220,16 +220,16 @@ class DailySummaries(View):
             values.drop([part for part in values.parts() if part.key < first_kept])
 
     def close_days(self, before: date = date.max) -> None:
-        """Summarise the changed plants of all days before `before`. Call it at the end of a replay to close the rest."""
+        """Summarise the changed plants of all days before `before`. At the end of a replay, that closes the rest."""
         marks = [part for part in self._changed.parts() if part.key < before]
         if not marks:
             return
         days, values = {part.key for part in marks}, self._measurements
         touched = as_key_filter(self._changed.read(marks).distinct())
         affected = values.read(values.parts(days)).join(touched, list(PLANT_DAY), "left_semi")
-        summaries = summarise_days(affected, self.read_plants())
-        outdated = touched.withColumnRenamed("reading_date", "summary_date")
-        self.table.rewrite(lambda stored: stored.join(outdated, outdated.columns, "left_anti").unionByName(summaries), days)
+        fresh = summarise_days(affected, self.read_plants())
+        stale = touched.withColumnRenamed("reading_date", "summary_date")
+        self.table.rewrite(lambda stored: stored.join(stale, stale.columns, "left_anti").unionByName(fresh), days)
         self._changed.drop(marks)
 
     @property
@@ -250,7 +250,7 @@ class HealthChanges(PerPlantView):
         return self._table("health_changes", HEALTH_CHANGES)
 
     def update(self, readings: DataFrame, batch: str) -> None:
-        """Put the newest known reading of each plant in the touched buckets in front, and look for changes from there."""
+        """Put the touched buckets' newest known readings in front, and look for changes from there on."""
         newest = self._table("newest_readings", columns(MOISTURE_READING, bucket=BIGINT), "bucket")
         # The state is saved last, so a batch that it has taken in is complete.
         if newest.settle() == batch:

@@ -58,7 +58,8 @@ def test_a_rerun_over_the_same_readings_replaces_that_date_only(spark, store):
         named = fleet(spark, plants=[(1, name, name, None)]).plants
         store.copy_in(plants=named, readings=readings(spark, [{"moisture": 10, "temperature": 20}]))
         assert archive.archive_everything(store, DAY).require_success().figures["readings_purged"] == 1
-    assert_same_rows(store.summaries.read().select("summary_date", "common_name"), [(day(-1), "Plant 1"), (DAY, "Moss")])
+    names = store.summaries.read().select("summary_date", "common_name")
+    assert_same_rows(names, [(day(-1), "Plant 1"), (DAY, "Moss")])
 
 
 def test_awkward_names_survive_the_csv(spark, store):

@@ -131,7 +131,8 @@ def test_equal_ids_of_another_poll_or_feed_are_no_replay(spark, store):
 
 
 def test_a_replay_after_the_purge_changes_no_table(spark, store):
-    feeds = staged(spark, [{}, {"plant_id": None}]), responses(spark, [{"plant_id": 1, "recording_taken": "2026-03-10"}])
+    answers = responses(spark, [{"plant_id": 1, "recording_taken": "2026-03-10"}])
+    feeds = staged(spark, [{}, {"plant_id": None}]), answers
     first = night.run_night(store, *feeds, day(1)).require_success().figures
     assert (first["readings_loaded"], first["replays_skipped"], first["readings_purged"]) == (2, 0, 2)
     states = [(table.parts(), table.notes()) for table in store.tables().values()]

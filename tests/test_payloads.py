@@ -33,7 +33,8 @@ def test_reasons_to_reject(spark):
 def test_bare_non_numbers_count_as_null_but_not_inside_text(spark):
     body = '{"name": "\\": NaN", "plant_id": -1, "last_watered": NaN, "x": [Infinity], "temperature": -Infinity}'
     [row] = unpack(spark, [body])
-    assert (row.reason, row.common_name, row.plant_id, row.last_watered, row.temperature) == (None, '": NaN', -1, None, None)
+    assert (row.reason, row.common_name, row.plant_id) == (None, '": NaN', -1)
+    assert (row.last_watered, row.temperature) == (None, None)
 
 
 def test_error_text_is_given_only_for_strings(spark):

@@ -56,8 +56,9 @@ def test_writing_a_day_again_replaces_its_one_file_unless_the_write_fails(spark,
     files = summary_files.SummaryFiles(spark, str(tmp_path))
     files.publish(summaries(spark, [{"plant_id": n, "summary_date": day(n % 3)} for n in range(6)]))
     files.publish(summaries(spark, [{"plant_id": 7}]), days=[day(2)])
+    failing = F.raise_error("made-up failure").cast("long")
     with pytest.raises(PySparkException):
-        files.publish(summaries(spark, [{}]).repartition(2).withColumn("plant_id", F.raise_error("made up").cast("long")))
+        files.publish(summaries(spark, [{}]).repartition(2).withColumn("plant_id", failing))
     assert_same_rows(files.read().select("summary_date", "plant_id"), [(DAY, 7), (day(1), 1), (day(1), 4)])
     found = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("[!.]*") if path.is_file())
     assert found == [f"2026/03/{number}/summary.csv" for number in (10, 11, 12)]
