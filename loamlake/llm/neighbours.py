@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamlake.llm.arrays import list_array, matrix_array, offsets_of, rows_and_places
+from loamlake.llm.arrays import list_array, matrix_array, offsets_of
 from loamlake.llm.proximity_graph import NO_NODE, build_graph, search_graph
 from loamlake.session import materialize, shuffle_partitions
 
