@@ -23,7 +23,8 @@ from loamlake.llm.wrappers import Term, expression_of, from_json, generalise, to
 from loamlake.session import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
-# A wrapper of this many terms still adds up what they match, but takes in no new ones. A page brings its own.
+# A wrapper of this many terms still adds up what they match, but takes in no new ones. That loses no text, because a
+# page brings its own terms when it is read.
 _MAX_TERMS = 1000
 _LANES = 16
 _BATCH_BYTES = 4 << 20
@@ -80,20 +81,23 @@ def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _merged(expressions: DataFrame) -> DataFrame:
     """One expression per `host` and `lane`."""
 
-    def add(wrapper: Term, expression: Term) -> Term:
-        return generalise(wrapper, expression, grow=sum(1 for _ in wrapper.terms()) < _MAX_TERMS)
-
     def wrappers_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, Term]]:
         rows = (row for batch in small_batches(batches, _BATCH_BYTES, "wrapper") for row in batch.to_pylist())
         for (host, _), lane in groupby(rows, key=itemgetter("host", "lane")):
-            alike = (same for _, same in groupby(lane, key=itemgetter("pattern")))
-            wrapper = reduce(add, (reduce(generalise, (from_json(row["wrapper"]) for row in same)) for same in alike))
+            wrapper = expression_of([])
+            for _, alike in groupby(lane, key=itemgetter("pattern")):
+                wrapper = _extended(wrapper, reduce(generalise, (from_json(row["wrapper"]) for row in alike)))
             yield host, str(wrapper), wrapper
 
     ordered = expressions.repartition("host", "lane").sortWithinPartitions("host", "lane", "pattern")
     return ordered.mapInArrow(lambda batches: _as_batches(wrappers_of(batches)), _EXPRESSIONS)
 
 
+def _extended(wrapper: Term, expression: Term) -> Term:
+    grown = generalise(wrapper, expression) if wrapper.inside else expression
+    return grown if sum(1 for _ in grown.terms()) <= _MAX_TERMS else generalise(wrapper, expression, grow=False)
+
+
 def _as_batches(expressions: Iterable[tuple[str, str, Term]]) -> Iterator[pa.RecordBatch]:
     rows = ({"host": host, "pattern": pattern, "wrapper": to_json(term)} for host, pattern, term in expressions)
     while block := list(islice(rows, _HELD_EXPRESSIONS)):

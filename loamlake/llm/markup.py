@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 ARTICLE, MAIN, FURNITURE, PLAIN = "article", "main", "furniture", ""
 # Deeper elements become siblings, as they do in browsers.
-MAX_DEPTH = 96
+MAX_DEPTH = 64
 
 # HTML elements by their part in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -48,6 +48,8 @@ _MARKUP = re.compile(
         | [!?/][^>]*+(?:>|\Z))""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# No character has so large a number, and Python refuses to convert thousands of digits.
+_OVERLONG_NUMBER = re.compile(r"&#\d{20,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 
@@ -77,7 +79,7 @@ def tokenize(page: str) -> list[Token]:
     reader = _Reader()
     for text, closing, tag, attributes in _pieces(page):
         if text:
-            reader.add_text(html.unescape(text))
+            reader.add_text(html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text)
         if tag and tag not in _FRAME:
             reader.end(tag) if closing else reader.start(tag, attributes)
     return reader.finish()

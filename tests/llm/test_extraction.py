@@ -15,7 +15,7 @@ from loamlake.llm.markup import tokenize
 from loamlake.llm.wrappers import expression_of, from_json, generalise, to_json
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import PAGES, prose, with_clashing_columns
+from tests.llm.corpus import PAGES, prose, with_clashing_columns, words
 
 LAYOUTS = {
     "marked": (
@@ -68,6 +68,7 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<article><p>a <span class=ad>b <span>c</span> d</span>e<pre><i class=comment>f", "a e\n\nf"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         ("plain text", "plain text"),
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="overlong number"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
 )
@@ -107,6 +108,15 @@ def test_odd_rows(spark):
     assert_same_rows(extraction.extract_main_text(pages), [(n, url, text, len(text)) for n, url, _, text in rows])
 
 
+def test_a_sprawling_page_is_read_whole_but_does_not_swell_its_hosts_wrapper(spark):
+    names = words(random.Random(2), 3000)
+    sprawl = "".join(f"<p class={name}>{name}" for name in names)
+    pages = frame(spark, PAGES, [(1, "http://a/", f"<article>{sprawl}"), (2, "http://a/", "<article><p>x")])
+    wrappers = extraction.infer_wrappers(pages)
+    assert wrappers.first().pattern == "<article><p>#literal</p></article>"
+    assert_same_rows(extraction.extract_main_text(pages, wrappers).select("text"), [("\n\n".join(names),), ("x",)])
+
+
 def test_no_pages(spark):
     assert extraction.extract_main_text(frame(spark, PAGES, [])).isEmpty()
 
