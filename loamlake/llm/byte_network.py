@@ -23,6 +23,7 @@ _CHUNKS_PER_STEP = 32
 _CHUNKS_PER_PASS = 16
 _RATE = 0.01
 _DROPOUT = 0.1
+_CUT_SHARE = 0.15
 
 
 class Chunks:
@@ -71,7 +72,7 @@ def fit(chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int,
     optimiser = Adam(weights)
     for step in range(steps):
         texts = random.integers(len(labels), size=_CHUNKS_PER_STEP)
-        drawn = chunks[random.integers(offsets[texts], offsets[texts + 1])]
+        drawn = _some_cut_short(chunks[random.integers(offsets[texts], offsets[texts + 1])], random)
         dropout = (random.random((len(texts), _FILTERS)) > _DROPOUT) / np.float32(1 - _DROPOUT)
         optimiser.step(loss_gradients(weights, drawn, labels[texts], dropout)[1], _RATE * (1 - step / steps))
     return weights
@@ -120,6 +121,12 @@ def loss_gradients(
     }
 
 
+def _some_cut_short(chunks: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Short texts are rare among the labels, and without more of them the network takes brevity for monotony."""
+    lengths = CHUNK_BYTES ** np.minimum(random.random((len(chunks), 1)) / _CUT_SHARE, 1)
+    return np.where(np.arange(CHUNK_BYTES) < lengths, chunks, PADDING)
+
+
 def _windows(chunks: np.ndarray) -> np.ndarray:
     """The bytes under a filter, by position and then by chunk, so that pooling runs over contiguous memory."""
     return np.lib.stride_tricks.sliding_window_view(chunks, FILTER_BYTES, axis=1).transpose(1, 0, 2)
