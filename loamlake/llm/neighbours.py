@@ -31,7 +31,7 @@ class GraphIndex:
 
 
 def build_index(
-    embeddings: DataFrame, shard_rows: int = 10_000, degree: int = 24, beam: int = 48, relaxation: float = 1.2
+    embeddings: DataFrame, shard_rows: int = 10_000, degree: int = 32, beam: int = 48, relaxation: float = 1.2
 ) -> GraphIndex:
     """Index every usable row of `embeddings` (`vec_id`, `embedding`).
 

@@ -32,7 +32,7 @@ def test_pruning_drops_a_covered_neighbour_unless_it_is_relaxed():
     assert robust_prune(points, np.array([0]), candidates, 4, relaxation=1.2).tolist() == [[1, 3, 4, NO_NODE]]
 
 
-@pytest.mark.parametrize("shape", ["even", "uneven lengths", "dense clump", "clusters"])
+@pytest.mark.parametrize("shape", ["even", "uneven lengths", "dense clump", "clusters", "off centre"])
 def test_a_graph_finds_nine_in_ten_true_neighbours(shape):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 64))
@@ -42,8 +42,10 @@ def test_a_graph_finds_nine_in_ten_true_neighbours(shape):
         vectors[::3] = vectors[0] + 0.05 * vectors[::3]
     elif shape == "clusters":
         vectors = random.normal(size=(100, 64))[random.integers(100, size=3000)] + 0.2 * vectors
+    elif shape == "off centre":
+        vectors += 3
     wanted = vectors[::20]
-    found = search_graph(build_graph(vectors, degree=24, beam=48, relaxation=1.2), vectors, wanted, beam=128)
+    found = search_graph(build_graph(vectors, degree=32, beam=48, relaxation=1.2), vectors, wanted, beam=128)
     truth = np.argsort(-wanted @ vectors.T, axis=1)
     assert np.mean([np.isin(best[:20], reached[:20]) for best, reached in zip(truth, found, strict=True)]) >= 0.9
 
