@@ -31,7 +31,7 @@ def archive_everything(store: Store, run_date: date) -> dict[str, Any]:
     any it does nothing.
     """
     earlier = _covered(store, store.archived_batches.parts([run_date]))
-    is_unpurged = bool(earlier) and earlier.keys() <= set(store.readings.parts())
+    is_unpurged = any(earlier.values()) and earlier.keys() <= set(store.readings.parts())
     purged = 0 if is_unpurged else _purge(store, awaiting_purge(store))
 
     parts = store.finished_parts(store.readings)

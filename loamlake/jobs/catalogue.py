@@ -1,6 +1,7 @@
 """Keep the typed archive in step with the summary files, and hand days out as files again."""
 
 import hashlib
+from collections.abc import Collection
 from datetime import date
 from typing import Any
 
@@ -30,7 +31,7 @@ def catalogue_files(store: Store, root: str) -> dict[str, Any]:
 def catalogue_summaries(store: Store) -> dict[str, Any]:
     """Copy the summaries that the archive jobs have published since the last run into the archive."""
     changed = _changed_files(store, store.summaries.root)
-    return _catalogue(store, store.summaries.root, changed, store.summaries.read(changed))
+    return _catalogue(store, store.summaries.root, changed, store.summaries.read(changed), emptied=changed)
 
 
 @reported
@@ -67,11 +68,14 @@ def _changed_files(store: Store, root: str) -> dict[date, int]:
     return {day: changed_at for day, changed_at in found.items() if notes.get(_note(root, day)) != changed_at}
 
 
-def _catalogue(store: Store, root: str, changed: dict[date, int], rows: DataFrame) -> dict[str, Any]:
+def _catalogue(
+    store: Store, root: str, changed: dict[date, int], rows: DataFrame, emptied: Collection[date] = ()
+) -> dict[str, Any]:
+    """Replace the days of `rows`, and also the days `emptied` if they have none."""
     if not changed:
         return {"added": [], "replaced": [], "summary_rows": 0}
     before = {part.key for part in store.archive.parts()}
-    count, days = store.archive.replace(rows, keys=())
+    count, days = store.archive.replace(rows, emptied)
     store.archive.note({_note(root, day): changed_at for day, changed_at in changed.items()})
     return {"added": sorted(days - before), "replaced": sorted(days & before), "summary_rows": count}
 

@@ -2,7 +2,7 @@
 
 Every row that a feed delivers leaves a receipt, which outlives the purge of its reading. So a batch that failed
 half-way, or that is delivered twice, is simply loaded again. Only one ingest may run against a store at a time,
-because it gives out the new ids; of two that overlap, the earlier one fails and is taken back.
+because it gives out the new ids. One that notices another fails, and takes its rows back.
 """
 
 import logging
@@ -80,8 +80,6 @@ def sync_dimensions(store: Store, batch: DataFrame, dimensions: Sequence[Dimensi
     def unseen(dimension: Dimension) -> Counted:
         return dimension.unseen(batch, tables[dimension.table].read(), store.highest_id(dimension.table))
 
-    for dimension in dimensions:
-        tables[dimension.table].settle()
     found = side_by_side(store.spark, *(partial(unseen, dimension) for dimension in dimensions))
     inserted = {}
     for dimension, (rows, count) in zip(dimensions, found, strict=True):

@@ -69,6 +69,8 @@ def compact(table: Table, parts: list[Part], file_bytes: int = TARGET_FILE_BYTES
 def _compact_free_parts(store: Store, names: list[str], file_bytes: int) -> dict[str, dict[str, int]]:
     # An archive run that stopped knows these batches by name, so they must stay as they are until it has purged them.
     reserved, tables = set(awaiting_purge(store)), store.tables()
+    for name in names:
+        tables[name].settle()
     free = {name: [part for part in store.finished_parts(tables[name]) if part not in reserved] for name in names}
     return {name: compact(tables[name], parts, file_bytes) for name, parts in free.items()}
 

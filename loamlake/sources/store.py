@@ -167,21 +167,24 @@ class Store:
         job's next delivery first takes an unfinished batch back.
         """
         note, batch = _UNFINISHED + job, new_batch()
-        if unfinished := self.receipts.notes().get(note):
-            self._take_back(unfinished)
-        self.receipts.note({note: batch})
+        unfinished = self.receipts.notes().get(note, [])
+        self.receipts.note({note: [*unfinished, batch]})
+        for earlier in unfinished:
+            self._take_back(earlier)
+        if unfinished:
+            self.receipts.note({note: [batch]})
         yield batch
-        if self.receipts.notes()[note] != batch:
+        if self.receipts.notes()[note] != [batch]:
             self._take_back(batch)
             raise ConcurrentChange(f"another {job} has started on this store")
-        self.receipts.note({note: None, **(progress or {})})
+        self.receipts.note({note: [], **(progress or {})})
 
     def finished_parts(self, table: Table) -> list[Part]:
         """The partitions that will not be taken back, which are the only ones that may be archived or merged."""
-        table.settle()
         parts = table.parts()
-        unfinished = {batch for name, batch in self.receipts.notes().items() if name.startswith(_UNFINISHED)}
-        return [part for part in parts if part.batch not in unfinished]
+        surplus, notes = table.surplus(parts), self.receipts.notes()
+        unfinished = {batch for name in notes if name.startswith(_UNFINISHED) for batch in notes[name]}
+        return [part for part in parts if part.batch not in unfinished and part not in surplus]
 
     def _take_back(self, batch: str) -> None:
         for name in DELIVERED_TABLES:

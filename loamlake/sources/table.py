@@ -199,15 +199,20 @@ class Table:
         return written
 
     def settle(self) -> str | None:
-        """Undo a swap that stopped before all rows were written, or finish it. Returns the batch if it took effect."""
+        """Undo a swap that stopped before all rows were written, or finish it. Returns the batch if it took effect.
+
+        Only the one job that swaps this table's partitions may call this, since a running swap looks the same.
+        """
+        batch, outdated = self.notes().get(_SWAP) or (None, [])
+        self.drop(self.surplus(self.parts()) if batch else [])
+        return None if outdated is None else batch
+
+    def surplus(self, parts: Collection[Part]) -> set[Part]:
+        """Those of `parts` whose rows the table holds twice, because a swap is under way or has stopped."""
         batch, outdated = self.notes().get(_SWAP) or (None, [])
         if outdated is None:
-            self.note({_SWAP: None})
-            self.drop_batch(batch)
-            return None
-        if outdated:
-            self.drop({Part(self._key(key), name) for key, name in outdated}.intersection(self.parts()))
-        return batch
+            return {part for part in parts if part.batch == batch}
+        return {Part(self._key(key), name) for key, name in outdated}.intersection(parts)
 
     def notes(self) -> dict[str, Any]:
         """What the jobs have noted in the table's properties."""

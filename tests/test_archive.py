@@ -167,6 +167,22 @@ def test_compaction_keeps_the_old_files_if_rows_go_missing(store, monkeypatch):
     assert ids(store.readings) == {1, 2}
 
 
+@pytest.mark.parametrize("stop_at", ["reserve_ids", "drop"])
+def test_readings_count_once_after_a_compaction_that_stopped(store, monkeypatch, stop_at):
+    def stop(*_):
+        raise SystemError("made-up crash")
+
+    arrive(store, (1, -1, 10))
+    arrive(store, (2, -1, 20))
+    with monkeypatch.context() as patch, pytest.raises(SystemError):
+        patch.setattr(Table, stop_at, stop)
+        maintenance.compact(store.readings, store.readings.parts())
+    assert store.readings.read().count() == 4
+    assert archive.archive_closed_days(store, DAY).require_success().figures["readings_purged"] == 2
+    maintenance.compact_readings(store).require_success()
+    assert ids(store.readings) == set()
+
+
 def test_compacting_a_snapshot_changes_its_files_and_not_its_rows(spark, small_snapshot):
     days = reading_compaction(spark, small_snapshot)
     statement = """

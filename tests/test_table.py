@@ -92,7 +92,8 @@ def test_a_rewrite_that_stops_after_its_write_is_undone_or_finished(table, monke
     table.write(rows(table, (DAY, 1), (None, 2)))
     with monkeypatch.context() as patch, pytest.raises(SystemError):
         patch.setattr(Table, stop_at, stop)
-        table.rewrite(doubled, batch="a")
+        table.swap(table.parts(), doubled(table.read()), "a")
+    assert table.read().count() == 4
     table.rewrite(doubled, batch="a")
     assert_holds(table, (DAY, 2), (None, 4))
 
