@@ -21,11 +21,11 @@ _NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "ISC": ["the ISC License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL, version 2", "the GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL, version 3", "the GPLv3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPLv3"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
     "CC0-1.0": ["CC0 1.0"],
     "Unlicense": ["the Unlicense"],
 }
@@ -82,7 +82,7 @@ _PASSAGES = {
 
 def standard_templates() -> list[Template]:
     """One-line notices, SPDX tags and granting passages of widely used licences."""
-    names = dict(_NAMES)
+    names = _NAMES | {f"{key}-or-later": [f"{name} or later" for name in _NAMES[key]] for key in _NAMES if "GPL" in key}
     for code in _COMMONS:
         spelled_out = "-".join(_CONDITIONS[condition] for condition in code.split("-"))
         for version in _COMMONS_VERSIONS:

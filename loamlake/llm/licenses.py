@@ -39,7 +39,7 @@ _SPELLINGS = {"licence": "license", "licenced": "licensed", "isn't": "not", "are
 _WORD = re.compile(r"(?m:^[ \t*#/]*\d\.(?= ))|(\d+(?:\.\d+)*|[^\W\d_]+(?:'t)?)")
 _MAX_GAP_WORDS = 8
 _WINNING_SHARE = 0.5
-_LEAST_COVERAGE = 0.8
+_LEAST_COVERAGE = 0.75
 _WORDS_PER_FREE_CHANGE = 12
 _REMEMBERED_BLOCKS = 4096
 _FINDINGS = pa.list_(
@@ -183,6 +183,8 @@ def _compared(license_id: str, wanted: list[str], block: Sequence[str], saved: i
         return None
     added = [word for run, following in pairwise(runs) for word in near[run.b + run.size : following.b]]
     changes = [word for word in missing + added if word not in _FILLERS]
+    if 2 * len(changes) > len(wanted):
+        return None
     is_decisive = any(word in _DECISIVE_WORDS or word[0].isdigit() for word in changes)
     if is_decisive or len(changes) > len(wanted) // _WORDS_PER_FREE_CHANGE:
         wording = ALTERED

@@ -38,6 +38,8 @@ def test_compression_ranks_the_right_template_first(scanner):
     ("text", "expected"),
     [
         ("Released under the terms of the MIT licence", ("MIT", VARIANT, [], ["of", "terms", "the"])),
+        ("Licensed under GPLv3 or later", ("GPL-3.0-or-later", VARIANT, ["the"], [])),
+        ("Licensed under the Apache License, Version 1.1", ("Apache-2.0", ALTERED, ["2"], [])),
         ("This is not licensed under the MIT License.", ("MIT", ALTERED, [], [])),
         ("Ready or not. Licensed under the MIT License.", ("MIT", EXACT, [], [])),
         (MIT_GRANT.replace("any person", "anyone"), ("MIT", VARIANT, ["any", "person"], ["anyone"])),
