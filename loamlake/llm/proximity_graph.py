@@ -13,7 +13,9 @@ NO_NODE = -1
 _ENTRY_NODES = 32
 _EXPANDED_PER_STEP = 4
 _LOCKSTEP = 64
-_SMALLEST_NORM = 1e-3
+# Lengths count as at most so many times above or below the median. That keeps a few long vectors from covering all
+# other neighbours in the build, and keeps freak vectors within single precision in a search.
+_BUILD_RANGE, _SEARCH_RANGE = 2.0, 1e15
 
 
 def build_graph(vectors: np.ndarray, degree: int, beam: int, relaxation: float) -> np.ndarray:
@@ -25,9 +27,8 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, relaxation: float)
     Distances are taken after inversion in the unit sphere (Zhou et al., 2019). That leaves vectors of one length as
     they are, and otherwise moves the long ones, which win inner products, to the well-connected centre.
     """
-    vectors = vectors / np.abs(vectors).max()
-    squares = np.einsum("nd,nd->n", vectors, vectors)
-    points = (vectors / np.maximum(squares, _SMALLEST_NORM**2)[:, None]).astype(np.float32)
+    directions, lengths = _polar(vectors, _BUILD_RANGE)
+    points = directions / lengths
     # With this added to it, the largest inner product marks the smallest distance.
     handicaps = -0.5 * np.einsum("nd,nd->n", points, points)
     graph = np.full((len(points), 2 * degree), NO_NODE, np.int32)
@@ -44,8 +45,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, relaxation: float)
 
 def search_graph(graph: np.ndarray, vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
     """For each query, the `beam` nodes of largest inner product that a beam search reaches, best first."""
-    points = (vectors / np.abs(vectors).max()).astype(np.float32)
-    queries = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
+    points, (queries, _) = np.multiply(*_polar(vectors, _SEARCH_RANGE)), _polar(queries, _SEARCH_RANGE)
     handicaps = np.zeros(len(points), np.float32)
     groups = np.split(queries, range(_LOCKSTEP, len(queries), _LOCKSTEP))
     return np.concatenate([_beam_search(graph, points, handicaps, group, beam) for group in groups])
@@ -76,6 +76,13 @@ def robust_prune(
     return chosen
 
 
+def _polar(vectors: np.ndarray, widest: float) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors' directions, and their lengths relative to the median."""
+    lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0.0)
+    relative = np.clip(lengths / np.median(lengths), 1 / widest, widest)
+    return (vectors / lengths).astype(np.float32), relative.astype(np.float32)
+
+
 def _beam_search(
     graph: np.ndarray, points: np.ndarray, handicaps: np.ndarray, queries: np.ndarray, beam: int
 ) -> np.ndarray:

@@ -32,7 +32,7 @@ def test_pruning_drops_a_covered_neighbour_unless_it_is_relaxed():
     assert robust_prune(points, np.array([0]), candidates, 4, relaxation=1.2).tolist() == [[1, 3, 4, NO_NODE]]
 
 
-@pytest.mark.parametrize("shape", ["even", "uneven lengths", "dense clump", "clusters", "off centre"])
+@pytest.mark.parametrize("shape", ["even", "uneven lengths", "dense clump", "clusters", "off centre", "freaks"])
 def test_a_graph_finds_nine_in_ten_true_neighbours(shape):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 64))
@@ -44,6 +44,8 @@ def test_a_graph_finds_nine_in_ten_true_neighbours(shape):
         vectors = random.normal(size=(100, 64))[random.integers(100, size=3000)] + 0.2 * vectors
     elif shape == "off centre":
         vectors += 3
+    elif shape == "freaks":
+        vectors[:4] *= [[1e35], [1e9], [1e-9], [1e-35]]
     wanted = vectors[::20]
     found = search_graph(build_graph(vectors, degree=32, beam=48, relaxation=1.2), vectors, wanted, beam=128)
     truth = np.argsort(-wanted @ vectors.T, axis=1)
