@@ -5,10 +5,11 @@ something new.
 
 1. Identical texts become one node, and nodes that share no bucket take no further part.
 2. Every other text travels to one home, that of the smallest node in its buckets. Most groups are settled there. An
-   oversized home is cut into blocks in two independent ways, whose overlaps connect a large group in linear time.
+   oversized home is cut into blocks in two independent ways, and its most typical text visits every block of one cut.
+   That connects a large group in linear time.
 3. A bucket is still open if it holds several classes that have not all met. Blocks of its smaller classes then meet
-   all its other blocks, so no link is lost. An oversized bucket first sheds the texts that provably cannot link to
-   another class, such as those that only share a common passage.
+   all its other blocks, so no link is lost. The texts of oversized buckets are first regrouped by their rarest
+   shingles. Similar texts must share one of those, while texts that only share a common passage part ways.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamlake.llm.alignment import merged_classes
@@ -32,6 +33,7 @@ from loamlake.sources.scratch import Stored, scratch_tables
 
 # Two independent 64-bit hashes identify a text.
 _FINGERPRINT = ["text_hash", "text_check"]
+_MEMBER = ["bucket", "node", "shingles", "label", "met_at"]
 _BATCH_BYTES = 1 << 19
 # A short text counts as this long, which bounds the number of texts in a block.
 _LEAST_WEIGHT = 256
@@ -69,7 +71,8 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     with scratch_tables(documents.sparkSession, "near-duplicates") as stored:
         rows = stored(_sketched(texts, likeness).withColumn("row", F.monotonically_increasing_id()))
         sketch = [F.first(name).alias(name) for name in ("shingles", "buckets")]
-        nodes = stored(rows.groupBy(*_FINGERPRINT).agg(F.min("row").alias("node"), *sketch))
+        identical = rows.groupBy(*_FINGERPRINT)
+        nodes = stored(identical.agg(F.min("row").alias("node"), F.count("*").alias("copies"), *sketch))
         classes = _Search(likeness, stored).classes(nodes, texts)
         labels = nodes.join(classes, "node", "left").select(*_FINGERPRINT, F.coalesce("label", "node").alias("label"))
         labelled = stored(rows.join(labels, _FINGERPRINT).select("doc_id", "text_hash", "row", "label"))
@@ -112,10 +115,8 @@ class _Search:
         """The `label` of each `node` that shares a bucket."""
         members = self._members_of_shared_buckets(nodes)
         candidates = self._texts_with_homes(members, nodes, texts)
-        cuts = [F.xxhash64("home", F.lit(cut), _block(F.col("blocks"), cut)) for cut in (0, 1)]
-        meetings = F.when(F.col("blocks") > 1, F.array(*cuts)).otherwise(F.array("home"))
         alone = candidates.withColumn("label", F.col("node"))
-        merges = self._verified(alone.withColumn("meeting", F.explode(meetings)))
+        merges = self._verified(alone.withColumn("meeting", F.explode(_meetings_at_home())))
 
         # Texts have met if they had the same home and it was not cut.
         met_at = F.when(F.col("blocks") > 1, F.bitwise_not("node")).otherwise(F.col("home")).alias("met_at")
@@ -124,16 +125,18 @@ class _Search:
         return _relabelled(classes.select("node", "label"), self._verified(seats))
 
     def _members_of_shared_buckets(self, nodes: DataFrame) -> DataFrame:
-        members = nodes.select("node", "shingles", F.explode("buckets").alias("bucket"))
+        members = nodes.select("node", "shingles", "copies", F.explode("buckets").alias("bucket"))
         buckets = members.groupBy("bucket").agg(F.min("node").alias("smallest"), F.count("*").alias("nodes"))
-        return self.stored(members.join(self.stored(buckets.where(F.col("nodes") > 1).drop("nodes")), "bucket"))
+        return self.stored(members.join(self.stored(buckets.where(F.col("nodes") > 1)), "bucket"))
 
     def _texts_with_homes(self, members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        """One row per node of `members`, with its `text`, its `home` and the number of that home's `blocks`."""
-        homes = self.stored(members.groupBy("node", "shingles").agg(F.min("smallest").alias("home")))
-        sizes = self.stored(homes.groupBy("home").agg(self._blocks_for(_total_weight()).alias("blocks")))
-        wanted = homes.join(sizes, "home").join(nodes.select("node", *_FINGERPRINT), "node").drop("shingles")
-        found = texts.join(as_key_filter(wanted), _FINGERPRINT).select("node", "home", "blocks", "text")
+        """One row per node of `members`, with its `text`, its `home`, and that home's `blocks` and `centre`."""
+        homes = members.groupBy("node", "shingles", "copies")
+        homes = self.stored(homes.agg(F.min("smallest").alias("home"), F.sum("nodes").alias("company")))
+        centre = F.max_by("node", F.struct("company", "copies")).alias("centre")
+        sizes = self.stored(homes.groupBy("home").agg(self._blocks_for(_total_weight()).alias("blocks"), centre))
+        wanted = homes.select("node", "home").join(sizes, "home").join(nodes.select("node", *_FINGERPRINT), "node")
+        found = texts.join(as_key_filter(wanted), _FINGERPRINT).select("node", "home", "blocks", "centre", "text")
         return self.stored(found.dropDuplicates(["node"]))
 
     def _seats_in_open_buckets(self, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -142,8 +145,8 @@ class _Search:
         minor, blocks = F.col("minor_blocks"), F.col("minor_blocks") + F.col("major_blocks")
         crowded = members.where(blocks > 2)
         if not crowded.isEmpty():
-            hopeful = crowded.join(self._hopeful(crowded, texts), "node", "left_semi")
-            members = self._in_open_buckets(members.where(blocks <= 2).unionByName(hopeful))
+            roomy = members.where(blocks <= 2).select(*_MEMBER)
+            members = self._in_open_buckets(roomy.union(self._by_rare_shingles(crowded, texts)))
 
         in_major = F.col("label") == F.col("major_label")
         own = F.when(in_major, minor + _block(F.col("major_blocks"))).otherwise(_block(minor))
@@ -157,9 +160,10 @@ class _Search:
 
         Of buckets with the same members, one stands for all.
         """
-        members = self.stored(members.select("bucket", "node", "shingles", "label", "met_at"))
+        members = self.stored(members.select(*_MEMBER))
         classes = members.groupBy("bucket", "label").agg(
             _total_weight().alias("weight"),
+            F.min("shingles").alias("shortest"),
             F.min("met_at").alias("first_place"),
             F.max("met_at").alias("last_place"),
             F.bit_xor(F.xxhash64("node")).alias("roll"),
@@ -168,14 +172,35 @@ class _Search:
             F.max_by("label", "weight").alias("major_label"),
             self._blocks_for(F.max("weight")).alias("major_blocks"),
             self._blocks_for(F.sum("weight") - F.max("weight")).alias("minor_blocks"),
+            F.min("shortest").alias("shortest"),
             (F.min("first_place") == F.max("last_place")).alias("all_met"),
             F.bit_xor("roll").alias("roll"),
         )
         still_open = buckets.where((F.col("minor_blocks") > 0) & ~F.col("all_met")).dropDuplicates(["roll"])
         return self.stored(members.join(self.stored(still_open.drop("all_met", "roll")), "bucket"))
 
-    def _hopeful(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The nodes of which enough shingles occur in other classes. Any link to another class needs that many."""
+    def _by_rare_shingles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The same texts in one bucket for each of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006).
+
+        If two texts are linked, the rarest shingle that they share is followed in both by all their other matches.
+        A text with too many shingles that only its own class holds cannot be linked, and is never looked up.
+        """
+        similarity, size = self.likeness.similarity, F.col("shingles")
+        needed = similarity * F.greatest(size, (size + F.min("shortest")) / (1 + similarity)) - 1e-9
+        contested = self.stored(members.groupBy(*_MEMBER[1:]).agg(needed.alias("needed")))
+        census = self._shingles_of(contested, texts).groupBy("shingle")
+        crosses = (F.min("label") < F.max("label")).alias("crosses")
+        census = self.stored(census.agg(F.count("*").alias("holders"), F.min("node").alias("node"), crosses))
+
+        private = census.where(~F.col("crosses")).groupBy("node").agg(F.count("*").alias("private"))
+        hopeful = contested.join(private, "node", "left").fillna(0, ["private"])
+        hopeful = self.stored(hopeful.where(size - F.col("private") >= F.col("needed")))
+        shared = self._shingles_of(hopeful, texts).join(census.where("crosses").drop("node"), "shingle")
+        matches_left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+        ranked = shared.select("node", F.col("shingle").alias("bucket"), matches_left.alias("matches_left"))
+        return ranked.join(hopeful, "node").where(F.col("matches_left") >= F.col("needed")).select(*_MEMBER)
+
+    def _shingles_of(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         shingle_words = self.likeness.shingle_words
 
         def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,12 +209,8 @@ class _Search:
                 holders = batch.select(["node", "label"]).take(np.repeat(np.arange(len(batch)), np.diff(offsets)))
                 yield holders.append_column("shingle", pa.array(shingles.view(np.int64)))
 
-        contested = members.select("node", "label").distinct().join(texts, "node")
-        held = contested.mapInArrow(list_shingles, "node long, label long, shingle long")
-        spread = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses"))
-        marked = held.join(self.stored(spread.where("crosses")), "shingle", "left")
-        shares = marked.groupBy("node").agg((F.count("crosses") / F.count("*")).alias("share"))
-        return self.stored(shares.where(F.col("share") >= self.likeness.similarity - 1e-9).select("node"))
+        wanted = nodes.select("node", "label").join(texts, "node")
+        return wanted.mapInArrow(list_shingles, "node long, label long, shingle long")
 
     def _verified(self, seats: DataFrame) -> DataFrame:
         """Align the texts of each `meeting`, and return the `component` of each label that was linked to another."""
@@ -222,6 +243,17 @@ def _block(blocks: Column, cut: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(cut), "node"), blocks)
 
 
+def _meetings_at_home() -> Column:
+    def meeting(cut: int, block: Column) -> Column:
+        return F.xxhash64("home", F.lit(cut), block)
+
+    blocks = F.col("blocks")
+    everywhere = F.transform(F.sequence(F.lit(0), blocks - 1), lambda block: meeting(0, block))
+    in_both_cuts = F.array(*(meeting(cut, _block(blocks, cut)) for cut in (0, 1)))
+    is_centre = F.col("node") == F.col("centre")
+    return F.when(blocks == 1, F.array("home")).when(is_centre, everywhere).otherwise(in_both_cuts)
+
+
 def _relabelled(classes: DataFrame, merges: DataFrame) -> DataFrame:
     merged = classes.join(merges.toDF("label", "component"), "label", "left")
     return merged.withColumn("label", F.coalesce("component", "label")).drop("component")
