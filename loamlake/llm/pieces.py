@@ -23,7 +23,7 @@ from loamlake.llm.documents import whole_text
 from loamlake.llm.normalizer import SPACE_MARK, Normalizer
 from loamlake.llm.piece_model import read_model, with_normalizer
 
-_BATCH_BYTES = 3 << 20
+_BATCH_BYTES = 3 << 19
 _DECODED_ROWS = 256
 _ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
