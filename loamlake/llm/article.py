@@ -1,6 +1,7 @@
 """Read a page's article through the wrapper of its host."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 from loamlake.llm.markup import ARTICLE, FURNITURE, HEADINGS, MAIN, Block, tokenize
 from loamlake.llm.wrappers import GROUP, TEXT, Term, expression_of, generalise
@@ -11,6 +12,10 @@ _MENU_LINK_SHARE = 0.7
 _DOMINANT_SHARE = 0.75
 # Elements that lay a page out, as opposed to the paragraphs, lists and quotations of an article.
 _CONTAINERS = frozenset("article center div main section table tbody td tr".split())
+# What a thread of reader comments is built from, what marks a section of an article instead, and a byline's length.
+_THREAD_TAGS = frozenset("article div li ol section ul".split()) | {GROUP}
+_SECTION_TAGS = HEADINGS | {"dl", "figure", "pre", "table"}
+_BYLINE_CHARS = range(4, 61)
 
 
 def main_text(page: str, wrapper: Term | None) -> str:
@@ -34,22 +39,81 @@ def main_text(page: str, wrapper: Term | None) -> str:
 
 
 def _regions(root: Term) -> list[Term]:
-    """The page's marked articles, or else the smallest box with most of the host's varying prose."""
+    """The page's marked articles, unless they are only teasers beside a titled box with most of the varying prose."""
     main = next(_marked(root, MAIN), root)
-    articles = list(_marked(main, ARTICLE))
-    titled = [article for article in articles if any(term.tag == "h1" for term in article.terms())]
-    if articles:
-        return titled or articles
+    if titled := [article for article in _marked(main, ARTICLE) if any(term.tag == "h1" for term in article.terms())]:
+        return [_without_threads(article) for article in titled]
+    main = _without_threads(main)
+    articles, boxes = list(_marked(main, ARTICLE)), _fullest_boxes(main)
+    stands_apart = any(map(_has_title, boxes)) and not any(next(_marked(box, ARTICLE), None) for box in boxes)
+    return boxes if stands_apart or not articles else articles
+
+
+def _fullest_boxes(box: Term) -> list[Term]:
+    """The smallest box with most of the host's varying prose, and that of its title. With the title, half is enough."""
     while True:
-        parts = [term for term in _parts(main) if _is_filled(term)]
-        largest = max(parts, key=_varying_chars, default=None)
-        has_own_prose = any(term.tag not in _CONTAINERS and _varying_chars(term) for term in parts)
-        dominates = largest is not None and _varying_chars(largest) > _DOMINANT_SHARE * sum(map(_varying_chars, parts))
-        if has_own_prose or not dominates:
-            return [main]
-        if any(_has_title(term) for term in parts) and not _has_title(largest):
+        parts = [term for term in _parts(box) if _is_filled(term)]
+        if not parts or any(term.tag not in _CONTAINERS and _varying_chars(term) for term in parts):
+            return [box]
+        largest, total = max(parts, key=_varying_chars), sum(map(_varying_chars, parts))
+        is_whole_article = _has_title(largest) and 2 * _body_chars(largest) > total
+        if not is_whole_article and _varying_chars(largest) <= _DOMINANT_SHARE * total:
+            return [box]
+        if any(map(_has_title, parts)) and not _has_title(largest):
             return [term for term in parts if term is largest or _has_title(term)]
-        main = largest
+        box = largest
+
+
+def _without_threads(box: Term, in_article: bool = False) -> Term:
+    """Drop the threads of reader comments that follow a heading and its prose, whatever their boxes are named.
+
+    Within a marked article, the template must also give a thread a caption, so that an interview is not taken for one.
+    """
+    in_article = in_article or box.role == ARTICLE
+    inside = [term for term in box.inside if _is_filled(term)]
+    opening = _length_of_opening(inside)
+    for place in reversed(range(len(inside))):
+        term = inside[place]
+        if term.tag not in _CONTAINERS and term.tag != GROUP:
+            if _body_chars(term):
+                break
+        elif place >= opening and _is_thread(term) and (not in_article or _has_caption(term)):
+            del inside[place]
+        elif term.repeated:
+            break
+        else:
+            inside[place] = _without_threads(term, in_article)
+    return box._replace(inside=tuple(inside))
+
+
+def _is_thread(term: Term, in_group: bool = False) -> bool:
+    """Whether all the prose of a term lies in records that the wrapper repeats, and that each have a byline."""
+    if term.tag not in _THREAD_TAGS:
+        return False
+    if term.tag != GROUP and (term.repeated or in_group) and _has_byline(term):
+        return True
+    parts = [inner for inner in term.inside if _body_chars(inner)]
+    return bool(parts) and all(_is_thread(part, term.tag == GROUP) for part in parts)
+
+
+def _has_byline(record: Term) -> bool:
+    """Whether a record always opens with one short slot, and goes on with far more text."""
+    first = record.inside[0]
+    while first.inside and not (first.optional or first.repeated):
+        first = first.inside[0]
+    is_short_slot = first.tag == TEXT and first.literal is None and first.chars // first.matches in _BYLINE_CHARS
+    is_section = any(term.tag in _SECTION_TAGS for term in record.terms())
+    return is_short_slot and not (first.optional or is_section) and _body_chars(record) > 3 * first.chars
+
+
+def _length_of_opening(terms: list[Term]) -> int:
+    """How many terms it takes to pass both a heading and prose that vary from page to page; all if they do not."""
+    totals = zip(accumulate(map(_body_chars, terms)), accumulate(map(_varying_chars, terms)), strict=True)
+    return next((length for length, (body, varying) in enumerate(totals, 1) if 0 < body < varying), len(terms))
+
+
+def _has_caption(term: Term) -> bool:
+    return any(_is_template(text) for inner in term.terms() if inner.tag in HEADINGS for text in _prose(inner))
 
 
 def _marked(term: Term, role: str) -> Iterator[Term]:
@@ -89,3 +153,10 @@ def _has_title(term: Term) -> bool:
 
 def _varying_chars(term: Term) -> int:
     return sum(text.chars - text.link_chars for text in _prose(term) if not _is_template(text))
+
+
+def _body_chars(term: Term) -> int:
+    """The varying characters outside headings."""
+    if term.tag in HEADINGS or term.role == FURNITURE:
+        return 0
+    return _varying_chars(term) if term.tag == TEXT else sum(map(_body_chars, term.inside))

@@ -26,6 +26,7 @@ _BLOCKS = (
         "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
     )
 )
+_LAYOUT_TAGS = frozenset("article div form section table td".split())
 _PROSE = HEADINGS | {"p", "li"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("html head body".split())
@@ -40,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+# Those of them that name furniture with a title of its own, such as the name of the site.
+_TITLED_FURNITURE_WORDS = frozenset("banner consent cookie cookies dialog header masthead modal navbar popup".split())
 
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -51,16 +54,21 @@ _MARKUP = re.compile(
 # No character has so large a number, and Python refuses to convert thousands of digits.
 _OVERLONG_NUMBER = re.compile(r"&#\d{20,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+# Names that mention furniture without being any. Starting only where a name starts keeps the search linear.
+_LAYOUT_CLASS = re.compile(
+    r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]{0,2}header\b"
+)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Start:
     """The start of an element. `style` is its first class without digits, which tend to differ from page to page."""
 
     tag: str
     style: str
     role: str
+    # A form, or a box with a name like `content-sidebar-wrap`, looks like furniture but may hold the whole article.
+    may_be_layout: bool = False
 
 
 class Block(NamedTuple):
@@ -82,7 +90,32 @@ def tokenize(page: str) -> list[Token]:
             reader.add_text(html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text)
         if tag and tag not in _FRAME:
             reader.end(tag) if closing else reader.start(tag, attributes)
-    return reader.finish()
+    tokens = reader.finish()
+    if any(isinstance(token, Start) and token.may_be_layout for token in tokens):
+        for box in _layout_boxes(tokens):
+            box.role = ARTICLE if box.tag == ARTICLE else PLAIN
+    return tokens
+
+
+def _layout_boxes(tokens: list[Token]) -> tuple[Start, ...]:
+    """The seeming furniture around a title, if it holds most of the prose of a page that shows no other article."""
+    elements, prose, titled = [], Counter(), []
+    for token in tokens:
+        if token is None:
+            elements.pop()
+            continue
+        boxes = tuple(element for element in elements if element.role == FURNITURE)
+        if isinstance(token, Block):
+            prose[boxes] += len(token.text) - token.link_chars
+            continue
+        elements.append(token)
+        is_title = token.tag == "h1" and token.role != FURNITURE
+        if not boxes and (is_title or token.role == ARTICLE):
+            return ()
+        if is_title and all(box.may_be_layout for box in boxes):
+            titled.append(boxes)
+    fullest = max(titled, key=prose.__getitem__, default=())
+    return fullest if prose[fullest] > prose[()] else ()
 
 
 def _pieces(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -157,21 +190,24 @@ class _Reader:
             self._push(element)
 
     def _element(self, tag: str, attributes: str) -> Start:
-        # The header of an article holds its title.
-        own_header = {"header"} if self._open_tags["article"] else set()
+        # The header of an article, or of the main part, holds its title.
+        own_header = {"header"} if self._open_tags[ARTICLE] or self._open_tags[MAIN] else set()
         role = FURNITURE if tag in _FURNITURE_TAGS - own_header else tag if tag in (ARTICLE, MAIN) else PLAIN
         if not attributes:
-            return Start(tag, "", role)
+            return Start(tag, "", role, may_be_layout=tag == "form")
         values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
         classes = values.get("class", "")
         # The id of a heading repeats its words.
         names = f"{classes} {values.get('role', '')} {'' if tag in HEADINGS else values.get('id', '')}"
         words = set(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", names))) - own_header
-        if words & _FURNITURE_WORDS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        if words & _FURNITURE_WORDS or is_hidden:
             role = MAIN if role == MAIN else FURNITURE
         elif values.get("role") in (ARTICLE, MAIN):
             role = values["role"]
-        return Start(tag, "".join(re.findall("[a-z]+", classes.lstrip().partition(" ")[0])), role)
+        is_plainly_named = words & _TITLED_FURNITURE_WORDS or not _FURNITURE_WORDS.isdisjoint(names.split())
+        may_be_layout = role == FURNITURE and tag in _LAYOUT_TAGS and not (is_hidden or is_plainly_named)
+        return Start(tag, "".join(re.findall("[a-z]+", classes.lstrip().partition(" ")[0])), role, may_be_layout)
 
     def _push(self, element: Start) -> None:
         if len(self._open) == MAX_DEPTH:

@@ -31,6 +31,30 @@ LAYOUTS = {
     ),
     "wrapped": "<form><div class='page has-sidebar'><main><h1>{title}</h1><div>{body}</div></main></div></form>",
     "table": "<table><tr><td class=l><a href=/>{noise}</a><td class=r><h2>{title}</h2>{body}</table><p>Our imprint.",
+    "layout-class": (
+        "<div class=content-sidebar-wrap><div class=d><h1>{title}</h1>{body}</div><div class=sidebar>{aside}</div>"
+    ),
+    "state-class": "<nav>{noise}</nav><article class='post comments-open'><h1>{title}</h1>{body}</article>",
+    "form-page": "<form id=f><div class=menu>{noise}</div><div class=d><h1>{title}</h1>{body}</div></form>",
+    "post-header": (
+        "<div class=site-header><h1>{noise}</h1><p>{aside}</div>"
+        "<div class=post><div class=post-header><h1>{title}</h1></div><div class=post-body>{body}</div></div>"
+    ),
+    "main-header": "<header>{noise}</header><main><header><h1>{title}</h1></header>{body}</main>",
+    "unnamed-sidebar": "<div class=s><h3>{noise}</h3><p>{aside}</div><div class=d><h1>{title}</h1>{body}</div>",
+    "teasers": "<div class=d><h1>{title}</h1>{body}</div><div class=t><article><h3>{noise}</h3><p>{noise}</article>",
+    "thread-beside": "<div class=d><h2>{title}</h2>{body}</div><div class=k><h3>Readers say</h3>{thread}</div>",
+    "thread-below": "<div class=c><h1>{title}</h1>{body}<div class=k>{thread}</div></div>",
+    "thread-after-boxes": "<div class=t><h1>{title}</h1></div><div class=d>{body}</div>{thread}",
+    "thread-in-article": "<article><h1>{title}</h1>{body}<div class=k><h3>Readers say</h3>{thread}</div></article>",
+}
+# Repeated records that end an article and belong to it.
+ENDINGS = {
+    "sections": ("div", "<section><h2>{label}</h2><p>{text}</section>"),
+    "code": ("div", "<div class=m><div class=n>{label}</div><pre>{text}</pre></div>"),
+    "list": ("div", "<ol><li>{label}<p>{text}</ol>"),
+    "table": ("div", "<table><tr><th>{label}<td>{text}</table>"),
+    "interview": ("article", "<div class=m><div class=n>{label}</div><p>{text}</div>"),
 }
 
 
@@ -46,7 +70,14 @@ def site_pages() -> list[tuple[int, str, str, str]]:
     chance, rows = random.Random(1), []
     for host, layout in [*LAYOUTS.items()] * 6:
         blocks = [prose(chance, 5), *(prose(chance, chance.randint(30, 80)) for _ in range(chance.randint(1, 5)))]
-        page = layout.format(title=blocks[0], body="".join(f"<p>{b}" for b in blocks[1:]), noise=prose(chance, 8))
+        replies = [(prose(chance, 2), prose(chance, 70)) for _ in range(len(rows) // len(LAYOUTS))]
+        page = layout.format(
+            title=blocks[0],
+            body="".join(f"<p>{block}" for block in blocks[1:]),
+            noise=prose(chance, 8),
+            aside=prose(chance, 70),
+            thread="".join(f"<div class=m><div class=n>{name}</div><p>{reply}</div>" for name, reply in replies),
+        )
         rows.append((len(rows), f"http://{host}.example/{len(rows)}", page, "\n\n".join(blocks)))
     return rows
 
@@ -67,8 +98,11 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<article><h2>a</h2><p>b<h2>c</h2><p>d<p>d", "a\n\nb\n\nc\n\nd\n\nd"),
         ("<article><p>a <span class=ad>b <span>c</span> d</span>e<pre><i class=comment>f", "a e\n\nf"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
+        ("<div class=ad><h1>Buy</h1><p>now</div><div class=site-header><h1>Site</h1><p>motto</div>", ""),
+        ("<div class=left-sidebar><h1>Site</h1><p>a long motto</div><article><p>a</article>", "a"),
         ("plain text", "plain text"),
         pytest.param(f"&#{'9' * 5000};", "\ufffd", id="overlong number"),
+        pytest.param(f"<div class={'a-' * 200_000}>x", "x", id="overlong class"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
 )
@@ -76,6 +110,15 @@ def test_a_page_read_by_its_own_structure(page, text):
     assert main_text(page, None) == text
 
 
+@pytest.mark.parametrize("ending", ENDINGS)
+def test_an_articles_own_records_are_not_taken_for_comments(ending):
+    chance, (box, record) = random.Random(4), ENDINGS[ending]
+    title, opening = prose(chance, 5), prose(chance, 40)
+    records = [(prose(chance, 2), prose(chance, 60)) for _ in range(4)]
+    page = f"<{box}><h1>{title}</h1><p>{opening}</p>" + "".join(record.format(label=a, text=b) for a, b in records)
+    assert main_text(page, None) == "\n\n".join([title, opening, *(text for pair in records for text in pair)])
+
+
 SOUP = ["<p>", "</p>", "<div>", "</div>", "<li>", "<h2>", "</h2>", "<td>", "<dd>", "<b>", "<hr>", "word ", "word "]
 
 
