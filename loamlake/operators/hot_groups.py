@@ -53,8 +53,11 @@ class HotGroups:
     has_null_key: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Estimate the sizes of the groups by counting about one row per slice, in one pass over `keys`."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], most_slices: int = MOST_ORDINARY_SLICES) -> Self:
+        """Estimate the sizes of the groups by counting about one row per slice, in one pass over `keys`.
+
+        A group of `most_slices` is hot however large the others are. Lower it for a method that cannot spill a group.
+        """
         spark, sampled = rows.sparkSession, Observation()
         sizes = (
             rows.select(*keys)
@@ -64,7 +67,7 @@ class HotGroups:
         )
         sizes = materialize(sizes.observe(sampled, F.sum("slices").alias("all"), F.max("slices").alias("most")))
         average = (sampled.get["all"] or 0) / shuffle_partitions(spark)
-        limit = max(min(average, MOST_ORDINARY_SLICES), FEWEST_HOT_SLICES)
+        limit = max(min(average, most_slices), FEWEST_HOT_SLICES)
         if (sampled.get["most"] or 0) < limit:
             return cls(tuple(keys))
         hot = sizes.where(F.col("slices") >= limit)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamlake.functions.numbers import finite
-from loamlake.operators.hot_groups import HotGroups
+from loamlake.operators.hot_groups import FEWEST_HOT_SLICES, HotGroups
 from loamlake.operators.quartiles import fences, hot_quartiles, interpolate_quartiles
 from loamlake.session import materialize
 
@@ -18,7 +18,8 @@ def peel_until_stable(rows: DataFrame, keys: Sequence[str], measure: str) -> Dat
     and the least, greatest and mean of the kept values.
     """
     rows = rows.where(finite(F.col(measure)).isNotNull())
-    hot = HotGroups.find(rows, keys)
+    # An ordinary group becomes one array, which cannot spill. By default this keeps it to about 200,000 values.
+    hot = HotGroups.find(rows, keys, most_slices=FEWEST_HOT_SLICES)
     peeled = _peel_in_place(hot.without(rows), keys, measure)
     if hot:
         peeled = peeled.unionByName(_peel_distributed(hot.only(rows), hot, measure))

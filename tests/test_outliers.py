@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from statistics import fmean
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -112,6 +113,16 @@ def test_peeling_matches_the_model(spark, both_group_sizes, noisy_rows):
     assert_same_rows(peeling.peel_until_stable(readings(spark, noisy_rows), ["plant_id"], "temperature"), expected)
 
 
+def test_peeling_gathers_no_large_group_even_among_many_of_its_size(spark, tiny_slices, monkeypatch):
+    rows = spark.range(6400).selectExpr("id % 40 AS room", "double(if(id < 40, 1000, id div 40 % 2)) AS light")
+    assert not HotGroups.find(rows, ["room"])
+    in_place = Mock(wraps=peeling._peel_in_place)
+    monkeypatch.setattr(peeling, "_peel_in_place", in_place)
+    expected = [(room, 1, 1, 159, 0.0, 1.0, 80 / 159) for room in range(40)]
+    assert_same_rows(peeling.peel_until_stable(rows, ["room"], "light"), expected)
+    assert in_place.call_args.args[0].isEmpty()
+
+
 def test_counting_finds_the_quartiles_of_awkward_distributions(spark, tiny_slices):
     chance = random.Random(8)
     groups = {
