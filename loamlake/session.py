@@ -1,7 +1,6 @@
 """The Spark session, its shared scratch space, and ways to reuse or overlap work on it."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from loamlake.sources.files import Files
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -65,8 +66,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A free path in the shared folder. What is written there lasts until the application exits."""
+    root = shared_folder(spark)
+    return f"{root}/{Files(spark, root).application_folder(purpose)}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def escape_glob(path: str) -> str:
 
 
 class Files:
-    """The files below one root folder, addressed by relative paths."""
+    """The files below one root folder, addressed by relative paths. Only folders named here are ever removed."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark, self._root = spark, root.rstrip("/")
@@ -57,15 +57,26 @@ class Files:
 
     @contextmanager
     def temporary_folder(self, purpose: str) -> Iterator[str]:
-        """The name of a new folder, which is removed when the block ends. Nothing else is ever removed here."""
-        name = f"{purpose}-{uuid.uuid4().hex}"
+        """The name of a new folder, which is removed when the block ends."""
+        name = _unused_name(purpose)
         try:
             yield name
         finally:
             self._system.delete(self._path(name), True)
 
+    def application_folder(self, purpose: str) -> str:
+        """Make a new folder, which is removed when the Spark application exits, and return its name."""
+        name = _unused_name(purpose)
+        if not (self._system.mkdirs(self._path(name)) and self._system.deleteOnExit(self._path(name))):
+            raise OSError(f"could not create {self._root}/{name}")
+        return name
+
     def _hadoop(self, name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
 
     def _path(self, name: str):
         return self._new_path(f"{self._root}/{name}")
+
+
+def _unused_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"

@@ -10,7 +10,8 @@ from loamlake.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folde
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
-    return SimpleNamespace(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context, _jvm=Mock(), _jsc=Mock())
 
 
 def test_the_clusters_own_folder_is_used():
@@ -18,6 +19,13 @@ def test_the_clusters_own_folder_is_used():
     assert scratch_folder(cluster, "store").startswith("hdfs:///scratch/store-")
 
 
+def test_a_scratch_folder_is_free_and_only_it_is_released_at_exit(spark):
+    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_folder(spark, "store"))
+    system, own = path.getFileSystem(spark._jsc.hadoopConfiguration()), path.getParent()
+    assert system.exists(own) and not system.exists(path)
+    assert system.cancelDeleteOnExit(own) and not system.cancelDeleteOnExit(own.getParent())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
