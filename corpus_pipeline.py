@@ -62,7 +62,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the table `documents` of the snapshot in `sf_dir`.
 
-    The result is written to the new folder `output`, by default one in the shared folder. Nothing else stays behind.
+    The result is written to the new folder `output`. Without one, it lasts in the shared folder until the application
+    exits. Nothing else stays behind.
     """
     docs, output = queries.read_table(spark, sf_dir, "documents"), output or scratch_folder(spark, "training-mix")
     *earlier, last = (stage for _, stage in STAGES)
