@@ -16,7 +16,7 @@ MAX_DEPTH = 64
 
 # HTML elements by their part in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_UNREAD = "script style title textarea noscript template svg iframe select button object".split()
+_UNREAD = "script style title textarea noscript template svg iframe select button object video audio canvas".split()
 _FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog".split())
 _BLOCKS = (
     HEADINGS
@@ -28,11 +28,14 @@ _BLOCKS = (
 )
 _LAYOUT_TAGS = frozenset("article div form section table td".split())
 _PROSE = HEADINGS | {"p", "li"}
+# Within an article, these are content even if they hold nothing but a link.
+_NEVER_MENUS = HEADINGS | {"p", "blockquote", "caption", "dd", "dt", "figcaption", "pre", "td", "th"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset("html head body".split())
 # The open elements that a start tag ends. Any block also ends a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"tr", "td", "th"}} | dict.fromkeys(HEADINGS, HEADINGS)
+_ENDS |= {MAIN: {"nav", "header", "aside", "footer", "menu"}, ARTICLE: {"nav", "header", "menu"}}
 
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
@@ -45,7 +48,7 @@ _FURNITURE_WORDS = frozenset(
 _TITLED_FURNITURE_WORDS = frozenset("banner consent cookie cookies dialog header masthead modal navbar popup".split())
 
 _MARKUP = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)
+    rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
         | ({"|".join(_UNREAD)})(?=[\s>])(?![^>]*/>).*?(?:</\1\s*>|\Z)
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
         | [!?/][^>]*+(?:>|\Z))""",
@@ -75,6 +78,7 @@ class Block(NamedTuple):
     """A run of text with its references decoded and its white space collapsed."""
 
     text: str
+    # How much of it lies in links that could be part of a menu.
     link_chars: int
 
 
@@ -236,5 +240,6 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
-            self._tokens.append(Block(text, min(self._link_chars, len(text))))
+            is_content = self._open_tags[ARTICLE] and self._open[-1].tag in _NEVER_MENUS
+            self._tokens.append(Block(text, 0 if is_content else min(self._link_chars, len(text))))
         self._text, self._link_chars = [], 0

@@ -100,6 +100,11 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<nav>only</nav><footer>furniture</footer>", ""),
         ("<div class=ad><h1>Buy</h1><p>now</div><div class=site-header><h1>Site</h1><p>motto</div>", ""),
         ("<div class=left-sidebar><h1>Site</h1><p>a long motto</div><article><p>a</article>", "a"),
+        ("<article><p>a<h2><a href=#b>b</a></h2><blockquote><a href=/c>c</a></blockquote>", "a\n\nb\n\nc"),
+        ("<article><p>a</p><div><a href=/>Home</a></div>", "a"),
+        ("<nav><a href=/>Home</a><article><h1>a</h1><p>b", "a\n\nb"),
+        ("<header><div>Site</div><main><h1>a</h1><p>b", "a\n\nb"),
+        ("<article><p>a<!--><p>b<video>No player</video>", "a\n\nb"),
         ("plain text", "plain text"),
         pytest.param(f"&#{'9' * 5000};", "\ufffd", id="overlong number"),
         pytest.param(f"<div class={'a-' * 200_000}>x", "x", id="overlong class"),
