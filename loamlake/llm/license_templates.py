@@ -13,7 +13,7 @@ class Template(NamedTuple):
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # How a one-line notice begins, and the names that it gives each licence.
-_OPENINGS = ("licensed under", "released under", "distributed under", "available under")
+_OPENINGS = ("licensed under", "released under", "distributed under", "available under", "published under")
 _NAMES = {
     "MIT": ["the MIT License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
@@ -32,9 +32,20 @@ _NAMES = {
 
 # The Creative Commons licences, their versions, and the full names of their conditions.
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_COMMONS_VERSIONS = ("3.0", "4.0")
+_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 _CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
 
+# Where the stewards publish the licences that are often cited by address alone.
+_ADDRESSES = {
+    "Apache-2.0": "apache.org/licenses/LICENSE-2.0",
+    "MIT": "opensource.org/licenses/MIT",
+    "CC0-1.0": "creativecommons.org/publicdomain/zero/1.0",
+}
+_COMMONS_ADDRESS = "creativecommons.org/licenses/{code}/{version}"
+
+# "All rights reserved" in French, German and Spanish.
+_RESERVATIONS = ("Tous droits réservés.", "Alle Rechte vorbehalten.", "Todos los derechos reservados.")
+
 # The granting passages of licences that are quoted in full, as their stewards publish them.
 _GNU_GRANT = (
     "you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the "
@@ -81,12 +92,15 @@ _PASSAGES = {
 
 
 def standard_templates() -> list[Template]:
-    """One-line notices, SPDX tags and granting passages of widely used licences."""
+    """One-line notices, SPDX tags, addresses and granting passages of widely used licences."""
+    addresses = dict(_ADDRESSES)
     names = _NAMES | {f"{key}-or-later": [f"{name} or later" for name in _NAMES[key]] for key in _NAMES if "GPL" in key}
     for code in _COMMONS:
         spelled_out = "-".join(_CONDITIONS[condition] for condition in code.split("-"))
         for version in _COMMONS_VERSIONS:
             names[f"CC-{code}-{version}"] = [f"CC {code} {version}", f"a Creative Commons {spelled_out} {version}"]
+            addresses[f"CC-{code}-{version}"] = _COMMONS_ADDRESS.format(code=code.lower(), version=version)
     notices = [Template(key, f"{opening} {name}") for key in names for name in names[key] for opening in _OPENINGS]
     tags = [Template(key, f"SPDX-License-Identifier: {key}") for key in names | _PASSAGES]
-    return [*notices, *tags, *map(Template._make, _PASSAGES.items())]
+    reservations = [Template(ALL_RIGHTS_RESERVED, wording) for wording in _RESERVATIONS]
+    return [*notices, *tags, *reservations, *map(Template._make, [*addresses.items(), *_PASSAGES.items()])]

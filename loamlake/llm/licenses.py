@@ -36,7 +36,7 @@ _FILLERS = frozenset("a an and conditions international license of terms the v v
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "isn't": "not", "aren't": "not", "wasn't": "not"}
 
 # The first alternative passes over the numbers of a list's items.
-_WORD = re.compile(r"(?m:^[ \t*#/]*\d\.(?= ))|(\d+(?:\.\d+)*|[^\W\d_]+(?:'t)?)")
+_WORD = re.compile(r"(?m:^[ \t*#/]*\d\.(?= ))|(\d+(?:\.\d+)*|[^\W\d_]+(?:['’][tT]\b)?)")
 _MAX_GAP_WORDS = 8
 _WINNING_SHARE = 0.5
 _LEAST_COVERAGE = 0.75
@@ -220,7 +220,7 @@ def _indispensable(wanted: list[str]) -> list[str]:
 def _words_of(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     """The words and numbers of a text in one spelling, and where each stands."""
     found = [match for match in _WORD.finditer(text) if match[1]]
-    words = (match[1].lower().removesuffix(".0") for match in found)
+    words = (match[1].lower().replace("’", "'").removesuffix(".0") for match in found)
     return [_SPELLINGS.get(word, word) for word in words], [match.span() for match in found]
 
 

@@ -41,6 +41,11 @@ def test_compression_ranks_the_right_template_first(scanner):
         ("Licensed under GPLv3 or later", ("GPL-3.0-or-later", VARIANT, ["the"], [])),
         ("Licensed under the Apache License, Version 1.1", ("Apache-2.0", ALTERED, ["2"], [])),
         ("This is not licensed under the MIT License.", ("MIT", ALTERED, [], [])),
+        ("This isn’t licensed under the MIT License.", ("MIT", ALTERED, [], [])),
+        ("THIS ISN'T LICENSED UNDER THE MIT LICENSE.", ("MIT", ALTERED, [], [])),
+        ("Published under CC BY-SA 2.0.", ("CC-BY-SA-2.0", EXACT, [], [])),
+        ("See https://creativecommons.org/licenses/by-nc/4.0/ for more.", ("CC-BY-NC-4.0", EXACT, [], [])),
+        ("© 2020. Tous droits réservés.", (ALL_RIGHTS_RESERVED, EXACT, [], [])),
         ("Ready or not. Licensed under the MIT License.", ("MIT", EXACT, [], [])),
         (MIT_GRANT.replace("any person", "anyone"), ("MIT", VARIANT, ["any", "person"], ["anyone"])),
         (MIT_GRANT.replace("hereby", "not"), ("MIT", ALTERED, ["hereby"], ["not"])),
