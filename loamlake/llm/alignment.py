@@ -1,8 +1,8 @@
-"""Verify near duplicates by aligning their sequences of occurrence-labelled shingles.
+"""Verify near duplicates by aligning their sequences of shingles.
 
 The similarity of two texts is the share of matches among the columns of their best alignment, where every other
 column inserts or deletes a shingle. For edits that keep the order it equals the Jaccard similarity of the shingles;
-moving a passage lowers it.
+moving a passage lowers it. A repeated shingle may match any of its occurrences in the other text.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,51 +19,57 @@ def matches_needed(lengths: np.ndarray | int, similarity: float) -> np.ndarray:
 
 
 def aligns(first: np.ndarray, second: np.ndarray, similarity: float) -> bool:
-    """Whether two sequences, each without repeats, reach `similarity`. The answer is exact."""
+    """Whether two sequences reach `similarity`. The answer is exact."""
     needed = int(matches_needed(len(first) + len(second), similarity))
-    _, in_first, in_second = np.intersect1d(first, second, assume_unique=True, return_indices=True)
+    distinct, numbers = np.unique(np.concatenate([first, second]), return_inverse=True)
+    first, second = numbers[: len(first)], numbers[len(first) :]
+    shared = np.minimum(np.bincount(first, minlength=len(distinct)), np.bincount(second, minlength=len(distinct)))
+    if shared.sum() < needed:
+        return False
     # A shingle that the other text lacks is a gap in any alignment, and uses up that much of the band.
-    band = len(in_first) - needed
-    return band >= 0 and banded_matches(np.argsort(in_second[np.argsort(in_first)]), band) >= needed
+    first, second = first[shared[first] > 0], second[shared[second] > 0]
+    shorter, longer = sorted((len(first), len(second)))
+    on_diagonal = np.count_nonzero(first[:shorter] == second[:shorter])
+    return on_diagonal >= needed or banded_matches(first, second, longer - needed) >= needed
 
 
-def banded_matches(columns: np.ndarray, band: int, strip_width: int = _STRIP_WIDTH) -> int:
-    """The most matches on a path through a table whose row `i` matches only column `columns[i]`.
+def banded_matches(first: np.ndarray, second: np.ndarray, band: int, strip_width: int = _STRIP_WIDTH) -> int:
+    """The most matches on a path through a table whose row `i` matches each column `j` with `first[i] == second[j]`.
 
     Only cells within `band` of the diagonal count. The table is filled with bit vectors (Crochemore et al., 2001), one
     strip of columns after another, so memory does not grow with the square of the length.
     """
-    distances = np.abs(columns - np.arange(len(columns)))
-    if not distances.any():
-        return len(columns)
-    in_band = np.where(distances <= band, columns, -1).tolist()
-    carries, matches = [0] * len(in_band), 0
+    rows, carries, matches = first.tolist(), [0] * len(first), 0
     all_ones = (1 << strip_width) - 1
-    for left in range(0, len(in_band), strip_width):
+    for left in range(0, len(second), strip_width):
+        places: dict[int, int] = {}
+        for place, shingle in enumerate(second[left : left + strip_width].tolist()):
+            places[shingle] = places.get(shingle, 0) | 1 << place
         unmatched = all_ones
-        for row in range(max(left - band, 0), min(left + strip_width + band, len(in_band))):
-            place = in_band[row] - left
-            hit = unmatched & 1 << place if 0 <= place < strip_width else 0
-            if hit or carries[row]:
-                total = unmatched + hit + carries[row]
-                carries[row], unmatched = total >> strip_width, (total | unmatched - hit) & all_ones
+        for row in range(max(left - band, 0), min(left + strip_width + band, len(rows))):
+            if hits := unmatched & places.get(rows[row], 0):
+                hits &= (1 << min(row + band + 1 - left, strip_width)) - (1 << max(row - band - left, 0))
+            if hits or carries[row]:
+                total = unmatched + hits + carries[row]
+                carries[row], unmatched = total >> strip_width, (total | unmatched - hits) & all_ones
         matches += strip_width - unmatched.bit_count()
     return matches
 
 
 def merged_classes(
-    classes: Sequence[int], sequences: Sequence[np.ndarray], similarity: float
+    classes: Sequence[int], sequences: Sequence[np.ndarray], labelled: Sequence[np.ndarray], similarity: float
 ) -> Iterator[tuple[int, int]]:
     """Each class of a block of texts that verified links connect to a smaller class, with the smallest such class.
 
     A pair is aligned only if it shares enough shingles and is not connected yet, so a block of near copies costs one
-    alignment per text.
+    alignment per text. The plain `sequences` are aligned. Their occurrence-`labelled` forms only count the shared
+    shingles with their repeats, which no alignment can exceed.
     """
     before = np.array(classes)
     if (before == before[0]).all():
         return
     lengths = np.array([len(sequence) for sequence in sequences])
-    hopeful, shared = _shared_shingles(before, sequences, lengths, similarity)
+    hopeful, shared = _shared_shingles(before, labelled, lengths, similarity)
     after = before.copy()
     for place, text in enumerate(hopeful):
         others = hopeful[:place]

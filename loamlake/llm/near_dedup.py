@@ -26,7 +26,7 @@ from loamlake.llm.alignment import merged_classes
 from loamlake.llm.arrays import matrix_array, small_batches
 from loamlake.llm.components import connected_components
 from loamlake.llm.documents import kept_rows, text_hash, whole_text
-from loamlake.llm.order_minhash import labelled_shingles, sketch_keys
+from loamlake.llm.order_minhash import labelled_shingles, plain_shingles, sketch_keys, with_occurrence_labels
 from loamlake.operators.frames import as_key_filter
 from loamlake.session import materialize
 from loamlake.sources.scratch import Stored, scratch_tables
@@ -44,7 +44,8 @@ class Likeness:
     """When two texts are near duplicates, and how hard to look for them.
 
     A pair of similarity `s` agrees on one sketch with a probability of about `s ** samples`. By default, fewer than
-    one in 100,000 pairs at the threshold agree on none. `block_shingles` bounds a task's memory, not its results.
+    one in 100,000 pairs at the threshold agree on none. Edits within repeated passages raise that share, because they
+    shift the occurrence labels that the sketches use. `block_shingles` bounds a task's memory, not its results.
     """
 
     similarity: float = 0.8
@@ -216,16 +217,18 @@ class _Search:
         """Align the texts of each `meeting`, and return the `component` of each label that was linked to another."""
         likeness = self.likeness
 
-        def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+        def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
             for batch in small_batches(batches, _BATCH_BYTES):
-                shingles, offsets = labelled_shingles(batch["text"], likeness.shingle_words)
+                shingles, offsets = plain_shingles(batch["text"], likeness.shingle_words)
                 sequences = np.split(shingles, offsets[1:-1])
-                yield from zip(batch["meeting"].to_pylist(), batch["label"].to_pylist(), sequences, strict=True)
+                labelled = np.split(with_occurrence_labels(shingles, offsets), offsets[1:-1])
+                keys = batch["meeting"].to_pylist(), batch["label"].to_pylist()
+                yield from zip(*keys, sequences, labelled, strict=True)
 
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, present in groupby(shingled(batches), key=itemgetter(0)):
-                _, labels, sequences = zip(*present, strict=True)
-                if links := list(merged_classes(labels, sequences, likeness.similarity)):
+                _, labels, sequences, labelled = zip(*present, strict=True)
+                if links := list(merged_classes(labels, sequences, labelled, likeness.similarity)):
                     yield pa.record_batch(list(np.array(links).T), names=["label", "other"])
 
         meetings = seats.select("meeting", "label", "text").repartition("meeting").sortWithinPartitions("meeting")

@@ -18,6 +18,12 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 def labelled_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's occurrence-labelled shingles, as a ragged array. A short text is one shingle."""
+    shingles, offsets = plain_shingles(texts, shingle_words)
+    return with_occurrence_labels(shingles, offsets), offsets
+
+
+def plain_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's shingles without labels, so that repeats are equal, as a ragged array."""
     words, word_offsets = lower_case_words(texts)
     missing = np.maximum(shingle_words - np.diff(word_offsets), 0)
     hashes = np.insert(_word_hashes(words), np.repeat(word_offsets[1:], missing), 0)
@@ -26,9 +32,13 @@ def labelled_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray,
         runs = runs * _GOLDEN + hashes[shift : shift + len(runs)]
     counts = np.diff(word_offsets) + missing - shingle_words + 1
     text = np.repeat(np.arange(len(texts)), counts)
-    shingles = _mixed(runs[np.arange(len(text)) + text * (shingle_words - 1)])
-    occurrences = _earlier_occurrences(shingles + text.astype(np.uint64) * _GOLDEN)
-    return _mixed(shingles + occurrences), offsets_of(counts)
+    return _mixed(runs[np.arange(len(text)) + text * (shingle_words - 1)]), offsets_of(counts)
+
+
+def with_occurrence_labels(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hash each plain shingle with the number of times that it has already occurred in its text."""
+    text = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
+    return _mixed(shingles + _earlier_occurrences(shingles + text * _GOLDEN))
 
 
 def sketch_keys(shingles: np.ndarray, offsets: np.ndarray, sketches: int, samples: int) -> np.ndarray:

@@ -28,19 +28,15 @@ def common_subsequence(first: list, second: list) -> int:
 
 
 def shingles_of(text: str) -> list[tuple]:
-    tokens, seen, labelled = text.lower().split(), Counter(), []
-    for start in range(max(1, len(tokens) - 4)):
-        shingle = tuple(tokens[start : start + 5])
-        seen[shingle] += 1
-        labelled.append((shingle, seen[shingle]))
-    return labelled
+    tokens = text.lower().split()
+    return [tuple(tokens[start : start + 5]) for start in range(max(1, len(tokens) - 4))]
 
 
 def classes_by_brute_force(texts: list[str]) -> list[int]:
     classes, shingled = list(range(len(texts))), [shingles_of(text) for text in texts]
     for (one, first), (other, second) in combinations(enumerate(shingled), 2):
         needed = 4 * (len(first) + len(second)) / 9
-        if len(set(first) & set(second)) >= needed and common_subsequence(first, second) >= needed:
+        if (Counter(first) & Counter(second)).total() >= needed and common_subsequence(first, second) >= needed:
             smaller, larger = sorted((classes[one], classes[other]))
             classes = [smaller if label == larger else label for label in classes]
     return classes
@@ -58,7 +54,8 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
 @given(columns=st.permutations(range(14)), band=st.integers(0, 14), strip_width=st.integers(1, 16))
 def test_strips_and_band_give_the_best_path_within_the_band(columns, band, strip_width):
     in_band = [column if abs(column - row) <= band else None for row, column in enumerate(columns)]
-    assert banded_matches(np.array(columns), band, strip_width) == common_subsequence(in_band, list(range(14)))
+    found = banded_matches(np.array(columns), np.arange(14), band, strip_width)
+    assert found == common_subsequence(in_band, list(range(14)))
 
 
 @settings(max_examples=300)
@@ -69,6 +66,27 @@ def test_the_band_never_changes_a_verdict(pair, tenths):
     assert aligns(*map(np.array, pair), tenths / 10) == expected
 
 
+@settings(max_examples=500)
+@given(pair=st.tuples(*[st.lists(st.integers(0, 3), min_size=1, max_size=30)] * 2), strip_width=st.integers(1, 16))
+def test_a_repeated_shingle_may_match_any_of_its_occurrences(pair, strip_width):
+    matches = common_subsequence(*pair)
+    assert banded_matches(*map(np.array, pair), max(map(len, pair)) - matches, strip_width) == matches
+    for tenths in range(1, 11):
+        assert aligns(*map(np.array, pair), tenths / 10) == (10 * matches >= tenths * (sum(map(len, pair)) - matches))
+
+
+def test_a_repeated_line_edited_in_its_first_repeat_is_still_a_near_copy(spark):
+    # The texts and their edits are made up for this test.
+    chance = random.Random(4)
+    opening, line = words(chance, 200), words(chance, 10)
+    changed = [*line[:5], "changed", *line[6:]]
+    texts = [" ".join(text) for text in (opening + line * 20, opening + changed + line * 19, line * 20 + opening)]
+    classes = classes_by_brute_force(texts)
+    assert classes == [0, 0, 2]
+    found = near_duplicate_classes(documents(spark, texts))
+    assert_same_rows(found.select("doc_id", "class_id"), list(enumerate(classes)))
+
+
 def test_sketches_heed_order_and_repetition_but_not_case_spacing_or_neighbours():
     chance = random.Random(1)
     first, second = prose(chance, 200), prose(chance, 200)
