@@ -3,6 +3,7 @@
 All pages of a host shape its wrapper, and none of them is shuffled for that. A scan task merges its pages of the same
 host and structure. Those expressions are then aligned in a fixed order, first within a few lanes per host and then
 across the lanes, so a host with a third of all pages is spread out and the result does not depend on partitioning.
+A wrapper keeps every term of every page, so it grows with the variety of its host's structures.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,12 +21,11 @@ from loamlake.llm.documents import whole_text
 from loamlake.llm.markup import tokenize
 from loamlake.llm.urls import host_of
 from loamlake.llm.wrappers import Term, expression_of, from_json, generalise, to_json
-from loamlake.session import materialize
+from loamlake.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
-# A wrapper of this many terms still adds up what they match, but takes in no new ones. That loses no text, because a
-# page brings its own terms when it is read.
-_MAX_TERMS = 1000
+# A larger wrapper is sent once per share of its host's pages instead of with each page. The texts are the same.
+MAX_COPIED_BYTES = 64 << 10
 _LANES = 16
 _BATCH_BYTES = 4 << 20
 _HELD_EXPRESSIONS = 1024
@@ -45,18 +45,35 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
     References are decoded, white space within a block becomes one space, and blocks are two line feeds apart.
     `wrappers` defaults to those of the pages themselves. They are broadcast if they are small, and joined otherwise.
+    The pages of a host with a large wrapper are dealt into shares, each of which receives that wrapper once.
 
     Pages are read whole, and null html gives an empty text. A page without a host or a wrapper is read by its own
     structure. Repeated rows each get a result, other columns are ignored, and no pages give no rows.
     """
     wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    size = wrappers.select(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
-    wrappers = F.broadcast(wrappers) if size <= MAX_BROADCAST_BYTES else wrappers.hint("merge")
-    paired = _with_hosts(pages, "page_id", "url").join(wrappers, "host", "left").drop("host")
-    texts = paired.mapInArrow(_extract, f"{paired.select('page_id', 'url').schema.toDDL()}, text string")
+    is_large = F.octet_length("wrapper") > MAX_COPIED_BYTES
+    copied = wrappers.select("host", is_large.alias("is_large"), F.when(~is_large, F.col("wrapper")).alias("wrapper"))
+    row_bytes = F.octet_length("host") + F.coalesce(F.octet_length("wrapper"), F.lit(0))
+    size, any_large = copied.select(F.sum(row_bytes), F.max("is_large")).first()
+    copied = F.broadcast(copied) if (size or 0) <= MAX_BROADCAST_BYTES else copied.hint("merge")
+    paired = _with_hosts(pages, "page_id", "url").join(copied, "host", "left").fillna(False, ["is_large"])
+    schema = f"{paired.select('page_id', 'url').schema.toDDL()}, text string"
+    texts = paired.where(~F.col("is_large")).drop("host", "is_large").mapInArrow(_extract, schema)
+    if any_large:
+        shares = _in_shares(paired.where("is_large").drop("is_large"), wrappers.where(is_large))
+        texts = texts.union(shares.mapInArrow(_extract_shares, schema))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _in_shares(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each host's pages dealt into shares, and ahead of each share one row without html that holds its wrapper."""
+    shares = F.lit(shuffle_partitions(pages.sparkSession))
+    pages = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), shares))
+    heads = pages.select("host", "share").distinct().join(wrappers.hint("merge"), "host")
+    rows = pages.unionByName(heads, allowMissingColumns=True)
+    return rows.repartition("host", "share").sortWithinPartitions("host", "share", F.isnull("wrapper"))
+
+
 def _with_hosts(pages: DataFrame, *keep: str) -> DataFrame:
     return pages.select(*keep, host_of(F.col("url")).alias("host"), whole_text("html").cast("binary").alias("html"))
 
@@ -94,8 +111,7 @@ def _merged(expressions: DataFrame) -> DataFrame:
 
 
 def _extended(wrapper: Term, expression: Term) -> Term:
-    grown = generalise(wrapper, expression) if wrapper.inside else expression
-    return grown if sum(1 for _ in grown.terms()) <= _MAX_TERMS else generalise(wrapper, expression, grow=False)
+    return generalise(wrapper, expression) if wrapper.inside else expression
 
 
 def _as_batches(expressions: Iterable[tuple[str, str, Term]]) -> Iterator[pa.RecordBatch]:
@@ -110,3 +126,16 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers = (parsed(wrapper.as_py()) if wrapper.is_valid else None for wrapper in batch["wrapper"])
         texts = pa.array(map(main_text, _pages_of(batch), wrappers), pa.string())
         yield batch.select(["page_id", "url"]).append_column("text", texts)
+
+
+def _extract_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parsed, wrapper = lru_cache(maxsize=1)(from_json), None
+    for batch in small_batches(batches, _BATCH_BYTES, "html"):
+        pages, texts = batch.filter(batch["wrapper"].is_null()), []
+        unread = _pages_of(pages)
+        for head in batch["wrapper"]:
+            if head.is_valid:
+                wrapper = parsed(head.as_py())
+            else:
+                texts.append(main_text(next(unread), wrapper))
+        yield pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

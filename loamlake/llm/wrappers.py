@@ -81,13 +81,13 @@ def expression_of(tokens: Sequence[Token], numbered: bool = False) -> Term:
     return Term(ROOT, ROOT, PLAIN, _with_repeats(levels[0]))
 
 
-def generalise(first: Term, second: Term, grow: bool = True) -> Term:
-    """An expression that matches all that either matches. Unless `grow`, terms that only `second` has are left out."""
+def generalise(first: Term, second: Term) -> Term:
+    """An expression that matches all that either matches."""
     return Term(
         first.tag,
         first.label,
         first.role,
-        _aligned(first.inside, second.inside, grow),
+        _aligned(first.inside, second.inside),
         first.optional or second.optional,
         first.repeated or second.repeated,
         first.literal if first.literal == second.literal else None,
@@ -114,17 +114,17 @@ def from_json(text: str) -> Term:
     return term(json.loads(text))
 
 
-def _aligned(first: Sequence[Term], second: Sequence[Term], grow: bool) -> tuple[Term, ...]:
+def _aligned(first: Sequence[Term], second: Sequence[Term]) -> tuple[Term, ...]:
     if _labels(first) == _labels(second):
-        return tuple([generalise(one, other, grow) for one, other in zip(first, second, strict=True)])
+        return tuple([generalise(one, other) for one, other in zip(first, second, strict=True)])
     first, second = _with_groups_of(second, first), _with_groups_of(first, second)
     terms, alignment = [], SequenceMatcher(None, _labels(first), _labels(second))
     for kind, start, stop, other_start, other_stop in alignment.get_opcodes():
         ours, theirs = first[start:stop], second[other_start:other_stop]
         if kind == "equal":
-            terms += _aligned(ours, theirs, grow)
+            terms += _aligned(ours, theirs)
         else:
-            terms += [term._replace(optional=True) for term in (ours + theirs if grow else ours)]
+            terms += [term._replace(optional=True) for term in ours + theirs]
     return tuple(terms)
 
 

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -156,15 +157,31 @@ def test_odd_rows(spark):
     assert_same_rows(extraction.extract_main_text(pages), [(n, url, text, len(text)) for n, url, _, text in rows])
 
 
-def test_a_sprawling_page_is_read_whole_but_does_not_swell_its_hosts_wrapper(spark):
+def test_a_sprawling_page_is_read_whole_and_counted_in_its_hosts_wrapper(spark):
     names = words(random.Random(2), 3000)
     sprawl = "".join(f"<p class={name}>{name}" for name in names)
     pages = frame(spark, PAGES, [(1, "http://a/", f"<article>{sprawl}"), (2, "http://a/", "<article><p>x")])
     wrappers = extraction.infer_wrappers(pages)
-    assert wrappers.first().pattern == "<article><p>#literal</p></article>"
+    assert sum(term.matches for term in from_json(wrappers.first().wrapper).terms()) == len(names) + 1
     assert_same_rows(extraction.extract_main_text(pages, wrappers).select("text"), [("\n\n".join(names),), ("x",)])
 
 
+@pytest.mark.parametrize("copied_bytes", [0, 16 << 10, 1 << 30])
+def test_a_host_gives_the_same_texts_however_large_its_wrapper(spark, monkeypatch, copied_bytes):
+    monkeypatch.setattr(extraction, "MAX_COPIED_BYTES", copied_bytes)
+    chance, rows = random.Random(5), []
+    names = ["".join(letters) for letters in product("jkqvwxyz", repeat=4)]
+    for host, layouts, paragraphs in [("small", 2, 1), ("many-layouts", 200, 1), ("long-pages", 1, 600)]:
+        for layout in names[:layouts] * 3:
+            title, blocks = prose(chance, 5), {name: prose(chance, 30) for name in names[:paragraphs]}
+            body = "".join(f"<p class={name}>{block}" for name, block in blocks.items())
+            page = f"<div class={layout}><article><h1>{title}</h1>{body}<div class=e>Tell your friends of {host}!"
+            rows.append((len(rows), f"http://{host}.example/", page, "\n\n".join([title, *blocks.values()])))
+    rows.append((None, None, "<p>no host", "no host"))
+    found = extraction.extract_main_text(frame(spark, PAGES, [row[:3] for row in rows]))
+    assert_same_rows(found, [(page_id, url, text, len(text)) for page_id, url, _, text in rows])
+
+
 def test_no_pages(spark):
     assert extraction.extract_main_text(frame(spark, PAGES, [])).isEmpty()
 
