@@ -35,15 +35,18 @@ def catalogue_summaries(store: Store) -> dict[str, Any]:
 
 
 @reported
-def export_day(archive: DataFrame, day: date, root: str, first_day: date, today: date) -> dict[str, str]:
+def export_day(
+    archive: DataFrame, day: date, root: str, first_day: date, today: date, in_parts: bool = False
+) -> dict[str, str]:
     """Write one archived day as CSV below `root`, in place of an earlier export of that day.
 
-    The day must lie from `first_day` to the day before `today`.
+    The day must lie from `first_day` to the day before `today`. With `in_parts`, many tasks write a folder of part
+    files instead of one file. Such a folder neither replaces an earlier export nor can be replaced by a later one.
     """
     if not first_day <= day < today:
         raise ValueError(f"only days from {first_day} and before {today} can be exported, not {day}")
-    published = SummaryFiles(archive.sparkSession, root).publish(archive.where(F.col("summary_date") == day), [day])
-    return {"path": published.paths[day]}
+    files, rows = SummaryFiles(archive.sparkSession, root), archive.where(F.col("summary_date") == day)
+    return {"path": files.publish_in_parts(rows, day) if in_parts else files.publish(rows, [day]).paths[day]}
 
 
 @reported

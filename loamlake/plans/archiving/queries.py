@@ -94,9 +94,9 @@ def archive_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def archive_day_export(
     spark: SparkSession, folder: str, day: date = LAST_ARCHIVED_DAY, today: date = TODAY
 ) -> DataFrame:
-    """Export one archived day as CSV, and read the export back."""
-    root = scratch_folder(spark, "export")
-    catalogue.export_day(read_archive(spark, folder, day, day), day, root, ARCHIVE_START, today).require_success()
+    """Export one archived day as CSV part files, and read the export back."""
+    root, rows = scratch_folder(spark, "export"), read_archive(spark, folder, day, day)
+    catalogue.export_day(rows, day, root, ARCHIVE_START, today, in_parts=True).require_success()
     return summary_files.SummaryFiles(spark, root).read([day]).drop("summary_date")
 
 

@@ -1,6 +1,7 @@
 """Daily summaries as CSV in the layout `<root>/yyyy/MM/dd/summary.csv`, which other tools write and read.
 
-A day is published as one file, for people to download. When read, `summary.csv` may also be a folder of part files.
+A day is published as one file, for people to download, which a later run can replace in one step. For a day that is
+written only once, `summary.csv` may also be a folder of part files.
 """
 
 import re
@@ -76,9 +77,7 @@ class SummaryFiles:
         All files are first written beside the published ones, so a failure leaves those as they were. Each then takes
         the place of its day's earlier file. Other days stay untouched.
         """
-        if self.read_only:
-            raise PermissionError(f"{self.root} was opened read-only")
-        files, size = Files(self.spark, self.root), Observation()
+        files, size = self._writable(), Observation()
         by_day = summaries.select(*DATED_SUMMARY.names).repartition("summary_date")
         with files.temporary_folder("_publishing") as drafts:
             writer = by_day.observe(size, F.count("*").alias("rows")).write.partitionBy("summary_date")
@@ -92,6 +91,20 @@ class SummaryFiles:
                 files.move(name, day_name(day))
         return Published({day: day_path(self.root, day) for day in sorted(written)}, size.get["rows"])
 
+    def publish_in_parts(self, rows: DataFrame, day: date) -> str:
+        """Let many tasks write one day's rows as a folder of part files, each with a header, and return its path.
+
+        The folder appears only once it is complete. It cannot be replaced in one step, so the day must be new.
+        """
+        files, path = self._writable(), day_path(self.root, day)
+        if files.exists(day_name(day)):
+            raise FileExistsError(f"{path} exists, and only a single file can take the place of another")
+        by_plant = rows.select(*SUMMARY.names).hint("rebalance", F.col("plant_id"))
+        with files.temporary_folder("_publishing") as drafts:
+            by_plant.write.options(**CSV_OPTIONS).csv(f"{self.root}/{drafts}/{FILE_NAME}")
+            files.move(f"{drafts}/{FILE_NAME}", day_name(day))
+        return path
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows that `publish` wrote, or those of some days, with the `summary_date` that their path gives."""
         days = discover(self.spark, self.root) if days is None else days
@@ -100,6 +113,11 @@ class SummaryFiles:
         folders = F.regexp_extract(F.col("_metadata.file_path"), _DAY_FOLDERS, 1)
         return restore_names(rows.select(_date_of(folders).alias("summary_date"), "*"))
 
+    def _writable(self) -> Files:
+        if self.read_only:
+            raise PermissionError(f"{self.root} was opened read-only")
+        return Files(self.spark, self.root)
+
 
 def discover(spark: SparkSession, root: str) -> dict[date, int]:
     """The days that have a summary below `root`, each with the time of its last change. Other files are passed over."""

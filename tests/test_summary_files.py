@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loamlake.jobs import catalogue
 from loamlake.schemas import ARCHIVE_LINES, SUMMARY
 from loamlake.sources import summary_files
-from tests.building import DAY, day, frame, summaries
+from tests.building import DAY, day, frame, session_settings, summaries
 from tests.comparing import assert_same_rows, rows_of
 
 HEADER = ",".join(SUMMARY.names)
@@ -98,6 +98,20 @@ def test_an_export_can_be_read_back_and_scanned(spark, tmp_path):
     assert_same_rows(summary_files.good_rows(summary_files.scan(spark, str(tmp_path))).drop("summary_date"), expected)
 
 
+def test_an_export_in_parts_is_written_by_many_tasks_and_replaces_nothing(spark, tmp_path):
+    rows = summaries(spark, [{"plant_id": n, "common_name": ' a,"b"\\ '} for n in [*range(50), 7, None]])
+    options = {"root": str(tmp_path), "first_day": DAY, "today": day(2), "in_parts": True}
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for exported in (DAY, day(1)):
+            catalogue.export_day(rows, exported, **options).require_success()
+    parts = list((tmp_path / TODAYS_FILE).glob("part-*"))
+    assert len(parts) > 1 and {part.read_text().splitlines()[0] for part in parts} == {HEADER}
+    assert isinstance(catalogue.export_day(rows.limit(1), DAY, **options).error, FileExistsError)
+    shown = ["summary_date", "plant_id", "common_name"]
+    found = summary_files.SummaryFiles(spark, str(tmp_path)).read([DAY, day(1)])
+    assert_same_rows(found.select(shown), rows.select(shown))
+
+
 @pytest.mark.parametrize("offset", [-1, 1])
 def test_days_outside_the_archive_are_not_exported(spark, tmp_path, offset):
     report = catalogue.export_day(summaries(spark, []), day(offset), str(tmp_path), first_day=DAY, today=day(1))
