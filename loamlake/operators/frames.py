@@ -12,8 +12,11 @@ from loamlake.session import materialize
 
 # About 100 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 # `monotonically_increasing_id` counts a partition's rows in so many low bits, and names the partition above them.
 _ROW_BITS = 33
+# About what a field takes in a hash table, apart from its text.
+_FIELD_BYTES = 12
 
 
 class Counted(NamedTuple):
@@ -66,6 +69,17 @@ def as_key_filter(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else _reshuffled(keys, keys.columns)
 
 
+def as_lookup(dimension: DataFrame) -> DataFrame:
+    """Prepare a table of numbers, times and texts for being joined to a far larger one, which is then never sorted.
+
+    A sort would hold all rows of a hot key in one task's memory. So the dimension is measured first. It is broadcast
+    if it is small, and otherwise each task hashes one partition of it, past which the other table's rows stream.
+    """
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in dimension.dtypes if kind == "string")
+    size = dimension.agg(F.sum(sum(texts, F.lit(_FIELD_BYTES * len(dimension.columns))))).first()[0] or 0
+    return dimension.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash")
+
+
 def sorted_result(rows: DataFrame, *order: str) -> DataFrame:
     """Sort a small result of a large scan. A sort reads its input twice, so a shuffle is put between the two."""
     return rows.repartition(*order).orderBy(*order)

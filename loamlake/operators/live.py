@@ -17,7 +17,7 @@ from loamlake.functions.health import (
 )
 from loamlake.functions.text import coordinates_label, origin_label
 from loamlake.functions.times import SECONDS_PER_HOUR, moment, seconds_between
-from loamlake.operators.frames import join_matching_nulls, sorted_result
+from loamlake.operators.frames import as_lookup, join_matching_nulls, sorted_result
 from loamlake.operators.history import critical_on
 from loamlake.operators.ordering import Ordering, total_before
 from loamlake.operators.readings import latest, placed, taken_on
@@ -46,11 +46,13 @@ def denormalize(fleet: Fleet) -> DataFrame:
     """Every reading with all that the dimensions say about it. A broken link gives nulls.
 
     Plants, locations and countries are joined with each other first, so the readings take part in two joins, not four.
+    The plants are the first to outgrow a broadcast, so they meet the readings while those are still narrow.
     """
     origin = ["scientific_name", "common_name", "location_id", "city", "country_id", "lat", "long", "country"]
+    plants = _with_origin(fleet.plants, fleet.locations, fleet.countries)
     return (
-        fleet.readings.join(fleet.botanists, "botanist_id", "left")
-        .join(_with_origin(fleet.plants, fleet.locations, fleet.countries), "plant_id", "left")
+        fleet.readings.join(as_lookup(plants), "plant_id", "left")
+        .join(as_lookup(fleet.botanists), "botanist_id", "left")
         .select(*READINGS.names, *origin, "botanist_name", "email", "phone")
     )
 

@@ -13,7 +13,8 @@ from loamlake.plans.feeds import queries as feeds
 from loamlake.plans.history import queries as history_queries
 from loamlake.plans.outliers import queries as outliers
 from loamlake.plans.series import queries as series
-from tests.building import DAY, measured_work, plants, readings, session_settings, summaries
+from tests.building import DAY, fleet, measured_work, plants, readings, session_settings, summaries
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -111,3 +112,21 @@ def test_a_key_filter_is_broadcast_only_up_to_its_limit(skewed, plan_of, monkeyp
     picked = skewed.join(frames.as_key_filter(skewed.select("key").distinct()), "key", "left_semi")
     assert picked.toArrow().num_rows == 60_000
     assert method in plan_of(picked)
+
+
+@pytest.mark.parametrize(("limit", "method"), [(10_000, "BroadcastHashJoin"), (1_000, "ShuffledHashJoin")])
+def test_readings_are_never_sorted_to_meet_their_plants_and_botanists(spark, plan_of, monkeypatch, limit, method):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit, raising=False)
+    name = "x" * 1_000
+    given = fleet(
+        spark,
+        plants=[{"plant_id": 1, "common_name": name}],
+        botanists=[{"botanist_id": 1, "botanist_name": name}],
+        readings=readings(spark, [{"botanist_id": 1}, {"botanist_id": 9}, {"plant_id": None}]),
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        wide = live.denormalize(given)
+        joins = re.findall(r"(\w+Join) \[(?:plant|botanist)_id", plan_of(wide))
+        assert joins == [method, method]
+        shown = wide.select("id", "common_name", "botanist_name")
+        assert_same_rows(shown, [(1, name, name), (2, name, None), (3, None, None)])
