@@ -7,18 +7,19 @@ a bucket of plants, and a micro-batch reads and rewrites only the partitions tha
 
 import operator
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loamlake.functions.health import health_class, is_critical
-from loamlake.functions.times import SECONDS_PER_HOUR, day_literal, day_of, moment
+from loamlake.functions.times import SECONDS_PER_HOUR, day_literal, day_of, is_among, moment
 from loamlake.operators import live, series
 from loamlake.operators.frames import as_key_filter
 from loamlake.operators.readings import PLANT_DAY, current, placed, with_reading_date
@@ -28,6 +29,8 @@ from loamlake.sources.table import Key, Table
 from loamlake.streaming.feed import Feed
 
 MAX_BUCKETS = 1024
+# So many micro-batches append to a day's moisture totals before these are merged.
+MAX_BATCHES_PER_DAY = 16
 
 LATEST_STATE = columns(
     plant_id=BIGINT,
@@ -64,15 +67,14 @@ MEASUREMENTS = columns(plant_id=BIGINT, recording_taken=TIME, temperature=DOUBLE
 CHANGED_PLANTS = columns(plant_id=BIGINT, reading_date=DATE)
 MOISTURE_READING = columns(id=BIGINT, plant_id=BIGINT, recording_taken=TIME, moisture=DOUBLE)
 HEALTH_CHANGES = columns(MOISTURE_READING, from_status=TEXT, to_status=TEXT)
-WINDOW_TOTALS = columns(
+MOISTURE_TOTALS = columns(
     plant_id=BIGINT,
-    window_start=TIME,
     reading_count=BIGINT,
     moisture_sum=DOUBLE,
     max_moisture=DOUBLE,
     first_reading=TIME,
     latest_reading=TIME,
-    window_date=DATE,
+    reading_date=DATE,
 )
 DRY_WINDOWS = columns(
     plant_id=BIGINT, window_start=TIME, reading_count=BIGINT, avg_moisture=DOUBLE, max_moisture=DOUBLE, window_date=DATE
@@ -83,6 +85,11 @@ SESSIONS = columns(plant_id=BIGINT, first_reading=TIME, last_reading=TIME, readi
 _EXTREMES = {"first_reading": F.min, "latest_reading": F.max, "max_moisture": F.max}
 
 
+def _merged(totals: DataFrame, *keys: str) -> DataFrame:
+    figures = (_EXTREMES.get(name, F.sum)(name).alias(name) for name in totals.columns if name not in keys)
+    return totals.groupBy(*keys).agg(*figures)
+
+
 @dataclass(frozen=True)
 class View(ABC):
     """A stream of readings and the table that it keeps current, both below `folder`."""
@@ -136,18 +143,22 @@ class WindowedView(View):
         self, totals: Table, readings: DataFrame, add_up: Callable[[DataFrame], DataFrame], batch: str
     ) -> set[Key]:
         """Merge what `add_up` makes of the readings into the stored totals, and return the days that this touches."""
-        newest = totals.notes().get("newest") if self.lateness else None
-        if newest:
-            limit = moment(datetime.fromisoformat(newest)) - F.expr(f"INTERVAL {self.lateness}")
-            readings = readings.where(F.col("recording_taken") >= limit)
+        readings = self._in_time(totals, readings)
         added = add_up(readings).select(*totals.schema.names)
-        keys = [name for name in added.columns if name in ("plant_id", "window_start", totals.partition)]
-        merged = [_EXTREMES.get(name, F.sum)(name).alias(name) for name in added.columns if name not in keys]
-        totals.rewrite(lambda stored: stored.union(added).groupBy(*keys).agg(*merged), totals.keys_of(added), batch)
-        if self.lateness and (seen := readings.agg(F.max("recording_taken")).first()[0]):
-            totals.note({"newest": max(seen.isoformat(), newest or "")})
+        totals.rewrite(lambda stored: _merged(stored.union(added), *PLANT_DAY), totals.keys_of(added), batch)
+        self._note_newest(totals, readings)
         return {part.key for part in totals.parts() if part.batch == batch}
 
+    def _in_time(self, totals: Table, readings: DataFrame) -> DataFrame:
+        if not (self.lateness and (newest := totals.notes().get("newest"))):
+            return readings
+        limit = moment(datetime.fromisoformat(newest)) - F.expr(f"INTERVAL {self.lateness}")
+        return readings.where(F.col("recording_taken") >= limit)
+
+    def _note_newest(self, totals: Table, readings: DataFrame) -> None:
+        if self.lateness and (seen := readings.agg(F.max("recording_taken")).first()[0]):
+            totals.note({"newest": max(seen.isoformat(), totals.notes().get("newest", ""))})
+
 
 class LatestState(PerPlantView):
     """Every plant's newest reading and health class. The highest id wins a tie, and plants never expire."""
@@ -276,25 +287,65 @@ class SustainedDryness(WindowedView):
         return self._table("dry_windows", DRY_WINDOWS, "window_date")
 
     def update(self, readings: DataFrame, batch: str) -> None:
-        """Keep a few totals per window. A window that a late reading disqualifies is withdrawn."""
-        totals = self._table("window_totals", WINDOW_TOTALS, "window_date")
-        days = self._add_totals(totals, placed(readings, "moisture"), self._window_totals, batch)
+        """Store the readings and judge the days of their windows again, so a late one can withdraw a window."""
+        totals = self._table("moisture_totals", MOISTURE_TOTALS, "reading_date")
+        readings = self._in_time(totals, placed(readings, "moisture"))
+        if totals.settle() != batch:
+            self._append(totals, readings, batch)
+        self._note_newest(totals, readings)
+
+        parts = totals.parts()
+        touched = self._in_windows(totals.read([part for part in parts if part.batch == batch]))
+        reach = day_of(F.date_add("window_date", 1).cast(TIME) + self._length)
+        days = dict(touched.select("window_date").distinct().withColumn("reach", reach).collect())
+        covered = [part for part in parts if any(first <= part.key <= last for first, last in days.items())]
+        windows = self._in_windows(self._near_dryness(totals.read(covered))).where(is_among(F.col("window_date"), days))
         is_dry = is_critical(F.col("max_moisture")) & (F.col("first_reading") < F.col("latest_reading"))
-        dry = totals.read(totals.parts(days)).where(is_dry)
+        dry = _merged(windows, "plant_id", "window_start", "window_date").where(is_dry)
         self.table.replace(dry.withColumn("avg_moisture", F.col("moisture_sum") / F.col("reading_count")), days)
 
-    def _window_totals(self, readings: DataFrame) -> DataFrame:
-        return (
-            readings.withColumn("window_start", F.window("recording_taken", self.length, self.step)["start"])
-            .groupBy("plant_id", "window_start", day_of("window_start").alias("window_date"))
-            .agg(
-                F.count("*").alias("reading_count"),
-                F.sum("moisture").alias("moisture_sum"),
-                F.max("moisture").alias("max_moisture"),
-                F.min("recording_taken").alias("first_reading"),
-                F.max("recording_taken").alias("latest_reading"),
-            )
+    @property
+    def _length(self) -> Column:
+        return F.lit(self.length).cast("interval")
+
+    def _append(self, totals: Table, readings: DataFrame, batch: str) -> None:
+        """Store each reading once, as a total of its own. A day is rewritten only when it has too many batches."""
+        time, moisture, parts = F.col("recording_taken"), F.col("moisture"), totals.parts()
+        added = readings.select("plant_id", F.lit(1), moisture, moisture, time, time, day_of(time))
+        batches = Counter(part.key for part in parts)
+        crowded = [part for part in parts if batches[part.key] >= MAX_BATCHES_PER_DAY]
+        rows = added.toDF(*MOISTURE_TOTALS.names)
+        if crowded:
+            rows = rows.unionByName(self._compacted(totals.read(crowded)))
+        totals.swap(crowded, rows, batch, rebalance=False)
+
+    def _compacted(self, totals: DataFrame) -> DataFrame:
+        """Merge a plant's totals that have the same first and last window, and so count in the very same windows."""
+        edges = {"last_window": F.col("first_reading"), "last_ended": F.col("first_reading") - self._length}
+        for name, time in edges.items():
+            totals = totals.withColumn(name, F.window(time, self.step)["start"])
+        return _merged(totals, *PLANT_DAY, *edges).drop(*edges)
+
+    def _near_dryness(self, totals: DataFrame) -> DataFrame:
+        """The totals that may share a window with a dry one. All other windows are wet throughout.
+
+        They are brought together by plant, so that a task can add up whole windows however the files were laid out.
+        """
+        time = F.col("first_reading")
+        spans = (
+            totals.where(is_critical(F.col("max_moisture")))
+            .groupBy(*PLANT_DAY)
+            .agg((F.min(time) - self._length).alias("since"), (F.max(time) + self._length).alias("until"))
+            .withColumn("reading_date", F.explode(F.sequence(day_of("since"), day_of("until"))))
+            .groupBy(*PLANT_DAY)
+            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
         )
+        nearby = totals.join(as_key_filter(spans), list(PLANT_DAY)).where(time.between(F.col("since"), F.col("until")))
+        return nearby.select(*totals.columns).hint("rebalance", F.col("plant_id"))
+
+    def _in_windows(self, totals: DataFrame) -> DataFrame:
+        windows = totals.withColumn("window_start", F.window("first_reading", self.length, self.step)["start"])
+        return windows.withColumn("window_date", day_of("window_start")).drop("reading_date")
 
 
 @dataclass(frozen=True)

@@ -43,6 +43,8 @@ def spark() -> SparkSession:
                 "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
             ),
             "spark.ui.showConsoleProgress": "false",
+            # Otherwise Spark may forget a stage while `measured_work` is reading its figures.
+            "spark.ui.retainedStages": "1000000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -95,6 +95,39 @@ def test_a_wet_late_reading_withdraws_its_windows(spark, tmp_path, deliver):
     assert rows_of(view.table.read()) == [(1, at(-45), 2, 11.0, 12.0, day(-1))]
 
 
+def test_a_batch_writes_its_own_readings_once_and_shuffles_no_wet_plant(spark, tmp_path):
+    view = views.SustainedDryness(spark, str(tmp_path))
+    for number in range(2):
+        rows = [{"plant_id": n, "recording_taken": at(600 + 120 * number), "moisture": 50} for n in range(500)]
+        with measured_work(spark) as work:
+            view.update(readings(spark, rows).coalesce(1), f"b{number}")
+        assert work["written"] == 500 and work["shuffled"] < 50
+
+
+@pytest.mark.parametrize(("length", "step"), [(60, 15), (50, 20)])
+def test_dry_windows_stay_exact_across_midnight_when_batches_are_merged(spark, tmp_path, monkeypatch, length, step):
+    monkeypatch.setattr(views, "MAX_BATCHES_PER_DAY", 2)
+    view = views.SustainedDryness(spark, str(tmp_path), length=f"{length} minutes", step=f"{step} minutes")
+    deliveries = [{-99: 8, -88: 4, -19: 10}, {-98: 12, -8: 16}, {-55: 2}, {12: 70, -97: 6}]
+    for number, values in enumerate(deliveries):
+        view.update(points(spark, *((number, *entry) for entry in values.items())), f"b{number}")
+    expected = []
+    for start in range(-180, 60, step):
+        inside = [value for values in deliveries for minute, value in values.items() if 0 <= minute - start < length]
+        if len(inside) > 1 and max(inside) < 20:
+            expected.append((1, at(start), len(inside), sum(inside) / len(inside), float(max(inside)), day(-1)))
+    assert_same_rows(view.table.read(), expected)
+    assert len(list((tmp_path / "moisture_totals" / f"reading_date={day(-1)}").glob("batch=*"))) <= 2
+
+
+def test_a_repeated_batch_keeps_the_dry_windows_that_it_made_late_itself(spark, tmp_path):
+    view = views.SustainedDryness(spark, str(tmp_path), lateness="2 hours")
+    for _ in range(2):
+        view.update(points(spark, (1, 60, 10), (2, 61, 12), (3, 600, 50)), "b0")
+    view.update(points(spark, (4, 62, 90)), "b1")
+    assert rows_of(view.table.read().select("reading_count")) == [(2,)] * 4
+
+
 def test_with_a_limit_on_lateness_old_windows_are_closed(spark, tmp_path, deliver):
     view = views.DayStats(spark, str(tmp_path), lateness="2 days")
     minutes_per_day = 24 * 60
