@@ -10,16 +10,16 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamlake.functions.times import day_of
 from loamlake.jobs.report import reported
 from loamlake.operators import batches, payloads, polls
 from loamlake.operators.dimensions import ALL_DIMENSIONS, Dimension, with_newest_contacts
-from loamlake.operators.frames import Counted, join_matching_nulls, number_as_sorted
+from loamlake.operators.frames import Counted, as_key_filter, join_matching_nulls, number_as_sorted
 from loamlake.operators.readings import with_reading_date
-from loamlake.session import side_by_side
+from loamlake.session import materialize, side_by_side
 from loamlake.sources.store import Store
 from loamlake.sources.table import ConcurrentChange
 
@@ -49,8 +49,8 @@ def ingest_responses(
     Returns:
         The number of rows added to each table, by the table's name, and the number of `replays_skipped`.
     """
-    batch = _received(store, batches.from_documents(responses, arrival, feed), payloads.unpack)
-    if miss_limit is not None:
+    batch = _received(store, batches.from_documents(responses, arrival, feed), payloads.unpack, miss_limit)
+    if miss_limit is not None and batch.ids:
         answers = batch.rows.withColumn("is_hit", F.col("reason").isNull())
         batch = batch._replace(rows=polls.cut_at_stops(answers, miss_limit))
     return _load(store, batch, ALL_DIMENSIONS)
@@ -101,27 +101,68 @@ def update_contacts(store: Store, staged: DataFrame) -> dict[str, int]:
 
 
 class _Received(NamedTuple):
-    """A parsed and materialized batch, in which each row has `is_replay` and the `id` that its reading would get."""
+    """The parsed and materialized rows that a load needs, each with `is_replay` and the `id` for its reading.
+
+    There are none if nothing is new. `replays` counts those of the whole batch.
+    """
 
     rows: DataFrame
     ids: range
     replays: int
 
 
-def _received(store: Store, batch: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> _Received:
-    marked = join_matching_nulls(batch, _receipts_for(store, batch), _RECEIPT, "left").fillna(False, ["is_replay"])
-    seen, above = Observation(), store.highest_id("readings")
-    parsed = batches.with_times(parse(marked.orderBy("arrival")))
-    rows, count = number_as_sorted(parsed.observe(seen, F.count_if("is_replay").alias("replays")), "id", above)
-    return _Received(rows, range(above + 1, above + count + 1), seen.get["replays"] if count else 0)
-
+def _received(
+    store: Store,
+    batch: DataFrame,
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    miss_limit: int | None = None,
+) -> _Received:
+    """Find the replays by their keys alone, and parse only the new rows.
 
-def _receipts_for(store: Store, batch: DataFrame) -> DataFrame:
-    """The receipts of the batch's own days, so that the lookup does not grow with the store's age."""
+    With a `miss_limit`, a poll that may have something left to load is parsed whole, because its stop depends on that.
+    """
+    above, receipts, is_replay = store.highest_id("readings"), _receipts_for(store, batch), F.col("is_replay")
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return join_matching_nulls(rows, receipts, _RECEIPT, "left").fillna(False, ["is_replay"])
+
+    needed, replays = batch.withColumn("is_replay", F.lit(False)), 0
+    if receipts is not None:
+        keys = materialize(marked(batch).select(is_replay, *(() if miss_limit is None else polls.ANSWER_KEY)))
+        replays, new = keys.agg(F.count_if(is_replay), F.count_if(~is_replay)).first()
+        if not new:
+            return _Received(parse(needed.limit(0)), range(0), replays)
+        if replays and miss_limit is None:
+            needed = marked(batch).where(~is_replay)
+        elif replays:
+            needed = marked(batch.join(_unfinished_polls(batch, keys, miss_limit), "poll_id", "left_semi"))
+    rows, count = number_as_sorted(batches.with_times(parse(needed.orderBy("arrival"))), "id", above)
+    return _Received(rows, range(above + 1, above + count + 1), replays)
+
+
+def _unfinished_polls(answers: DataFrame, keys: DataFrame, miss_limit: int) -> DataFrame:
+    """The ids of the polls whose new answers may lie before their stop.
+
+    Answers beyond a stop leave no receipt, and so are new in every delivery. The `miss_limit` answers before the
+    first new one are enough to recognise that case.
+    """
+    new = keys.where(~F.col("is_replay"))
+    last_seen = as_key_filter(polls.directly_before(keys, new, miss_limit))
+    stopped = (
+        payloads.parse(answers.join(last_seen, list(polls.ANSWER_KEY), "left_semi"))
+        .groupBy("poll_id")
+        .agg(((F.count("*") >= miss_limit) & F.every(F.col("reason").isNotNull())).alias("has_stopped"))
+        .where("has_stopped")
+    )
+    return as_key_filter(new.select("poll_id").distinct().join(stopped, "poll_id", "left_anti"))
+
+
+def _receipts_for(store: Store, batch: DataFrame) -> DataFrame | None:
+    """The receipts of the batch's own days, if there are any, so that the lookup does not grow with the store's age."""
     receipts = store.receipts
     days = receipts.keys_of(batch.select(day_of("polled_at").alias("poll_date"))) if receipts.exists() else ()
     parts = [part for part in store.finished_parts(receipts) if part.key in days]
-    return receipts.read(parts).select(*_RECEIPT, F.lit(True).alias("is_replay")).distinct()
+    return receipts.read(parts).select(*_RECEIPT, F.lit(True).alias("is_replay")).distinct() if parts else None
 
 
 def _load(store: Store, batch: _Received, dimensions: Sequence[Dimension]) -> dict[str, int]:
@@ -131,7 +172,7 @@ def _load(store: Store, batch: _Received, dimensions: Sequence[Dimension]) -> di
     documents = payloads.accepted(new) if has_raw_answers else new
     writes = {"rejected_responses": payloads.rejected(new)} if has_raw_answers else {}
     counted = [*(dimension.table for dimension in dimensions), "readings", "rejected_readings", *writes]
-    if batch.replays == len(batch.ids):
+    if not batch.ids:
         return dict.fromkeys(counted, 0) | {"replays_skipped": batch.replays}
 
     with store.delivery("ingest") as name:

@@ -1,6 +1,6 @@
 """Reports on the polls themselves. They take answers that carry `is_hit`, as `payloads.with_hits` gives them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamlake.operators.frames import as_key_filter
@@ -8,6 +8,7 @@ from loamlake.operators.ordering import Ordering, following, greatest_before, pr
 
 # The endpoint does not say where its ids end. So many misses in a row are taken to be the end.
 MISS_LIMIT = 50
+ANSWER_KEY = ("poll_id", "request_id", "response_id")
 
 
 def up_to_stop(answers: DataFrame, miss_limit: int = MISS_LIMIT) -> DataFrame:
@@ -36,6 +37,21 @@ def cut_at_stops(answers: DataFrame, miss_limit: int = MISS_LIMIT) -> DataFrame:
     return answers.join(as_key_filter(stops), "poll_id").where(position <= F.col("stop")).drop("stop")
 
 
+def directly_before(answers: DataFrame, chosen: DataFrame, count: int) -> DataFrame:
+    """The keys of the `count` answers that directly precede the first `chosen` answer of each poll."""
+    position = F.struct("request_id", "response_id")
+    firsts = chosen.groupBy("poll_id").agg(F.min(position).alias("first"))
+    backwards = Window.partitionBy("poll_id").orderBy(F.desc("request_id"), F.desc("response_id"))
+    return (
+        answers.select(*ANSWER_KEY)
+        .join(as_key_filter(firsts), "poll_id")
+        .where(position < F.col("first"))
+        .withColumn("distance", F.row_number().over(backwards))
+        .where(F.col("distance") <= count)
+        .select(*ANSWER_KEY)
+    )
+
+
 def sweep(answers: DataFrame, miss_limit: int = MISS_LIMIT) -> DataFrame:
     """The hits that each poll makes before it stops. Those that a parallel poller found further on are discarded."""
     ids = ["response_id", "poll_id", "request_id"]

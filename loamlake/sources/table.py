@@ -145,13 +145,16 @@ class Table:
             # By a column rather than in turn, so that a retried task sends each row to the same place.
             rows = rows.hint("rebalance", F.col(self.partition or self.schema.names[0]))
         seen = Observation()
-        keys = F.collect_set(F.coalesce(self._key_text, F.lit(_NULL_PARTITION))).alias("_keys")
+        key = F.col(self.partition) if self.partition else F.lit(None).cast("string")
+        # Only the distinct keys are turned into text, which would be slow for every row.
+        keys = F.collect_set(key).cast("array<string>").alias("_keys"), F.count(key).alias("_keyed")
         highest = (F.max(column).alias(column) for column in self.id_columns)
-        rows.observe(seen, F.count("*").alias("_rows"), keys, *highest).write.insertInto(self.name, overwrite=True)
+        rows.observe(seen, F.count("*").alias("_rows"), *keys, *highest).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
         figures = seen.get
         self.reserve_ids({column: figures[column] for column in self.id_columns if figures[column] is not None})
-        return Written(figures["_rows"], set(map(self._key, figures["_keys"])))
+        unkeyed = {None} if figures["_keyed"] < figures["_rows"] else set()
+        return Written(figures["_rows"], set(map(self._key, figures["_keys"])) | unkeyed)
 
     def drop(self, parts: Collection[Part]) -> None:
         """Have Spark drop some partitions, rows and files."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamlake.jobs import ingest, night
-from loamlake.operators import batches, dimensions, live
+from loamlake.operators import batches, dimensions, live, payloads
 from loamlake.plans.loading import queries
 from loamlake.schemas import FLEET_TABLES
 from loamlake.sources.store import as_stored
@@ -124,6 +124,29 @@ def test_answers_behind_the_stop_are_not_loaded_and_a_replay_adds_nothing(spark,
     assert again.pop("replays_skipped") == 5 and set(again.values()) == {0}
 
 
+def test_a_redelivery_parses_only_the_misses_that_ended_a_poll(spark, store, monkeypatch):
+    stopped = responses(spark, [{"plant_id": 1}, {"plant_id": 2}, "", "{}", {"plant_id": 5}])
+    answers = stopped.unionByName(responses(spark, [{"plant_id": 1}], first_id=6, poll_id=2))
+    ingest.ingest_responses(store, answers, miss_limit=2).require_success()
+    parse, parsed = payloads.parse, []
+
+    def note_and_parse(rows):
+        parsed.extend(row.response_id for row in rows.collect())
+        return parse(rows)
+
+    monkeypatch.setattr(payloads, "parse", note_and_parse)
+    again = ingest.ingest_responses(store, answers, miss_limit=2).require_success().figures
+    assert (again["readings"], again["replays_skipped"]) == (0, 5)
+    assert sorted(parsed) == [3, 4]
+
+
+def test_a_replayed_miss_counts_towards_the_stop_of_a_poll_that_has_grown(spark, store):
+    bodies = [{"plant_id": 1}, "", "", {"plant_id": 4}]
+    ingest.ingest_responses(store, responses(spark, bodies[:2]), miss_limit=2).require_success()
+    grown = ingest.ingest_responses(store, responses(spark, bodies), miss_limit=2).require_success().figures
+    assert (grown["readings"], grown["rejected_responses"], grown["replays_skipped"]) == (0, 1, 2)
+
+
 def test_equal_ids_of_another_poll_or_feed_are_no_replay(spark, store):
     for poll_id, feed in ((1, "responses"), (2, "responses"), (2, "poller")):
         answers = responses(spark, [{"plant_id": n} for n in range(50)], poll_id=poll_id)
