@@ -126,6 +126,6 @@ def _fingerprint(readings: DataFrame) -> tuple[int, str]:
 
 
 def _purge(store: Store, parts: list[Part]) -> int:
-    count = store.readings.read(parts).count() if parts else 0
+    count = store.readings.count(parts)
     store.readings.drop(parts)
     return count

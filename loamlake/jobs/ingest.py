@@ -135,7 +135,10 @@ def _received(
         if replays and miss_limit is None:
             needed = marked(batch).where(~is_replay)
         elif replays:
-            needed = marked(batch.join(_unfinished_polls(batch, keys, miss_limit), "poll_id", "left_semi"))
+            unfinished = _unfinished_polls(batch, keys, miss_limit)
+            if unfinished.isEmpty():
+                return _Received(parse(needed.limit(0)), range(0), replays)
+            needed = marked(batch.join(unfinished, "poll_id", "left_semi"))
     rows, count = number_as_sorted(batches.with_times(parse(needed.orderBy("arrival"))), "id", above)
     return _Received(rows, range(above + 1, above + count + 1), replays)
 

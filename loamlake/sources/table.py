@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loamlake.schemas import DATE
-from loamlake.sources.files import Files
+from loamlake.sources.files import Files, escape_glob
 
 BATCH = "batch"
 _WHOLE = "whole"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTE = "loamlake."
 _SWAP = "swap"
+# Only Spark's newer Parquet source answers a count from the files' footers, and catalog tables do not use it.
+_COUNT_PUSHDOWN = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 # A value of the partition column. None also stands for the whole of a table that has no such column.
 Key = date | int | None
@@ -131,6 +133,17 @@ class Table:
             wanted = label.isin([part.batch if part.key is None else f"{part.key}/{part.batch}" for part in parts])
         return self.spark.table(self.name).where(wanted).select(*names)
 
+    def count(self, parts: Collection[Part]) -> int:
+        """The number of rows in some partitions, as their files' footers give it."""
+        if not parts:
+            return 0
+        # A session of its own keeps these settings away from the caller's other queries.
+        session = self.spark.newSession()
+        for name, value in (self.spark.conf.getAll | _COUNT_PUSHDOWN).items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        folders = (escape_glob(self._folder(part)) for part in parts)
+        return session.read.schema(self.schema).parquet(*folders).count()
+
     def write(self, rows: DataFrame, batch: str | Column | None = None, rebalance: bool = True) -> Written:
         """Add rows as a new batch, or in place of what `batch` has written before for the same days or buckets.
 
@@ -255,6 +268,10 @@ class Table:
             return None
         return date.fromisoformat(text) if self.schema[self.partition].dataType == DATE else int(text)
 
+    def _folder(self, part: Part) -> str:
+        values = {self.partition: _NULL_PARTITION if part.key is None else part.key, BATCH: part.batch}
+        return "/".join([self.path, *(f"{folder}={values[folder]}" for folder in self._folders)])
+
     def _spec(self, part: Part) -> str:
         values = {self.partition: "NULL" if part.key is None else _text(str(part.key)), BATCH: _text(part.batch)}
         return f"PARTITION ({', '.join(f'{folder} = {values[folder]}' for folder in self._folders)})"

@@ -12,7 +12,7 @@ from loamlake.plans.loading import queries
 from loamlake.schemas import FLEET_TABLES
 from loamlake.sources.store import as_stored
 from loamlake.sources.table import ConcurrentChange
-from tests.building import day, fleet, frame, readings, responses, session_settings, staged
+from tests.building import day, fleet, frame, measured_work, readings, responses, session_settings, staged
 from tests.comparing import ask, assert_same_rows, rows_of
 
 
@@ -140,6 +140,15 @@ def test_a_redelivery_parses_only_the_misses_that_ended_a_poll(spark, store, mon
     assert sorted(parsed) == [3, 4]
 
 
+def test_a_redelivery_of_finished_polls_reads_their_receipts_once(spark, store):
+    # Made-up answers, of which the last lies behind the poll's stop.
+    answers = responses(spark, [{"plant_id": 1}] * 20 + [None, None, {"plant_id": 2}])
+    ingest.ingest_responses(store, answers, miss_limit=2).require_success()
+    with measured_work(spark) as work:
+        figures = ingest.ingest_responses(store, answers, miss_limit=2).require_success().figures
+    assert (figures["readings"], figures["replays_skipped"], work["read"]) == (0, 22, 22)
+
+
 def test_a_replayed_miss_counts_towards_the_stop_of_a_poll_that_has_grown(spark, store):
     bodies = [{"plant_id": 1}, "", "", {"plant_id": 4}]
     ingest.ingest_responses(store, responses(spark, bodies[:2]), miss_limit=2).require_success()
