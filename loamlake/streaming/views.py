stream_daily_summary: mark changed plants only in days already summarised

Symptom: Every batch was read twice to mark its plants, and each pass of a summary joined whole days to those marks again.
Evidence: At sf0.01 the stream read 418,820 rows in 29 scanning stages, of 59 stages in all.
Fix: Summarise a new day whole without marks, and pick the plants of late readings out of their days once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 984 -> 888 s, shuffle 1.58 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.40 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5121 -> 3437 s, shuffle 11.12 -> 9.34 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 15.65 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 841 -> 638 MB; with hot keys, at 1 GB of input CPU 1075 -> 1012 s, shuffle 1.45 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.38 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -25,7 +25,8 @@ from loamlake.operators.frames import as_key_filter
 from loamlake.operators.readings import PLANT_DAY, current, placed, with_reading_date
 from loamlake.operators.summary import summarise_days
 from loamlake.schemas import BIGINT, DATE, DATED_SUMMARY, DOUBLE, READINGS, TEXT, TIME, columns
-from loamlake.sources.table import Key, Table
+from loamlake.session import materialize
+from loamlake.sources.table import Key, Part, Table
 from loamlake.streaming.feed import Feed
 
 MAX_BUCKETS = 1024
@@ -201,8 +202,8 @@ class DailySummaries(View):
     """The outlier-cleaned summary of every plant and closed day.
 
     One more reading can move the fences and so change the verdict on any earlier one. A day's values are therefore
-    kept. While the day is open, a micro-batch only appends them and marks their plants as changed. The day is
-    summarised once when it closes, and after that only for the plants that a late reading concerns.
+    kept. While the day is open, a micro-batch only appends them. The day is summarised whole when it closes. After
+    that, a late reading marks its plant as changed, and only the marked plants are summarised again.
 
     Attributes:
         read_plants: Gives the plants as they are at the time of a micro-batch.
@@ -224,8 +225,7 @@ class DailySummaries(View):
         today, values = self.today(), self._measurements
         first_kept = date.min if self.keep_days is None else today - timedelta(days=self.keep_days)
         arrived = with_reading_date(placed(readings)).where(F.col("reading_date") >= day_literal(first_kept))
-        values.write(arrived, batch)
-        self._changed.write(arrived.select(*PLANT_DAY).distinct(), batch)
+        self._mark_changes(values.write(arrived, batch).keys, batch)
         self.close_days(today)
         if self.keep_days is not None:
             values.drop([part for part in values.parts() if part.key < first_kept])
@@ -233,15 +233,42 @@ class DailySummaries(View):
     def close_days(self, before: date = date.max) -> None:
         """Summarise the changed plants of all days before `before`. At the end of a replay, that closes the rest."""
         marks = [part for part in self._changed.parts() if part.key < before]
-        if not marks:
+        values, waiting = self._measurements, self._unsummarised_days()
+        whole = {day for day in waiting if day < before}
+        corrected = {part.key for part in marks} - whole
+        if not whole and not corrected:
             return
-        days, values = {part.key for part in marks}, self._measurements
-        touched = as_key_filter(self._changed.read(marks).distinct())
-        affected = values.read(values.parts(days)).join(touched, list(PLANT_DAY), "left_semi")
+        affected = values.read(values.parts(whole))
+        if corrected:
+            touched = as_key_filter(self._changed.read(marks).distinct())
+            # A summary takes several passes, so the marked plants are picked out of their days only once.
+            picked = values.read(values.parts(corrected)).join(touched, list(PLANT_DAY), "left_semi")
+            affected = affected.unionByName(materialize(picked))
         fresh = summarise_days(affected, self.read_plants())
-        stale = touched.withColumnRenamed("reading_date", "summary_date")
-        self.table.rewrite(lambda stored: stored.join(stale, stale.columns, "left_anti").unionByName(fresh), days)
+
+        def with_fresh(stored: DataFrame) -> DataFrame:
+            if not corrected:
+                return fresh
+            stale = touched.withColumnRenamed("reading_date", "summary_date")
+            kept = stored.where(is_among(F.col("summary_date"), corrected)).join(stale, stale.columns, "left_anti")
+            return kept.unionByName(fresh)
+
+        self.table.rewrite(with_fresh, whole | corrected)
         self._changed.drop(marks)
+        if whole:
+            values.note({"unsummarised": sorted(waiting - whole)})
+
+    def _mark_changes(self, days: set[date], batch: str) -> None:
+        """Note the batch's new days as a whole, and mark its plants only in days that have been summarised."""
+        values, waiting = self._measurements, self._unsummarised_days()
+        known = {part.key for part in (*values.parts(), *self.table.parts()) if part.batch != batch}
+        if new := days - known:
+            values.note({"unsummarised": sorted(waiting | new)})
+        if late := [Part(day, batch) for day in days - new - waiting]:
+            self._changed.write(values.read(late).select(*PLANT_DAY).distinct(), batch)
+
+    def _unsummarised_days(self) -> set[date]:
+        return set(map(date.fromisoformat, self._measurements.notes().get("unsummarised", [])))
 
     @property
     def _measurements(self) -> Table:

@@ -79,6 +79,28 @@ def test_a_summary_is_withdrawn_when_its_last_survivor_falls(spark, tmp_path, de
     assert view.table.read().isEmpty()
 
 
+def test_a_batch_of_an_open_day_is_read_and_written_once(spark, tmp_path):
+    view = views.DailySummaries(spark, str(tmp_path), lambda: plants(spark, 1), today=lambda: DAY)
+    points(spark, *((n, n, 10) for n in range(40))).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    for batch in ("b0", "b1"):
+        with measured_work(spark) as work:
+            view.update(landed, batch)
+        assert (work["read"], work["written"]) == (40, 40)
+
+
+def test_a_repeated_batch_with_odd_rows_closes_one_day_and_corrects_another(spark, tmp_path):
+    view = views.DailySummaries(spark, str(tmp_path), lambda: plants(spark, 1, 2))
+    usual = {"id": 1, "temperature": 20, "moisture": 10}
+    view.update(readings(spark, [usual, {**usual, "plant_id": 2}]), "b0")
+    odd = [{"plant_id": None}, {"recording_taken": None}, {"temperature": None}, {"moisture": 30}]
+    for _ in range(2):
+        view.update(readings(spark, [{**usual, **row} for row in (*odd, {"recording_taken": at(days=1)})]), "b1")
+    view.update(readings(spark, []), "b2")
+    shown = view.table.read().select("summary_date", "plant_id", "avg_moisture", "temperature_outliers")
+    assert_same_rows(shown, [(DAY, 1, 20.0, 1), (DAY, 2, 10.0, 0), (day(1), 1, 10.0, 0)])
+
+
 def test_each_change_is_notified_once_and_stale_readings_change_nothing(spark, tmp_path, deliver):
     view = views.HealthChanges(spark, str(tmp_path))
     deliver(view.start, points(spark, (1, 0, 50), (2, 10, 10)))
